@@ -61,9 +61,12 @@ def is_narrow(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() <= cores(scan.sparkSession)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a narrow scan out to all cores ahead of costly text work. A wide one is not moved."""
-    return scan.repartition(cores(scan.sparkSession)) if is_narrow(scan) else scan
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a narrow scan out to all cores ahead of costly text work. A wide one is not moved.
+
+    A key is optional, but spares Spark the sort with which it makes dealing repeatable.
+    """
+    return scan.repartition(cores(scan.sparkSession), *unique_key) if is_narrow(scan) else scan
 
 
 def collect_small(rows: DataFrame, what: str, max_rows: int | None = None) -> pa.Table:

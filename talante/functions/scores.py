@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from talante.functions.vectors import total
+from talante.functions.vectors import once
 
 # Scores this close, relative to their size, differ only by the order of floating-point sums.
 _TIE = 1e-13
@@ -18,7 +18,7 @@ _TIE = 1e-13
 def best_index(log_scores: Column) -> Column:
     """The position of the highest score, from 0. Ties go to the first and nulls never win."""
     top = F.array_max(log_scores)
-    tied = F.transform(log_scores, lambda score: score + F.abs(score) * _TIE >= top)
+    tied = once(top - F.abs(top) * _TIE, lambda bar: F.transform(log_scores, lambda s: s >= bar))
     return (F.array_position(tied, True) - 1).cast("int")
 
 
@@ -29,19 +29,24 @@ def label_at(index: Column, labels: Sequence[str]) -> Column:
 
 def confidence(log_scores: Column) -> Column:
     """The probability of the best label; 0.0, the log's mark of failure, without scores."""
-    return F.coalesce(F.try_divide(F.lit(1.0), total(_relative_odds(log_scores))), F.lit(0.0))
+    mass = once(F.array_max(log_scores), lambda top: _mass(log_scores, top))
+    return F.coalesce(F.try_divide(F.lit(1.0), mass), F.lit(0.0))
 
 
 def posteriors(log_scores: Column) -> Column:
     """The probability of every label."""
-    return F.aggregate(
-        _relative_odds(log_scores),
-        F.lit(0.0),
-        lambda mass, odds: mass + odds,
-        lambda mass: F.transform(_relative_odds(log_scores), lambda odds: odds / mass),
-    )
 
+    def shares(top: Column) -> Column:
+        return once(
+            _mass(log_scores, top),
+            lambda mass: F.transform(log_scores, lambda score: F.exp(score - top) / mass),
+        )
 
-def _relative_odds(log_scores: Column) -> Column:
-    top = F.array_max(log_scores)
-    return F.transform(log_scores, lambda score: F.coalesce(F.exp(score - top), F.lit(0.0)))
+    return once(F.array_max(log_scores), shares)
+
+
+def _mass(log_scores: Column, top: Column) -> Column:
+    """The odds of all labels against the best one, summed. A null score has none."""
+    return F.aggregate(
+        log_scores, F.lit(0.0), lambda mass, score: F.coalesce(mass + F.exp(score - top), mass)
+    )

@@ -5,6 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from talante.functions.vectors import once
+
 # The letters that words are made of, as the inside of a character class.
 SPANISH_LETTERS = "a-záéíóúñü"
 
@@ -76,12 +78,7 @@ def tally(words: Column) -> Column:
             ),
         )
 
-    return _once(
+    return once(
         F.sort_array(words),
-        lambda ordered: _once(run_ends(ordered), lambda ends: runs(ordered, ends)),
+        lambda ordered: once(run_ends(ordered), lambda ends: runs(ordered, ends)),
     )
-
-
-def _once(value: Column, use) -> Column:
-    """Evaluate `value` once; a lambda that named it directly would redo it per element."""
-    return F.transform(F.array(value), use)[0]

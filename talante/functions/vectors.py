@@ -1,6 +1,7 @@
 """Sparse vectors and numeric arrays as plain columns."""
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column
@@ -24,9 +25,9 @@ def entries(sparse_vector: Column) -> Column:
     )
 
 
-def total(numbers: Column) -> Column:
-    """The sum of an array of numbers."""
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once. An array lambda would redo it for each item."""
+    return F.transform(F.array(value), use)[0]
 
 
 def constant(values: np.ndarray) -> Column:

@@ -43,7 +43,8 @@ def answer_requests(
     name = name or uuid.uuid4().hex
     distinct = captured.select("request_id", "received_at", "body").distinct()
     checked = materialize(requests.validate(distinct).drop("body"))
-    score_into_log(spread(checked.where(requests.is_accepted())), model, log, "request", name)
+    accepted = spread(checked.where(requests.is_accepted()), "request_id")
+    score_into_log(accepted, model, log, "request", name)
     answered = log.appended(name).select(
         "request_id", F.lit(OK).alias("status"), "text", "predicted_label", "confidence"
     )
@@ -59,10 +60,12 @@ def rescore(log: PredictionLog, model: Model) -> None:
     Each row is scored where it lies and keeps its id, so no join is needed. The new verdicts take
     over all at once, or not at all.
     """
-    log.rewrite(
-        lambda rows: _verdicts(model, rows.withColumn("previous_label", F.col("predicted_label"))),
-        same_count=True,
-    )
+
+    def with_new_verdicts(rows: DataFrame) -> DataFrame:
+        texts = spread(rows, "prediction_id").withColumn("previous_label", F.col("predicted_label"))
+        return _verdicts(model, texts)
+
+    log.rewrite(with_new_verdicts, same_count=True)
 
 
 def _verdicts(model: Model, texts: DataFrame) -> DataFrame:

@@ -1,26 +1,29 @@
 """Multinomial Naive Bayes on hashed TF-IDF features."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talante.cluster import small_table
 from talante.functions import scores
+from talante.operators import naive_bayes
 from talante.operators.counts import TermCounts, training_rows
-from talante.operators.features import Featurizer, bucket_rows
+from talante.operators.features import Featurizer, bucket_rows, scale
 
 DEFAULT_SMOOTHING = 1.0
 
 # Smaller probabilities are near the end of the range of a double and are reported as zero.
 _NEGLIGIBLE = 1e-300
+_PARALLEL_JOBS = 8
 
 
 def count_terms(corpus: DataFrame, featurizer: Featurizer) -> TermCounts:
@@ -36,18 +39,6 @@ def fit(
     return Model(featurizer, count_terms(corpus, featurizer), smoothing)
 
 
-def scale(features: DataFrame, factors: np.ndarray, vector: str, into: str) -> DataFrame:
-    """Add a vector column that is another one times a factor per bucket."""
-    product = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=vector, outputCol=into)
-    return product.transform(features)
-
-
-def class_column(index: Column, classes: int) -> Column:
-    """MLlib's label column, `_class`. Declaring the number of classes saves it a pass."""
-    declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return index.cast("double").alias("_class", metadata=declared)
-
-
 def tfidf_rows(features: DataFrame, counts: TermCounts, *keep: str) -> DataFrame:
     """One row per used bucket of `tf`: the `keep` columns, `bucket`, `doc_freq` and `weight`."""
     per_bucket = pa.table(
@@ -127,8 +118,9 @@ class Model:
         self, features: DataFrame, tf: str = "tf", into: str = "log_scores"
     ) -> DataFrame:
         """Add the array of each label's log prior plus its weighted log likelihoods."""
-        raw = self._naive_bayes.transform(scale(features, self.counts.idf, tf, "_tfidf"))
-        return raw.withColumn(into, vector_to_array(F.col("_raw"))).drop("_tfidf", "_raw")
+        weighted = scale(features, self.counts.idf, tf, "_tfidf")
+        scored = naive_bayes.with_log_scores(self._naive_bayes, weighted, "_tfidf", into)
+        return scored.drop("_tfidf")
 
     def verdict(self, log_scores: Column) -> Column:
         """The likeliest label. Ties go to the commoner one."""
@@ -180,32 +172,15 @@ class Model:
 
     @cached_property
     def _naive_bayes(self) -> NaiveBayesModel:
-        """MLlib's model, from each label's mean TF-IDF vector weighted by its number of texts."""
         counts = self.counts
-        means = counts.occurrences * counts.idf / counts.label_texts[:, np.newaxis]
-        per_label = pa.table(
-            {
-                "label": np.arange(len(self.labels)),
-                "weight": counts.label_texts,
-                "mean": list(means),
-            }
-        )
-        summary = (
-            SparkSession.active()
-            .createDataFrame(per_label)
-            .select(
-                class_column(F.col("label"), len(self.labels)),
-                "weight",
-                array_to_vector(F.col("mean")).alias("_tfidf"),
-            )
-        )
-        estimator = NaiveBayes(
-            smoothing=self.smoothing,
-            featuresCol="_tfidf",
-            labelCol="_class",
-            weightCol="weight",
-            rawPredictionCol="_raw",
-            probabilityCol="",
-            predictionCol="",
-        )
-        return estimator.fit(summary.coalesce(1))
+        tfidf_sums = counts.occurrences * counts.idf
+        return naive_bayes.from_sums(counts.label_texts, tfidf_sums, self.smoothing)
+
+
+def prepare(models: Sequence[Model]) -> None:
+    """Get several models ready to score. Each takes a tiny job, so they are run side by side."""
+    in_thread = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+        jobs = [pool.submit(in_thread(attrgetter("_naive_bayes")), model) for model in models]
+    for job in jobs:
+        job.result()

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from talante.cluster import cached, collect_small, materialize
 from talante.functions import vectors
-from talante.operators.classifier import scale
 from talante.operators.counts import TermCounts, sum_cells
-from talante.operators.features import Featurizer
+from talante.operators.features import Featurizer, scale
 
 # The share of rows that must be nearest to their own cluster's mean for a fit to be accepted.
 _SETTLED_SHARE = 0.97

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talante.cluster import MAX_CELLS, collect_small
-from talante.functions import vectors
+from talante.functions import scores, vectors
 
 # A bucket that every text uses exactly once, so that summing buckets also counts texts.
 TEXT_BUCKET = -1
@@ -40,6 +40,18 @@ def sum_cells(features: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def expected_counts(scored: DataFrame, classes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts per class and occurrences per class and bucket, sharing each row by its `log_scores`."""
+    shared = scored.select("tf", scores.posteriors(F.col("log_scores")).alias("shares"))
+    per_class = [F.expr(f"sum(amount * shares[{at}])") for at in range(classes)]
+    sums = collect_small(cells(shared, "shares").groupBy("bucket").agg(*per_class), "buckets")
+    buckets, *amounts = (column.to_numpy() for column in sums.columns)
+    # As an index, TEXT_BUCKET is the extra last column.
+    expected = np.zeros((classes, width + 1))
+    expected[:, buckets] = amounts
+    return expected[:, -1], expected[:, :-1]
+
+
 @dataclass(frozen=True, eq=False)
 class TermCounts:
     """Counts of a corpus. Their size is labels times buckets, however large the corpus.

@@ -2,8 +2,11 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.ml.feature import HashingTF, NGram
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, NGram
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +44,12 @@ class Featurizer:
 
     def with_terms(self, rows: DataFrame, tokens: Column | None = None) -> DataFrame:
         """Add `terms`, the array of strings that get counted. Pass `tokens` if they are at hand."""
-        tokens = self.tokens() if tokens is None else tokens
-        if not self.word_pairs:
-            return rows.withColumn("terms", text.without(tokens, self.stop_words))
-        pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
-        terms = F.concat(text.without(F.col("_words"), self.stop_words), F.col("_pairs"))
-        paired = pairs.transform(rows.withColumn("_words", tokens))
-        return paired.withColumn("terms", terms).drop("_words", "_pairs")
+        rows = rows.withColumn("_words", self.tokens() if tokens is None else tokens)
+        terms = self._single_words
+        if self.word_pairs:
+            rows = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(rows)
+            terms = F.concat(terms, F.col("_pairs"))
+        return rows.withColumn("terms", terms).drop("_words", "_pairs")
 
     def with_tf(self, rows: DataFrame) -> DataFrame:
         """Add `tf`, the sparse vector of term counts per bucket."""
@@ -68,6 +70,17 @@ class Featurizer:
         hashed = self.hash_terms(alone, "_term", "_tf")
         return hashed.withColumn("bucket", bucket).drop("_term", "_tf")
 
+    @cached_property
+    def _single_words(self) -> Column:
+        # Kept, because building it takes a call to the JVM for every stop word.
+        return text.without(F.col("_words"), self.stop_words)
+
+
+def scale(features: DataFrame, factors: np.ndarray, vector: str, into: str) -> DataFrame:
+    """Add a vector column that is another one times a factor per bucket."""
+    product = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=vector, outputCol=into)
+    return product.transform(features)
+
 
 def bucket_rows(features: DataFrame, *keep: str) -> DataFrame:
     """One row per used bucket of `tf`: the `keep` columns, `bucket` and `amount`."""

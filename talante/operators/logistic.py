@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from talante.cluster import cached
 from talante.functions import scores
-from talante.operators.classifier import class_column, scale
 from talante.operators.counts import TermCounts, training_rows
-from talante.operators.features import Featurizer
+from talante.operators.features import Featurizer, scale
+from talante.operators.naive_bayes import class_column
 
 
 @dataclass(frozen=True, eq=False)

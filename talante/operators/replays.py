@@ -5,12 +5,12 @@ themselves. What gives a replay away is a whole burst of writes that comes again
 exactly the same texts, verdicts and confidences.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talante.cluster import materialize
+from talante.cluster import broadcast_if_small, materialize
 from talante.functions import periods
-from talante.operators.statistics import SUBTOTALS
+from talante.operators.statistics import SUBTOTALS, subtotals
 
 
 def bursts(log: DataFrame, pause_ms: int = 2) -> DataFrame:
@@ -26,8 +26,6 @@ def bursts(log: DataFrame, pause_ms: int = 2) -> DataFrame:
         .agg(
             F.count("*").alias("predictions"),
             F.sum(F.xxhash64(content).cast("decimal(20,0)")).alias("fingerprint"),
-            F.sum("confidence").alias("confidence_sum"),
-            F.count("confidence").alias("confidences"),
         )
         .withColumn("ended_at", F.col("started_at"))
     )
@@ -42,46 +40,68 @@ def bursts(log: DataFrame, pause_ms: int = 2) -> DataFrame:
 def replayed_batches(
     log: DataFrame, max_delay_minutes: int = 30, min_rows: int = 2, pause_ms: int = 2
 ) -> DataFrame:
-    """One row per batch that repeats an earlier one, and what all replays do to the statistics.
+    """The bursts that repeat an earlier one, which started at `first_written_at`.
 
     Single rows are not counted by default, because they cannot be told from two people giving the
     same stock answer.
-
-    Each row has `first_written_at` (the copy before it), `replayed_at`, `delay_seconds` and
-    `replayed_rows`. The other columns are about the whole log and the same on every row:
-    `logged_predictions`, `surplus_predictions`, `inflation` (surplus over the true count), and
-    the mean confidence with and without the replays.
     """
-    batches = materialize(bursts(log, pause_ms))
     # A stock batch may recur all the time, so copies are compared per time slot. Each batch also
     # goes into the slot after its own, where a replay of it could fall.
     limit = max_delay_minutes * 60
     own_slot = periods.slot(F.col("started_at"), limit)
     copies = Window.partitionBy("fingerprint", "predictions", "slot").orderBy("started_at")
     delay = periods.seconds_between(F.col("first_written_at"), F.col("started_at"))
-    replays = materialize(
-        batches.where(F.col("predictions") >= min_rows)
+    return (
+        bursts(log, pause_ms)
+        .where(F.col("predictions") >= min_rows)
         .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
         .withColumn("first_written_at", F.lag("started_at").over(copies))
-        .withColumn("delay_seconds", delay)
-        .where((F.col("slot") == own_slot) & (F.col("delay_seconds") <= limit))
+        .where((F.col("slot") == own_slot) & (delay <= limit))
+        .select("first_written_at", "started_at", "ended_at", "predictions")
     )
-    logged, surplus = F.col("logged"), F.col("surplus")
 
-    def true(name: str) -> Column:
-        return logged[name] - F.coalesce(surplus[name], F.lit(0))
 
-    return replays.withColumns({"logged": _totals(batches), "surplus": _totals(replays)}).select(
+def mark(log: DataFrame, replays: DataFrame) -> DataFrame:
+    """The log, with whether each row was `replayed`. `replays` is read twice."""
+    minutes = F.sequence(periods.slot(F.col("started_at"), 60), periods.slot(F.col("ended_at"), 60))
+    spans = replays.select("started_at", "ended_at", F.explode(minutes).alias("minute"))
+    time = F.col("scored_at")
+    same_minute = periods.slot(time, 60) == F.col("minute")
+    within = same_minute & time.between(F.col("started_at"), F.col("ended_at"))
+    marked = log.join(broadcast_if_small(spans, spans.count() * len(spans.columns)), within, "left")
+    return marked.select(*log.columns, F.col("minute").isNotNull().alias("replayed"))
+
+
+def audit(log: DataFrame) -> DataFrame:
+    """The replayed batches and what they do to the statistics, in three kinds of row by `scope`.
+
+    'batch': a replay, with `first_written_at`, `replayed_at` and its rows as `surplus`.
+    'label' and 'log': the `predictions` of one label or of all, their `surplus`, the `inflation`
+    over the true count, and the mean confidence as logged and without the replays.
+    """
+    replays = materialize(replayed_batches(log))
+    batches = replays.select(
+        F.lit("batch").alias("scope"),
         "first_written_at",
         F.col("started_at").alias("replayed_at"),
-        "delay_seconds",
-        F.col("predictions").alias("replayed_rows"),
-        logged["predictions"].alias("logged_predictions"),
-        surplus["predictions"].alias("surplus_predictions"),
-        (surplus["predictions"] / true("predictions")).alias("inflation"),
-        F.try_divide(logged["confidence_sum"], logged["confidences"]).alias("logged_confidence"),
-        F.try_divide(true("confidence_sum"), true("confidences")).alias("true_confidence"),
+        F.col("predictions").alias("surplus"),
     )
+    logged = {name: F.sum(name) for name in SUBTOTALS}
+    true = {name: F.sum(F.when(~F.col("replayed"), F.col(name))) for name in SUBTOTALS}
+    surplus = logged["predictions"] - true["predictions"]
+    effects = (
+        subtotals(mark(log, replays), "predicted_label", "replayed")
+        .rollup("predicted_label")
+        .agg(
+            F.when(F.grouping("predicted_label") == 0, "label").otherwise("log").alias("scope"),
+            logged["predictions"].alias("predictions"),
+            surplus.alias("surplus"),
+            F.try_divide(surplus, true["predictions"]).alias("inflation"),
+            F.try_divide(logged["confidence_sum"], logged["confidences"]).alias("avg_confidence"),
+            F.try_divide(true["confidence_sum"], true["confidences"]).alias("true_confidence"),
+        )
+    )
+    return batches.unionByName(effects, allowMissingColumns=True)
 
 
 def _merge_runs(runs: DataFrame, pause_ms: int) -> DataFrame:
@@ -96,15 +116,7 @@ def _merge_runs(runs: DataFrame, pause_ms: int) -> DataFrame:
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("fingerprint").alias("fingerprint"),
-            *_sums(),
+            F.sum("predictions").alias("predictions"),
         )
         .drop("span", "run")
     )
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in SUBTOTALS]
-
-
-def _totals(batches: DataFrame) -> Column:
-    return batches.agg(F.struct(*_sums())).scalar()

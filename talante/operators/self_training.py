@@ -4,12 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from talante.cluster import cached, collect_small
-from talante.functions import scores
+from talante.cluster import cached
 from talante.operators.classifier import Model
-from talante.operators.counts import TermCounts, cells
+from talante.operators.counts import TermCounts, expected_counts
 
 
 def self_train(
@@ -23,20 +21,13 @@ def self_train(
     models = [model]
     with cached(model.featurizer.with_tf(unlabelled).select("tf")) as features:
         for _ in range(iterations):
-            counts = model.counts + _expected_counts(models[-1], features, weight)
+            counts = model.counts + _guessed_counts(models[-1], features, weight)
             models.append(replace(model, counts=counts, version=None))
     return models
 
 
-def _expected_counts(model: Model, features: DataFrame, weight: float) -> TermCounts:
+def _guessed_counts(model: Model, features: DataFrame, weight: float) -> TermCounts:
     labels, width = model.labels, model.counts.width
-    weighed = model.with_log_scores(features).select(
-        "tf", scores.posteriors(F.col("log_scores")).alias("shares")
-    )
-    per_label = [F.sum(F.col("amount") * F.col("shares")[at]) for at in range(len(labels))]
-    sums = collect_small(cells(weighed, "shares").groupBy("bucket").agg(*per_label), "buckets")
-    buckets, *amounts = (column.to_numpy() for column in sums.columns)
-    # As an index, the bucket that counts texts is the extra last column.
-    expected = np.zeros((len(labels), width + 1))
-    expected[:, buckets] = weight * np.array(amounts)
-    return TermCounts(labels, expected[:, -1], expected[:, :-1], 0, np.zeros(width, dtype=np.int64))
+    texts, occurrences = expected_counts(model.with_log_scores(features), len(labels), width)
+    no_documents = np.zeros(width, dtype=np.int64)
+    return TermCounts(labels, weight * texts, weight * occurrences, 0, no_documents)

@@ -1,17 +1,22 @@
-"""What a set of comments is about, by latent Dirichlet allocation."""
+"""What a set of comments is about.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+Comments are short and mostly about one thing, so the model is a mixture of unigrams (Nigam et al.,
+2000): Naive Bayes with the classes unknown, fitted by expectation maximisation.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talante.cluster import cached, materialize
+from talante.functions import scores
 from talante.functions.periods import utc_week
-from talante.operators.features import Featurizer
-from talante.operators.ranking import overall
+from talante.operators import naive_bayes
+from talante.operators.counts import expected_counts
+from talante.operators.features import Featurizer, term_rows
+from talante.operators.ranking import overall, top_per_group
 
-_SCHEMA = "topic_id int, keywords string, week_start date, comments double, weight double"
+_SMOOTHING = 0.1
 
 
 def topics_by_week(
@@ -19,42 +24,62 @@ def topics_by_week(
     featurizer: Featurizer,
     topics: int = 8,
     keywords: int = 10,
-    vocabulary_size: int = 2000,
     iterations: int = 10,
     seed: int = 0,
 ) -> DataFrame:
-    """Per `topic_id` and week: its `keywords`, its part of the `comments`, and that as a `weight`.
+    """Per `topic_id` and week: its `keywords`, its `comments`, and their share as its `weight`.
 
-    A comment is shared between its topics, so each week's weights sum to 1. Comments without a time
-    form a null week. Topics must be readable, so they are learnt over the commonest words instead
-    of hash buckets; `vocabulary_size` bounds the model as the hash width does elsewhere.
+    Each comment counts towards its likeliest topic. Those without terms are about nothing and are
+    left out; those without a time form a null week.
     """
-    dated = log.withColumn("week_start", utc_week(F.col("scored_at")))
-    with cached(featurizer.with_terms(dated).select("week_start", "terms")) as comments:
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
-        words = counter.fit(comments)
-        vocabulary = words.vocabulary
-        if not vocabulary:
-            return log.sparkSession.createDataFrame([], _SCHEMA)
-        bags = words.transform(comments)
-        # Every iteration sees a full-size batch, so it can take large steps from the start.
-        model = LDA(
-            k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=0.01
-        ).fit(bags)
-        mixture = vector_to_array(F.col("topicDistribution"))
-        weekly = materialize(
-            model.transform(bags)
-            .select("week_start", F.posexplode(mixture).alias("topic_id", "share"))
-            .groupBy("topic_id", "week_start")
-            .agg(F.sum("share").alias("comments"))
-            .where(F.col("comments") > 0)
-        )
-    strongest = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :keywords]
-    names = [", ".join(vocabulary[at] for at in topic) for topic in strongest]
-    return weekly.select(
-        "topic_id",
-        F.lit(names)[F.col("topic_id")].alias("keywords"),
-        "week_start",
-        "comments",
-        (F.col("comments") / overall("comments", "week_start")).alias("weight"),
+    words = featurizer.with_terms(log).select(
+        utc_week(F.col("scored_at")).alias("week_start"), F.array_distinct("terms").alias("terms")
+    )
+    with cached(featurizer.hash_terms(words)) as features:
+        comments = features.where(F.size("terms") > 0)
+        scored = _fit_and_score(comments, topics, featurizer.width, iterations, seed)
+        topic = scores.best_index(F.col("log_scores")).alias("topic_id")
+        assigned = materialize(scored.select(topic, "week_start", "terms"))
+    return (
+        assigned.groupBy("topic_id", "week_start")
+        .agg(F.count("*").alias("comments"))
+        .withColumn("weight", F.col("comments") / overall("comments", "week_start"))
+        .join(_keywords(assigned, keywords), "topic_id")
+        .select("topic_id", "keywords", "week_start", "comments", "weight")
+    )
+
+
+def _fit_and_score(
+    features: DataFrame, topics: int, width: int, iterations: int, seed: int
+) -> DataFrame:
+    """Add the `log_scores` of topics that start at random and take one pass per iteration."""
+    sizes = np.ones(topics)
+    occurrences = np.random.default_rng(seed).gamma(2.0, size=(topics, width))
+    for iteration in range(iterations + 1):
+        # A topic may die out, but a class must have a positive size.
+        model = naive_bayes.from_sums(sizes + _SMOOTHING, occurrences, _SMOOTHING)
+        scored = naive_bayes.with_log_scores(model, features, "tf")
+        if iteration < iterations:
+            sizes, occurrences = expected_counts(scored, topics, width)
+    return scored
+
+
+def _keywords(assigned: DataFrame, count: int) -> DataFrame:
+    """Per topic, the terms that are both frequent in it and rare elsewhere, strongest first."""
+    mentions = term_rows(assigned, F.col("terms"), "topic_id").groupBy("topic_id", "term").count()
+    volumes = (
+        mentions.groupBy("topic_id")
+        .agg(F.sum("count").alias("volume"))
+        .select("topic_id", (F.col("volume") / overall("volume")).alias("fair_share"))
+    )
+    salience = F.col("count") * F.log(F.col("share") / F.col("fair_share"))
+    candidates = mentions.withColumn("share", F.col("count") / overall("count", "term")).join(
+        F.broadcast(volumes), "topic_id"
+    )
+    order = [salience.desc(), F.col("count").desc(), F.col("term")]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
+    return (
+        top_per_group(candidates, ["topic_id"], order, count)
+        .groupBy("topic_id")
+        .agg(F.array_join(in_order["term"], ", ").alias("keywords"))
     )

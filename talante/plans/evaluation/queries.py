@@ -5,7 +5,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import small_table, spread
+from talante.cluster import small_table
 from talante.functions.periods import utc_week
 from talante.operators import evaluation, holdout, prevalence, temperature, tuning
 from talante.operators.classifier import Model
@@ -80,7 +80,7 @@ def compare_stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored verdicts a newly trained model would change, and to what."""
     tables = Tables(spark, data_dir)
-    return evaluation.verdict_shifts(tables.train(), spread(tables.log()))
+    return evaluation.verdict_shifts(tables.train(), tables.texts("prediction_log"))
 
 
 def _model_and_comments(spark: SparkSession, data_dir: str) -> tuple[Model, DataFrame]:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talante.cluster import spread
 from talante.functions.polarity import NEGATIVE, predicted
 from talante.operators import clustering, explanations, terms, topics, vocabulary
 from talante.sources.tables import Tables
@@ -11,13 +10,13 @@ from talante.sources.tables import Tables
 def term_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people feel about each word or product name that is mentioned at least five times."""
     tables = Tables(spark, data_dir)
-    return terms.sentiment_by_term(spread(tables.log()), tables.featurizer)
+    return terms.sentiment_by_term(tables.texts("prediction_log"), tables.featurizer)
 
 
 def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least half a percent of a sentiment's words."""
     tables = Tables(spark, data_dir)
-    return terms.dominant(spread(tables.log()), tables.featurizer)
+    return terms.dominant(tables.texts("prediction_log"), tables.featurizer)
 
 
 def trending_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +64,4 @@ def indicative_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complaints(tables: Tables) -> DataFrame:
-    return spread(tables.log().where(predicted(NEGATIVE)))
+    return tables.texts("prediction_log").where(predicted(NEGATIVE))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import spread, work_folder
+from talante.cluster import work_folder
 from talante.jobs import exchange, scoring
 from talante.jobs.dashboard import Dashboard
 from talante.sources import documents
@@ -20,7 +20,7 @@ from talante.streaming.scoring import score_texts
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log as JSON lines, and give each line with the id and time that it holds."""
-    log = spread(Tables(spark, data_dir).log())
+    log = Tables(spark, data_dir).texts("prediction_log")
     lines = exchange.export_json(log, work_folder(spark, "export"))
     held = F.json_tuple("json_line", documents.ID, documents.TIME)
     return lines.select(held.alias("prediction_id", "iso_time"), "json_line")
@@ -90,5 +90,5 @@ def shared_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_copy(tables: Tables) -> PredictionLog:
     log = PredictionLog(tables.spark, work_folder(tables.spark, "log"))
-    log.append(spread(tables.log()))
+    log.start_from(PredictionLog(tables.spark, tables.path("prediction_log")))
     return log

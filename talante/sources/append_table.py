@@ -3,10 +3,12 @@
 import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from talante.sources import parquet_stream
 from talante.sources.folders import Folder, Version, Versions
 
 
@@ -40,6 +42,12 @@ class AppendTable:
         base = self._bases.latest()
         return self._read(base, self._pending(base))
 
+    def watch(self) -> DataFrame:
+        """A stream of the plain files and of each append, once. Rewrites do not show in it."""
+        plain = parquet_stream.watch(self.spark, self._root.path, self.schema)
+        published = f"{self._appends.path}/[A-Za-z0-9]*"
+        return plain.union(parquet_stream.watch(self.spark, published, self.schema))
+
     def appended(self, name: str) -> DataFrame:
         """The rows of one append, as they were written."""
         return self._scan((self._appends / name).path)
@@ -71,6 +79,17 @@ class AppendTable:
 
         self._bases.succeed(base, fill, {"absorbed": sorted(_absorbed(base).union(pending))})
 
+    def start_from(self, source: "AppendTable") -> None:
+        """Make this new table a copy of `source` as it is now, without moving any data.
+
+        The copy reads the source's files, which never change, until its own first rewrite.
+        """
+        if self._root.exists():
+            raise FileExistsError(f"{self._root.path} already holds a table")
+        base = source._bases.latest()
+        note = {"absorbed": [], "borrowed": source._parts(base, source._pending(base))}
+        self._bases.succeed(None, lambda draft: None, note)
+
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use, for a retention job to delete."""
         absorbed = _absorbed(self._bases.latest()).intersection(self._appends.children())
@@ -80,12 +99,16 @@ class AppendTable:
         return sorted(set(self._appends.children()) - _absorbed(base))
 
     def _read(self, base: Version | None, pending: list[str]) -> DataFrame:
-        if not self._root.exists():
-            return self._scan()
-        rows = self._scan((base.folder / "rows" if base else self._root).path)
-        if not pending:
-            return rows
-        return rows.unionByName(self._scan(*[(self._appends / name).path for name in pending]))
+        scans = [self._scan(*paths) for paths in self._parts(base, pending)] or [self._scan()]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _parts(self, base: Version | None, pending: list[str]) -> list[list[str]]:
+        """The paths that hold the rows, in groups that can each be read in one scan."""
+        if base:
+            parts = base.note.get("borrowed", [[(base.folder / "rows").path]])
+        else:
+            parts = [[self._root.path]] if self._root.exists() else []
+        return [*parts, [(self._appends / name).path for name in pending]] if pending else parts
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -64,7 +64,9 @@ class CsvCorpus:
         lines = layouts.select(
             "file_id", "text_at", "label_at", F.posexplode_outer("records").alias("at", "record")
         ).where(F.col("at") > 0)
-        fields = spread(lines).withColumn("fields", csv_text.raw_fields(F.col("record")))
+        fields = spread(lines, "file_id", "at").withColumn(
+            "fields", csv_text.raw_fields(F.col("record"))
+        )
         records = _pick(fields, "file_id").withColumns(
             {name: csv_text.unquote(F.col(name)) for name in ("text", "label")}
         )

@@ -1,6 +1,6 @@
 """Predictions as JSON documents: the export format, and the dumps of a document store."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talante.functions import strict_json
@@ -32,6 +32,16 @@ def json_line() -> Column:
     return F.to_json(document, {"ignoreNullFields": "false"})
 
 
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Each `json_line` of dump files, with a `line_id` that orders them by file name and place."""
+    line_id = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    return spark.read.text(path).select(line_id.alias("line_id"), F.col("value").alias("json_line"))
+
+
 def parse_dump(lines: DataFrame) -> DataFrame:
     """Add the log's five columns to rows with a `json_line`.
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from talante.cluster import collect_small, cores, is_narrow, spread
 from talante.operators.classifier import Model, fit
 from talante.operators.features import Featurizer
-from talante.sources.prediction_log import RECORD_SCHEMA, PredictionLog
+from talante.sources import parquet_stream
+from talante.sources.prediction_log import RECORD_COLUMNS, PredictionLog
 
 SCHEMAS = {
     "corpus_files": "file_id bigint, file_name string, csv_text string",
@@ -16,19 +17,24 @@ SCHEMAS = {
         "message_id bigint, file_name string, arrived_at timestamp, text string, label string"
     ),
     "labelled_texts": "example_id bigint, text string, label string",
-    "prediction_log": RECORD_SCHEMA,
     "scoring_requests": "request_id bigint, received_at timestamp, body string",
     "stop_words": "word string",
     "store_dump": "line_id bigint, json_line string",
     "stream_files": "file_id bigint, file_name string, arrived_at timestamp, csv_text string",
 }
 
+# The id column of each table of texts that has a unique one.
+_UNIQUE_KEYS = {
+    "documents": ["doc_id"],
+    "incoming_texts": ["message_id"],
+    "labelled_texts": ["example_id"],
+    "prediction_log": ["prediction_id"],
+    "store_dump": ["line_id"],
+}
+
 # A stop list becomes a set inside the query plan.
 MAX_STOP_WORDS = 100_000
 
-# How much of a backlog one micro-batch takes on: a few full-size splits per core.
-_BATCH_BYTES_PER_CORE = 512 * 2**20
-
 
 class Tables:
     """A folder with one `<name>.parquet` file or folder per table."""
@@ -47,7 +53,8 @@ class Tables:
 
     def texts(self, name: str) -> DataFrame:
         """A table whose texts are about to be processed, in enough parts to use every core."""
-        return spread(self.read(name))
+        rows = self.log() if name == "prediction_log" else self.read(name)
+        return spread(rows, *_UNIQUE_KEYS.get(name, []))
 
     def log(self) -> DataFrame:
         """The prediction log as of now, be it a plain table, a live log or not yet written."""
@@ -55,17 +62,16 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The files of a table as a stream."""
-        # A stream cannot start from a single file, but it can from a pattern that matches one.
-        return (
-            self.spark.readStream.schema(SCHEMAS[name])
-            .option("maxBytesPerTrigger", cores(self.spark) * _BATCH_BYTES_PER_CORE)
-            .parquet(self.path(f"{{{name}}}"))
-        )
+        if name == "prediction_log":
+            return PredictionLog(self.spark, self.path(name)).watch().select(*RECORD_COLUMNS)
+        return parquet_stream.watch(self.spark, self.path(name), SCHEMAS[name])
 
     def text_stream(self, name: str) -> DataFrame:
         """Like `stream`, in enough parts to use every core."""
         rows = self.stream(name)
-        return rows.repartition(cores(self.spark)) if is_narrow(self.read(name)) else rows
+        if is_narrow(self.read(name)):
+            return rows.repartition(cores(self.spark), *_UNIQUE_KEYS.get(name, []))
+        return rows
 
     @cached_property
     def featurizer(self) -> Featurizer:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from talante.cluster import spread
 from talante.operators.classifier import DEFAULT_SMOOTHING, Model, count_terms
 from talante.operators.features import Featurizer
 from talante.sources.model_store import ModelStore
@@ -26,7 +27,7 @@ def learn(
         current = store.current()
         if current and current.note.get("batch") == batch.name:
             return
-        counts = count_terms(batch.balanced_rows(), featurizer)
+        counts = count_terms(spread(batch.rows), featurizer)
         if not counts.labels:
             return
         if current:

@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from talante.cluster import is_narrow
+from talante.cluster import spread
+
+# From this many rows on, a shuffle costs less than processing them in a single task.
+_BULK_ROWS = 5000
 
 
 @dataclass(frozen=True)
@@ -23,9 +26,15 @@ class Batch:
     number: int
     name: str
 
-    def balanced_rows(self) -> DataFrame:
-        """`rows` in parts of even size: a small file stays one task, a bulk file becomes many."""
-        return self.rows.hint("rebalance") if is_narrow(self.rows) else self.rows
+    def texts(self) -> DataFrame | None:
+        """`rows` made ready for text work, or None if there are none.
+
+        A small file stays in one task and gives one output file. A bulk file goes to all cores.
+        """
+        found = len(self.rows.select().take(_BULK_ROWS))
+        if found == 0:
+            return None
+        return spread(self.rows) if found == _BULK_ROWS else self.rows
 
 
 def for_each_batch(

@@ -59,5 +59,6 @@ def score_requests(
 
 
 def _log_batch(batch: Batch, model: Model, log: PredictionLog) -> None:
-    if not batch.rows.isEmpty():
-        score_into_log(batch.balanced_rows(), model, log, "stream", batch.name)
+    texts = batch.texts()
+    if texts is not None:
+        score_into_log(texts, model, log, "stream", batch.name)
