@@ -27,9 +27,10 @@ def cluster(
     each fit is checked and, if need be, repeated with more seeding and more iterations. There are
     fewer than `clusters` only if there are fewer distinct vectors.
     """
-    with cached(featurizer.with_tf(texts).select(key, "tf")) as features:
-        points = materialize(_unit_vectors(features, featurizer.width).select(key, "point"))
-    with cached(points):
+    with (
+        cached(featurizer.with_tf(texts).select(key, "tf")) as features,
+        cached(_unit_vectors(features, featurizer.width).select(key, "point")) as points,
+    ):
         if points.isEmpty():
             return points.select(
                 key, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("squared_distance")
@@ -39,7 +40,9 @@ def cluster(
                 k=clusters,
                 seed=seed + attempt,
                 initSteps=2 * 2**attempt,
-                maxIter=15 * 2**attempt,
+                maxIter=10 * 2**attempt,
+                # The block solver fails when it finds fewer than k distinct points.
+                solver="row",
                 featuresCol="point",
                 predictionCol="cluster_id",
             )

@@ -40,7 +40,7 @@ class LogisticModel:
 
 
 def fit_logistic(
-    corpus: DataFrame, featurizer: Featurizer, penalty: float = 0.01, max_iterations: int = 30
+    corpus: DataFrame, featurizer: Featurizer, penalty: float = 0.01, max_iterations: int = 15
 ) -> LogisticModel:
     """Train on the complete rows of a corpus, with an L2 `penalty`.
 

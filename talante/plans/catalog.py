@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,8 @@ TOPICS = (
 )
 
 
-def queries_of(topic: str) -> dict[str, Query]:
-    """The public functions of one topic's `queries` module."""
-    module = import_module(f"{__package__}.{topic}.queries")
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -33,4 +33,5 @@ def queries_of(topic: str) -> dict[str, Query]:
 
 def all_queries() -> dict[str, Query]:
     """The queries of all topics."""
-    return {name: query for topic in TOPICS for name, query in queries_of(topic).items()}
+    modules = [import_module(f"{__package__}.{topic}.queries") for topic in TOPICS]
+    return {name: query for module in modules for name, query in queries_in(module).items()}

@@ -24,9 +24,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a stream of JSON requests once each, however often they are delivered."""
     tables = Tables(spark, data_dir)
     log = PredictionLog(spark, work_folder(spark, "log"))
-    writer = scoring.score_requests(
-        tables.stream("scoring_requests"), tables.train(), log, work_folder(spark, "rejected")
-    )
+    rejected = scoring.rejected_requests(spark, work_folder(spark, "rejected"))
+    writer = scoring.score_requests(tables.stream("scoring_requests"), tables.train(), log, rejected)
     drain(writer, work_folder(spark, "checkpoint"))
     return log.read().select("request_id", "received_at", "text", "predicted_label", "confidence")
 

@@ -9,8 +9,8 @@ from talante.functions.periods import utc_date
 TEXT_KEY = "texto"
 ACCEPTED = "accepted"
 
-# How JSON values other than strings and null begin.
-_OTHER_VALUE = r"^([\[{0-9-]|true|false)"
+# How values other than strings begin. Spark gives a number beyond doubles as a quoted "Infinity".
+_OTHER_VALUE = r'^([\[{"0-9-]|true|false)'
 
 
 def validate(requests: DataFrame, key: str = TEXT_KEY) -> DataFrame:

@@ -1,6 +1,6 @@
 """Scoring streams of texts and of requests into the prediction log, exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,8 +13,6 @@ from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
 from talante.streaming.runner import Batch, for_each_batch
 
-REJECTED_SCHEMA = "request_id bigint, received_at timestamp, body string, outcome string"
-
 
 def score_texts(texts: DataFrame, model: Model, log: PredictionLog) -> DataStreamWriter:
     """Log one prediction per row of a stream with a `text`, all by the same model."""
@@ -36,15 +34,20 @@ def score_texts_with_current_model(
     return for_each_batch(texts, handle)
 
 
+def rejected_requests(spark: SparkSession, path: str) -> AppendTable:
+    """The table of the requests that were turned away, each with its `outcome`."""
+    schema = "request_id bigint, received_at timestamp, body string, outcome string"
+    return AppendTable(spark, path, schema)
+
+
 def score_requests(
-    stream: DataFrame, model: Model, log: PredictionLog, rejected_path: str
+    stream: DataFrame, model: Model, log: PredictionLog, rejected: AppendTable
 ) -> DataStreamWriter:
     """Log each accepted request once, and set the others aside with their reason.
 
     A copy may come at any time, so every request id stays in the stream's state. Use the RocksDB
     state store for a long-lived stream.
     """
-    rejected = AppendTable(stream.sparkSession, rejected_path, REJECTED_SCHEMA)
 
     def handle(batch: Batch) -> None:
         with cached(requests.validate(batch.rows)) as checked:

@@ -50,8 +50,8 @@ _ODD_TEXTS = [
     "todo bien ",
     'Dijo "más o menos", y ya\\',
     "dos\r\nlíneas\ny otra",
-    "café İyi Kelvin Straße 好",
-    "HTTPS://a.b fin xhttpy​z http www.a.com",
+    "cafe\u0301 İyi \u212aelvin Straße 好",
+    "HTTPS://a.b\u00a0fin xhttpy\u200bz http www.a.com",
     "malo lento roto " * 700,
 ]
 _ODD_LABELS = [None, None, "Positivo", "negativo ", "", "ñ'\"😀"]
@@ -122,7 +122,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
 
     files = [
         csv_file("texto,sentimiento", (0, 1), "\n"),
-        csv_file("﻿Sentimiento,Texto", (1, 0), "\r\n"),
+        csv_file("\ufeffSentimiento,Texto", (1, 0), "\r\n"),
         csv_file('"opinión, libre",canal,SENTIMIENTO', (0, 2, 1), "\r\n"),
         csv_file("etiqueta,texto", (1, 0), "\n"),
         csv_file("texto", (0,), "\n"),
