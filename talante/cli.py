@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talante import session
 from talante.cluster import small_table, spread
 from talante.functions.stop_words import spanish_stop_words
 from talante.jobs import exchange, scoring, service, training
@@ -16,6 +17,7 @@ from talante.jobs.dashboard import Dashboard
 from talante.operators import listing, statistics
 from talante.operators.classifier import DEFAULT_SMOOTHING
 from talante.operators.features import DEFAULT_WIDTH, Featurizer
+from talante.operators.portable import to_pipeline
 from talante.plans.catalog import all_queries
 from talante.sources import documents, requests
 from talante.sources.corpus import ColumnNames
@@ -42,8 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("talante").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("talante").config("spark.ui.enabled", False).getOrCreate()
-    args.run(spark, args)
+    args.run(SparkSession.getActiveSession() or session.builder().getOrCreate(), args)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +123,11 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
     scoring.rescore(PredictionLog(spark, args.log), ModelStore(spark, args.model).load())
 
 
+def _share(spark: SparkSession, args: Namespace) -> None:
+    """Write the saved model as a plain MLlib pipeline, which any Spark job can load."""
+    to_pipeline(ModelStore(spark, args.model).load()).save(args.output)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's tables and print their folder."""
     print(Dashboard(spark, args.output).refresh(PredictionLog(spark, args.log).records()))
@@ -195,6 +201,7 @@ def _parser() -> ArgumentParser:
     command(_import, "dump", "log", "output")
     command(_compact, "log")
     command(_rescore, "log", "model")
+    command(_share, "model", "output")
     query = command(_query, "data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--output", metavar="PATH", help=_PATHS["output"])

@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The most values (rows times columns) that are ever collected or broadcast: about 160 MB.
 MAX_CELLS = 20_000_000
+_PARALLEL_JOBS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +59,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> None:
+    """Call `work` on each item in a few threads, for jobs too small to fill the cluster alone."""
+    with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    for job in jobs:
+        job.result()
+
+
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan is at most one wave of tasks, so that one slow split leaves cores idle."""
     return scan.rdd.getNumPartitions() <= cores(scan.sparkSession)
@@ -69,6 +80,11 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan.repartition(cores(scan.sparkSession), *unique_key) if is_narrow(scan) else scan
 
 
+def spread_whole_files(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of files that cannot be split. Any one of them may hold most of the rows."""
+    return scan.repartition(max(cores(scan.sparkSession), scan.rdd.getNumPartitions()))
+
+
 def collect_small(rows: DataFrame, what: str, max_rows: int | None = None) -> pa.Table:
     """Collect model-sized data, and fail with a clear message if it turns out not to be."""
     max_rows = max_rows or MAX_CELLS // len(rows.columns)
@@ -88,3 +104,9 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def broadcast_if_small(rows: DataFrame, cells: int) -> DataFrame:
     """Broadcast a join side of a known number of values, or else leave it to a shuffle join."""
     return F.broadcast(rows) if cells <= MAX_CELLS else rows
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """A join side of a few short columns, computed ahead so that its size can be checked."""
+    rows = materialize(rows)
+    return broadcast_if_small(rows, rows.count() * len(rows.columns))

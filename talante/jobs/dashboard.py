@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import materialize
+from talante.cluster import materialize, side_by_side
 from talante.functions.periods import utc_date
 from talante.operators import listing, statistics
 from talante.sources.folders import Folder, Versions
@@ -42,8 +42,10 @@ class Dashboard:
         }
 
         def fill(draft: Folder) -> None:
-            for visual, table in tables.items():
-                table.write.parquet((draft / visual).path)
+            def write(visual: str) -> None:
+                tables[visual].write.parquet((draft / visual).path)
+
+            side_by_side(self._spark, write, tables)
 
         return self._versions.publish(fill).folder.path
 
@@ -56,3 +58,7 @@ class Dashboard:
             )
             for visual, schema in VISUALS.items()
         }
+
+    def superseded(self) -> list[str]:
+        """The folders of the earlier refreshes, for a retention job to delete."""
+        return self._versions.superseded()

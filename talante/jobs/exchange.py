@@ -12,9 +12,9 @@ from talante.sources.corpus import CsvCorpus
 from talante.sources.prediction_log import PredictionLog
 
 
-def load_corpus(corpus: CsvCorpus, path: str) -> DataFrame:
+def load_corpus(corpus: CsvCorpus, path: str, skipped_path: str) -> DataFrame:
     """Write the complete records of a CSV corpus as a Parquet table, and return that table."""
-    corpus.warn_of_unusable_files()
+    corpus.report_skipped_files(skipped_path)
     return _write(corpus.examples(), path)
 
 

@@ -1,13 +1,12 @@
 """Scoring whole tables: backfills, bulk requests and the log itself."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talante.cluster import materialize, spread
 from talante.operators.classifier import Model
 from talante.sources import requests
+from talante.sources.append_table import fresh_name
 from talante.sources.prediction_log import PredictionLog
 
 OK = 200
@@ -15,22 +14,15 @@ BAD_REQUEST = 400
 
 
 def score_into_log(
-    texts: DataFrame, model: Model, log: PredictionLog, origin: str, name: str
+    texts: DataFrame, model: Model, log: PredictionLog, origin: str, name: str | None
 ) -> None:
-    """Append one prediction per row to the log, unless an append of this `name` is there."""
+    """Append one prediction per row to the log, unless an append of this `name` was made."""
     log.record(_verdicts(model, texts), origin, name)
 
 
-def backfill(
-    texts: DataFrame, model: Model, log: PredictionLog, name: str | None = None
-) -> DataFrame:
-    """Score a table of texts into the log, and return the new log rows.
-
-    Give a `name` to make the job safe to run again.
-    """
-    name = name or uuid.uuid4().hex
+def backfill(texts: DataFrame, model: Model, log: PredictionLog, name: str | None = None) -> None:
+    """Score a table of texts into the log. Give a `name` to make the job safe to run again."""
     score_into_log(texts, model, log, "backfill", name)
-    return log.appended(name)
 
 
 def answer_requests(
@@ -40,7 +32,7 @@ def answer_requests(
 
     Accepted requests get status 200 and are logged. The others get 400 and leave no trace.
     """
-    name = name or uuid.uuid4().hex
+    name = name or fresh_name()
     distinct = captured.select("request_id", "received_at", "body").distinct()
     checked = materialize(requests.validate(distinct).drop("body"))
     accepted = spread(checked.where(requests.is_accepted()), "request_id")

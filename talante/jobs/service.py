@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from talante.jobs.training import TrainingSettings, fit_from_csv
-from talante.sources import csv_folder
 from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
 from talante.streaming import runner
-from talante.streaming.scoring import score_texts
+from talante.streaming.scoring import score_csv_folder
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +42,7 @@ def train_and_stream(
     )
     logger.info("%s model version %d", "Trained" if trained else "Loaded", model.version)
     log = PredictionLog(spark, locations.log)
-    writer = score_texts(csv_folder.watch(spark, locations.input, files_per_batch), model, log)
+    writer = score_csv_folder(locations.input, model, log, files_per_batch)
     if keep_watching:
         runner.start(writer, locations.checkpoint).awaitTermination()
     else:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import small_table
+from talante.cluster import small_table, work_folder
 from talante.functions.periods import HOUR
 from talante.operators.classifier import DEFAULT_SMOOTHING, Model, fit
 from talante.operators.evaluation import gradable
@@ -31,9 +31,9 @@ class TrainingSettings:
 def fit_from_csv(
     spark: SparkSession, corpus_path: str, settings: TrainingSettings = TrainingSettings()
 ) -> Model:
-    """Train on all complete records of a CSV corpus, warning of the files that cannot be used."""
+    """Train on all complete records of a CSV corpus, reporting the files that cannot be used."""
     corpus = CsvCorpus.at(spark, corpus_path, settings.columns)
-    corpus.warn_of_unusable_files()
+    corpus.report_skipped_files(work_folder(spark, "skipped-files"))
     return fit(corpus.examples(), settings.featurizer, settings.smoothing)
 
 

@@ -48,7 +48,8 @@ def drift_by_week(log: DataFrame, corpus: DataFrame) -> DataFrame:
     mixes = (
         log.where(F.col("predicted_label").isNotNull() & F.col("scored_at").isNotNull())
         .groupBy(
-            utc_week(F.col("scored_at")).alias("week_start"), F.col("predicted_label").alias("label")
+            utc_week(F.col("scored_at")).alias("week_start"),
+            F.col("predicted_label").alias("label"),
         )
         .count()
         .join(sizes, "label", "left")

@@ -1,14 +1,10 @@
 """Multinomial Naive Bayes on hashed TF-IDF features."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +19,6 @@ DEFAULT_SMOOTHING = 1.0
 
 # Smaller probabilities are near the end of the range of a double and are reported as zero.
 _NEGLIGIBLE = 1e-300
-_PARALLEL_JOBS = 8
 
 
 def count_terms(corpus: DataFrame, featurizer: Featurizer) -> TermCounts:
@@ -84,12 +79,12 @@ class Model:
     @property
     def log_priors(self) -> np.ndarray:
         """The natural logarithm of each label's smoothed share of the corpus."""
-        return self._naive_bayes.pi.toArray()
+        return self.mllib_model.pi.toArray()
 
     @property
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each bucket's probability, one row per label."""
-        return self._naive_bayes.theta.toArray()
+        return self.mllib_model.theta.toArray()
 
     def knows(self, label: Column) -> Column:
         """Whether a hand label is exactly one of the model's."""
@@ -119,7 +114,7 @@ class Model:
     ) -> DataFrame:
         """Add the array of each label's log prior plus its weighted log likelihoods."""
         weighted = scale(features, self.counts.idf, tf, "_tfidf")
-        scored = naive_bayes.with_log_scores(self._naive_bayes, weighted, "_tfidf", into)
+        scored = naive_bayes.with_log_scores(self.mllib_model, weighted, "_tfidf", into)
         return scored.drop("_tfidf")
 
     def verdict(self, log_scores: Column) -> Column:
@@ -147,7 +142,7 @@ class Model:
         )
 
     def describe(self, spark: SparkSession) -> DataFrame:
-        """Per label, how much the model has learnt from: its `texts`, `terms` and `buckets_used`."""
+        """Per label, what the model has learnt from: its `texts`, `terms` and `buckets_used`."""
         learnt = zip(self.labels, self.counts.label_texts, self.counts.occurrences)
         rows = [
             (self.version, label, texts, terms.sum(), np.count_nonzero(terms))
@@ -171,16 +166,8 @@ class Model:
         return spark.createDataFrame(pa.table(columns))
 
     @cached_property
-    def _naive_bayes(self) -> NaiveBayesModel:
+    def mllib_model(self) -> NaiveBayesModel:
+        """The MLlib model that does the scoring, from TF-IDF vectors. Built on first use."""
         counts = self.counts
         tfidf_sums = counts.occurrences * counts.idf
         return naive_bayes.from_sums(counts.label_texts, tfidf_sums, self.smoothing)
-
-
-def prepare(models: Sequence[Model]) -> None:
-    """Get several models ready to score. Each takes a tiny job, so they are run side by side."""
-    in_thread = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
-        jobs = [pool.submit(in_thread(attrgetter("_naive_bayes")), model) for model in models]
-    for job in jobs:
-        job.result()

@@ -41,7 +41,7 @@ def sum_cells(features: DataFrame, *by: str) -> DataFrame:
 
 
 def expected_counts(scored: DataFrame, classes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Texts per class and occurrences per class and bucket, sharing each row by its `log_scores`."""
+    """Each class's texts and occurrences per bucket, sharing every row by its `log_scores`."""
     shared = scored.select("tf", scores.posteriors(F.col("log_scores")).alias("shares"))
     per_class = [F.expr(f"sum(amount * shares[{at}])") for at in range(classes)]
     sums = collect_small(cells(shared, "shares").groupBy("bucket").agg(*per_class), "buckets")

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talante.cluster import MAX_CELLS, broadcast_if_small, collect_small, materialize
+from talante.cluster import MAX_CELLS, broadcast_if_small, collect_small, cores, materialize
 from talante.functions import scores
 from talante.functions.periods import utc_week
 from talante.operators.classifier import DEFAULT_SMOOTHING, Model
@@ -97,7 +97,7 @@ def _taught(
     amounts = ("occurrences", "texts")
     return (
         sums.unionByName(grid, allowMissingColumns=True)
-        .repartition("bucket")
+        .repartition(cores(sums.sparkSession), "bucket")
         .groupBy("part", "label", "bucket")
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts])
         .withColumns({name: pooled(name) for name in amounts})
@@ -116,7 +116,7 @@ def _models(taught: DataFrame, width: int, smoothing: float) -> DataFrame:
     corpus_size = overall(F.when(is_text, F.col("texts")), "part")
     ranked = F.sort_array(F.collect_list(F.struct(-examples, "label", "weight")))
     return (
-        taught.repartition("part")
+        taught.repartition(cores(taught.sparkSession), "part")
         .withColumn("idf", F.log((corpus_size + 1) / (overall("texts", "part", "bucket") + 1)))
         .withColumn("mass", F.col("occurrences") * idf)
         .withColumn("examples", overall(F.when(is_text, F.col("occurrences")), "part", "label"))

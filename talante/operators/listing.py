@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talante.cluster import lookup
 from talante.operators.ranking import numbered, overall, top_per_group
 
 # Up to this many rows, the newest are found by merging each task's own newest.
 _SHORT_LIST = 10_000
+# So about one row in this many is shuffled to find the least certain texts.
+_LOTS_PER_PLACE = 100
 
 
 def newest_first() -> list[Column]:
@@ -40,10 +43,25 @@ def latest_per_label(log: DataFrame, size: int) -> DataFrame:
 
 
 def least_certain(log: DataFrame, size: int = 50) -> DataFrame:
-    """Per label, the distinct texts with the lowest confidence. Zero is a failure, not doubt."""
-    texts = (
+    """Per label, the distinct texts with the lowest confidence. Zero is a failure, not doubt.
+
+    Grouping all texts would shuffle the whole log. So a first pass finds the lowest confidence in
+    each of many hash lots. The `size` lowest lots hold that many different texts, which no text of
+    a higher lot can beat, and only the rows of those lots are grouped.
+    """
+    doubted = (
         log.where(F.col("confidence") > 0)
         .dropna(subset=["text", "predicted_label"])
+        .withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(size * _LOTS_PER_PLACE)))
+    )
+    lowest_lots = (
+        doubted.groupBy("predicted_label", "lot")
+        .agg(F.min("confidence").alias("lowest"))
+        .withColumn("rank", F.rank().over(Window.partitionBy("predicted_label").orderBy("lowest")))
+        .where(F.col("rank") <= size)
+    )
+    texts = (
+        doubted.join(lookup(lowest_lots), ["predicted_label", "lot"], "left_semi")
         .groupBy("predicted_label", "text")
         .agg(F.min("confidence").alias("min_confidence"), F.count("*").alias("predictions"))
     )
@@ -56,12 +74,28 @@ def least_certain(log: DataFrame, size: int = 50) -> DataFrame:
 def sample_per_label(log: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """A uniform sample of each label, with the `weight` that scales it back to the whole log.
 
-    Rows are drawn by a hash of their id, so a rerun or a retried task draws the same ones.
+    The rows with the lowest hashes of their ids are drawn, so a rerun or a retried task draws the
+    same ones. Counting the hashes by order of magnitude shows how low is low enough, and leaves
+    about twice `size` rows per label to sort.
     """
-    labelled = log.where(F.col("predicted_label").isNotNull())
-    lots = labelled.withColumn("_lot", F.xxhash64(F.lit(seed), "prediction_id"))
-    drawn = top_per_group(lots, ["predicted_label"], [F.col("_lot"), F.col("prediction_id")], size)
-    weight = F.col("count") / overall(F.lit(1), "predicted_label")
-    return drawn.join(labelled.groupBy("predicted_label").count(), "predicted_label").select(
-        *log.columns, weight.alias("weight")
+    tickets = (
+        log.where(F.col("predicted_label").isNotNull())
+        .withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "prediction_id"), 1))
+        .withColumn("magnitude", F.floor(F.log2(F.col("ticket") + 1.0)))
+    )
+    up_to_here = F.sum("count").over(Window.partitionBy("predicted_label").orderBy("magnitude"))
+    in_label = overall("count", "predicted_label")
+    low_enough = (
+        tickets.groupBy("predicted_label", "magnitude")
+        .count()
+        .withColumn("weight", in_label / F.least(in_label, F.lit(size)))
+        .withColumn("lower", up_to_here - F.col("count"))
+        .where(F.col("lower") < size)
+    )
+    by_ticket = Window.partitionBy("predicted_label").orderBy("ticket", "prediction_id")
+    return (
+        tickets.join(lookup(low_enough), ["predicted_label", "magnitude"])
+        .withColumn("draw", F.row_number().over(by_ticket))
+        .where(F.col("draw") <= size)
+        .select(*log.columns, "weight")
     )

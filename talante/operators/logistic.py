@@ -26,15 +26,11 @@ class LogisticModel:
         """Add `predicted_label` and `confidence` to rows with a `text`, which may be null."""
         features = scale(self.featurizer.with_tf(rows), self.counts.idf, "tf", "_tfidf")
         shares = F.col("_shares")
+        label = scores.label_at(scores.best_index(shares), self.counts.labels)
         return (
             self.regression.transform(features)
             .withColumn("_shares", vector_to_array(F.col("_probability")))
-            .withColumns(
-                {
-                    "predicted_label": scores.label_at(scores.best_index(shares), self.counts.labels),
-                    "confidence": F.array_max(shares),
-                }
-            )
+            .withColumns({"predicted_label": label, "confidence": F.array_max(shares)})
             .drop("tf", "_tfidf", "_probability", "_shares")
         )
 

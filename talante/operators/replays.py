@@ -8,7 +8,7 @@ exactly the same texts, verdicts and confidences.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talante.cluster import broadcast_if_small, materialize
+from talante.cluster import lookup, materialize
 from talante.functions import periods
 from talante.operators.statistics import SUBTOTALS, subtotals
 
@@ -62,13 +62,13 @@ def replayed_batches(
 
 
 def mark(log: DataFrame, replays: DataFrame) -> DataFrame:
-    """The log, with whether each row was `replayed`. `replays` is read twice."""
+    """The log, with whether each row was `replayed`."""
     minutes = F.sequence(periods.slot(F.col("started_at"), 60), periods.slot(F.col("ended_at"), 60))
     spans = replays.select("started_at", "ended_at", F.explode(minutes).alias("minute"))
     time = F.col("scored_at")
     same_minute = periods.slot(time, 60) == F.col("minute")
     within = same_minute & time.between(F.col("started_at"), F.col("ended_at"))
-    marked = log.join(broadcast_if_small(spans, spans.count() * len(spans.columns)), within, "left")
+    marked = log.join(lookup(spans), within, "left")
     return marked.select(*log.columns, F.col("minute").isNotNull().alias("replayed"))
 
 

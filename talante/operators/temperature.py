@@ -52,13 +52,9 @@ def fit_temperature(
     """
     log_scores = F.col("log_scores")
     own = F.array_position(F.lit(list(model.labels)), F.col("label")).cast("int") - 1
-    gaps = (
-        model.with_log_scores(model.featurizer.with_tf(gradable(model, texts)))
-        .withColumn("top", F.array_max(log_scores))
-        .select(
-            (log_scores[own] - F.col("top")).alias("own"),
-            *[(log_scores[at] - F.col("top")).alias(f"gap_{at}") for at in range(len(model.labels))],
-        )
+    places = {"own": own} | {f"gap_{at}": at for at in range(len(model.labels))}
+    gaps = model.with_log_scores(model.featurizer.with_tf(gradable(model, texts))).select(
+        *[(log_scores[at] - F.array_max(log_scores)).alias(name) for name, at in places.items()]
     )
     with cached(gaps):
         guesses = np.geomspace(1 / highest, 1 / lowest, _FIRST_GUESSES).tolist()

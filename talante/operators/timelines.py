@@ -78,13 +78,14 @@ def spikes(
     """Per day, its negative share over that of the days before, and whether that is a `spike`."""
     before = _days(-baseline_days, -1)
     baseline = F.sum("negatives").over(before) / F.sum("predictions").over(before)
+    share = F.col("negatives") / F.col("predictions")
     spike = (F.col("negatives") >= min_negatives) & (F.round("lift", 6) >= min_lift)
     return (
         _timed(log)
         .groupBy(periods.utc_date(F.col("scored_at")).alias("scored_on"))
         .agg(F.count("*").alias("predictions"), F.count_if(predicted(negative)).alias("negatives"))
         .withColumn("baseline_share", baseline)
-        .withColumn("lift", F.try_divide(F.try_divide("negatives", "predictions"), "baseline_share"))
+        .withColumn("lift", F.try_divide(share, "baseline_share"))
         .withColumn("spike", F.coalesce(spike, F.lit(False)))
     )
 

@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talante.cluster import collect_small
+from talante.cluster import collect_small, side_by_side
 from talante.functions import scores
 from talante.functions.stop_words import NEGATIONS
-from talante.operators.classifier import Model, prepare
+from talante.operators.classifier import Model
 from talante.operators.counts import TermCounts, sum_cells, training_rows
 from talante.operators.evaluation import gradable
 from talante.operators.features import Featurizer
@@ -37,7 +37,7 @@ def compare(models: Sequence[Model], texts: DataFrame) -> DataFrame:
     `candidate` is the model's position. Beside `texts`, `correct` and `avg_confidence`, `changed`
     counts the verdicts that differ from the first model's.
     """
-    prepare(models)
+    side_by_side(texts.sparkSession, lambda model: model.mllib_model, models)
     rows, columns = _with_each_tf(gradable(models[0], texts), [m.featurizer for m in models])
     results = []
     for at, model in enumerate(models):

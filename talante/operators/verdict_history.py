@@ -27,9 +27,7 @@ def verdict_changes(log: DataFrame, crowded_from: int = 20_000) -> DataFrame:
         F.array(label).alias("labels"),
     )
     crowded = _crowded_texts(stretches, crowded_from)
-    if crowded is None:
-        histories = _join_stretches(stretches)
-    else:
+    if crowded is not None:
         is_crowded = F.xxhash64("text") == F.col("text_hash")
         ranges = (
             stretches.join(crowded, is_crowded, "left_semi")
@@ -37,9 +35,10 @@ def verdict_changes(log: DataFrame, crowded_from: int = 20_000) -> DataFrame:
             .withColumn("range", F.spark_partition_id())
         )
         ordinary = stretches.join(crowded, is_crowded, "left_anti")
-        summaries = _join_stretches(ranges, "range").drop("range")
-        histories = _join_stretches(ordinary.unionByName(summaries))
-    return histories.where(F.col("predictions") > 1).select(
+        summaries = _merge(_with_neighbours(ranges, "range"), "range").drop("range")
+        stretches = ordinary.unionByName(summaries)
+    has_company = F.coalesce("before", "after").isNotNull() | (F.col("predictions") > 1)
+    return _merge(_with_neighbours(stretches).where(has_company)).select(
         "text",
         "predictions",
         F.size("labels").cast("long").alias("distinct_labels"),
@@ -64,23 +63,28 @@ def _crowded_texts(rows: DataFrame, crowded_from: int) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(hashes)) if hashes.num_rows else None
 
 
-def _join_stretches(stretches: DataFrame, *within: str) -> DataFrame:
-    """Merge the consecutive stretches of each text's history, single rows included, into one."""
+def _with_neighbours(stretches: DataFrame, *within: str) -> DataFrame:
+    """Add the labels just `before` and `after` each stretch of a text's history."""
     in_order = Window.partitionBy("text", *within).orderBy("scored_at", "prediction_id")
-    before = F.lag("last_label").over(in_order)
+    return stretches.withColumns(
+        {
+            "before": F.lag("last_label").over(in_order),
+            "after": F.lead("first_label").over(in_order),
+        }
+    )
+
+
+def _merge(neighbours: DataFrame, *within: str) -> DataFrame:
+    """Join the consecutive stretches of each text, single rows included, into one stretch."""
     is_first, is_last = F.col("before").isNull(), F.col("after").isNull()
     changed = F.col("before") != F.col("first_label")
-    return (
-        stretches.withColumns({"before": before, "after": F.lead("first_label").over(in_order)})
-        .groupBy("text", *within)
-        .agg(
-            *[
-                F.max(F.when(is_first, F.col(name))).alias(name)
-                for name in ("scored_at", "prediction_id", "first_label")
-            ],
-            F.max(F.when(is_last, F.col("last_label"))).alias("last_label"),
-            F.sum("predictions").alias("predictions"),
-            (F.sum("label_changes") + F.count_if(changed)).alias("label_changes"),
-            F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels"),
-        )
+    return neighbours.groupBy("text", *within).agg(
+        *[
+            F.max(F.when(is_first, F.col(name))).alias(name)
+            for name in ("scored_at", "prediction_id", "first_label")
+        ],
+        F.max(F.when(is_last, F.col("last_label"))).alias("last_label"),
+        F.sum("predictions").alias("predictions"),
+        (F.sum("label_changes") + F.count_if(changed)).alias("label_changes"),
+        F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talante.cluster import materialize
 from talante.functions import sketches
 from talante.functions.periods import utc_date
 from talante.operators.classifier import DEFAULT_SMOOTHING
@@ -30,7 +31,7 @@ def label_index(corpus: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> Data
 
 def sizes(corpus: DataFrame, featurizer: Featurizer) -> DataFrame:
     """Texts, terms and estimated different terms per label, and under a null label for all."""
-    per_label = (
+    per_label = materialize(
         _numbered_terms(training_rows(corpus), featurizer, "label")
         .groupBy("label")
         .agg(
@@ -39,11 +40,12 @@ def sizes(corpus: DataFrame, featurizer: Featurizer) -> DataFrame:
             sketches.sketch(F.col("term")).alias("sketch"),
         )
     )
-    return per_label.rollup("label").agg(
-        F.sum("texts").alias("texts"),
-        F.sum("terms").alias("terms"),
+    figures = [
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("texts", "terms")],
         sketches.distinct_in(F.col("sketch")).alias("distinct_terms"),
-    )
+    ]
+    each = per_label.groupBy("label").agg(*figures)
+    return each.unionByName(per_label.agg(*figures), allowMissingColumns=True)
 
 
 def bucket_contents(corpus: DataFrame, featurizer: Featurizer) -> DataFrame:

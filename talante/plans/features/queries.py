@@ -64,7 +64,7 @@ def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The term counts of each incoming comment, weighted by how rare their bucket is in training."""
+    """Each incoming comment's term counts, weighted by how rare their bucket is in training."""
     tables = Tables(spark, data_dir)
     counts = count_terms(tables.texts("labelled_texts"), tables.featurizer)
     features = tables.featurizer.with_tf(tables.texts("incoming_texts"))

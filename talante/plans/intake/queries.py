@@ -13,7 +13,7 @@ from talante.sources.tables import Tables
 def csv_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the labelled CSV files, whatever their headers, into one table of text and label."""
     corpus = CsvCorpus.from_table(Tables(spark, data_dir).read("corpus_files"))
-    return exchange.load_corpus(corpus, work_folder(spark, "corpus"))
+    return exchange.load_corpus(corpus, work_folder(spark, "corpus"), work_folder(spark, "skipped"))
 
 
 def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     log = PredictionLog(spark, work_folder(spark, "log"))
     rejected = scoring.rejected_requests(spark, work_folder(spark, "rejected"))
-    writer = scoring.score_requests(tables.stream("scoring_requests"), tables.train(), log, rejected)
+    requests = tables.stream("scoring_requests")
+    writer = scoring.score_requests(requests, tables.train(), log, rejected)
     drain(writer, work_folder(spark, "checkpoint"))
     return log.read().select("request_id", "received_at", "text", "predicted_label", "confidence")
 

@@ -1,7 +1,8 @@
 WITH
 -- include: dated_log
 , calendar AS (
-    SELECT unnest(generate_series(min(scored_on), max(scored_on), INTERVAL 1 DAY))::DATE AS scored_on
+    SELECT
+        unnest(generate_series(min(scored_on), max(scored_on), INTERVAL 1 DAY))::DATE AS scored_on
     FROM log
 ), daily AS (
     SELECT

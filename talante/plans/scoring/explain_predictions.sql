@@ -8,7 +8,8 @@ WITH
     FROM duels JOIN terms ON scored_text = text JOIN hashes USING (term)
 ), reasons AS (
     SELECT scored_text, first(term ORDER BY
-        round(occurrences * w.idf * (w.log_likelihood - r.log_likelihood), 9) DESC, term) AS top_term
+        round(occurrences * w.idf * (w.log_likelihood - r.log_likelihood), 9) DESC, term
+    ) AS top_term
     FROM arguments a
     LEFT JOIN parameters w ON w.label = predicted_label AND w.bucket = a.bucket
     LEFT JOIN parameters r ON r.label = runner_up AND r.bucket = a.bucket

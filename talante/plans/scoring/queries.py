@@ -29,8 +29,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: score all incoming comments into a log at once, with the stream's verdicts."""
     tables = Tables(spark, data_dir)
     log = PredictionLog(spark, work_folder(spark, "log"))
-    logged = scoring.backfill(tables.texts("incoming_texts"), tables.train(), log)
-    return logged.select("message_id", "text", "predicted_label", "confidence")
+    scoring.backfill(tables.texts("incoming_texts"), tables.train(), log)
+    return log.read().select("message_id", "text", "predicted_label", "confidence")
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def classify_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     featurizer = tables.featurizer
     # The same long texts are learnt from and scored, so they are split and hashed only once.
     label = F.when(F.col("text").isNotNull(), F.col("lang")).alias("label")
-    features = materialize(featurizer.with_tf(tables.texts("documents")).select("doc_id", label, "tf"))
+    documents = tables.texts("documents")
+    features = materialize(featurizer.with_tf(documents).select("doc_id", label, "tf"))
     model = Model(featurizer, TermCounts.of(features.dropna(subset="label"), featurizer.width))
     return model.score_features(features).select(
         "doc_id", "predicted_label", "confidence", F.array_max("log_scores").alias("log_score")

@@ -1,4 +1,4 @@
--- One model per row of settings(variant, width, smoothing), fitted on examples(variant, text, label)
+-- A model per row of settings(variant, width, smoothing), fitted on examples(variant, text, label)
 -- and applied to subjects(variant, text), with counts from features(variant, text, bucket, tf).
 classes AS (
     SELECT

@@ -26,8 +26,8 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from the raw CSV files, save the model, and give the parameters of what was saved."""
     tables = Tables(spark, data_dir)
     settings = training.TrainingSettings(tables.featurizer)
-    model = training.train(spark, tables.path("corpus_files"), work_folder(spark, "model"), settings)
-    return model.parameters(spark)
+    corpus_path, model_path = tables.path("corpus_files"), work_folder(spark, "model")
+    return training.train(spark, corpus_path, model_path, settings).parameters(spark)
 
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:

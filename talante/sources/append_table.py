@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,48 @@ from pyspark.sql.types import StructType
 from talante.sources import parquet_stream
 from talante.sources.folders import Folder, Version, Versions
 
+# Every layer is one more scan in each read, so at this many a compaction merges them all.
+_MAX_LAYERS = 16
+_SERIES_MARK = "--"
+
+
+def name_in_series(series: str, number: int) -> str:
+    """The name of one of a writer's numbered appends, of which it only ever repeats the last."""
+    return f"{series}{_SERIES_MARK}{number:010d}"
+
+
+def fresh_name() -> str:
+    """The name of an append that will never be repeated."""
+    return f"once{_SERIES_MARK}{uuid.uuid4().hex}"
+
+
+@dataclass(frozen=True)
+class _Base:
+    """What a rewrite or compaction notes about the rows that it covers.
+
+    Attributes:
+        layers: the versions whose folders hold those rows.
+        borrowed: groups of paths outside the table that hold more of them.
+        absorbed: appends whose rows are among them; see `_worth_remembering`.
+        absorbed_count: how many such appends there ever were.
+        partition_by: the column that the layers are arranged by, if any.
+    """
+
+    layers: list[int] = field(default_factory=list)
+    borrowed: list[list[str]] = field(default_factory=list)
+    absorbed: list[str] = field(default_factory=list)
+    absorbed_count: int = 0
+    partition_by: str | None = None
+
+
+@dataclass(frozen=True)
+class _State:
+    """The table at one moment: its base, and the appends on top of it."""
+
+    version: Version | None
+    base: _Base
+    pending: list[str]
+
 
 class AppendTable:
     """A base plus named appends.
@@ -20,27 +63,30 @@ class AppendTable:
     Until the first one, the base is whatever plain Parquet lies at `path`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self._root = Folder(spark, path)
         self._appends = self._root / "_appends"
         self._bases = Versions(spark, (self._root / "_bases").path)
 
     def append(self, rows: DataFrame, name: str | None = None) -> bool:
         """Add all of `rows` or none. False if an append of this name was made before."""
-        name = name or uuid.uuid4().hex
+        name = name or fresh_name()
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"not a valid name for an append: {name!r}")
-        if name in _absorbed(self._bases.latest()):
+        if name in _base_of(self._bases.latest()).absorbed:
             return False
-        rows = rows.select(*self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
         return self._appends.publish(name, lambda draft: rows.write.parquet(draft.path))
 
     def read(self) -> DataFrame:
         """The rows as of now; empty if nothing was written yet. Later writes do not show."""
-        base = self._bases.latest()
-        return self._read(base, self._pending(base))
+        return self._read(self._parts(self._state()))
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows of one append, as they were written."""
+        return self._scan((self._appends / name).path)
 
     def watch(self) -> DataFrame:
         """A stream of the plain files and of each append, once. Rewrites do not show in it."""
@@ -48,74 +94,99 @@ class AppendTable:
         published = f"{self._appends.path}/[A-Za-z0-9]*"
         return plain.union(parquet_stream.watch(self.spark, published, self.schema))
 
-    def appended(self, name: str) -> DataFrame:
-        """The rows of one append, as they were written."""
-        return self._scan((self._appends / name).path)
+    def append_counts(self) -> tuple[int, int]:
+        """How many appends were ever made, and how many of them are not yet in the base."""
+        state = self._state()
+        return state.base.absorbed_count + len(state.pending), len(state.pending)
 
-    def pending_appends(self) -> list[str]:
-        """The names of the appends that no rewrite has taken in yet."""
-        return self._pending(self._bases.latest())
+    def start_from(self, source: "AppendTable") -> None:
+        """Make this new table a copy of `source` as it is now, without moving any data.
 
-    def append_count(self) -> int:
-        """How many appends were ever made."""
-        return len(_absorbed(self._bases.latest()).union(self._appends.children()))
+        The copy reads the source's files, which never change, until its own first rewrite.
+        """
+        if self._root.exists():
+            raise FileExistsError(f"{self._root.path} already holds a table")
+        base = _Base(borrowed=source._parts(source._state()))
+        self._bases.succeed(None, lambda draft: None, asdict(base))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], same_count: bool = False) -> None:
         """Replace the rows by `change(rows)`, keeping whatever is appended in the meantime.
 
-        With `same_count`, the new base takes over only if it holds as many rows as went in.
+        With `same_count`, the new rows take over only if they are as many as the old ones.
         """
-        base = self._bases.latest()
-        pending = self._pending(base)
-        before = self._read(base, pending)
+        state = self._state()
+        rows = self._read(self._parts(state))
+        emptied = replace(state.base, layers=[], borrowed=[])
+        self._add_layer(state, emptied, change(rows), rows.count() if same_count else None)
 
-        def fill(draft: Folder) -> None:
-            path = (draft / "rows").path
-            self._write_base(change(before).select(*self.schema.names), path)
-            if same_count:
-                written, expected = self._scan(path).count(), before.count()
-                if written != expected:
-                    raise RuntimeError(f"the rewrite holds {written} rows instead of {expected}")
+    def compact_by(self, column: str) -> None:
+        """Merge the appends into few files per value of `column`, if none of their rows is lost.
 
-        self._bases.succeed(base, fill, {"absorbed": sorted(_absorbed(base).union(pending))})
-
-    def start_from(self, source: "AppendTable") -> None:
-        """Make this new table a copy of `source` as it is now, without moving any data.
-
-        The copy reads the source's files, which never change, until its own first rewrite.
+        What was compacted before is left alone, so the cost follows the new rows, not the table.
         """
-        if self._root.exists():
-            raise FileExistsError(f"{self._root.path} already holds a table")
-        base = source._bases.latest()
-        note = {"absorbed": [], "borrowed": source._parts(base, source._pending(base))}
-        self._bases.succeed(None, lambda draft: None, note)
+        state = self._state()
+        kept = state.base
+        if kept.partition_by == column and not state.pending:
+            return
+        if kept.partition_by == column and len(kept.layers) < _MAX_LAYERS:
+            rows = self._read([self._append_paths(state.pending)])
+        else:
+            rows = self._read(self._parts(state))
+            kept = replace(kept, layers=[], borrowed=[], partition_by=column)
+        # Rebalancing gives a rare value one file and splits a crowded one over several tasks.
+        self._add_layer(state, kept, rows.hint("rebalance", column), rows.count())
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use, for a retention job to delete."""
-        absorbed = _absorbed(self._bases.latest()).intersection(self._appends.children())
-        return self._bases.superseded() + [(self._appends / name).path for name in sorted(absorbed)]
+        version = self._bases.latest()
+        base = _base_of(version)
+        absorbed = sorted(set(base.absorbed).intersection(self._appends.children()))
+        return self._bases.before(version, keep=base.layers) + self._append_paths(absorbed)
 
-    def _pending(self, base: Version | None) -> list[str]:
-        return sorted(set(self._appends.children()) - _absorbed(base))
+    def _add_layer(self, state: _State, kept: _Base, rows: DataFrame, count: int | None) -> None:
+        """Publish `kept` plus `rows` as the base that follows `state`."""
+        by = [kept.partition_by] if kept.partition_by else []
 
-    def _read(self, base: Version | None, pending: list[str]) -> DataFrame:
-        scans = [self._scan(*paths) for paths in self._parts(base, pending)] or [self._scan()]
-        return reduce(DataFrame.unionByName, scans)
-
-    def _parts(self, base: Version | None, pending: list[str]) -> list[list[str]]:
+        def fill(draft: Folder) -> None:
+            path = (draft / "rows").path
+            rows.select(*dict.fromkeys(self.schema.names + by)).write.parquet(path, partitionBy=by)
+            if count is not None and (written := self._scan(path).count()) != count:
+                raise RuntimeError(f"the rewrite holds {written} rows instead of {count}")
+
+        base = replace(
+            kept,
+            layers=[*kept.layers, Versions.number_after(state.version)],
+            absorbed=self._worth_remembering(kept.absorbed + state.pending),
+            absorbed_count=kept.absorbed_count + len(state.pending),
+        )
+        self._bases.succeed(state.version, fill, asdict(base))
+
+    def _worth_remembering(self, absorbed: list[str]) -> list[str]:
+        """Those whose folder is still there, and the last of each series, which may come again."""
+        last = {name.rpartition(_SERIES_MARK)[0] or name: name for name in sorted(absorbed)}
+        return sorted(set(absorbed).intersection(self._appends.children()).union(last.values()))
+
+    def _state(self) -> _State:
+        version = self._bases.latest()
+        base = _base_of(version)
+        return _State(version, base, sorted(set(self._appends.children()) - set(base.absorbed)))
+
+    def _parts(self, state: _State) -> list[list[str]]:
         """The paths that hold the rows, in groups that can each be read in one scan."""
-        if base:
-            parts = base.note.get("borrowed", [[(base.folder / "rows").path]])
-        else:
-            parts = [[self._root.path]] if self._root.exists() else []
-        return [*parts, [(self._appends / name).path for name in pending]] if pending else parts
+        plain = [self._root.path] if not state.version and self._root.exists() else []
+        layers = [[(self._bases.folder(number) / "rows").path] for number in state.base.layers]
+        parts = [plain, *state.base.borrowed, *layers, self._append_paths(state.pending)]
+        return [paths for paths in parts if paths]
+
+    def _append_paths(self, names: list[str]) -> list[str]:
+        return [(self._appends / name).path for name in names]
+
+    def _read(self, parts: list[list[str]]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [self._scan(*paths) for paths in parts or [[]]])
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write_base(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
 
-def _absorbed(base: Version | None) -> set[str]:
-    return set(base.note["absorbed"]) if base else set()
+def _base_of(version: Version | None) -> _Base:
+    return _Base(**version.note) if version else _Base()

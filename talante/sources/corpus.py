@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import broadcast_if_small, materialize, spread
+from talante.cluster import broadcast_if_small, materialize, spread, spread_whole_files
 from talante.functions import csv_text
 from talante.operators.counts import training_rows
 from talante.operators.ranking import top_per_group
@@ -24,7 +24,6 @@ logger = logging.getLogger(__name__)
 _HEADER_LINES = 20
 # A broadcast file path takes about as much memory as this many numbers.
 _CELLS_PER_FILE = 32
-_FILES_NAMED_IN_WARNING = 10
 
 
 @dataclass(frozen=True)
@@ -59,14 +58,12 @@ class CsvCorpus:
     @classmethod
     def from_table(cls, files: DataFrame, names: ColumnNames = ColumnNames()) -> "CsvCorpus":
         """Parse rows of `file_id` and `csv_text`. A large file's records go to many tasks."""
-        split = files.select("file_id", csv_text.records(F.col("csv_text")).alias("records"))
-        layouts = _with_layout(split, F.get("records", 0), names)
-        lines = layouts.select(
-            "file_id", "text_at", "label_at", F.posexplode_outer("records").alias("at", "record")
-        ).where(F.col("at") > 0)
-        fields = spread(lines, "file_id", "at").withColumn(
-            "fields", csv_text.raw_fields(F.col("record"))
-        )
+        content = F.col("csv_text")
+        layouts = _with_layout(files, csv_text.header(content), names)
+        each = F.posexplode_outer(csv_text.records(content)).alias("at", "record")
+        lines = layouts.select("file_id", "text_at", "label_at", each).where(F.col("at") > 0)
+        lines = spread(lines, "file_id", "at")
+        fields = lines.withColumn("fields", csv_text.raw_fields(F.col("record")))
         records = _pick(fields, "file_id").withColumns(
             {name: csv_text.unquote(F.col(name)) for name in ("text", "label")}
         )
@@ -78,13 +75,12 @@ class CsvCorpus:
     ) -> "CsvCorpus":
         """Parse files of any size. Their headers are read first and then joined to the records."""
         heads = _file_heads(spark, path)
-        header = F.get(csv_text.records(F.col("head")), 0)
+        header = csv_text.header(F.col("head"))
         layouts = materialize(_with_layout(heads, header, names).drop("head"))
         files, last = layouts.agg(F.count("*"), F.max(F.greatest("text_at", "label_at"))).first()
         places = layouts.select("file", "text_at", "label_at")
-        fields = spread(csv_folder.read_fields(spark.read, path, (last or 0) + 1)).join(
-            broadcast_if_small(places, files * _CELLS_PER_FILE), "file"
-        )
+        records = spread_whole_files(csv_folder.read_fields(spark.read, path, (last or 0) + 1))
+        fields = records.join(broadcast_if_small(places, files * _CELLS_PER_FILE), "file")
         return cls("file", _describe(layouts, "file"), _pick(fields, "file"))
 
     def examples(self) -> DataFrame:
@@ -99,14 +95,13 @@ class CsvCorpus:
         )
         return self.files.join(counts, self.key, "left").fillna(0, ["records", "complete_records"])
 
-    def warn_of_unusable_files(self) -> None:
-        """Log the files that are skipped for lack of two different columns."""
-        unusable = self.files.where(~F.col("usable")).select(self.key).orderBy(self.key)
-        named = [str(row[0]) for row in unusable.take(_FILES_NAMED_IN_WARNING + 1)]
-        if len(named) > _FILES_NAMED_IN_WARNING:
-            named[-1] = "and more; the corpus report has them all"
-        if named:
-            logger.warning("Skipped files without a text and a label column: %s", ", ".join(named))
+    def report_skipped_files(self, path: str) -> None:
+        """Write the files that lack two different columns to a new table, and warn of any."""
+        skipped = self.files.where(~F.col("usable")).drop("usable")
+        skipped.write.parquet(path)
+        count = skipped.sparkSession.read.schema(skipped.schema).parquet(path).count()
+        if count:
+            logger.warning("Skipped %d files without a text and a label column: %s", count, path)
 
 
 def _with_layout(files: DataFrame, header: Column, names: ColumnNames) -> DataFrame:

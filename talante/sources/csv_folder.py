@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from talante.functions.csv_text import without_carriage_return
+from talante.sources.parquet_stream import ANY_FILE_AGE
 
 # RFC 4180 with LF or CRLF line ends. Left to guess the line end, the parser goes by the first break
 # in a file, even a quoted one, and rewrites the breaks inside texts. So records end at LF, a blank
@@ -20,7 +21,7 @@ _DIALECT = {
 
 
 def read_fields(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
-    """One row per record after the header: its `file` and the array of its first `width` `fields`."""
+    """One row per record after the header: its `file`, and its first `width` values as `fields`."""
     # One more column than asked for shows whether the last wanted field ended the line.
     names = [f"field_{at}" for at in range(width + 1)]
     raw = reader.schema(", ".join(f"{name} string" for name in names)).options(**_DIALECT).csv(path)
@@ -38,7 +39,7 @@ def watch(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame
 
     The first field is the text and the second the label, whatever the header says.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     fields = F.col("fields")
     return read_fields(reader, path, 2).select(
         "file", fields[0].alias("text"), fields[1].alias("label")

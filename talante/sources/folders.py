@@ -6,7 +6,7 @@ afterwards, so readers never see half a result and a job can stop at any moment.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -101,11 +101,14 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The current version, or None before the first."""
-        names = self._names()
-        if not names:
+        number = max(self._numbers(), default=None)
+        if number is None:
             return None
-        folder = self._root / names[-1]
-        return Version(int(names[-1]), folder, folder.read_note())
+        return Version(number, self.folder(number), self.folder(number).read_note())
+
+    def folder(self, number: int) -> Folder:
+        """Where a version is."""
+        return self._root / _name(number)
 
     def publish(self, fill: Callable[[Folder], object], note: dict | None = None) -> Version:
         """Replace the current version, whichever it is."""
@@ -115,20 +118,33 @@ class Versions:
         self, previous: Version | None, fill: Callable[[Folder], object], note: dict | None = None
     ) -> Version:
         """Publish a version derived from `previous`, provided that it is still the current one."""
-        number = previous.number + 1 if previous else 1
-        name, note = f"{number:010d}", note or {}
+        number, note = self.number_after(previous), note or {}
 
         def fill_and_describe(draft: Folder) -> None:
             fill(draft)
             draft.write_note(note)
 
-        if not self._root.publish(name, fill_and_describe):
+        if not self._root.publish(_name(number), fill_and_describe):
             raise ConcurrentUpdateError(f"version {number} of {self._root.path} already exists")
-        return Version(number, self._root / name, note)
+        return Version(number, self.folder(number), note)
+
+    def before(self, version: Version | None, keep: Collection[int] = ()) -> list[str]:
+        """The paths of the versions before this one, except those to `keep`."""
+        earlier = (number for number in self._numbers() if version and number < version.number)
+        return [self.folder(number).path for number in earlier if number not in keep]
 
     def superseded(self) -> list[str]:
-        """The paths of all earlier versions, for a retention job to delete."""
-        return [(self._root / name).path for name in self._names()[:-1]]
+        """The paths of all versions but the current one."""
+        return self.before(self.latest())
+
+    @staticmethod
+    def number_after(version: Version | None) -> int:
+        """The number that the successor of a version gets. The first is 1."""
+        return version.number + 1 if version else 1
+
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in self._root.children() if name.isdigit()]
+
 
-    def _names(self) -> list[str]:
-        return [name for name in self._root.children() if name.isdigit()]
+def _name(number: int) -> str:
+    return f"{number:010d}"

@@ -24,16 +24,19 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, name: str) -> bool:
         """Set the rows of these keys. False, and no change, if `name` was upserted before."""
-        revision = F.lit(self._changes.append_count()).cast("long")
-        is_new = self._changes.append(rows.withColumn("revision", revision), name)
-        if len(self._changes.pending_appends()) >= self._fold_every:
+        made, unfolded = self._changes.append_counts()
+        if unfolded >= self._fold_every:
             self._changes.rewrite(self._newest)
-        return is_new
+        return self._changes.append(rows.withColumn("revision", F.lit(made).cast("long")), name)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._newest(self._changes.read()).drop("revision")
 
+    def superseded(self) -> list[str]:
+        """The folders that were folded away, for a retention job to delete."""
+        return self._changes.superseded()
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in changes.columns if name not in self._key])
         return (

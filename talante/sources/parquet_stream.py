@@ -8,14 +8,18 @@ from talante.cluster import cores
 # How much of a backlog one micro-batch takes on: a few full-size splits per core.
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# By default a stream skips a file whose modification time is a week behind the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def watch(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the files at `path`, which may be a file, a folder, a pattern or not there yet."""
+    """The rows at `path`, which may be a file, a folder or a pattern, and need not exist yet."""
     # A stream insists on an existing folder unless it is given a pattern, so make it one.
     parent, slash, name = path.rpartition("/")
     return (
         spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", cores(spark) * _BATCH_BYTES_PER_CORE)
+        .option("maxFileAge", ANY_FILE_AGE)
         .option("recursiveFileLookup", True)
         .parquet(f"{parent}{slash}{{{name}}}")
     )

@@ -56,17 +56,17 @@ class PredictionLog(AppendTable):
         return self.append(stamp(scored).withColumn("origin", F.lit(origin)), name)
 
     def compact(self) -> None:
-        """Merge the base and the appends into few files per day."""
-        if self.pending_appends() or not self._bases.latest():
-            self.rewrite(lambda rows: rows, same_count=True)
+        """Merge the many small appends of a stream into few files per day."""
+        self.compact_by("scored_on")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add `rows`, which have distinct ids, in place of the stored rows with those ids."""
-        rows = materialize(self._conform(rows))
-        ids = broadcast_if_small(rows.select("prediction_id"), rows.count() * _CELLS_PER_ID)
-        self.rewrite(
-            lambda stored: self._conform(stored.join(ids, "prediction_id", "left_anti")).union(rows)
-        )
+        """Add `rows`, which have distinct ids, in place of the stored rows with those ids.
+
+        While their ids are few enough to broadcast, the stored rows are not shuffled.
+        """
+        new = materialize(self._conform(rows)).withColumn("scored_on", utc_date(F.col("scored_at")))
+        ids = broadcast_if_small(new.select("prediction_id"), new.count() * _CELLS_PER_ID)
+        self.rewrite(lambda stored: stored.join(ids, "prediction_id", "left_anti").unionByName(new))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -83,8 +83,3 @@ class PredictionLog(AppendTable):
         by_day = "scored_on" in rows.columns
         day = F.col("scored_on").cast("date") if by_day else utc_date(F.col("scored_at"))
         return rows.select(*self.schema.names, day.alias("scored_on"))
-
-    def _write_base(self, rows: DataFrame, path: str) -> None:
-        # Rebalancing gives a quiet day one file and splits a crowded day over several tasks.
-        by_day = rows.withColumn("scored_on", utc_date(F.col("scored_at")))
-        by_day.hint("rebalance", "scored_on").write.partitionBy("scored_on").parquet(path)

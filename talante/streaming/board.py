@@ -28,6 +28,10 @@ class Board:
         """Update the board after each micro-batch of a stream of log rows."""
         return for_each_batch(predictions.select(*RECORD_COLUMNS), self._update)
 
+    def superseded(self) -> list[str]:
+        """The folders of the earlier boards, for a retention job to delete."""
+        return self._versions.superseded()
+
     def _update(self, batch: Batch) -> None:
         current = self._versions.latest()
         if current and current.note["batch"] == batch.name:

@@ -69,7 +69,7 @@ def negative_alerts(
 
 
 def accuracy_by_file(texts: DataFrame, model: Model, path: str) -> Monitor:
-    """Per `file_name`: accuracy on its hand labels, and how many of those the model does not know."""
+    """Per `file_name`: accuracy on its hand labels, and how many of them the model lacks."""
     known = model.knows(F.col("label"))
     # Only rows with a known label can be right, so the others need no text processing.
     graded = texts.withColumn("text", F.when(known, F.col("text")))
@@ -88,7 +88,7 @@ def accuracy_by_file(texts: DataFrame, model: Model, path: str) -> Monitor:
 
 
 def _monitor(totals: DataFrame, path: str, *key: str) -> Monitor:
-    """Each micro-batch emits the new totals of the keys that it touched, so a replay is harmless."""
+    """A micro-batch emits the new totals of the keys it touched, so a replay is harmless."""
     schema = ", ".join(f"{name} {kind}" for name, kind in totals.dtypes)
     table = KeyedTable(totals.sparkSession, path, schema, key)
 

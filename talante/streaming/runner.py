@@ -6,10 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from talante.cluster import spread
-
-# From this many rows on, a shuffle costs less than processing them in a single task.
-_BULK_ROWS = 5000
+from talante.sources.append_table import name_in_series
 
 
 @dataclass(frozen=True)
@@ -26,16 +23,6 @@ class Batch:
     number: int
     name: str
 
-    def texts(self) -> DataFrame | None:
-        """`rows` made ready for text work, or None if there are none.
-
-        A small file stays in one task and gives one output file. A bulk file goes to all cores.
-        """
-        found = len(self.rows.select().take(_BULK_ROWS))
-        if found == 0:
-            return None
-        return spread(self.rows) if found == _BULK_ROWS else self.rows
-
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], object], mode: str = "append"
@@ -47,7 +34,7 @@ def for_each_batch(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not stream_id:
             raise RuntimeError("Spark did not say which stream this micro-batch belongs to")
-        handle(Batch(rows, number, f"{stream_id}-{number:010d}"))
+        handle(Batch(rows, number, name_in_series(stream_id, number)))
 
     return stream.writeStream.outputMode(mode).foreachBatch(call)
 

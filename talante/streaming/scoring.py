@@ -1,24 +1,37 @@
 """Scoring streams of texts and of requests into the prediction log, exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from talante.cluster import cached
+from talante.cluster import cached, spread, spread_whole_files
 from talante.jobs.scoring import score_into_log
 from talante.operators.classifier import Model
-from talante.sources import requests
+from talante.sources import csv_folder, requests
 from talante.sources.append_table import AppendTable
 from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
 from talante.streaming.runner import Batch, for_each_batch
 
+# From this many rows on, a shuffle costs less than scoring them in a single task.
+_BULK_ROWS = 5000
+
 
 def score_texts(texts: DataFrame, model: Model, log: PredictionLog) -> DataStreamWriter:
     """Log one prediction per row of a stream with a `text`, all by the same model."""
     return for_each_batch(texts, lambda batch: _log_batch(batch, model, log))
 
 
+def score_csv_folder(
+    path: str, model: Model, log: PredictionLog, files_per_batch: int = 1
+) -> DataStreamWriter:
+    """Like `score_texts`, for the records of the CSV files that land in a folder."""
+    records = csv_folder.watch(log.spark, path, files_per_batch).select("text")
+    return for_each_batch(records, lambda batch: _log_batch(batch, model, log, spread_whole_files))
+
+
 def score_texts_with_current_model(
     texts: DataFrame, store: ModelStore, log: PredictionLog
 ) -> DataStreamWriter:
@@ -61,7 +74,11 @@ def score_requests(
     return for_each_batch(stream.dropDuplicates(["request_id"]), handle)
 
 
-def _log_batch(batch: Batch, model: Model, log: PredictionLog) -> None:
-    texts = batch.texts()
-    if texts is not None:
+def _log_batch(
+    batch: Batch, model: Model, log: PredictionLog, deal: Callable[[DataFrame], DataFrame] = spread
+) -> None:
+    """A small batch stays in its tasks and gives few files. A bulk one goes to all cores."""
+    at_least = len(batch.rows.select().take(_BULK_ROWS))
+    if at_least:
+        texts = deal(batch.rows) if at_least == _BULK_ROWS else batch.rows
         score_into_log(texts, model, log, "stream", batch.name)

@@ -6,17 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from talante.session import builder
 from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Hundreds of tiny jobs: compiling and listing would otherwise take most of the time.
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=1g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

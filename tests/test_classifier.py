@@ -1,10 +1,13 @@
 """Training, scoring and saving the classifier."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from talante.cluster import small_table
@@ -13,6 +16,7 @@ from talante.jobs.training import retrain_and_promote
 from talante.operators import counts
 from talante.operators.classifier import fit
 from talante.operators.features import Featurizer
+from talante.operators.portable import to_pipeline
 from talante.sources.model_store import ModelStore
 from talante.sources.tables import Tables
 from tests.comparing import assert_rows, plan_of, rows_of
@@ -115,6 +119,18 @@ def test_a_loaded_model_keeps_its_text_settings(spark, tmp_path):
     assert rows_of(loaded.score(corpus(spark))) == rows_of(original.score(corpus(spark)))
 
 
+@pytest.mark.parametrize("word_pairs", [False, True])
+def test_the_plain_mllib_pipeline_scores_raw_text_alike(spark, odd_dir, tmp_path, word_pairs):
+    tables = Tables(spark, odd_dir)
+    model = fit(tables.read("labelled_texts"), replace(tables.featurizer, word_pairs=word_pairs))
+    to_pipeline(model).save(f"{tmp_path}/pipeline")
+    texts = tables.read("incoming_texts").select("message_id", "text")
+    scored = PipelineModel.load(f"{tmp_path}/pipeline").transform(texts)
+    confidence = F.array_max(vector_to_array(F.col("probability")))
+    found = scored.select(*texts.columns, "predicted_label", confidence)
+    assert_rows(found, rows_of(model.score(texts)))
+
+
 def test_saving_replaces_the_earlier_model(spark, model, tmp_path):
     store = ModelStore(spark, tmp_path)
     store.save(model)

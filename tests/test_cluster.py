@@ -17,7 +17,8 @@ def session(master, checkpoint_dir=None):
 
 
 def test_the_configured_folder_is_used():
-    assert cluster.work_folder(session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/x-")
+    folder = cluster.work_folder(session("yarn", "hdfs:///shared/"), "x")
+    assert folder.startswith("hdfs:///shared/x-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

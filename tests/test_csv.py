@@ -86,8 +86,9 @@ def test_columns_by_name_else_by_position(spark, tmp_path, open_corpus, caplog):
     assert_rows(corpus.report().drop(corpus.key), headers.values())
     assert_rows(corpus.examples().drop(corpus.key), [("3", "2"), ("1", "2"), ("1", "3")])
     with caplog.at_level(logging.WARNING):
-        corpus.warn_of_unusable_files()
-    assert len(caplog.records[-1].args[0].split(", ")) == 2
+        corpus.report_skipped_files(f"{tmp_path}/skipped")
+    assert "Skipped 2 files" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/skipped").count() == 2
 
 
 def test_other_column_names(spark, tmp_path):

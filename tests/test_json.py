@@ -92,7 +92,8 @@ def test_exported_lines_parse_back_exactly(spark, data_dir):
 def test_importing_dump_files_twice_equals_importing_once(spark, tmp_path):
     (tmp_path / "dump").mkdir()
     (tmp_path / "dump/1.json").write_text(
-        '{"_id":{"$oid":"c"},"confianza":0.1}\n{"_id":{"$oid":"a"},"texto_original":"first"}\n{"_id"'
+        '{"_id":{"$oid":"c"},"confianza":0.1}\n'
+        '{"_id":{"$oid":"a"},"texto_original":"first"}\n{"_id"'
     )
     (tmp_path / "dump/2.json").write_text(
         '{"_id":{"$oid":"a"},"confianza":0.5}\n'

@@ -1,6 +1,5 @@
 """Reports whose results are approximate, random or depend on a parameter."""
 
-import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
@@ -122,9 +121,9 @@ def test_replays_are_told_from_honest_repeats(spark):
 
     def batch(seconds, *texts):
         """Two rows per millisecond; the first batch straddles midnight."""
-        first = start + timedelta(seconds=seconds)
+        first, tick = start + timedelta(seconds=seconds), timedelta(milliseconds=1)
         return [
-            (text, "negativo" if text == "a" else "neutral", first + timedelta(milliseconds=at // 2))
+            (text, "negativo" if text == "a" else "neutral", first + at // 2 * tick)
             for at, text in enumerate(texts)
         ]
 

@@ -1,5 +1,6 @@
 """The prediction log and the other stores: replays, failures and concurrent writers."""
 
+import shutil
 from datetime import UTC, date, datetime
 
 import pytest
@@ -9,6 +10,7 @@ from talante import cluster
 from talante.cluster import small_table
 from talante.jobs.dashboard import Dashboard
 from talante.operators.statistics import summary
+from talante.sources import append_table
 from talante.sources.folders import ConcurrentUpdateError, Folder
 from talante.sources.keyed_table import KeyedTable
 from talante.sources.prediction_log import RECORD_SCHEMA, PredictionLog, stamp
@@ -92,6 +94,41 @@ def test_compaction_gives_one_file_per_day_and_prunes(spark, log, tmp_path):
     assert "PartitionFilters: [isnotnull(scored_on" in plan_of(one_day)
 
 
+def test_compaction_leaves_earlier_work_alone_until_there_are_too_many_layers(
+    spark, log, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(append_table, "_MAX_LAYERS", 2)
+    written = []
+    for number, name in enumerate("abc", start=1):
+        log.append(predictions(spark, name))
+        log.compact()
+        written.append(ids_in(spark.read.parquet(f"{tmp_path}/log/_bases/{number:010d}/rows")))
+        for path in log.superseded():
+            shutil.rmtree(path)
+        assert ids_in(log.read()) == "abc"[:number]
+    assert written == ["a", "b", "abc"]
+
+
+def test_the_last_batch_is_still_recognised_once_its_folder_is_deleted(spark, log, tmp_path):
+    names = [append_table.name_in_series("stream", number) for number in (9, 10)]
+    for name in [*names, "backfill", None]:
+        log.append(predictions(spark, "a"), name)
+        log.compact()
+        for path in log.superseded():
+            shutil.rmtree(path)
+    assert not log.append(predictions(spark, "a"), names[1])
+    assert not log.append(predictions(spark, "a"), "backfill")
+    assert names[0] not in Folder(spark, tmp_path / "log/_bases/0000000004").read_note()["absorbed"]
+
+
+def test_an_upsert_keeps_a_compacted_log_arranged_by_day(spark, log, tmp_path):
+    log.append(predictions(spark, "a", "b"))
+    log.compact()
+    log.upsert(predictions(spark, "b", day=2))
+    day = f"{tmp_path}/log/_bases/0000000002/rows/scored_on=2026-01-0"
+    assert [ids_in(spark.read.parquet(f"{day}{number}")) for number in (1, 2)] == ["a", "b"]
+
+
 def test_a_log_with_no_times_at_all_compacts(spark, log):
     log.append(predictions(spark, "a", day=None))
     log.compact()

@@ -1,5 +1,7 @@
 """Streams over several micro-batches, with restarts and replays, against the batch answer."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -145,7 +147,7 @@ def test_one_file_per_batch_by_default_and_no_append_for_an_empty_one(spark, tmp
     runner.drain(landing.land(f"{tmp_path}/inbox", table), tmp_path / "checkpoint")
     delivered = landing.deliveries(table.read()).orderBy("file").collect()
     assert [row.records for row in delivered] == [2, 3]
-    assert len({row.batch_id for row in delivered}) == table.append_count() == 2
+    assert len({row.batch_id for row in delivered}) == table.append_counts()[0] == 2
 
 
 def test_a_second_start_neither_retrains_nor_adds_rows(spark, odd_dir, tmp_path):
@@ -162,4 +164,6 @@ def test_a_second_start_neither_retrains_nor_adds_rows(spark, odd_dir, tmp_path)
     warm = service.Locations(corpus=f"{tmp_path}/no such corpus", **places)
     assert_rows(service.train_and_stream(spark, warm).records(), first)
     (tmp_path / "input/new.csv").write_text("texto\nmalo")
+    # A file that is moved in keeps its modification time, however old.
+    os.utime(tmp_path / "input/new.csv", (1e9, 1e9))
     assert service.train_and_stream(spark, warm).records().count() == len(first) + 1

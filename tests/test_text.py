@@ -72,7 +72,8 @@ def test_another_alphabet(spark):
 
 
 def test_word_pairs_include_stop_words_and_cross_punctuation(spark):
-    terms = Featurizer(["no"], word_pairs=True).with_terms(texts(spark, ["No. Bueno, sí", "a", None]))
+    rows = texts(spark, ["No. Bueno, sí", "a", None])
+    terms = Featurizer(["no"], word_pairs=True).with_terms(rows)
     assert [row.terms for row in terms.collect()] == [
         ["bueno", "sí", "no bueno", "bueno sí"],
         ["a"],
