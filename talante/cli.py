@@ -14,6 +14,7 @@ from talante.cluster import small_table, spread
 from talante.functions.stop_words import spanish_stop_words
 from talante.jobs import exchange, scoring, service, training
 from talante.jobs.dashboard import Dashboard
+from talante.jobs.monitoring import LogMonitors
 from talante.operators import listing, statistics
 from talante.operators.classifier import DEFAULT_SMOOTHING
 from talante.operators.features import DEFAULT_WIDTH, Featurizer
@@ -57,7 +58,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load or train the model, then score CSV files into the log as they land."""
     locations = service.Locations(args.corpus, args.model, args.input, args.checkpoint, args.log)
     service.train_and_stream(
-        spark, locations, _training_settings(args), args.files_per_batch, not args.once
+        spark,
+        locations,
+        _training_settings(args),
+        args.files_per_batch,
+        keep_watching=not args.once,
+        follow_model=args.follow_model,
     )
 
 
@@ -133,6 +139,15 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     print(Dashboard(spark, args.output).refresh(PredictionLog(spark, args.log).records()))
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Add the log's new rows to its running statistics, alerts and board, and show them."""
+    monitors = LogMonitors(PredictionLog(spark, args.log), args.output)
+    monitors.catch_up()
+    for name, table in monitors.read().items():
+        print(name)
+        table.show(truncate=60)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query. Writes Parquet if given an output, else shows the first rows."""
     result = all_queries()[args.name](spark, args.data)
@@ -177,6 +192,7 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, "corpus", "model", "input", "checkpoint", "log")
     stream.add_argument("--files-per-batch", type=_positive, default=1)
     stream.add_argument("--once", action="store_true", help="stop when the waiting files are done")
+    stream.add_argument("--follow-model", action="store_true", help="switch to newly saved models")
     for trains in (stream, command(_train, "corpus", "model")):
         trains.add_argument("--stop-words", metavar="FILE", help="one per line; default Spanish")
         trains.add_argument("--width", type=_positive, default=DEFAULT_WIDTH, help="hash buckets")
@@ -197,6 +213,7 @@ def _parser() -> ArgumentParser:
 
     command(_stats, "log")
     command(_dashboard, "log", "output")
+    command(_monitor, "log", "output")
     command(_export, "log", "output")
     command(_import, "dump", "log", "output")
     command(_compact, "log")

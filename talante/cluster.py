@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 # The most values (rows times columns) that are ever collected or broadcast: about 160 MB.
 MAX_CELLS = 20_000_000
+_BYTES_PER_CELL = 8
 _PARALLEL_JOBS = 8
 
 
@@ -107,6 +108,8 @@ def broadcast_if_small(rows: DataFrame, cells: int) -> DataFrame:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """A join side of a few short columns, computed ahead so that its size can be checked."""
+    """A join side that is computed ahead and measured, to be broadcast only if it is small."""
     rows = materialize(rows)
-    return broadcast_if_small(rows, rows.count() * len(rows.columns))
+    # JSON is about as large as the rows are in a hash table, and accounts for long strings.
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return broadcast_if_small(rows, size // _BYTES_PER_CELL)

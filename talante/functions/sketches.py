@@ -1,4 +1,4 @@
-"""Mergeable estimates of distinct counts."""
+"""Small summaries of many rows that tasks build on their own and then merge."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,9 @@ def sketch(value: Column) -> Column:
 def distinct_in(sketches: Column) -> Column:
     """Aggregate sketches into the estimated number of distinct values behind them."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate rows into a number that is equal for the same rows, and repeats, in any order."""
+    # As JSON, because a plain hash skips nulls and so would not see which column they are in.
+    return F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(20,0)"))

@@ -31,18 +31,20 @@ def train_and_stream(
     settings: TrainingSettings = TrainingSettings(),
     files_per_batch: int = 1,
     keep_watching: bool = False,
+    follow_model: bool = False,
 ) -> PredictionLog:
     """Load the saved model, or train and save one, then score the watched folder into the log.
 
     Returns once the waiting files are done, unless told to `keep_watching`. Starting it again
-    neither retrains nor scores a file twice.
+    neither retrains nor scores a file twice. With `follow_model`, a model that is saved while it
+    runs takes over at the next micro-batch.
     """
-    model, trained = ModelStore(spark, locations.model).load_or_train(
-        lambda: fit_from_csv(spark, locations.corpus, settings)
-    )
+    store = ModelStore(spark, locations.model)
+    model, trained = store.load_or_train(lambda: fit_from_csv(spark, locations.corpus, settings))
     logger.info("%s model version %d", "Trained" if trained else "Loaded", model.version)
     log = PredictionLog(spark, locations.log)
-    writer = score_csv_folder(locations.input, model, log, files_per_batch)
+    scorer = store if follow_model else model
+    writer = score_csv_folder(locations.input, scorer, log, files_per_batch)
     if keep_watching:
         runner.start(writer, locations.checkpoint).awaitTermination()
     else:

@@ -1,4 +1,4 @@
-"""Row numbers and top-k that never bring a whole table or group into one task."""
+"""Row numbers, running maxima and top-k that never bring a whole table or group into one task."""
 
 from collections.abc import Sequence
 
@@ -34,12 +34,7 @@ def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     The sort is range-partitioned and each partition numbers its own rows. All that is brought
     together, and broadcast, is one row count per partition.
     """
-    # The ranges come from a sample, so the counting and the listing must see the same sort.
-    ordered = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = _in_ranges(rows, order)
     through = F.sum("size").over(Window.orderBy("_part"))
     offsets = (
         ordered.groupBy("_part")
@@ -50,6 +45,30 @@ def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return ordered.join(F.broadcast(offsets), "_part").select(*rows.columns, position, "total")
 
 
+def with_running_max(rows: DataFrame, value: str, order_by: str, into: str) -> DataFrame:
+    """Add the largest `value` up to each row, from one window per range and one row per range."""
+    ordered = _in_ranges(rows, [F.col(order_by)])
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ordered.groupBy("_part")
+        .agg(F.max(value).alias("largest"))
+        .select("_part", F.max("largest").over(earlier_parts).alias("_carried"))
+    )
+    own = F.max(value).over(Window.partitionBy("_part").orderBy(order_by))
+    largest = F.greatest(own, "_carried").alias(into)
+    return ordered.join(F.broadcast(carried), "_part").select(*rows.columns, largest)
+
+
 def overall(amount: str | Column, *within: str) -> Column:
     """The sum over all rows, or all of a group. Only for results that are already aggregated."""
     return F.sum(amount).over(Window.partitionBy(*within))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sorted rows with their range, `_part`, and a `_serial` that counts up within it."""
+    # The ranges come from a sample, so everything that uses them must see the same sort.
+    return materialize(
+        rows.orderBy(*order).withColumns(
+            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        )
+    )

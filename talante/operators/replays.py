@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from talante.cluster import lookup, materialize
 from talante.functions import periods
+from talante.functions.sketches import fingerprint
 from talante.operators.statistics import SUBTOTALS, subtotals
 
 
@@ -19,13 +20,12 @@ def bursts(log: DataFrame, pause_ms: int = 2) -> DataFrame:
     The fingerprint is a sum of row hashes, so it ignores order and ids and is built up in each
     task before the shuffle, however large the batch.
     """
-    content = F.to_json(F.struct("text", "predicted_label", "confidence"))
     instants = (
         log.where(F.col("scored_at").isNotNull())
         .groupBy(F.col("scored_at").alias("started_at"))
         .agg(
             F.count("*").alias("predictions"),
-            F.sum(F.xxhash64(content).cast("decimal(20,0)")).alias("fingerprint"),
+            fingerprint("text", "predicted_label", "confidence").alias("fingerprint"),
         )
         .withColumn("ended_at", F.col("started_at"))
     )
@@ -72,6 +72,11 @@ def mark(log: DataFrame, replays: DataFrame) -> DataFrame:
     return marked.select(*log.columns, F.col("minute").isNotNull().alias("replayed"))
 
 
+def without_replays(log: DataFrame) -> DataFrame:
+    """The log with only the first copy of each batch."""
+    return mark(log, replayed_batches(log)).where(~F.col("replayed")).drop("replayed")
+
+
 def audit(log: DataFrame) -> DataFrame:
     """The replayed batches and what they do to the statistics, in three kinds of row by `scope`.
 

@@ -133,6 +133,16 @@ def distinct_texts(log: DataFrame) -> DataFrame:
     )
 
 
+def completeness_by_day(log: DataFrame) -> DataFrame:
+    """Per day, null included: failed scorings, marked by zero confidence, and missing fields."""
+    fields = {"text": "text", "label": "predicted_label", "confidence": "confidence"}
+    return log.groupBy(periods.utc_date(F.col("scored_at")).alias("scored_on")).agg(
+        F.count("*").alias("predictions"),
+        F.count_if(F.col("confidence") == 0).alias("failures"),
+        *[F.count_if(F.isnull(column)).alias(f"without_{name}") for name, column in fields.items()],
+    )
+
+
 def _timed(log: DataFrame) -> DataFrame:
     return log.where(F.col("scored_at").isNotNull())
 

@@ -1 +1 @@
-"""Reading and checking raw input: corpus files and scoring requests."""
+"""Reading and checking raw input: corpus files, stream files and scoring requests."""

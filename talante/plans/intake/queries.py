@@ -1,14 +1,19 @@
-"""Reading and checking raw input: corpus files and scoring requests."""
+"""Reading and checking raw input: corpus files, stream files and scoring requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talante.cluster import work_folder
+from talante.cluster import collect_small, work_folder
 from talante.jobs import exchange
+from talante.operators import arrivals
 from talante.operators.counts import training_rows
+from talante.operators.vocabulary import label_sizes
 from talante.sources import requests
 from talante.sources.corpus import CsvCorpus
 from talante.sources.tables import Tables
 
+# Known labels become a set inside the query plan.
+MAX_LABELS = 10_000
+
 
 def csv_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the labelled CSV files, whatever their headers, into one table of text and label."""
@@ -42,3 +47,25 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_rejections_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day and the share turned away, which rises when a client breaks."""
     return requests.rejections_by_day(Tables(spark, data_dir).texts("scoring_requests"))
+
+
+def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per day and how many are retries, which get logged as further predictions."""
+    return arrivals.retries_by_day(Tables(spark, data_dir).read("scoring_requests"))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were sent again under a new name, which a checkpoint cannot recognise."""
+    return arrivals.resent_files(Tables(spark, data_dir).read("incoming_texts"))
+
+
+def swapped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that came with text and label swapped, so that their verdicts mean nothing."""
+    tables = Tables(spark, data_dir)
+    known = collect_small(label_sizes(tables.read("labelled_texts")), "labels", MAX_LABELS)
+    return arrivals.swapped_files(tables.read("incoming_texts"), known["label"].to_pylist())
+
+
+def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were loaded out of order, which shows how long hourly figures stay open."""
+    return arrivals.late_files(Tables(spark, data_dir).read("incoming_texts"))

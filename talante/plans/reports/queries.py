@@ -100,6 +100,11 @@ def scoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.gaps(Tables(spark, data_dir).log())
 
 
+def log_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed scorings and missing fields per day, which point to a faulty writer."""
+    return timelines.completeness_by_day(Tables(spark, data_dir).log())
+
+
 def distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different texts lie behind the counts per day, per week and in all."""
     return timelines.distinct_texts(Tables(spark, data_dir).log())

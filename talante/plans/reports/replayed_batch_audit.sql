@@ -1,0 +1,15 @@
+WITH
+-- include: replays
+SELECT 'batch' AS scope, first_written_at, replayed_at, surplus FROM replays
+UNION ALL BY NAME
+SELECT
+    if(grouping(predicted_label) = 0, 'label', 'log') AS scope,
+    predicted_label,
+    count(*) AS predictions,
+    count(*) FILTER (replayed) AS surplus,
+    surplus / (predictions - surplus) AS inflation,
+    avg(confidence) AS avg_confidence,
+    avg(confidence) FILTER (NOT replayed) AS true_confidence
+FROM marked
+GROUP BY ROLLUP (predicted_label)
+HAVING predictions > 0

@@ -1,0 +1,3 @@
+WITH
+-- include: replays
+SELECT * EXCLUDE (replayed) FROM marked WHERE NOT replayed

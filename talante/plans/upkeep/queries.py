@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from talante.cluster import work_folder
 from talante.jobs import exchange, scoring
 from talante.jobs.dashboard import Dashboard
+from talante.operators.replays import without_replays
 from talante.sources import documents
 from talante.sources.prediction_log import RECORD_COLUMNS, PredictionLog
 from talante.sources.tables import Tables
@@ -61,6 +62,13 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select(*RECORD_COLUMNS, changed.alias("label_changed"))
 
 
+def purge_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log after dropping the second copy of every batch that was written twice."""
+    log = _working_copy(Tables(spark, data_dir))
+    log.rewrite(without_replays)
+    return log.records()
+
+
 def prediction_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the answers to all requests to the existing log, and count its rows by writer."""
     tables = Tables(spark, data_dir)

@@ -57,7 +57,7 @@ class CsvCorpus:
 
     @classmethod
     def from_table(cls, files: DataFrame, names: ColumnNames = ColumnNames()) -> "CsvCorpus":
-        """Parse rows of `file_id` and `csv_text`. A large file's records go to many tasks."""
+        """Parse rows of `file_id` and `csv_text`."""
         content = F.col("csv_text")
         layouts = _with_layout(files, csv_text.header(content), names)
         each = F.posexplode_outer(csv_text.records(content)).alias("at", "record")

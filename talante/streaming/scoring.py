@@ -19,34 +19,40 @@ from talante.streaming.runner import Batch, for_each_batch
 _BULK_ROWS = 5000
 
 
-def score_texts(texts: DataFrame, model: Model, log: PredictionLog) -> DataStreamWriter:
-    """Log one prediction per row of a stream with a `text`, all by the same model."""
-    return for_each_batch(texts, lambda batch: _log_batch(batch, model, log))
-
-
-def score_csv_folder(
-    path: str, model: Model, log: PredictionLog, files_per_batch: int = 1
+def score_texts(
+    texts: DataFrame,
+    model: Model | ModelStore,
+    log: PredictionLog,
+    deal: Callable[[DataFrame], DataFrame] = spread,
 ) -> DataStreamWriter:
-    """Like `score_texts`, for the records of the CSV files that land in a folder."""
-    records = csv_folder.watch(log.spark, path, files_per_batch).select("text")
-    return for_each_batch(records, lambda batch: _log_batch(batch, model, log, spread_whole_files))
-
+    """Log one prediction per row of a stream with a `text`.
 
-def score_texts_with_current_model(
-    texts: DataFrame, store: ModelStore, log: PredictionLog
-) -> DataStreamWriter:
-    """Like `score_texts`, but a newly saved model takes over at the next micro-batch."""
-    model = store.load()
+    A model scores the whole run. Given a store instead, a newly saved model takes over at the next
+    micro-batch. A small batch stays in its tasks and gives few files; a bulk one goes to `deal`.
+    """
+    store, current = (model, None) if isinstance(model, ModelStore) else (None, model)
 
     def handle(batch: Batch) -> None:
-        nonlocal model
-        if store.current().number != model.version:
-            model = store.load()
-        _log_batch(batch, model, log)
+        nonlocal current
+        at_least = len(batch.rows.select().take(_BULK_ROWS))
+        if not at_least:
+            return
+        if store and (current is None or store.current().number != current.version):
+            current = store.load()
+        rows = deal(batch.rows) if at_least == _BULK_ROWS else batch.rows
+        score_into_log(rows, current, log, "stream", batch.name)
 
     return for_each_batch(texts, handle)
 
 
+def score_csv_folder(
+    path: str, model: Model | ModelStore, log: PredictionLog, files_per_batch: int = 1
+) -> DataStreamWriter:
+    """Like `score_texts`, for the records of the CSV files that land in a folder."""
+    records = csv_folder.watch(log.spark, path, files_per_batch).select("text")
+    return score_texts(records, model, log, spread_whole_files)
+
+
 def rejected_requests(spark: SparkSession, path: str) -> AppendTable:
     """The table of the requests that were turned away, each with its `outcome`."""
     schema = "request_id bigint, received_at timestamp, body string, outcome string"
@@ -72,13 +78,3 @@ def score_requests(
                 score_into_log(checked.where(is_accepted), model, log, "request", batch.name)
 
     return for_each_batch(stream.dropDuplicates(["request_id"]), handle)
-
-
-def _log_batch(
-    batch: Batch, model: Model, log: PredictionLog, deal: Callable[[DataFrame], DataFrame] = spread
-) -> None:
-    """A small batch stays in its tasks and gives few files. A bulk one goes to all cores."""
-    at_least = len(batch.rows.select().take(_BULK_ROWS))
-    if at_least:
-        texts = deal(batch.rows) if at_least == _BULK_ROWS else batch.rows
-        score_into_log(texts, model, log, "stream", batch.name)

@@ -133,12 +133,24 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
     bodies += [None, "", "{oops", "[1]", "null", "{}", '{"texto":5}', '{"texto":"5"}']
     bodies += ['{"texto":"a",}', "{'texto':'a'}", '{"Texto":"a"}', '{"texto":1,"texto":"bueno"}']
     requests = [(number, time(), body) for number, body in enumerate(bodies)]
+    requests += [(900 + at, _NEW_YEAR + at * timedelta(minutes=5), "{}") for at in (-1, 1, 2, 5)]
+    messages = [message(number) for number in range(300)]
+    pairs = [row[3:] for row in messages if row[1] == "f1.csv"]
+    for name, records in {"again": pairs[::-1], "swapped": [pair[::-1] for pair in pairs]}.items():
+        arrival = _NEW_YEAR - timedelta(days=len(name))
+        messages += [(at, name, arrival, *pair) for at, pair in enumerate(records, len(messages))]
+    log = [prediction(number) for number in range(894)]
+    log += [
+        (f"replay-{seconds}-{at}", *row[1:4], _NEW_YEAR + timedelta(days=2, seconds=seconds))
+        for seconds in (0, 40)
+        for at, row in enumerate(log[:3])
+    ]
     return {
         "corpus_files": [(at, f"c{at}.csv", text) for at, text in enumerate(files)],
         "documents": [(number, *comment()) for number in range(60)],
-        "incoming_texts": [message(number) for number in range(300)],
+        "incoming_texts": messages,
         "labelled_texts": [(number - 20, *comment()) for number in range(300)],
-        "prediction_log": [prediction(number) for number in range(900)],
+        "prediction_log": log,
         "scoring_requests": requests + requests[::4],
         "stop_words": [(word,) for word in "el El LA no sin muy a d'o".split()],
         "store_dump": [(number, document(number)) for number in range(120)],

@@ -38,6 +38,8 @@ def test_from_training_to_export(spark, run, odd_dir, tmp_path):
     (newest,) = run("latest", "--limit", "1", log=log)
     assert json.loads(newest)["texto_original"] == "¡Genial!"
 
+    shown = "".join(run("monitor", log=log, output=tmp_path / "monitors")).replace(" ", "")
+    assert "|positivo|2|" in shown and "|negativo|1|" in shown
     assert len(run("compact", log=log)) == 2
     run("list", "--label", "positivo", log=log, output=tmp_path / "list")
     assert spark.read.parquet(f"{tmp_path}/list").count() == 2

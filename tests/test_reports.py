@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from talante.cluster import small_table
 from talante.operators import listing, replays, verdict_history
 from talante.plans import plain_sql
+from talante.plans.intake.queries import late_files
 from talante.plans.language.queries import vocabulary_size
 from talante.plans.reports import queries as reports
 from talante.sources.prediction_log import RECORD_SCHEMA
@@ -39,6 +40,10 @@ def test_numbering_runs_on_across_partitions(spark, data_dir, many_partitions):
     assert max(sizes) < len(positions) / 4
 
 
+def test_a_running_maximum_is_carried_across_partitions(spark, data_dir, many_partitions):
+    assert_matches_sql(late_files(spark, str(data_dir)), plain_sql.for_query(late_files), data_dir)
+
+
 @pytest.mark.parametrize(("label", "matches"), [(None, 900), ("", 900), ("NEGATIVO", 0)])
 def test_label_filter(spark, odd_dir, label, matches):
     assert reports.list_by_label(spark, str(odd_dir), label).count() == matches

@@ -125,7 +125,7 @@ def test_a_monitor_follows_a_live_log_through_a_compaction(spark, model, odd_dir
 def test_a_running_stream_picks_up_a_newly_saved_model(spark, inbox, model, tmp_path):
     store, log = ModelStore(spark, tmp_path / "model"), PredictionLog(spark, tmp_path / "log")
     store.save(model)
-    writer = scoring.score_texts_with_current_model(inbox.stream("incoming_texts"), store, log)
+    writer = scoring.score_texts(inbox.stream("incoming_texts"), store, log)
     stream = runner.start(writer, tmp_path / "checkpoint")
     try:
         for number in (1, 2):
