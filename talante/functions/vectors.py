@@ -1,7 +1,7 @@
 """Sparse vectors and numeric arrays as plain columns."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -34,3 +34,9 @@ def constant(values: np.ndarray) -> Column:
     """A NumPy array as one nested array literal. `F.lit` would call the JVM once per number."""
     kind = "array<" * values.ndim + "double" + ">" * values.ndim
     return F.from_json(F.lit(json.dumps(values.tolist())), kind)
+
+
+def add_up(numbers: Sequence[Column]) -> Column:
+    """The sum of one or more columns, paired off so that many make no deep expression."""
+    half = len(numbers) // 2
+    return add_up(numbers[:half]) + add_up(numbers[half:]) if half else numbers[0]

@@ -36,12 +36,13 @@ def estimate_mix(model: Model, texts: DataFrame, period: str, iterations: int =
     priors = np.exp(model.log_priors)
     shares = np.tile(priors, (periods.num_rows, 1))
     weighed = [F.col(f"posterior_{at}") * F.col("ratios")[at] for at in places]
-    mass = sum(weighed[1:], weighed[0])
+    mass = vectors.add_up(weighed)
     adjusted = [F.avg(part / F.col("mass")) for part in weighed]
     with cached(scored):
         predicted = _by_period(scored, [F.avg((F.col("best") == at).cast("int")) for at in places])
         for _ in range(iterations):
-            ratios = vectors.constant(shares / priors)[F.col("number")]
+            # With plain indexing, Spark would copy the matrix into every expression that uses it.
+            ratios = F.element_at(vectors.constant(shares / priors), F.col("number") + 1)
             rows = scored.withColumn("ratios", ratios).withColumn("mass", mass)
             shares = _by_period(rows, adjusted)
 

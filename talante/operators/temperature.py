@@ -89,16 +89,13 @@ def _measure(gaps: DataFrame, sharpnesses: Sequence[float]) -> dict[float, _Poin
     sharpness, own, mass = F.col("sharpness"), F.col("own"), F.col("mass")
     lags = [F.col(name) for name in gaps.columns[1:]]
     odds = [F.exp(sharpness * lag) for lag in lags]
+    once_weighted = [weight * lag for weight, lag in zip(odds, lags)]
+    twice_weighted = [weighted * lag for weighted, lag in zip(once_weighted, lags)]
+    sums = {"mass": odds, "first": once_weighted, "second": twice_weighted}
     mean, square = F.col("first") / mass, F.col("second") / mass
     measured = (
         gaps.withColumn("sharpness", F.explode(vectors.constant(np.array(sharpnesses))))
-        .withColumns(
-            {
-                "mass": sum(odds),
-                "first": sum(weight * lag for weight, lag in zip(odds, lags)),
-                "second": sum(weight * lag * lag for weight, lag in zip(odds, lags)),
-            }
-        )
+        .withColumns({name: vectors.add_up(parts) for name, parts in sums.items()})
         .groupBy("sharpness")
         .agg(
             F.count("*"),

@@ -47,8 +47,10 @@ classes AS (
     SELECT
         variant, text AS scored_text, label, label_index, log_score,
         exp(lag) / sum(exp(lag)) OVER (PARTITION BY variant, text) AS posterior,
-        row_number() OVER (PARTITION BY variant, text ORDER BY round(lag, 11) DESC, label_index)
-            AS place
+        row_number() OVER (
+            PARTITION BY variant, text
+            ORDER BY round(lag / (1 + abs(log_score)), 12) DESC, label_index
+        ) AS place
     FROM log_scores
 ), verdicts AS (
     SELECT

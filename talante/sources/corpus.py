@@ -20,7 +20,7 @@ from talante.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-# A header is one record, but quoted line breaks in its names can stretch it over several lines.
+# Quoted line breaks can stretch a header over several lines. This many are tried first.
 _HEADER_LINES = 20
 # A broadcast file path takes about as much memory as this many numbers.
 _CELLS_PER_FILE = 32
@@ -74,9 +74,7 @@ class CsvCorpus:
         cls, spark: SparkSession, path: str, names: ColumnNames = ColumnNames()
     ) -> "CsvCorpus":
         """Parse files of any size. Their headers are read first and then joined to the records."""
-        heads = _file_heads(spark, path)
-        header = csv_text.header(F.col("head"))
-        layouts = materialize(_with_layout(heads, header, names).drop("head"))
+        layouts = _with_layout(_file_headers(spark, path), F.col("first_record"), names)
         files, last = layouts.agg(F.count("*"), F.max(F.greatest("text_at", "label_at"))).first()
         places = layouts.select("file", "text_at", "label_at")
         records = spread_whole_files(csv_folder.read_fields(spark.read, path, (last or 0) + 1))
@@ -143,8 +141,8 @@ def _pick(fields: DataFrame, key: str) -> DataFrame:
     return fields.select(key, F.inline(pair))
 
 
-def _file_heads(spark: SparkSession, path: str) -> DataFrame:
-    """The `head` of each `file`: enough of its first lines to hold the header."""
+def _file_headers(spark: SparkSession, path: str, line_count: int = _HEADER_LINES) -> DataFrame:
+    """The `first_record` of each `file`, found in as few of its first lines as will do."""
     lines = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
@@ -155,8 +153,13 @@ def _file_heads(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
-    return (
-        top_per_group(lines, ["file"], [F.col("serial")], _HEADER_LINES)
+    headers = materialize(
+        top_per_group(lines, ["file"], [F.col("serial")], line_count)
         .groupBy("file")
-        .agg(F.array_join(in_order["value"], "\n").alias("head"))
+        .agg(F.count("*").alias("lines"), F.array_join(in_order["value"], "\n").alias("head"))
+        .select("file", "lines", csv_text.header(F.col("head")).alias("first_record"))
     )
+    quote_left_open = F.regexp_count("first_record", F.lit('"')) % 2 == 1
+    if headers.where(quote_left_open & (F.col("lines") == line_count)).isEmpty():
+        return headers
+    return _file_headers(spark, path, line_count * _HEADER_LINES)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from talante.cluster import cached, spread, spread_whole_files
+from talante.functions.periods import utc_date
 from talante.jobs.scoring import score_into_log
 from talante.operators.classifier import Model
 from talante.sources import csv_folder, requests
@@ -17,6 +18,10 @@ from talante.streaming.runner import Batch, for_each_batch
 
 # From this many rows on, a shuffle costs less than scoring them in a single task.
 _BULK_ROWS = 5000
+# How far the clock that stamps requests may run ahead of the one that stamps predictions.
+_CLOCK_SLACK_DAYS = 1
+# What the copies of a request have in common.
+_REQUEST_KEY = ["request_id", "received_at"]
 
 
 def score_texts(
@@ -64,17 +69,34 @@ def score_requests(
 ) -> DataStreamWriter:
     """Log each accepted request once, and set the others aside with their reason.
 
-    A copy may come at any time, so every request id stays in the stream's state. Use the RocksDB
-    state store for a long-lived stream.
+    A copy may come at any time, so streaming state could never forget an id, and it would take all
+    copies of a request in one task. Instead, copies within a batch are merged before the shuffle,
+    and the outputs themselves tell which requests were handled before.
     """
 
     def handle(batch: Batch) -> None:
-        with cached(requests.validate(batch.rows)) as checked:
+        with cached(requests.validate(batch.rows.dropDuplicates(_REQUEST_KEY))) as checked:
             is_accepted = requests.is_accepted()
-            good, bad = checked.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
+            good, bad, earliest = checked.agg(
+                F.count_if(is_accepted),
+                F.count_if(~is_accepted),
+                F.min(F.unix_micros("received_at")),
+            ).first()
+            since = F.timestamp_micros(F.lit(earliest).cast("long"))
             if bad:
-                rejected.append(checked.where(~is_accepted), batch.name)
+                refused = _unseen(checked.where(~is_accepted), rejected.read(), since)
+                rejected.append(refused, batch.name)
             if good:
-                score_into_log(checked.where(is_accepted), model, log, "request", batch.name)
+                # Nothing is scored before it is received, so earlier days of the log are skipped.
+                first_day = utc_date(F.least(since, F.current_timestamp())) - _CLOCK_SLACK_DAYS
+                logged = log.read().where(F.col("scored_on") >= first_day)
+                accepted = _unseen(checked.where(is_accepted), logged, since)
+                score_into_log(accepted, model, log, "request", batch.name)
 
-    return for_each_batch(stream.dropDuplicates(["request_id"]), handle)
+    return for_each_batch(stream, handle)
+
+
+def _unseen(candidates: DataFrame, handled: DataFrame, since: Column) -> DataFrame:
+    """The requests that are no copy of a handled one. None was received before `since`."""
+    recent = handled.where(F.col("received_at") >= since)
+    return candidates.join(recent, _REQUEST_KEY, "left_anti")

@@ -79,12 +79,14 @@ def test_columns_by_name_else_by_position(spark, tmp_path, open_corpus, caplog):
         "id,SENTIMIENTO,Texto": ("Texto", "SENTIMIENTO", True, 1, 1),
         "texto,etiqueta": ("texto", "etiqueta", True, 1, 1),
         f'{BOM}"a, b",tag,sentimiento': ("a, b", "sentimiento", True, 1, 1),
+        '"' + "long\n" * 50 + '",sentimiento,texto': ("texto", "sentimiento", True, 1, 1),
         "tag,texto": ("texto", "texto", False, 1, 0),
         "texto": ("texto", None, False, 1, 0),
     }
     corpus = open_corpus(spark, tmp_path, [f"{header}\r\n1,2,3\r\n" for header in headers])
     assert_rows(corpus.report().drop(corpus.key), headers.values())
-    assert_rows(corpus.examples().drop(corpus.key), [("3", "2"), ("1", "2"), ("1", "3")])
+    examples = [("3", "2"), ("1", "2"), ("1", "3"), ("3", "2")]
+    assert_rows(corpus.examples().drop(corpus.key), examples)
     with caplog.at_level(logging.WARNING):
         corpus.report_skipped_files(f"{tmp_path}/skipped")
     assert "Skipped 2 files" in caplog.text
