@@ -27,7 +27,7 @@ from talante.sources.prediction_log import PredictionLog
 from talante.sources.tables import SCHEMAS
 
 _PATHS = {
-    "corpus": "CSV file or folder, or a .parquet table of whole CSV files",
+    "corpus": "CSV file or folder, or a .parquet table of examples or of whole CSV files",
     "model": "folder of the saved model",
     "input": "folder to watch for CSV files",
     "checkpoint": "folder in which the stream records its progress",
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train on a CSV corpus and save the model in place of any earlier one."""
+    """Train on a corpus and save the model in place of any earlier one."""
     model = training.train(spark, args.corpus, args.model, _training_settings(args))
     _print(model.describe(spark), len(model.labels))
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from talante.jobs.training import TrainingSettings, fit_from_csv
+from talante.jobs.training import TrainingSettings, fit_on_corpus
 from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
 from talante.streaming import runner
@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Locations:
-    """Where the job finds its CSV corpus and watched folder, and keeps all that it writes."""
+    """Where the job finds its corpus and watched folder, and keeps all that it writes."""
 
     corpus: str
     model: str
@@ -40,7 +40,7 @@ def train_and_stream(
     runs takes over at the next micro-batch.
     """
     store = ModelStore(spark, locations.model)
-    model, trained = store.load_or_train(lambda: fit_from_csv(spark, locations.corpus, settings))
+    model, trained = store.load_or_train(lambda: fit_on_corpus(spark, locations.corpus, settings))
     logger.info("%s model version %d", "Trained" if trained else "Loaded", model.version)
     log = PredictionLog(spark, locations.log)
     scorer = store if follow_model else model

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import small_table, work_folder
+from talante.cluster import small_table
 from talante.functions.periods import HOUR
 from talante.operators.classifier import DEFAULT_SMOOTHING, Model, fit
 from talante.operators.evaluation import gradable
 from talante.operators.features import Featurizer
 from talante.operators.tuning import compare
-from talante.sources.corpus import ColumnNames, CsvCorpus
+from talante.sources.corpus import ColumnNames, read_examples
 from talante.sources.model_store import ModelStore
 
 _CONTEST_SCHEMA = (
@@ -21,20 +21,19 @@ _CONTEST_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How to train from CSV files. Without a `featurizer`, the Spanish defaults apply."""
+    """How to train. Without a `featurizer`, the Spanish defaults apply."""
 
     featurizer: Featurizer | None = None
     smoothing: float = DEFAULT_SMOOTHING
     columns: ColumnNames = ColumnNames()
 
 
-def fit_from_csv(
+def fit_on_corpus(
     spark: SparkSession, corpus_path: str, settings: TrainingSettings = TrainingSettings()
 ) -> Model:
-    """Train on all complete records of a CSV corpus, reporting the files that cannot be used."""
-    corpus = CsvCorpus.at(spark, corpus_path, settings.columns)
-    corpus.report_skipped_files(work_folder(spark, "skipped-files"))
-    return fit(corpus.examples(), settings.featurizer, settings.smoothing)
+    """Train on all complete records of the CSV files or the table at a location."""
+    examples = read_examples(spark, corpus_path, settings.columns)
+    return fit(examples, settings.featurizer, settings.smoothing)
 
 
 def train(
@@ -43,9 +42,9 @@ def train(
     model_path: str,
     settings: TrainingSettings = TrainingSettings(),
 ) -> Model:
-    """Train on a CSV corpus and save the model in place of any earlier one. Returns it as saved."""
+    """Train on a corpus and save the model in place of any earlier one. Returns it as saved."""
     store = ModelStore(spark, model_path)
-    store.save(fit_from_csv(spark, corpus_path, settings))
+    store.save(fit_on_corpus(spark, corpus_path, settings))
     return store.load()
 
 

@@ -6,17 +6,17 @@ surplus fields are ignored and nothing is trimmed.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import broadcast_if_small, materialize, spread, spread_whole_files
+from talante.cluster import broadcast_if_small, materialize, spread, spread_whole_files, work_folder
 from talante.functions import csv_text
 from talante.operators.counts import training_rows
 from talante.operators.ranking import top_per_group
 from talante.sources import csv_folder
-from talante.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -48,13 +48,6 @@ class CsvCorpus:
     files: DataFrame
     records: DataFrame
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, names: ColumnNames = ColumnNames()) -> "CsvCorpus":
-        """The corpus in a `.parquet` table of whole files, else in a CSV file or folder."""
-        if path.rstrip("/").endswith(".parquet"):
-            return cls.from_table(spark.read.schema(SCHEMAS["corpus_files"]).parquet(path), names)
-        return cls.from_folder(spark, path, names)
-
     @classmethod
     def from_table(cls, files: DataFrame, names: ColumnNames = ColumnNames()) -> "CsvCorpus":
         """Parse rows of `file_id` and `csv_text`."""
@@ -102,6 +95,39 @@ class CsvCorpus:
             logger.warning("Skipped %d files without a text and a label column: %s", count, path)
 
 
+def read_examples(spark: SparkSession, path: str, names: ColumnNames = ColumnNames()) -> DataFrame:
+    """The complete rows of `text` and `label` at a location, reporting files that cannot be used.
+
+    A path that ends in `.parquet` is a table, of examples or of whole CSV files in `csv_text`.
+    Anything else is a CSV file or a folder of them.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        table = spark.read.parquet(path)
+        if "csv_text" not in table.columns:
+            return spread(training_rows(select_columns(table, names)))
+        corpus = CsvCorpus.from_table(table, names)
+    else:
+        corpus = CsvCorpus.from_folder(spark, path, names)
+    corpus.report_skipped_files(work_folder(spark, "skipped-files"))
+    return corpus.examples()
+
+
+def select_columns(table: DataFrame, names: ColumnNames = ColumnNames()) -> DataFrame:
+    """A table's `text` and `label`: by `names`, else by those two words, else by position."""
+    lowered = [name.lower() for name in table.columns]
+
+    def place(wanted: Sequence[str], fallback: int) -> int:
+        return next((lowered.index(name) for name in wanted if name in lowered), fallback)
+
+    text_at = place([names.text.lower(), "text"], 0)
+    label_at = place([names.label.lower(), "label"], 1)
+    if text_at == label_at or label_at >= len(lowered):
+        raise ValueError(f"no separate text and label columns among {table.columns}")
+    return table.select(
+        table[text_at].cast("string").alias("text"), table[label_at].cast("string").alias("label")
+    )
+
+
 def _with_layout(files: DataFrame, header: Column, names: ColumnNames) -> DataFrame:
     """Add which columns of each file hold its text and label. Each falls back on its own."""
 

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from talante.cluster import small_table
-from talante.sources.corpus import ColumnNames, CsvCorpus
+from talante.sources.corpus import ColumnNames, CsvCorpus, read_examples, select_columns
 from talante.streaming import landing
 from talante.streaming.runner import drain
 from tests.comparing import assert_rows, rows_of
@@ -47,7 +47,7 @@ def in_table(spark, tmp_path, files, names=ColumnNames()):
 
 
 def in_folder(spark, tmp_path, files, names=ColumnNames()):
-    return CsvCorpus.at(spark, write_files(tmp_path / "corpus", files), names)
+    return CsvCorpus.from_folder(spark, write_files(tmp_path / "corpus", files), names)
 
 
 def write_files(folder, files):
@@ -96,3 +96,22 @@ def test_columns_by_name_else_by_position(spark, tmp_path, open_corpus, caplog):
 def test_other_column_names(spark, tmp_path):
     corpus = in_folder(spark, tmp_path, ["mood,id,Body\nhappy,1,hi"], ColumnNames("BODY", "mood"))
     assert rows_of(corpus.examples().drop("file")) == [("hi", "happy")]
+
+
+def test_the_columns_of_a_table(spark):
+    def picked(*names):
+        table = spark.range(1).selectExpr(*[f"{at} AS {name}" for at, name in enumerate(names)])
+        return tuple(select_columns(table).first())
+
+    assert picked("text", "SENTIMIENTO", "Texto") == ("2", "1")
+    assert picked("id", "text", "label") == ("1", "2")
+    assert picked("body", "tag", "extra") == ("0", "1")
+    for names in (["texto"], ["tag", "texto"]):
+        with pytest.raises(ValueError, match="no separate"):
+            picked(*names)
+
+
+def test_a_parquet_corpus_is_read_as_it_is(spark, odd_dir):
+    path = f"{odd_dir}/labelled_texts.parquet"
+    complete = spark.read.parquet(path).dropna().drop("example_id")
+    assert_rows(read_examples(spark, path), rows_of(complete))

@@ -25,3 +25,14 @@ def test_query_copes_with_one_label_and_no_other_rows(spark, bare_dir, name):
     else:
         assert_scalable_plan(result)
         result.collect()
+
+
+@pytest.mark.parametrize("name", ["list_newest_first", "cross_validate", "score_requests"])
+def test_a_result_outlives_all_that_the_executors_held(spark, odd_dir, name):
+    result = QUERIES[name](spark, str(odd_dir))
+    result.collect()
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
+        runtime.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(result, plain_sql.for_query(QUERIES[name]), odd_dir)

@@ -165,6 +165,18 @@ def test_of_two_rewrites_at_once_the_slower_fails(spark, log):
     assert ids_in(log.read()) == "ab"
 
 
+def test_the_loser_of_a_race_to_publish_leaves_no_trace(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+
+    def overtaken(draft):
+        draft.write_note({"by": "loser"})
+        assert folder.publish("prize", lambda other: other.write_note({"by": "winner"}))
+
+    assert not folder.publish("prize", overtaken)
+    assert (folder / "prize").read_note() == {"by": "winner"}
+    assert not list(tmp_path.rglob(".draft-*"))
+
+
 def test_the_draft_of_a_killed_job_is_neither_read_nor_removed(spark, log, tmp_path):
     draft = tmp_path / "log/_appends/.draft-left-behind"
     predictions(spark, "x").write.parquet(str(draft))
