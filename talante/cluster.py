@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The most values (rows times columns) that are ever collected or broadcast: about 160 MB.
+# The most values (rows times columns) that are ever collected, and so the largest model.
 MAX_CELLS = 20_000_000
+# Larger join sides are shuffled.
+MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_CELL = 8
 _PARALLEL_JOBS = 8
 
@@ -104,12 +106,16 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def broadcast_if_small(rows: DataFrame, cells: int) -> DataFrame:
     """Broadcast a join side of a known number of values, or else leave it to a shuffle join."""
-    return F.broadcast(rows) if cells <= MAX_CELLS else rows
+    return F.broadcast(rows) if cells * _BYTES_PER_CELL <= MAX_BROADCAST_BYTES else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows that are cheap to read again. Their size as JSON accounts for long strings."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame) -> DataFrame:
     """A join side that is computed ahead and measured, to be broadcast only if it is small."""
     rows = materialize(rows)
-    # JSON is about as large as the rows are in a hash table, and accounts for long strings.
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return broadcast_if_small(rows, size // _BYTES_PER_CELL)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talante.cluster import fits_broadcast, materialize
 from talante.functions.periods import utc_week
 from talante.operators.counts import training_rows
 from talante.operators.ranking import overall
@@ -12,22 +13,26 @@ from talante.operators.vocabulary import label_sizes
 def agreement_by_week(log: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per week, how often a stored verdict equals the commonest hand label of the same text.
 
-    Both sides are counted before they are joined, so a stock answer is a few rows on either.
+    While the hand labels fit in a broadcast, no logged text is shuffled. Beyond that, the log is
+    counted before the join, so that a stock answer is a few rows on either side.
     """
-    hand_labels = (
+    hand_labels = materialize(
         training_rows(corpus)
         .groupBy("text")
         .agg(F.mode("label", deterministic=True).alias("hand_label"))
     )
     week = utc_week(F.col("scored_at")).alias("week_start")
+    if fits_broadcast(hand_labels):
+        hand_labels = F.broadcast(hand_labels)
+        verdicts = log.select("text", week, "predicted_label", F.lit(1).alias("count"))
+    else:
+        verdicts = log.groupBy("text", week, "predicted_label").count()
 
     def rows_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        log.groupBy("text", week, "predicted_label")
-        .count()
-        .join(hand_labels, "text", "left")
+        verdicts.join(hand_labels, "text", "left")
         .groupBy("week_start")
         .agg(
             F.sum("count").alias("predictions"),

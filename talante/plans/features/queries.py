@@ -20,7 +20,7 @@ def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_alphabet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment after that, with a space in place of every digit, sign and foreign letter."""
+    """Each lower-cased comment with a space for every link, digit, sign and foreign letter."""
     letters = text.keep_letters(text.strip_links(_lowered()))
     return _per_comment(spark, data_dir, letters_only=letters)
 

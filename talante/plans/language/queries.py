@@ -52,7 +52,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many corpus words share each hash bucket, to judge whether there are enough buckets."""
+    """How many corpus words share each hash bucket, to see whether there are enough buckets."""
     tables = Tables(spark, data_dir)
     return vocabulary.collisions(tables.texts("labelled_texts"), tables.featurizer)
 

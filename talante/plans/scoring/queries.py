@@ -73,7 +73,7 @@ def prediction_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those records ready for the log, each with an id of its own and the time of writing."""
+    """The scored comments ready for the log, each with an id of its own and the time of writing."""
     return stamp(prediction_record(spark, data_dir)).select(*RECORD_COLUMNS)
 
 

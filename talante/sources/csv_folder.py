@@ -16,6 +16,8 @@ _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
     "comment": "\r",
+    # A long unquoted text can have more commas than the default allows, which would stop a stream.
+    "maxColumns": 1_000_000,
     "recursiveFileLookup": True,
 }
 

@@ -33,7 +33,8 @@ def awkward_files(count=60):
         body = "".join(line + dice.choice(ends) for line in lines)
         return dice.choice(["", BOM]) + body + dice.choice(["", "last,one"])
 
-    return [one_file() for _ in range(count)] + ["", "a,b", 'a,b\n"' + 'x"",\n' * 20_000 + '",y']
+    long_field, many_fields = 'a,b\n"' + 'x"",\n' * 20_000 + '",y', "a,b\n" + "x," * 50_000
+    return [one_file() for _ in range(count)] + ["", "a,b", long_field, many_fields]
 
 
 def expected_pairs(text):

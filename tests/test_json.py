@@ -66,6 +66,15 @@ def test_every_outcome(spark):
     assert_rows(requests.validate(bodies), expected)
 
 
+def test_hostile_input_fails_neither_requests_nor_dumps(spark):
+    values = ["[" * 5000, "[" * 5000 + "]" * 5000, "9" * 5000, "1e-99999999999", '"\\ud83d"', "\0"]
+    keys = ["texto", "_id", "confianza", "texto_original", "timestamp"]
+    lines = values + [f'{{"{key}":{value}}}' for key in keys for value in values]
+    rows = small_table(spark, [(line, line) for line in lines], "body string, json_line string")
+    assert all(row.outcome for row in requests.validate(rows).collect())
+    assert not any(row.prediction_id for row in documents.parse_dump(rows).collect())
+
+
 def test_rejected_bodies_are_set_aside_with_their_reason(spark, tmp_path):
     rows = [(1, '{"texto":"ok"}'), (1, '{"texto":"ok"}'), (2, "[1]")]
     captured = small_table(spark, rows, "request_id bigint, body string")

@@ -2,9 +2,10 @@
 
 import pytest
 
+from talante import cluster
 from talante.plans import plain_sql
 from talante.plans.catalog import all_queries
-from tests.comparing import assert_matches_sql, assert_scalable_plan
+from tests.comparing import assert_matches_sql, assert_scalable_plan, plan_of
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql.for_query(query)]
@@ -36,3 +37,38 @@ def test_a_result_outlives_all_that_the_executors_held(spark, odd_dir, name):
     for cached in list(spark._jsc.getPersistentRDDs().keySet()):
         runtime.blockManager().master().removeRdd(cached, True)
     assert_matches_sql(result, plain_sql.for_query(QUERIES[name]), odd_dir)
+
+
+@pytest.fixture
+def nothing_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cross_validate",
+        "import_store_dump",
+        "logged_accuracy_audit",
+        "low_confidence_queue",
+        "replayed_batch_audit",
+        "resent_files",
+        "weekly_backtest",
+    ],
+)
+def test_the_route_for_large_join_sides_agrees(spark, odd_dir, nothing_fits_a_broadcast, name):
+    result = QUERIES[name](spark, str(odd_dir))
+    assert "Broadcast" not in plan_of(result)
+    assert_matches_sql(result, plain_sql.for_query(QUERIES[name]), odd_dir)
+
+
+def test_stamped_predictions_are_the_scored_records_with_unique_ids(spark, data_dir):
+    stamped = QUERIES["stamp_predictions"](spark, str(data_dir))
+    sql = plain_sql.for_query(QUERIES["prediction_record"])
+    assert_matches_sql(stamped.drop("prediction_id", "scored_at"), sql, data_dir)
+    assert stamped.dropna(subset="scored_at").dropDuplicates(["prediction_id"]).count() == (
+        stamped.count()
+    )

@@ -210,7 +210,7 @@ def test_a_copy_and_its_source_go_separate_ways(spark, log, tmp_path):
 
 
 def test_an_upsert_too_large_to_broadcast(spark, log, monkeypatch):
-    monkeypatch.setattr(cluster, "MAX_CELLS", 0)
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 0)
     log.append(predictions(spark, "a", "b"))
     log.upsert(predictions(spark, "b", "c", day=2))
     days = log.read().select("prediction_id", F.day("scored_on"))
