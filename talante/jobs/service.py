@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from talante.jobs.training import TrainingSettings, fit_on_corpus
 from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
-from talante.streaming import runner
 from talante.streaming.scoring import score_csv_folder
 
 logger = logging.getLogger(__name__)
@@ -44,9 +43,9 @@ def train_and_stream(
     logger.info("%s model version %d", "Trained" if trained else "Loaded", model.version)
     log = PredictionLog(spark, locations.log)
     scorer = store if follow_model else model
-    writer = score_csv_folder(locations.input, scorer, log, files_per_batch)
+    job = score_csv_folder(locations.input, scorer, log, files_per_batch)
     if keep_watching:
-        runner.start(writer, locations.checkpoint).awaitTermination()
+        job.start(locations.checkpoint).awaitTermination()
     else:
-        runner.drain(writer, locations.checkpoint)
+        job.drain(locations.checkpoint)
     return log

@@ -8,15 +8,14 @@ from talante.sources.prediction_log import PredictionLog
 from talante.sources.tables import Tables
 from talante.streaming import learning, monitors, scoring
 from talante.streaming.board import Board
-from talante.streaming.runner import drain
 
 
 def prediction_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the incoming comments as a stream, and give what the micro-batches left in the log."""
     tables = Tables(spark, data_dir)
     log = PredictionLog(spark, work_folder(spark, "log"))
-    writer = scoring.score_texts(tables.stream("incoming_texts"), tables.train(), log)
-    drain(writer, work_folder(spark, "checkpoint"))
+    job = scoring.score_texts(tables.stream("incoming_texts"), tables.train(), log)
+    job.drain(work_folder(spark, "checkpoint"))
     return log.read().select("message_id", "text", "predicted_label", "confidence")
 
 
@@ -26,8 +25,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     log = PredictionLog(spark, work_folder(spark, "log"))
     rejected = scoring.rejected_requests(spark, work_folder(spark, "rejected"))
     requests = tables.stream("scoring_requests")
-    writer = scoring.score_requests(requests, tables.train(), log, rejected)
-    drain(writer, work_folder(spark, "checkpoint"))
+    job = scoring.score_requests(requests, tables.train(), log, rejected)
+    job.drain(work_folder(spark, "checkpoint"))
     return log.read().select("request_id", "received_at", "text", "predicted_label", "confidence")
 
 
@@ -35,8 +34,8 @@ def stream_incremental_training(spark: SparkSession, data_dir: str) -> DataFrame
     """The parameters of a model that has learnt the corpus batch by batch."""
     tables = Tables(spark, data_dir)
     store = ModelStore(spark, work_folder(spark, "model"))
-    writer = learning.learn(tables.stream("labelled_texts"), store, tables.featurizer)
-    drain(writer, work_folder(spark, "checkpoint"))
+    job = learning.learn(tables.stream("labelled_texts"), store, tables.featurizer)
+    job.drain(work_folder(spark, "checkpoint"))
     return store.load().parameters(spark).drop("label_index")
 
 
@@ -44,7 +43,7 @@ def stream_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of the twenty newest predictions for each sentiment."""
     board = Board(spark, work_folder(spark, "board"))
     predictions = Tables(spark, data_dir).stream("prediction_log")
-    drain(board.follow(predictions), work_folder(spark, "checkpoint"))
+    board.follow(predictions).drain(work_folder(spark, "checkpoint"))
     return board.read()
 
 
@@ -75,5 +74,5 @@ def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(spark: SparkSession, monitor: monitors.Monitor) -> DataFrame:
-    drain(monitor.writer, work_folder(spark, "checkpoint"))
+    monitor.job.drain(work_folder(spark, "checkpoint"))
     return monitor.table.read()

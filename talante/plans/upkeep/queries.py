@@ -15,7 +15,6 @@ from talante.operators.replays import without_replays
 from talante.sources import documents
 from talante.sources.prediction_log import RECORD_COLUMNS, PredictionLog
 from talante.sources.tables import Tables
-from talante.streaming.runner import drain
 from talante.streaming.scoring import score_texts
 
 
@@ -82,8 +81,8 @@ def shared_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the stream and the request scorer both add to the existing log, and summarise it all."""
     tables = Tables(spark, data_dir)
     model, log = tables.train(), _working_copy(tables)
-    writer = score_texts(tables.stream("incoming_texts"), model, log)
-    drain(writer, work_folder(spark, "checkpoint"))
+    job = score_texts(tables.stream("incoming_texts"), model, log)
+    job.drain(work_folder(spark, "checkpoint"))
     scoring.answer_requests(tables.read("scoring_requests"), model, log)
     return (
         log.read()

@@ -89,7 +89,10 @@ class AppendTable:
         return self._scan((self._appends / name).path)
 
     def watch(self) -> DataFrame:
-        """A stream of the plain files and of each append, once. Rewrites do not show in it."""
+        """A stream of the plain files and of each append, once.
+
+        Rewrites do not show in it, so it must read an append before a retention job deletes that.
+        """
         plain = parquet_stream.watch(self.spark, self._root.path, self.schema)
         published = f"{self._appends.path}/[A-Za-z0-9]*"
         return plain.union(parquet_stream.watch(self.spark, published, self.schema))
@@ -102,11 +105,12 @@ class AppendTable:
     def start_from(self, source: "AppendTable") -> None:
         """Make this new table a copy of `source` as it is now, without moving any data.
 
-        The copy reads the source's files, which never change, until its own first rewrite.
+        The copy reads the source's files until its own first rewrite, so they must be kept so long.
         """
         if self._root.exists():
             raise FileExistsError(f"{self._root.path} already holds a table")
-        base = _Base(borrowed=source._parts(source._state()))
+        parts = source._parts(source._state())
+        base = _Base(borrowed=[[Folder(self.spark, path).uri for path in part] for part in parts])
         self._bases.succeed(None, lambda draft: None, asdict(base))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], same_count: bool = False) -> None:

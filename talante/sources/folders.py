@@ -27,6 +27,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that does not depend on the working folder or default file system."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._hadoop_path)

@@ -1 +1 @@
-"""Structured Streaming jobs. Each returns a writer for `talante.streaming.runner` to start."""
+"""Structured Streaming jobs. Each is a `runner.StreamJob`, to be started or drained."""

@@ -1,12 +1,12 @@
 """A live board of the newest predictions for each sentiment."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from talante.operators.listing import latest_per_label
 from talante.sources.folders import Version, Versions
 from talante.sources.prediction_log import RECORD_COLUMNS, RECORD_SCHEMA
-from talante.streaming.runner import Batch, for_each_batch
+from talante.streaming.runner import Batch, StreamJob
 
 
 class Board:
@@ -24,9 +24,9 @@ class Board:
         """The board as of the last micro-batch, with each row's `place`."""
         return self._read(self._versions.latest())
 
-    def follow(self, predictions: DataFrame) -> DataStreamWriter:
+    def follow(self, predictions: DataFrame) -> StreamJob:
         """Update the board after each micro-batch of a stream of log rows."""
-        return for_each_batch(predictions.select(*RECORD_COLUMNS), self._update)
+        return StreamJob(predictions.select(*RECORD_COLUMNS), self._update)
 
     def superseded(self) -> list[str]:
         """The folders of the earlier boards, for a retention job to delete."""
@@ -36,12 +36,25 @@ class Board:
         current = self._versions.latest()
         if current and current.note["batch"] == batch.name:
             return
-        candidates = batch.rows.unionByName(self._read(current).drop("place"))
-        board = latest_per_label(candidates, self._size)
+        standing = self._read(current)
+        contenders = self._contenders(batch.rows, standing) if current else batch.rows
+        board = latest_per_label(contenders.unionByName(standing.drop("place")), self._size)
         self._versions.succeed(
             current, lambda draft: board.write.parquet(draft.path), {"batch": batch.name}
         )
 
+    def _contenders(self, rows: DataFrame, standing: DataFrame) -> DataFrame:
+        """The rows worth sorting: new to the board, and not older than the last of a full one."""
+        last_places = standing.where(F.col("place") == self._size).select(
+            "predicted_label", F.col("scored_at").alias("oldest")
+        )
+        return (
+            rows.join(last_places, "predicted_label", "left")
+            .where(F.col("oldest").isNull() | (F.col("scored_at") >= F.col("oldest")))
+            .drop("oldest")
+            .join(standing.select("prediction_id"), "prediction_id", "left_anti")
+        )
+
     def _read(self, version: Version | None) -> DataFrame:
         paths = [version.folder.path] if version else []
         return self._spark.read.schema(f"{RECORD_SCHEMA}, place int").parquet(*paths)

@@ -1,13 +1,12 @@
 """Keeping a saved model up to date with a stream of labelled texts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from talante.cluster import spread
 from talante.operators.classifier import DEFAULT_SMOOTHING, Model, count_terms
 from talante.operators.features import Featurizer
 from talante.sources.model_store import ModelStore
-from talante.streaming.runner import Batch, for_each_batch
+from talante.streaming.runner import Batch, StreamJob
 
 
 def learn(
@@ -15,7 +14,7 @@ def learn(
     store: ModelStore,
     featurizer: Featurizer,
     smoothing: float = DEFAULT_SMOOTHING,
-) -> DataStreamWriter:
+) -> StreamJob:
     """Add each micro-batch of `text` and `label` to the saved model, which it starts if need be.
 
     Only counts are added, so the result is exactly that of one fit on everything, final IDF
@@ -37,4 +36,4 @@ def learn(
             counts = earlier.counts + counts
         store.save(Model(featurizer, counts, smoothing), {"batch": batch.name})
 
-    return for_each_batch(examples, handle)
+    return StreamJob(examples, handle)

@@ -8,22 +8,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from talante.cluster import cores
 from talante.functions.periods import period_start
 from talante.functions.polarity import NEGATIVE, predicted
 from talante.operators.classifier import Model
 from talante.operators.evaluation import is_correct
 from talante.operators.statistics import volume
 from talante.sources.keyed_table import KeyedTable
-from talante.streaming.runner import Batch, for_each_batch
+from talante.streaming.runner import Batch, StreamJob
+
+# Enough for state that grows only with the calendar.
+_FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming aggregation, and the `table` that its `writer` updates after each micro-batch."""
+    """A streaming aggregation, and the `table` that its `job` updates after each micro-batch."""
 
-    writer: DataStreamWriter
+    job: StreamJob
     table: KeyedTable
 
 
@@ -84,10 +87,10 @@ def accuracy_by_file(texts: DataFrame, model: Model, path: str) -> Monitor:
         )
         .withColumn("accuracy", F.try_divide("correct", "known_labels"))
     )
-    return _monitor(totals, path, "file_name")
+    return _monitor(totals, path, "file_name", partitions=cores(texts.sparkSession))
 
 
-def _monitor(totals: DataFrame, path: str, *key: str) -> Monitor:
+def _monitor(totals: DataFrame, path: str, *key: str, partitions: int = _FEW_PARTITIONS) -> Monitor:
     """A micro-batch emits the new totals of the keys it touched, so a replay is harmless."""
     schema = ", ".join(f"{name} {kind}" for name, kind in totals.dtypes)
     table = KeyedTable(totals.sparkSession, path, schema, key)
@@ -97,4 +100,4 @@ def _monitor(totals: DataFrame, path: str, *key: str) -> Monitor:
             # The table has this batch already, but Spark saves its state only if it is computed.
             batch.rows.write.format("noop").mode("append").save()
 
-    return Monitor(for_each_batch(totals, handle, mode="update"), table)
+    return Monitor(StreamJob(totals, handle, mode="update", state_partitions=partitions), table)

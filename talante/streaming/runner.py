@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from talante.sources.append_table import name_in_series
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -24,26 +26,49 @@ class Batch:
     name: str
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[Batch], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls `handle` per micro-batch. After a crash it sees the last one again."""
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream and what to do with each of its micro-batches.
 
-    def call(rows: DataFrame, number: int) -> None:
-        # The id lives in the checkpoint, so a stream that starts afresh gets new batch names.
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not stream_id:
-            raise RuntimeError("Spark did not say which stream this micro-batch belongs to")
-        handle(Batch(rows, number, name_in_series(stream_id, number)))
+    Attributes:
+        stream: the streaming DataFrame.
+        handle: called per micro-batch. After a crash it is given the last one again.
+        mode: the output mode.
+        state_partitions: how many state stores an aggregation keeps. Spark's default is one per
+            shuffle partition, each written in every micro-batch, however few keys there are.
+    """
 
-    return stream.writeStream.outputMode(mode).foreachBatch(call)
+    stream: DataFrame
+    handle: Callable[[Batch], object]
+    mode: str = "append"
+    state_partitions: int | None = None
 
+    def start(self, checkpoint: str) -> StreamingQuery:
+        """Run in the background until stopped, going on from where `checkpoint` left off."""
+        return self._start(self.stream.writeStream, checkpoint)
 
-def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Run in the background until stopped, going on from where `checkpoint` left off."""
-    return writer.option("checkpointLocation", str(checkpoint)).start()
+    def drain(self, checkpoint: str) -> None:
+        """Work off all input that is waiting now, and return."""
+        writer = self.stream.writeStream.trigger(availableNow=True)
+        self._start(writer, checkpoint).awaitTermination()
 
+    def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+        writer = writer.outputMode(self.mode).foreachBatch(self._call)
+        writer = writer.option("checkpointLocation", str(checkpoint))
+        if self.state_partitions is None:
+            return writer.start()
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Work off all input that is waiting now, and return."""
-    start(writer.trigger(availableNow=True), checkpoint).awaitTermination()
+    def _call(self, rows: DataFrame, number: int) -> None:
+        # The id lives in the checkpoint, so a stream that starts afresh gets new batch names.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not stream_id:
+            raise RuntimeError("Spark did not say which stream this micro-batch belongs to")
+        self.handle(Batch(rows, number, name_in_series(stream_id, number)))

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from talante.cluster import cached, spread, spread_whole_files
 from talante.functions.periods import utc_date
@@ -14,7 +13,7 @@ from talante.sources import csv_folder, requests
 from talante.sources.append_table import AppendTable
 from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
-from talante.streaming.runner import Batch, for_each_batch
+from talante.streaming.runner import Batch, StreamJob
 
 # From this many rows on, a shuffle costs less than scoring them in a single task.
 _BULK_ROWS = 5000
@@ -29,7 +28,7 @@ def score_texts(
     model: Model | ModelStore,
     log: PredictionLog,
     deal: Callable[[DataFrame], DataFrame] = spread,
-) -> DataStreamWriter:
+) -> StreamJob:
     """Log one prediction per row of a stream with a `text`.
 
     A model scores the whole run. Given a store instead, a newly saved model takes over at the next
@@ -47,12 +46,12 @@ def score_texts(
         rows = deal(batch.rows) if at_least == _BULK_ROWS else batch.rows
         score_into_log(rows, current, log, "stream", batch.name)
 
-    return for_each_batch(texts, handle)
+    return StreamJob(texts, handle)
 
 
 def score_csv_folder(
     path: str, model: Model | ModelStore, log: PredictionLog, files_per_batch: int = 1
-) -> DataStreamWriter:
+) -> StreamJob:
     """Like `score_texts`, for the records of the CSV files that land in a folder."""
     records = csv_folder.watch(log.spark, path, files_per_batch).select("text")
     return score_texts(records, model, log, spread_whole_files)
@@ -66,7 +65,7 @@ def rejected_requests(spark: SparkSession, path: str) -> AppendTable:
 
 def score_requests(
     stream: DataFrame, model: Model, log: PredictionLog, rejected: AppendTable
-) -> DataStreamWriter:
+) -> StreamJob:
     """Log each accepted request once, and set the others aside with their reason.
 
     A copy may come at any time, so streaming state could never forget an id, and it would take all
@@ -93,7 +92,7 @@ def score_requests(
                 accepted = _unseen(checked.where(is_accepted), logged, since)
                 score_into_log(accepted, model, log, "request", batch.name)
 
-    return for_each_batch(stream, handle)
+    return StreamJob(stream, handle)
 
 
 def _unseen(candidates: DataFrame, handled: DataFrame, since: Column) -> DataFrame:

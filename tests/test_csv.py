@@ -10,7 +10,6 @@ import pytest
 from talante.cluster import small_table
 from talante.sources.corpus import ColumnNames, CsvCorpus, read_examples, select_columns
 from talante.streaming import landing
-from talante.streaming.runner import drain
 from tests.comparing import assert_rows, rows_of
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -68,8 +67,8 @@ def test_corpus_records(spark, tmp_path, open_corpus):
 def test_stream_records(spark, tmp_path):
     files = awkward_files()
     table = landing.landing_table(spark, tmp_path / "landed")
-    writer = landing.land(write_files(tmp_path / "inbox", files), table, files_per_batch=40)
-    drain(writer, tmp_path / "checkpoint")
+    job = landing.land(write_files(tmp_path / "inbox", files), table, files_per_batch=40)
+    job.drain(tmp_path / "checkpoint")
     expected = [pair for text in files for pair in expected_pairs(text)]
     assert_rows(table.read().select("text", "label"), expected)
 

@@ -13,7 +13,7 @@ from talante.plans.live import queries as live
 from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
 from talante.sources.tables import Tables
-from talante.streaming import landing, learning, monitors, runner, scoring
+from talante.streaming import landing, learning, monitors, scoring
 from talante.streaming.board import Board
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import odd_rows, write_file
@@ -29,22 +29,22 @@ def inbox(spark, tmp_path):
     return Tables(spark, tmp_path / "inbox")
 
 
-def run_with_crashes(writer, table, tmp_path):
+def run_with_crashes(job, table, tmp_path):
     """Deliver a table in three parts. After each, lose the batch's commit, as a crash would."""
     rows, checkpoint = odd_rows()[table], tmp_path / "checkpoint"
     for part in range(3):
         write_file(tmp_path / f"inbox/{table}.parquet/{part}.parquet", table, rows[part::3])
-        runner.drain(writer, checkpoint)
+        job.drain(checkpoint)
         for commit in (f"{part}", f".{part}.crc"):
             (checkpoint / "commits" / commit).unlink()
-        runner.drain(writer, checkpoint)
-    runner.drain(writer, checkpoint)
+        job.drain(checkpoint)
+    job.drain(checkpoint)
 
 
 def test_texts_are_logged_exactly_once(spark, inbox, model, odd_dir, tmp_path):
     log = PredictionLog(spark, tmp_path / "log")
-    writer = scoring.score_texts(inbox.stream("incoming_texts"), model, log)
-    run_with_crashes(writer, "incoming_texts", tmp_path)
+    job = scoring.score_texts(inbox.stream("incoming_texts"), model, log)
+    run_with_crashes(job, "incoming_texts", tmp_path)
     logged = log.read().select("message_id", "text", "predicted_label", "confidence")
     assert_matches_sql(logged, plain_sql.for_query(live.prediction_stream_sink), odd_dir)
     assert log.read().select("prediction_id").distinct().count() == logged.count()
@@ -53,8 +53,8 @@ def test_texts_are_logged_exactly_once(spark, inbox, model, odd_dir, tmp_path):
 def test_copies_of_a_request_are_recognised_across_restarts(spark, inbox, model, odd_dir, tmp_path):
     log = PredictionLog(spark, tmp_path / "log")
     rejected = scoring.rejected_requests(spark, tmp_path / "rejected")
-    writer = scoring.score_requests(inbox.stream("scoring_requests"), model, log, rejected)
-    run_with_crashes(writer, "scoring_requests", tmp_path)
+    job = scoring.score_requests(inbox.stream("scoring_requests"), model, log, rejected)
+    run_with_crashes(job, "scoring_requests", tmp_path)
     logged = log.read().select("request_id", "received_at", "text", "predicted_label", "confidence")
     assert_matches_sql(logged, plain_sql.for_query(live.stream_score_requests), odd_dir)
     assert_matches_sql(
@@ -73,8 +73,10 @@ def test_copies_of_a_request_are_recognised_across_restarts(spark, inbox, model,
 )
 def test_log_monitors_count_late_rows_and_no_replays(inbox, odd_dir, tmp_path, follow, query):
     monitor = follow(inbox.stream("prediction_log"), tmp_path / "table")
-    run_with_crashes(monitor.writer, "prediction_log", tmp_path)
+    run_with_crashes(monitor.job, "prediction_log", tmp_path)
     assert_matches_sql(monitor.table.read(), plain_sql.for_query(query), odd_dir)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == monitor.job.state_partitions
+    assert inbox.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 @pytest.mark.parametrize(
@@ -88,26 +90,27 @@ def test_text_monitors_count_late_rows_and_no_replays(
     inbox, model, odd_dir, tmp_path, follow, query
 ):
     monitor = follow(inbox.stream("incoming_texts"), model, tmp_path / "table")
-    run_with_crashes(monitor.writer, "incoming_texts", tmp_path)
+    run_with_crashes(monitor.job, "incoming_texts", tmp_path)
     assert_matches_sql(monitor.table.read(), plain_sql.for_query(query), odd_dir)
 
 
 def test_the_board_places_late_rows_and_ignores_replays(spark, inbox, odd_dir, tmp_path):
     board = Board(spark, tmp_path / "board")
     run_with_crashes(board.follow(inbox.stream("prediction_log")), "prediction_log", tmp_path)
+    board.follow(inbox.stream("prediction_log")).drain(tmp_path / "a fresh checkpoint")
     assert_matches_sql(board.read(), plain_sql.for_query(live.stream_latest_predictions), odd_dir)
 
 
 def test_learning_in_batches_equals_one_fit(spark, inbox, model, tmp_path):
     store = ModelStore(spark, tmp_path / "model")
-    writer = learning.learn(inbox.stream("labelled_texts"), store, model.featurizer)
-    run_with_crashes(writer, "labelled_texts", tmp_path)
+    job = learning.learn(inbox.stream("labelled_texts"), store, model.featurizer)
+    run_with_crashes(job, "labelled_texts", tmp_path)
     assert store.current().number == 3
     assert_rows(store.load().parameters(spark), rows_of(model.parameters(spark)))
 
     mismatched = learning.learn(inbox.stream("labelled_texts"), store, Featurizer(()))
     with pytest.raises(StreamingQueryException, match="other text settings"):
-        runner.drain(mismatched, tmp_path / "another checkpoint")
+        mismatched.drain(tmp_path / "another checkpoint")
 
 
 def test_a_monitor_follows_a_live_log_through_a_compaction(spark, model, odd_dir, tmp_path):
@@ -117,7 +120,7 @@ def test_a_monitor_follows_a_live_log_through_a_compaction(spark, model, odd_dir
         batch_scoring.backfill(texts, model, log)
         texts.write.parquet(f"{tmp_path}/log/_appends/.draft-{done}")
         log.compact()
-        runner.drain(monitor.writer, tmp_path / "checkpoint")
+        monitor.job.drain(tmp_path / "checkpoint")
         counted = sum(row.predictions for row in monitor.table.read().collect())
         assert counted == done * texts.count()
 
@@ -125,8 +128,8 @@ def test_a_monitor_follows_a_live_log_through_a_compaction(spark, model, odd_dir
 def test_a_running_stream_picks_up_a_newly_saved_model(spark, inbox, model, tmp_path):
     store, log = ModelStore(spark, tmp_path / "model"), PredictionLog(spark, tmp_path / "log")
     store.save(model)
-    writer = scoring.score_texts(inbox.stream("incoming_texts"), store, log)
-    stream = runner.start(writer, tmp_path / "checkpoint")
+    job = scoring.score_texts(inbox.stream("incoming_texts"), store, log)
+    stream = job.start(tmp_path / "checkpoint")
     try:
         for number in (1, 2):
             message = spark.range(number, number + 1).selectExpr("id AS message_id", "'a' AS text")
@@ -144,7 +147,7 @@ def test_one_file_per_batch_by_default_and_no_append_for_an_empty_one(spark, tmp
     for name, text in {"a": 'h\n"1\n2"\n,\n', "b": "h\n", "c": "h\nx\nx\nx"}.items():
         (tmp_path / f"inbox/{name}.csv").write_text(text)
     table = landing.landing_table(spark, tmp_path / "landed")
-    runner.drain(landing.land(f"{tmp_path}/inbox", table), tmp_path / "checkpoint")
+    landing.land(f"{tmp_path}/inbox", table).drain(tmp_path / "checkpoint")
     delivered = landing.deliveries(table.read()).orderBy("file").collect()
     assert [row.records for row in delivered] == [2, 3]
     assert len({row.batch_id for row in delivered}) == table.append_counts()[0] == 2
