@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    # Lets Spark remove intermediate results from the shared folder once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     # Recording a Python call site for every column expression multiplies the calls to the JVM,
     # and a stream builds its expressions anew for each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": False,

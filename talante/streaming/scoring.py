@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import cached, spread, spread_whole_files
+from talante.cluster import materialize, spread, spread_whole_files
 from talante.functions.periods import utc_date
 from talante.jobs.scoring import score_into_log
 from talante.operators.classifier import Model
@@ -74,28 +74,25 @@ def score_requests(
     """
 
     def handle(batch: Batch) -> None:
-        with cached(requests.validate(batch.rows.dropDuplicates(_REQUEST_KEY))) as checked:
-            is_accepted = requests.is_accepted()
-            good, bad, earliest = checked.agg(
-                F.count_if(is_accepted),
-                F.count_if(~is_accepted),
-                F.min(F.unix_micros("received_at")),
-            ).first()
-            since = F.timestamp_micros(F.lit(earliest).cast("long"))
-            if bad:
-                refused = _unseen(checked.where(~is_accepted), rejected.read(), since)
-                rejected.append(refused, batch.name)
-            if good:
-                # Nothing is scored before it is received, so earlier days of the log are skipped.
-                first_day = utc_date(F.least(since, F.current_timestamp())) - _CLOCK_SLACK_DAYS
-                logged = log.read().where(F.col("scored_on") >= first_day)
-                accepted = _unseen(checked.where(is_accepted), logged, since)
-                score_into_log(accepted, model, log, "request", batch.name)
+        earliest = batch.rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        handled = _handled(log, rejected, F.timestamp_micros(F.lit(earliest).cast("long")))
+        unseen = batch.rows.dropDuplicates(_REQUEST_KEY).join(handled, _REQUEST_KEY, "left_anti")
+        checked, is_accepted = materialize(requests.validate(unseen)), requests.is_accepted()
+        good, bad = checked.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
+        if bad:
+            rejected.append(checked.where(~is_accepted), batch.name)
+        if good:
+            accepted = checked.where(is_accepted)
+            accepted = spread(accepted, "request_id") if good >= _BULK_ROWS else accepted
+            score_into_log(accepted, model, log, "request", batch.name)
 
     return StreamJob(stream, handle)
 
 
-def _unseen(candidates: DataFrame, handled: DataFrame, since: Column) -> DataFrame:
-    """The requests that are no copy of a handled one. None was received before `since`."""
-    recent = handled.where(F.col("received_at") >= since)
-    return candidates.join(recent, _REQUEST_KEY, "left_anti")
+def _handled(log: PredictionLog, rejected: AppendTable, since: Column) -> DataFrame:
+    """The keys of the logged and the rejected requests that were received `since`."""
+    # Nothing is scored before it is received, so the earlier days of the log are skipped.
+    first_day = utc_date(F.least(since, F.current_timestamp())) - _CLOCK_SLACK_DAYS
+    logged = log.read().where(F.col("scored_on") >= first_day)
+    keys = logged.select(*_REQUEST_KEY).union(rejected.read().select(*_REQUEST_KEY))
+    return keys.where(F.col("received_at") >= since)
