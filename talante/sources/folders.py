@@ -12,6 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_NOTE = "_note.json"
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published the same version first. Nothing was changed; run again."""
@@ -60,26 +62,26 @@ class Folder:
         finally:
             self._files.delete(draft._hadoop_path, True)
 
-    def write_note(self, note: dict) -> None:
-        """Keep a little JSON metadata in the folder, under a name that Spark's readers skip."""
-        stream = self._files.create(self._note_path, False)
+    def write_file(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder."""
+        stream = self._files.create((self / name)._hadoop_path, False)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, note: dict) -> None:
+        """Keep a little JSON metadata in the folder, under a name that Spark's readers skip."""
+        self.write_file(_NOTE, json.dumps(note).encode())
+
     def read_note(self) -> dict:
         """The metadata from `write_note`."""
-        stream = self._files.open(self._note_path)
+        stream = self._files.open((self / _NOTE)._hadoop_path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    @property
-    def _note_path(self):
-        return (self / "_note.json")._hadoop_path
-
     @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
