@@ -73,10 +73,14 @@ class Words:
         encoded = self.strings().dictionary_encode()
         return encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
 
+    def distinct_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Like `vocabulary`, with a 64-bit hash in place of each distinct word."""
+        distinct, places = self.vocabulary()
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64), places
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct, places = self.vocabulary()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[places]
+        return np.take(*self.distinct_hashes())
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every run of `size` words: its first word, its end, and the bounds of each text's runs.
