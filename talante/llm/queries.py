@@ -1,17 +1,31 @@
-"""Ready-made queries: each operator over a whole table of a data folder, as it is run in production."""
+"""Ready-made queries: each operator over a whole table of a data folder, with its defaults."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import spread
-from talante.llm import decontamination, language, packing, simhash, tokens
+from talante.cluster import small_table, spread
+from talante.llm import decontamination, language, minhash, packing, simhash, tokens, toxicity, urls
+from talante.llm.ngrams import model as kneser_ney
 from talante.llm.pii import candidates, detector, examples
 from talante.sources.tables import Tables
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
+URL_RULES = [
+    (urls.ALLOW, "com", "/"),
+    (urls.BLOCK, "example.com", "/en/"),
+    (urls.ALLOW, "www.example.com", "/en/"),
+    (urls.BLOCK, "net", "/es/"),
+    (urls.BLOCK, "net", "/fr/"),
+]
+
+
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies, linked at a Jaccard similarity of 0.8 on five words."""
+    return minhash.near_duplicates(_documents(spark, data_dir))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +58,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(checked_pieces(_documents(spark, data_dir)).drop("token_ids"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule. Without one it is allowed."""
+    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
+    judged = urls.judge(read(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     groups = simhash.near_duplicates(_documents(spark, data_dir))
@@ -58,6 +79,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learnt from two thirds of the labels."""
+    labels = read(spark, data_dir, "labels").where(~_held_out(3, 1))
+    model = toxicity.fit(read(spark, data_dir, "documents"), labels)
+    return model.score(_documents(spark, data_dir)).select(
+        "doc_id",
+        _held_out(3, 1).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of the documents."""
+    docs = _documents(spark, data_dir)
+    model = kneser_ney.fit(docs.where(~_held_out(7, 2)))
+    return model.score(docs).select(
+        "doc_id",
+        _held_out(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark items, and a digest of which items."""
     benchmark = read(spark, data_dir, "benchmark")
