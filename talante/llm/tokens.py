@@ -61,20 +61,28 @@ def token_pieces(
     return docs.select("doc_id", "text").mapInArrow(tokenize, schema)
 
 
-class _Encoder:
+class Encoder:
     """Gives the ids of a batch of texts as one array, with the bounds of each text."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        special = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in special]
         self._known: dict[bytes, bytes] = {}
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand each text to the tokenizer."""
         return self._encode(texts.fill_null("").cast(pa.large_binary()).to_pylist())
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand the tokenizer only the words that it has not encoded lately."""
         words = Words.of(pc.replace_substring_regex(texts, _CLAUSE_END, r"\1 \2"), NON_SPACE)
+        content = words.data.tobytes()
+        if any(token in content for token in self._special):
+            # Special tokens are recognised before case is folded.
+            return self.whole(texts)
         vocabulary, places = words.vocabulary()
         encoded = self._recall(vocabulary.tolist())
         sizes = np.fromiter(map(len, encoded), np.int64) // ID_BYTES
@@ -106,8 +114,8 @@ class _Encoder:
 
 
 @lru_cache(1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
