@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talante.cluster import spread, work_folder
 from talante.llm import decontamination, language, packing, simhash
-from talante.llm.pii import detector, examples
+from talante.llm.pii.detector import default_detector
 from talante.llm.queries import checked_pieces, read
 
 
@@ -30,7 +30,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as `[EMAIL]`. Every row stays, with `n_chars` updated."""
-    redacted = detector.fit(examples.invented_examples(spark)).redact(docs)
+    redacted = default_detector(spark).redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))

@@ -31,7 +31,7 @@ class Generator:
 
     kind: str
     pattern: str
-    trigger: str
+    trigger: str = "true"
     proof: str | None = None
 
     def spans(self) -> str:
@@ -61,38 +61,42 @@ PROVEN = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "contains(text, '@')",
-        "true",
+        proof="true",
     ),
     Generator(
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-        "true",
-        rf"span.value RLIKE r'^{_OCTET}(\.{_OCTET}){{3}}$'",
+        proof=rf"span.value RLIKE r'^{_OCTET}(\.{_OCTET}){{3}}$'",
     ),
     Generator(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
-        "true",
-        f"{digit_count('span.value')} BETWEEN 13 AND 19 AND {passes_luhn('span.value')}",
+        proof=f"{digit_count('span.value')} BETWEEN 13 AND 19 AND {passes_luhn('span.value')}",
     ),
     Generator(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         "contains(text, '+')",
-        f"{digit_count('span.value')} BETWEEN 9 AND 15",
+        proof=f"{digit_count('span.value')} BETWEEN 9 AND 15",
     ),
 )
 
-# One number may be proposed as three kinds, and the trees tell from its context which it is.
+# One number may be proposed as three kinds, and the trees tell from its context which it is. The two
+# commonest layouts are also proposed on their own, for where other digits stand right beside them.
 SCORED = (
-    Generator("telephone", _NUMBER, "true"),
+    Generator("telephone", _NUMBER),
+    Generator(
+        "telephone",
+        r"(?:\+[0-9]{1,3} ?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}\b",
+        "contains(text, '(')",
+    ),
+    Generator("account", r"\b[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b"),
     Generator(
         "account",
         rf"\b[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[0-9]{{1,3}})?\b|{_NUMBER}",
-        "true",
     ),
-    Generator("identity", rf"\b[A-Z]{{0,2}}[0-9]{{6,9}}-?[A-Z]?\b|{_NUMBER}", "true"),
-    Generator("birthdate", r"(?<![0-9./-])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}\b", "true"),
+    Generator("identity", rf"\b[A-Z]{{0,2}}[0-9]{{6,9}}-?[A-Z]?\b|{_NUMBER}"),
+    Generator("birthdate", r"(?<![0-9./-])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}\b"),
     Generator(
         "device",
         r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}(?![\w:])",
@@ -103,10 +107,11 @@ SCORED = (
         rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
         "contains(text, '[') OR contains(text, '(')",
     ),
-    Generator("secret", r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])[\w+-]{12,}+", "true"),
+    Generator("secret", r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])[\w+-]{12,}+"),
 )
 
-KINDS = tuple(generator.kind for generator in PROVEN + SCORED)
+PROVEN_KINDS = tuple(generator.kind for generator in PROVEN)
+SCORED_KINDS = tuple(dict.fromkeys(generator.kind for generator in SCORED))
 # No generator matches in a text without one of these, and much prose has none.
 ANY_TRIGGER = r"text RLIKE r'[0-9@(\[]'"
 

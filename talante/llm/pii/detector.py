@@ -3,15 +3,24 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talante.cluster import cores, materialize
 from talante.llm.pii.arrays import let, outermost
-from talante.llm.pii.candidates import ANY_TRIGGER, PROVEN, SCORED, proposed
+from talante.llm.pii.candidates import (
+    ANY_TRIGGER,
+    PROVEN,
+    PROVEN_KINDS,
+    SCORED,
+    SCORED_KINDS,
+    proposed,
+)
+from talante.llm.pii.examples import invented_examples
 from talante.llm.pii.features import FEATURES
 
 SAMPLE_ROWS = 100_000
@@ -40,14 +49,13 @@ class Detector:
         reaches its threshold and lies inside no other. A null or empty text has none.
         """
         limits = " ".join(
-            f"WHEN '{generator.kind}' THEN {self.thresholds.get(generator.kind, _DEFAULT_THRESHOLD)}"
-            for generator in SCORED
+            f"WHEN '{kind}' THEN {self.thresholds.get(kind, _DEFAULT_THRESHOLD)}"
+            for kind in SCORED_KINDS
         )
         proven = _with_score(proposed(PROVEN), "1D")
         scored = _with_score(proposed(SCORED), let("features", FEATURES, self.score_sql))
         chosen = f"filter({scored}, span -> span.score >= CASE span.kind {limits} END)"
-        is_proven = f"span.kind IN {tuple(generator.kind for generator in PROVEN)}"
-        spans = outermost(f"concat({proven}, {chosen})", unless=is_proven)
+        spans = outermost(f"concat({proven}, {chosen})", unless=f"span.kind IN {PROVEN_KINDS}")
         return docs.withColumn("spans", F.expr(f"if({ANY_TRIGGER}, {spans}, array())"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
@@ -95,6 +103,12 @@ def fit(
     return Detector(score_sql, calibrate(held_out, miss_cost))
 
 
+@lru_cache(1)
+def default_detector(spark: SparkSession) -> Detector:
+    """The detector of the invented examples. It depends on no corpus, so a session trains it once."""
+    return fit(invented_examples(spark))
+
+
 def calibrate(scored: DataFrame, miss_cost: float) -> dict[str, float]:
     """Per `kind`, the cheapest threshold on `score` given `label`. Ties go to that nearest 0.5."""
     steps = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))

@@ -29,7 +29,7 @@ _CARDS = "################|#### #### #### ####|####-####-####-####"
 
 # Shapes that are personal wherever they stand, by kind.
 _ALWAYS = {
-    "telephone": "(###) ###-####|###-###-####|0# ## ## ## ##|0### #######|00## ### ### ###",
+    "telephone": "(###) ###-####|+# (###) ###-####|###-###-####|0# ## ## ## ##|0### #######",
     "account": f"{_CARDS}|^^## #### #### #### #### ##|^^######################",
     "identity": "###-##-####|########^",
     "device": "&&:&&:&&:&&:&&:&&|!!:!!:!!:!!:!!:!!|2&&&:&&&:&&&&::&&&&:&&&|fe80::&&&&:&&&:&&&&",
@@ -48,17 +48,18 @@ _ANNOUNCED = {
 _NEVER = (
     "1#:2#:3#|#:0#:1#|#.######|####.##|19##-20##|## ## ## ##|#.##.####|#.###.###|978-#-###-#####-#|"
     "1############|20##-0#-1# 1#|###.###.##.###|##.##.###.##|~~~~~~-~~~~~-20##|~~~~_~~~~~~_~#|"
-    "^~~~~~~^~~~~~##|&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&|######|########"
+    "^~~~~~~^~~~~~##|&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&|######|########|"
+    f"{'#' * 40}|{'#' * 150}|{'## ' * 20}#|{'#### ' * 9}#"
 )
 _CASES = "number bigint, kind string, shape string, cues string, units string"
 _FILLER = "the with see and was about de con para que une avec dans und mit von"
 
 
-def invented_examples(spark: SparkSession, size: int = EXAMPLES) -> DataFrame:
-    """`size` short texts with their true `spans`. They are the same on every run."""
+def invented_examples(spark: SparkSession, size: int = EXAMPLES, seed: int = 0) -> DataFrame:
+    """`size` short texts with their true `spans`. The same seed gives the same texts."""
     cases = [(number, *case) for number, case in enumerate(_cases())]
     table = small_table(spark, cases, _CASES)
-    rows = spark.range(size).withColumn("number", F.col("id") % len(cases))
+    rows = spark.range(seed * size, (seed + 1) * size).withColumn("number", F.col("id") % len(cases))
     before = F.concat(
         _pick("lead", F.lit(_FILLER)),
         F.lit(" "),

@@ -1,6 +1,6 @@
 """What the trees see of a candidate: its format, and the words and signs around it."""
 
-from talante.llm.pii.candidates import SCORED, digit_count, passes_luhn
+from talante.llm.pii.candidates import SCORED_KINDS, digit_count, passes_luhn
 
 # Words that announce each kind of value, in English, Spanish, French and German.
 CUES = {
@@ -23,7 +23,7 @@ def _any_of(words: str) -> str:
 
 
 _FORMAT = [
-    *[f"span.kind = '{generator.kind}'" for generator in SCORED],
+    *[f"span.kind = '{kind}'" for kind in SCORED_KINDS],
     "length(span.value)",
     digit_count("span.value"),
     "regexp_count(span.value, '[a-z]')",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from talante.cluster import small_table, spread
 from talante.llm import decontamination, language, minhash, packing, simhash, tokens, toxicity, urls
 from talante.llm.ngrams import model as kneser_ney
-from talante.llm.pii import candidates, detector, examples
+from talante.llm.pii.candidates import PROVEN_KINDS, SCORED_KINDS
+from talante.llm.pii.detector import default_detector
 from talante.sources.tables import Tables
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,16 +31,14 @@ def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the proven spans, and all spans."""
-    model = detector.fit(examples.invented_examples(spark))
-    found = model.with_spans(read(spark, data_dir, "documents"))
-    proven_kinds = [generator.kind for generator in candidates.PROVEN]
+    found = default_detector(spark).with_spans(read(spark, data_dir, "documents"))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
         def entry(span: Column) -> Column:
-            place = F.array_position(F.lit(list(candidates.KINDS)), span.kind)
+            place = F.array_position(F.lit([*PROVEN_KINDS, *SCORED_KINDS]), span.kind)
             name = F.concat_ws(":", span.kind, span.start, span.end).alias("name")
             return F.struct(place, span.start, name)
 
@@ -47,8 +46,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in proven_kinds],
-        F.sha2(listed(of_kind(*proven_kinds)), 256).alias("base_sha256"),
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PROVEN_KINDS],
+        F.sha2(listed(of_kind(*PROVEN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
