@@ -18,6 +18,11 @@ def utc_date(time: Column) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def day_name(day: Column) -> Column:
+    """A date in ISO 8601, or the empty string for null, so that any day can be listed."""
+    return F.coalesce(day.cast("string"), F.lit(""))
+
+
 def utc_week(time: Column) -> Column:
     """The date of the Monday that starts an instant's week in UTC."""
     return F.trunc(utc_date(time), "week")
@@ -57,6 +62,7 @@ def parse_iso(text: Column) -> Column:
     The shape is checked first because a bare cast also takes strings such as "2026" or "12:30".
     """
     date, clock = r"\d{4}-\d\d-\d\d", r"T\d\d:\d\d:\d\d(\.\d+)?"
+    text = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-]|\z)", "$1:00")
     zoned = (
         F.when(text.rlike(rf"^{date}{clock}(Z|[+-]\d\d(:?\d\d)?)\z"), text)
         .when(text.rlike(rf"^{date}{clock}\z"), F.concat(text, F.lit("Z")))

@@ -4,10 +4,16 @@ Spark's JSON functions are forgiving: they take single quotes, ignore whatever f
 value and turn numbers into strings on request. These expressions are not, and never raise.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Other values, read as strings. Spark gives a number beyond doubles as a quoted "Infinity".
+_NUMBER = r"-?[0-9]++(\.[0-9]++)?+([eE][+-]?[0-9]++)?+\z"
+_NOT_SURELY_STRING = rf'^([\[{{"]|true\z|false\z|{_NUMBER})'
 
 
 def parse(document: Column, schema: str) -> Column:
@@ -31,12 +37,23 @@ def is_object(valid_document: Column) -> Column:
     return valid_document.rlike(r"^\s*\{")
 
 
-def string_value(variant: Column) -> Column:
-    """The value of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
+def if_string(value: Column, document: Column, *path: str) -> Column:
+    """A member that `parse` has read as a string, if the document does have a string there.
+
+    Read that way, 5 and "5" look alike. Only such doubtful values are parsed again for their type.
+    """
+    typed = _variant(document, path)
+    is_string = (F.schema_of_variant(typed) == "STRING") & (typed.try_cast("string") == value)
+    return F.when(value.isNull() | ~value.rlike(_NOT_SURELY_STRING) | is_string, value)
+
+
+def if_number(value: Column, document: Column, *path: str) -> Column:
+    """A member that `parse` has read as a string, as a double if the document has a number there."""
+    is_number = F.schema_of_variant(_variant(document, path)) != "STRING"
+    return F.when(value.rlike(f"^{_NUMBER}") & is_number, value.try_cast("double"))
 
 
-def number_value(variant: Column) -> Column:
-    """The value of a variant that is a JSON number, else null."""
-    is_number = F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, variant.try_cast("double"))
+def _variant(document: Column, path: tuple[str, ...]) -> Column:
+    """One member alone, because a repeated key inside a variant derails the rest of the parse."""
+    schema = reduce(lambda inner, key: f"struct<`{key}`: {inner}>", reversed(path), "variant")
+    return reduce(operator.getitem, path, parse(document, schema))

@@ -6,7 +6,6 @@ Each output goes to a new folder. An existing one is an error, and is never over
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talante.cluster import materialize
 from talante.sources import documents, requests
 from talante.sources.corpus import CsvCorpus
 from talante.sources.prediction_log import PredictionLog
@@ -39,11 +38,8 @@ def import_dump(lines: DataFrame, log: PredictionLog, invalid_path: str) -> None
 
     The last line of an id replaces the stored row, so importing again changes nothing.
     """
-    is_invalid = F.col("prediction_id").isNull()
-    parsed = materialize(
-        documents.parse_dump(lines).withColumn("json_line", F.when(is_invalid, F.col("json_line")))
-    )
-    parsed.where(is_invalid).select("line_id", "json_line").write.parquet(invalid_path)
+    parsed = documents.parse_once(lines)
+    parsed.where("prediction_id IS NULL").select("line_id", "json_line").write.parquet(invalid_path)
     log.upsert(documents.last_per_id(parsed).withColumn("origin", F.lit("dump")))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talante.cluster import materialize
 from talante.functions import strict_json
 from talante.functions.periods import format_iso, parse_iso
 
@@ -15,8 +16,8 @@ TIME = "timestamp"
 
 # In a dump, ids and times are wrapped as in MongoDB Extended JSON.
 _DUMP_SCHEMA = (
-    f"{ID} struct<`$oid`: variant>, {TEXT} variant, {LABEL} variant, {CONFIDENCE} variant,"
-    f" {TIME} struct<`$date`: variant>"
+    f"{ID} struct<`$oid`: string>, {TEXT} string, {LABEL} string, {CONFIDENCE} string,"
+    f" {TIME} struct<`$date`: string>"
 )
 
 
@@ -49,26 +50,31 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     with a string id is invalid, and has a null `prediction_id`.
     """
     line, document = F.col("json_line"), F.col("_document")
-    identifier = strict_json.string_value(document[ID]["$oid"])
+    identifier = strict_json.if_string(document[ID]["$oid"], line, ID, "$oid")
     return (
         lines.withColumn("_document", strict_json.parse(line, _DUMP_SCHEMA))
-        .withColumn("_time", strict_json.string_value(document[TIME]["$date"]))
         .withColumns(
             {
                 "prediction_id": F.when(strict_json.is_valid(line), identifier),
-                "text": strict_json.string_value(document[TEXT]),
-                "predicted_label": strict_json.string_value(document[LABEL]),
-                "confidence": strict_json.number_value(document[CONFIDENCE]),
-                "scored_at": parse_iso(F.col("_time")),
+                "text": strict_json.if_string(document[TEXT], line, TEXT),
+                "predicted_label": strict_json.if_string(document[LABEL], line, LABEL),
+                "confidence": strict_json.if_number(document[CONFIDENCE], line, CONFIDENCE),
+                "scored_at": parse_iso(document[TIME]["$date"]),
             }
         )
-        .drop("_document", "_time")
+        .drop("_document")
     )
 
 
+def parse_once(lines: DataFrame) -> DataFrame:
+    """The stored result of `parse_dump`. Only invalid lines keep their `json_line`."""
+    unusable = F.when(F.col("prediction_id").isNull(), F.col("json_line"))
+    return materialize(parse_dump(lines).withColumn("json_line", unusable))
+
+
 def last_per_id(parsed: DataFrame) -> DataFrame:
     """Of the valid lines of each id, the one with the highest `line_id`."""
-    fields = F.struct("text", "predicted_label", "confidence", "scored_at")
+    fields = F.struct("text", "predicted_label", "confidence", "scored_at", "line_id")
     return (
         parsed.where(F.col("prediction_id").isNotNull())
         .groupBy("prediction_id")

@@ -9,9 +9,6 @@ from talante.functions.periods import utc_date
 TEXT_KEY = "texto"
 ACCEPTED = "accepted"
 
-# How values other than strings begin. Spark gives a number beyond doubles as a quoted "Infinity".
-_OTHER_VALUE = r'^([\[{"0-9-]|true|false)'
-
 
 def validate(requests: DataFrame, key: str = TEXT_KEY) -> DataFrame:
     """Add each `body`'s `outcome`, and the decoded `text` if that is 'accepted'.
@@ -20,14 +17,11 @@ def validate(requests: DataFrame, key: str = TEXT_KEY) -> DataFrame:
     'not_object', 'missing' (no such key, or null), 'not_string' and 'empty'. Blank text is fine.
     """
     body, value = F.col("body"), F.col("_value")
-    # Read as a string, 5 and "5" look alike. Only such doubtful values are parsed again for type.
-    typed = strict_json.parse(body, f"`{key}` variant")[key]
-    is_string = ~value.rlike(_OTHER_VALUE) | strict_json.string_value(typed).eqNullSafe(value)
     outcome = (
         F.when(~strict_json.is_valid(body), "malformed")
         .when(~strict_json.is_object(body), "not_object")
         .when(value.isNull(), "missing")
-        .when(~is_string, "not_string")
+        .when(strict_json.if_string(value, body, key).isNull(), "not_string")
         .when(value == "", "empty")
         .otherwise(ACCEPTED)
     )

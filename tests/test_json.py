@@ -118,3 +118,18 @@ def test_importing_dump_files_twice_equals_importing_once(spark, tmp_path):
         replaced = ("a", None, None, 1.0, datetime(2026, 1, 1, tzinfo=UTC))
         assert_rows(log.records(), [replaced, kept, ("c", None, None, 0.1, None)])
         assert spark.read.parquet(invalid).count() == 3
+
+
+def test_a_repeated_key_inside_one_field_does_not_disturb_the_others(spark):
+    nested = '{"k":{"a":1,"a":2},"confianza":0.9,"sentimiento_predicho":"inner"}'
+    rest = '"sentimiento_predicho":"neutral","timestamp":{"$date":"2026-01-05T10:30Z"}'
+    lines = [
+        f'{{"_id":{{"$oid":"x"}},"texto_original":{nested},"confianza":0.5,{rest}}}',
+        f'{{"_id":{{"$oid":"12"}},"texto_original":"true","confianza":{nested},{rest}}}',
+    ]
+    parsed = documents.parse_dump(small_table(spark, [(it,) for it in lines], "json_line string"))
+    time = datetime(2026, 1, 5, 10, 30, tzinfo=UTC)
+    assert rows_of(parsed.drop("json_line")) == [
+        ("x", None, "neutral", 0.5, time),
+        ("12", "true", "neutral", None, time),
+    ]
