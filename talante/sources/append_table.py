@@ -2,20 +2,27 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from talante.functions.periods import day_name, utc_date
 from talante.sources import parquet_stream
-from talante.sources.folders import Folder, Version, Versions
+from talante.sources.folders import ConcurrentUpdateError, Folder, Version, Versions
 
-# Every layer is one more scan in each read, so at this many a compaction merges them all.
-_MAX_LAYERS = 16
+# Spark lists up to this many folders on the spot. For more it starts a job.
+MAX_PENDING = 32
+# Every layer is one more scan in each read, so at this many the newest are merged.
+_MAX_LAYERS = 12
 _SERIES_MARK = "--"
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 def name_in_series(series: str, number: int) -> str:
     """The name of one of a writer's numbered appends, of which it only ever repeats the last."""
@@ -27,6 +34,25 @@ def fresh_name() -> str:
     return f"once{_SERIES_MARK}{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class Mark:
+    """The table at one moment, in a form that can be kept as JSON.
+
+    Attributes:
+        parts: the paths of its base, in groups, each with the days to leave out of it.
+        absorbed: the appends whose rows are in that base.
+        pending: the other appends.
+        appends_made: how many appends there ever were.
+        rewrites: how often rows were changed or removed.
+    """
+
+    parts: list[tuple[list[str], list[str]]]
+    absorbed: list[str]
+    pending: list[str]
+    appends_made: int
+    rewrites: int
+
+
 @dataclass(frozen=True)
 class _Base:
     """What a rewrite or compaction notes about the rows that it covers.
@@ -37,6 +63,9 @@ class _Base:
         absorbed: appends whose rows are among them; see `_worth_remembering`.
         absorbed_count: how many such appends there ever were.
         partition_by: the column that the layers are arranged by, if any.
+        days: per layer, how many rows of each day it contributes.
+        replaced: per layer, or first path of a borrowed group, the days that were rewritten since.
+        rewrites: how often rows were changed or removed.
     """
 
     layers: list[int] = field(default_factory=list)
@@ -44,6 +73,27 @@ class _Base:
     absorbed: list[str] = field(default_factory=list)
     absorbed_count: int = 0
     partition_by: str | None = None
+    days: dict[str, dict[str, int]] = field(default_factory=dict)
+    replaced: dict[str, list[str]] = field(default_factory=dict)
+    rewrites: int = 0
+
+    def size(self, layer: int) -> int:
+        return sum(self.days.get(str(layer), {}).values())
+
+    def only(self, layers: list[int]) -> "_Base":
+        """The base without its other layers and borrowed paths."""
+        days = {str(layer): self.days[str(layer)] for layer in layers}
+        replaced = {layer: gone for layer, gone in self.replaced.items() if layer in days}
+        return replace(self, layers=layers, borrowed=[], days=days, replaced=replaced)
+
+    def without(self, gone: set[str]) -> "_Base":
+        """The base without the rows of some days."""
+        days, replaced = {}, {}
+        for layer, held in self.days.items():
+            days[layer] = {day: rows for day, rows in held.items() if day not in gone}
+            replaced[layer] = sorted(gone.intersection(held).union(self.replaced.get(layer, [])))
+        thinned = replace(self, days=days, replaced=replaced)
+        return thinned.only([layer for layer in self.layers if thinned.size(layer)])
 
 
 @dataclass(frozen=True)
@@ -61,11 +111,23 @@ class AppendTable:
     Each append is a folder of its own, so appending twice under one name has no effect: a replayed
     micro-batch adds nothing. A rewrite publishes a new base and notes which appends went into it.
     Until the first one, the base is whatever plain Parquet lies at `path`.
+
+    A writer that finds `max_pending` appends waiting compacts them first. If the table is `dated`,
+    by a new column's name and a time column, reads add that UTC day and the base is arranged by it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        dated: tuple[str, str] | None = None,
+        max_pending: int | None = MAX_PENDING,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
+        self._day, self._time = dated or (None, None)
+        self._max_pending = max_pending
         self._root = Folder(spark, path)
         self._appends = self._root / "_appends"
         self._bases = Versions(spark, (self._root / "_bases").path)
@@ -75,27 +137,69 @@ class AppendTable:
         name = name or fresh_name()
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"not a valid name for an append: {name!r}")
-        if name in _base_of(self._bases.latest()).absorbed:
+        state = self._state()
+        if name in state.base.absorbed or name in state.pending:
             return False
+        if self._max_pending and len(state.pending) >= self._max_pending:
+            # Another writer's compaction serves as well.
+            with suppress(ConcurrentUpdateError):
+                self.compact()
         rows = rows.selectExpr(*self.schema.names)
         return self._appends.publish(name, lambda draft: rows.write.parquet(draft.path))
 
     def read(self) -> DataFrame:
         """The rows as of now; empty if nothing was written yet. Later writes do not show."""
-        return self._read(self._parts(self._state()))
+        return self._read(self._state())
+
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The rows of some days, named as by `day_name`. Other compacted days are not opened."""
+        return self.read().where(self._day_name().isin(list(days)))
+
+    def read_with_stamps(self) -> tuple[DataFrame, dict[str, list[int]]]:
+        """Compact, and give the base with a stamp per day that changes whenever its rows do."""
+        self.compact()
+        state, stamps = replace(self._state(), pending=[]), {}
+        for layer in state.base.layers:
+            for day in state.base.days[str(layer)]:
+                stamps.setdefault(day, []).append(layer)
+        return self._read(state), stamps
 
     def appended(self, name: str) -> DataFrame:
         """The rows of one append, as they were written."""
         return self._scan((self._appends / name).path)
 
-    def watch(self) -> DataFrame:
-        """A stream of the plain files and of each append, once.
+    def mark(self) -> Mark:
+        """Where the table stands now."""
+        state = self._state()
+        base, made = state.base, state.base.absorbed_count + len(state.pending)
+        return Mark(self._base_parts(state), base.absorbed, state.pending, made, base.rewrites)
+
+    def watch(self, start: Mark | None = None) -> DataFrame:
+        """A stream of all rows as of `start`, by default now, and of each later append.
 
-        Rewrites do not show in it, so it must read an append before a retention job deletes that.
+        Later rewrites do not show in it, and it must read an append before a retention job deletes
+        that. To resume it from a checkpoint, pass the same `start`, and ask `only_grew_since` first.
         """
-        plain = parquet_stream.watch(self.spark, self._root.path, self.schema)
-        published = f"{self._appends.path}/[A-Za-z0-9]*"
-        return plain.union(parquet_stream.watch(self.spark, published, self.schema))
+        start = start or self.mark()
+
+        def files(path: str) -> DataFrame:
+            return parquet_stream.watch(self.spark, path, self.schema)
+
+        append = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+        streams = [
+            files(path).where(~self._day_name(stored=False).isin(gone))
+            for paths, gone in start.parts
+            for path in paths
+        ]
+        streams.append(files(f"{self._appends.path}/[A-Za-z0-9]*").where(~append.isin(start.absorbed)))
+        return reduce(DataFrame.union, streams)
+
+    def only_grew_since(self, then: Mark) -> bool:
+        """Whether no row has changed since a mark, and every later append is still there."""
+        now = self.mark()
+        later = set(now.absorbed + now.pending).difference(then.absorbed, then.pending)
+        readable = len(later.intersection(self._appends.children()))
+        return now.rewrites == then.rewrites and readable == now.appends_made - then.appends_made
 
     def append_counts(self) -> tuple[int, int]:
         """How many appends were ever made, and how many of them are not yet in the base."""
@@ -109,36 +213,51 @@ class AppendTable:
         """
         if self._root.exists():
             raise FileExistsError(f"{self._root.path} already holds a table")
-        parts = source._parts(source._state())
-        base = _Base(borrowed=[[Folder(self.spark, path).uri for path in part] for part in parts])
+        base = _Base()
+        for paths, gone in source._parts(source._state()):
+            base.borrowed.append([Folder(self.spark, path).uri for path in paths])
+            base.replaced[base.borrowed[-1][0]] = gone
         self._bases.succeed(None, lambda draft: None, asdict(base))
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], same_count: bool = False) -> None:
+    def rewrite(
+        self, change: Change, same_count: bool = False, days: Collection[str] | None = None
+    ) -> None:
         """Replace the rows by `change(rows)`, keeping whatever is appended in the meantime.
 
-        With `same_count`, the new rows take over only if they are as many as the old ones.
+        With `same_count`, the new rows take over only if they are as many as the old ones. If the
+        change touches no stored row outside some `days`, the files of the others stay as they are.
         """
         state = self._state()
-        rows = self._read(self._parts(state))
-        emptied = replace(state.base, layers=[], borrowed=[])
-        self._add_layer(state, emptied, change(rows), rows.count() if same_count else None)
-
-    def compact_by(self, column: str) -> None:
-        """Merge the appends into few files per value of `column`, if none of their rows is lost.
-
-        What was compacted before is left alone, so the cost follows the new rows, not the table.
+        if days is None or not self._is_arranged(state):
+            rows, kept = self._read(state), state.base.only([])
+        else:
+            stored = self._read(replace(state, pending=[])).where(self._day_name().isin(list(days)))
+            rows = stored.unionByName(self._scan(*self._append_paths(state.pending)))
+            kept = state.base.without(set(days))
+        changed = change(rows)
+        if days is not None:
+            changed, kept = self._in_few_files(changed), replace(kept, partition_by=self._day)
+        kept = replace(kept, rewrites=kept.rewrites + 1)
+        self._add_layer(state, kept, changed, rows.count() if same_count else None)
+
+    def compact(self) -> None:
+        """Merge the appends into few files per day, if none of their rows is lost.
+
+        Earlier layers are left alone until there are too many. Then only the newest are merged, up
+        to one that outweighs them, so the cost follows the new rows and not the table.
         """
         state = self._state()
-        kept = state.base
-        if kept.partition_by == column and not state.pending:
-            return
-        if kept.partition_by == column and len(kept.layers) < _MAX_LAYERS:
-            rows = self._read([self._append_paths(state.pending)])
-        else:
-            rows = self._read(self._parts(state))
-            kept = replace(kept, layers=[], borrowed=[], partition_by=column)
-        # Rebalancing gives a rare value one file and splits a crowded one over several tasks.
-        self._add_layer(state, kept, rows.hint("rebalance", column), rows.count())
+        layers, keep = state.base.layers, 0
+        if self._is_arranged(state):
+            if not state.pending:
+                return
+            keep = min(len(layers), _MAX_LAYERS - 1)
+            sizes = [state.base.size(layer) for layer in layers]
+            while 0 < keep < len(layers) and sizes[keep - 1] <= sum(sizes[keep:]):
+                keep -= 1
+        rows = self._read(replace(state, base=replace(state.base, layers=layers[keep:])))
+        kept = replace(state.base.only(layers[:keep]), partition_by=self._day)
+        self._add_layer(state, kept, self._in_few_files(rows), rows.count())
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use, for a retention job to delete."""
@@ -150,20 +269,24 @@ class AppendTable:
     def _add_layer(self, state: _State, kept: _Base, rows: DataFrame, count: int | None) -> None:
         """Publish `kept` plus `rows` as the base that follows `state`."""
         by = [kept.partition_by] if kept.partition_by else []
-
-        def fill(draft: Folder) -> None:
-            path = (draft / "rows").path
-            rows.select(*dict.fromkeys(self.schema.names + by)).write.parquet(path, partitionBy=by)
-            if count is not None and (written := self._scan(path).count()) != count:
-                raise RuntimeError(f"the rewrite holds {written} rows instead of {count}")
-
+        layer = Versions.number_after(state.version)
         base = replace(
             kept,
-            layers=[*kept.layers, Versions.number_after(state.version)],
+            layers=[*kept.layers, layer],
             absorbed=self._worth_remembering(kept.absorbed + state.pending),
             absorbed_count=kept.absorbed_count + len(state.pending),
         )
-        self._bases.succeed(state.version, fill, asdict(base))
+        note = asdict(base)
+
+        def fill(draft: Folder) -> None:
+            path = (draft / "rows").path
+            rows.select(*self.schema.names, *by).write.parquet(path, partitionBy=by)
+            days = dict(self._scan(path).groupBy(self._day_name()).count().collect())
+            if count is not None and (written := sum(days.values())) != count:
+                raise RuntimeError(f"the rewrite holds {written} rows instead of {count}")
+            note["days"][str(layer)] = days
+
+        self._bases.succeed(state.version, fill, note)
 
     def _worth_remembering(self, absorbed: list[str]) -> list[str]:
         """Those whose folder is still there, and the last of each series, which may come again."""
@@ -175,21 +298,49 @@ class AppendTable:
         base = _base_of(version)
         return _State(version, base, sorted(set(self._appends.children()) - set(base.absorbed)))
 
-    def _parts(self, state: _State) -> list[list[str]]:
-        """The paths that hold the rows, in groups that can each be read in one scan."""
-        plain = [self._root.path] if not state.version and self._root.exists() else []
-        layers = [[(self._bases.folder(number) / "rows").path] for number in state.base.layers]
-        parts = [plain, *state.base.borrowed, *layers, self._append_paths(state.pending)]
-        return [paths for paths in parts if paths]
+    def _is_arranged(self, state: _State) -> bool:
+        """Whether the base is nothing but layers by day, of known sizes."""
+        base = state.base
+        return 0 < len(base.layers) == len(base.days) and base.partition_by == self._day
+
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a quiet day one file and splits a crowded one over several tasks."""
+        return rows.hint("rebalance", *filter(None, [self._day]))
+
+    def _day_name(self, stored: bool = True) -> Column:
+        if not self._day:
+            return F.lit("")
+        return day_name(F.col(self._day) if stored else utc_date(F.col(self._time)))
+
+    def _base_parts(self, state: _State) -> list[tuple[list[str], list[str]]]:
+        if not state.version:
+            return [([self._root.path], [])]
+        named = {paths[0]: paths for paths in state.base.borrowed} | {
+            str(layer): [(self._bases.folder(layer) / "rows").path] for layer in state.base.layers
+        }
+        return [(paths, state.base.replaced.get(name, [])) for name, paths in named.items()]
+
+    def _parts(self, state: _State) -> list[tuple[list[str], list[str]]]:
+        """Groups of paths that can each be read in one scan, with the days to leave out."""
+        base = self._base_parts(state) if state.version or self._root.exists() else []
+        return base + ([(self._append_paths(state.pending), [])] if state.pending else [])
 
     def _append_paths(self, names: list[str]) -> list[str]:
         return [(self._appends / name).path for name in names]
 
-    def _read(self, parts: list[list[str]]) -> DataFrame:
-        return reduce(DataFrame.unionByName, [self._scan(*paths) for paths in parts or [[]]])
+    def _read(self, state: _State) -> DataFrame:
+        scans = [
+            self._scan(*paths).where(~self._day_name().isin(gone)) if gone else self._scan(*paths)
+            for paths, gone in self._parts(state)
+        ]
+        return reduce(DataFrame.unionByName, scans or [self._scan()])
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if not self._day:
+            return rows
+        day = F.col(self._day) if self._day in rows.columns else utc_date(F.col(self._time))
+        return rows.select(*self.schema.names, day.cast("date").alias(self._day))
 
 
 def _base_of(version: Version | None) -> _Base:

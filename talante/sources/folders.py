@@ -5,6 +5,7 @@ afterwards, so readers never see half a result and a job can stop at any moment.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -42,25 +43,31 @@ class Folder:
         """The sorted names of the published entries; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith("."))
+        # As one string, because each entry would otherwise cost several calls to the JVM.
+        java, entries = self.spark._jvm, self._files.listStatus(self._hadoop_path)
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith("."))
 
     def publish(self, name: str, fill: Callable[["Folder"], object]) -> bool:
         """Create the child `name` with what `fill` writes, unless it exists. True if created."""
-        target = self / name
-        if target.exists():
-            return False
-        draft_name = f".draft-{uuid.uuid4().hex}"
-        draft = self / draft_name
-        try:
+        return not (self / name).exists() and self._create(name, fill)
+
+    def republish(self, name: str, fill: Callable[["Folder"], object], archive: "Folder") -> None:
+        """Like `publish`, at an address that stays. What was there is kept in `archive`.
+
+        The address is vacant between two renames, or until the next run if the job stops there.
+        """
+
+        def fill_and_make_room(draft: Folder) -> None:
             fill(draft)
-            if not self._files.rename(draft._hadoop_path, target._hadoop_path):
-                raise OSError(f"could not rename {draft.path} to {target.path}")
-            # If another writer got there first, Hadoop has moved the draft inside its folder.
-            draft = target / draft_name
-            return not draft.exists()
-        finally:
-            self._files.delete(draft._hadoop_path, True)
+            if (self / name).exists():
+                self._files.mkdirs(archive._hadoop_path)
+                (self / name)._rename(archive / f"{time.time_ns()}")
+
+        if not self._create(name, fill_and_make_room):
+            raise ConcurrentUpdateError(f"another job has just published {(self / name).path}")
 
     def write_file(self, name: str, content: bytes) -> None:
         """Create a small file in the folder."""
@@ -82,6 +89,23 @@ class Folder:
         finally:
             stream.close()
 
+    def _create(self, name: str, fill: Callable[["Folder"], object]) -> bool:
+        target = self / name
+        draft_name = f".draft-{uuid.uuid4().hex}"
+        draft = self / draft_name
+        try:
+            fill(draft)
+            draft._rename(target)
+            # If another writer got there first, Hadoop has moved the draft inside its folder.
+            draft = target / draft_name
+            return not draft.exists()
+        finally:
+            self._files.delete(draft._hadoop_path, True)
+
+    def _rename(self, target: "Folder") -> None:
+        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

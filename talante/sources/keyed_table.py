@@ -18,7 +18,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_every: int = 32
     ):
-        self._changes = AppendTable(spark, path, f"{schema}, revision bigint")
+        self._changes = AppendTable(spark, path, f"{schema}, revision bigint", max_pending=None)
         self._key = list(key)
         self._fold_every = fold_every
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talante.cluster import broadcast_if_small, materialize
-from talante.functions.periods import utc_date
-from talante.sources.append_table import AppendTable
+from talante.functions.periods import day_name, utc_date
+from talante.sources.append_table import MAX_PENDING, AppendTable
 
 # What every prediction holds. In old data, any field but the id may be null.
 RECORD_SCHEMA = (
@@ -15,12 +15,17 @@ RECORD_SCHEMA = (
 RECORD_COLUMNS = ("prediction_id", "text", "predicted_label", "confidence", "scored_at")
 
 # Where a prediction came from, as far as its writer knows: the kind of writer, the message or
-# request and its arrival, the saved model, and the verdict that a rescoring replaced.
+# request and its arrival, the saved model, the verdict that a rescoring replaced and the digest of
+# the model that did so, and the line of an export.
 PROVENANCE_SCHEMA = (
     "origin string, message_id bigint, request_id bigint, received_at timestamp,"
-    " model_version int, previous_label string"
+    " model_version int, previous_label string, rescored_by string, dump_line bigint"
 )
 
+# What the copies of a request have in common, and the day by which tables of requests are arranged.
+REQUEST_KEY_SCHEMA = "request_id bigint, received_at timestamp"
+BY_RECEIPT = ("received_on", "received_at")
+
 # A broadcast id takes about as much memory as this many numbers.
 _CELLS_PER_ID = 8
 
@@ -38,10 +43,18 @@ def stamp(
 
 
 class PredictionLog(AppendTable):
-    """The stored predictions. Reads also give `scored_on`, which prunes the compacted days."""
+    """The stored predictions. Reads also give `scored_on`, which prunes the compacted days.
+
+    Attributes:
+        handled_requests: the keys of the requests that streams have answered or turned away.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{RECORD_SCHEMA}, {PROVENANCE_SCHEMA}")
+    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING):
+        schema = f"{RECORD_SCHEMA}, {PROVENANCE_SCHEMA}"
+        super().__init__(spark, path, schema, ("scored_on", "scored_at"), max_pending)
+        self.handled_requests = AppendTable(
+            spark, f"{path}/_requests", REQUEST_KEY_SCHEMA, BY_RECEIPT, max_pending
+        )
 
     def records(self) -> DataFrame:
         """All predictions as of now, without their provenance."""
@@ -55,18 +68,27 @@ class PredictionLog(AppendTable):
         """Stamp freshly scored rows and append them."""
         return self.append(stamp(scored).withColumn("origin", F.lit(origin)), name)
 
-    def compact(self) -> None:
-        """Merge the many small appends of a stream into few files per day."""
-        self.compact_by("scored_on")
-
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, which have distinct ids, in place of the stored rows with those ids.
 
-        While their ids are few enough to broadcast, the stored rows are not shuffled.
+        Of a log that is arranged by day, only the ids are read, and only the days that lose a row
+        are written again. Any other log is arranged on this occasion.
         """
         new = materialize(self._conform(rows)).withColumn("scored_on", utc_date(F.col("scored_at")))
         ids = broadcast_if_small(new.select("prediction_id"), new.count() * _CELLS_PER_ID)
-        self.rewrite(lambda stored: stored.join(ids, "prediction_id", "left_anti").unionByName(new))
+        self.rewrite(
+            lambda stored: stored.join(ids, "prediction_id", "left_anti").unionByName(new),
+            days=self._days_of(ids),
+        )
+
+    def remove(self, ids: DataFrame) -> None:
+        """Drop the rows with some values of `prediction_id`, writing only their days again."""
+        if days := self._days_of(ids):
+            self.rewrite(lambda stored: stored.join(ids, "prediction_id", "left_anti"), days=days)
+
+    def _days_of(self, ids: DataFrame) -> list[str]:
+        found = self.read().join(ids, "prediction_id", "left_semi")
+        return [day for (day,) in found.select(day_name(F.col("scored_on"))).distinct().collect()]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -77,9 +99,3 @@ class PredictionLog(AppendTable):
                 for field in self.schema
             ]
         )
-
-    def _scan(self, *paths: str) -> DataFrame:
-        rows = super()._scan(*paths)
-        by_day = "scored_on" in rows.columns
-        day = F.col("scored_on").cast("date") if by_day else utc_date(F.col("scored_at"))
-        return rows.select(*self.schema.names, day.alias("scored_on"))

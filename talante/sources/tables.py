@@ -56,14 +56,19 @@ class Tables:
         rows = self.log() if name == "prediction_log" else self.read(name)
         return spread(rows, *_UNIQUE_KEYS.get(name, []))
 
+    @property
+    def stored_log(self) -> PredictionLog:
+        """The folder's prediction log as a store."""
+        return PredictionLog(self.spark, self.path("prediction_log"))
+
     def log(self) -> DataFrame:
         """The prediction log as of now, be it a plain table, a live log or not yet written."""
-        return PredictionLog(self.spark, self.path("prediction_log")).records()
+        return self.stored_log.records()
 
     def stream(self, name: str) -> DataFrame:
         """The files of a table as a stream."""
         if name == "prediction_log":
-            return PredictionLog(self.spark, self.path(name)).watch().select(*RECORD_COLUMNS)
+            return self.stored_log.watch().select(*RECORD_COLUMNS)
         return parquet_stream.watch(self.spark, self.path(name), SCHEMAS[name])
 
     def text_stream(self, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting streams, and the micro-batches that they hand to their sinks."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,8 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from talante.sources.append_table import name_in_series
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,26 +44,29 @@ class StreamJob:
 
     def start(self, checkpoint: str) -> StreamingQuery:
         """Run in the background until stopped, going on from where `checkpoint` left off."""
-        return self._start(self.stream.writeStream, checkpoint)
+        return self._writer(checkpoint).start()
 
     def drain(self, checkpoint: str) -> None:
         """Work off all input that is waiting now, and return."""
-        writer = self.stream.writeStream.trigger(availableNow=True)
-        self._start(writer, checkpoint).awaitTermination()
-
-    def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        writer = writer.outputMode(self.mode).foreachBatch(self._call)
-        writer = writer.option("checkpointLocation", str(checkpoint))
-        if self.state_partitions is None:
-            return writer.start()
-        # A stream copies the session's settings as it starts, so they can be put back at once.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        self._writer(checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+    def _writer(self, checkpoint: str) -> DataStreamWriter:
+        stream = self._in_own_session() if self.state_partitions else self.stream
+        writer = stream.writeStream.outputMode(self.mode).foreachBatch(self._call)
+        return writer.option("checkpointLocation", str(checkpoint))
+
+    def _in_own_session(self) -> DataFrame:
+        """The stream in a copy of its session, so that no other job gets its few partitions."""
+        shared, view = self.stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+        own = shared.newSession()
+        for key, value in shared.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(key, value)
+        own.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        self.stream.createGlobalTempView(view)
         try:
-            return writer.start()
+            return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
         finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+            shared.catalog.dropGlobalTempView(view)
 
     def _call(self, rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint, so a stream that starts afresh gets new batch names.

@@ -2,24 +2,21 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import materialize, spread, spread_whole_files
-from talante.functions.periods import utc_date
+from talante.cluster import broadcast_if_small, materialize, spread, spread_whole_files
+from talante.functions.periods import day_name, utc_date
 from talante.jobs.scoring import score_into_log
 from talante.operators.classifier import Model
 from talante.sources import csv_folder, requests
 from talante.sources.append_table import AppendTable
 from talante.sources.model_store import ModelStore
-from talante.sources.prediction_log import PredictionLog
+from talante.sources.prediction_log import BY_RECEIPT, REQUEST_KEY_SCHEMA, PredictionLog
 from talante.streaming.runner import Batch, StreamJob
 
 # From this many rows on, a shuffle costs less than scoring them in a single task.
 _BULK_ROWS = 5000
-# How far the clock that stamps requests may run ahead of the one that stamps predictions.
-_CLOCK_SLACK_DAYS = 1
-# What the copies of a request have in common.
 _REQUEST_KEY = ["request_id", "received_at"]
 
 
@@ -59,8 +56,8 @@ def score_csv_folder(
 
 def rejected_requests(spark: SparkSession, path: str) -> AppendTable:
     """The table of the requests that were turned away, each with its `outcome`."""
-    schema = "request_id bigint, received_at timestamp, body string, outcome string"
-    return AppendTable(spark, path, schema)
+    schema = f"{REQUEST_KEY_SCHEMA}, body string, outcome string"
+    return AppendTable(spark, path, schema, BY_RECEIPT)
 
 
 def score_requests(
@@ -70,13 +67,11 @@ def score_requests(
 
     A copy may come at any time, so streaming state could never forget an id, and it would take all
     copies of a request in one task. Instead, copies within a batch are merged before the shuffle,
-    and the outputs themselves tell which requests were handled before.
+    and the log keeps the keys of the handled requests by their day of receipt.
     """
 
     def handle(batch: Batch) -> None:
-        earliest = batch.rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
-        handled = _handled(log, rejected, F.timestamp_micros(F.lit(earliest).cast("long")))
-        unseen = batch.rows.dropDuplicates(_REQUEST_KEY).join(handled, _REQUEST_KEY, "left_anti")
+        unseen = unhandled_requests(batch.rows, log.handled_requests)
         checked, is_accepted = materialize(requests.validate(unseen)), requests.is_accepted()
         good, bad = checked.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
         if bad:
@@ -85,14 +80,20 @@ def score_requests(
             accepted = checked.where(is_accepted)
             accepted = spread(accepted, "request_id") if good >= _BULK_ROWS else accepted
             score_into_log(accepted, model, log, "request", batch.name)
+        # Last, so that a batch that stops before this is done again, under the same name.
+        if good or bad:
+            log.handled_requests.append(checked, batch.name)
 
     return StreamJob(stream, handle)
 
 
-def _handled(log: PredictionLog, rejected: AppendTable, since: Column) -> DataFrame:
-    """The keys of the logged and the rejected requests that were received `since`."""
-    # Nothing is scored before it is received, so the earlier days of the log are skipped.
-    first_day = utc_date(F.least(since, F.current_timestamp())) - _CLOCK_SLACK_DAYS
-    logged = log.read().where(F.col("scored_on") >= first_day)
-    keys = logged.select(*_REQUEST_KEY).union(rejected.read().select(*_REQUEST_KEY))
-    return keys.where(F.col("received_at") >= since)
+def unhandled_requests(captured: DataFrame, handled: AppendTable) -> DataFrame:
+    """One copy of each request that is not among those `handled`.
+
+    Only the days of these requests are read, and while the requests are few enough to broadcast,
+    only keys that match one are shuffled.
+    """
+    per_day = dict(captured.groupBy(day_name(utc_date(F.col("received_at")))).count().collect())
+    keys = broadcast_if_small(captured.select(*_REQUEST_KEY), 2 * sum(per_day.values()))
+    known = handled.read_days(per_day).join(keys, _REQUEST_KEY, "left_semi")
+    return captured.dropDuplicates(_REQUEST_KEY).join(known, _REQUEST_KEY, "left_anti")
