@@ -20,6 +20,10 @@ _BYTES_PER_CELL = 8
 _PARALLEL_JOBS = 8
 
 
+class TooLargeError(ValueError):
+    """Something that must fit in one process does not."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from `spark.checkpoint.dir`.
 
@@ -93,7 +97,7 @@ def collect_small(rows: DataFrame, what: str, max_rows: int | None = None) -> pa
     max_rows = max_rows or MAX_CELLS // len(rows.columns)
     table = rows.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
-        raise ValueError(f"too many {what}: more than {max_rows:,}")
+        raise TooLargeError(f"too many {what}: more than {max_rows:,}")
     return table
 
 

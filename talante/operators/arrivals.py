@@ -4,24 +4,23 @@ File checks first reduce the records to one row per file, so a bulk file costs n
 than a small one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talante.cluster import lookup, materialize
 from talante.functions import periods
 from talante.functions.sketches import fingerprint
+from talante.operators.counts import training_rows
 from talante.operators.ranking import with_running_max
 
 
-def resent_files(incoming: DataFrame, min_records: int = 2) -> DataFrame:
+def resent_files(incoming: DataFrame) -> DataFrame:
     """The files with exactly the records of an earlier one, whose comments were scored twice.
 
-    A file of one record is not counted by default, since two people may well say the same.
+    A file of one record is not `certain`, since two people may well say the same.
     """
     content = fingerprint("text", "label").alias("content")
-    files = materialize(_files(incoming, content).where(F.col("records") >= min_records))
+    files = materialize(_files(incoming, content))
     earliest = F.min(F.struct("arrived_at", "file_name"))
     originals = (
         files.groupBy("content", "records")
@@ -38,21 +37,33 @@ def resent_files(incoming: DataFrame, min_records: int = 2) -> DataFrame:
             "records",
             F.col("first.file_name").alias("copy_of"),
             delay.alias("delay_seconds"),
+            (F.col("records") > 1).alias("certain"),
         )
     )
 
 
-def swapped_files(incoming: DataFrame, labels: Sequence[str]) -> DataFrame:
+def swapped_files(incoming: DataFrame, corpus: DataFrame) -> DataFrame:
     """The files in which most records have a comment as their label, and no comment as their text.
 
-    The stream reads by position, so it has scored the labels of these files.
+    The stream reads by position, so it has scored the labels of these files. Whatever is no label
+    in `corpus` is taken for a comment.
     """
-    text, label = F.col("text"), F.col("label")
-    looks_swapped = ~label.isin(list(labels)) & (text.isNull() | text.isin(list(labels)))
-    files = _files(incoming, F.count_if(label.isNotNull() & looks_swapped).alias("swapped_records"))
+    known = lookup(training_rows(corpus).select("label", F.lit(True).alias("known")).distinct())
+    marked = incoming.join(known.toDF("label", "label_is_label"), "label", "left").join(
+        known.toDF("text", "text_is_label"), "text", "left"
+    )
+    looks_swapped = "label IS NOT NULL AND label_is_label IS NULL AND (text IS NULL OR text_is_label)"
+    files = _files(marked, F.count_if(F.expr(looks_swapped)).alias("swapped_records"))
     return files.where(2 * F.col("swapped_records") > F.col("records"))
 
 
+def stray_label_sources(examples: DataFrame, file: str) -> DataFrame:
+    """Each `file` with the number of labels that no other file has, the most first."""
+    sources = examples.groupBy("label").agg(F.min(file).alias(file), F.max(file).alias("last"))
+    own = sources.where(F.col(file) == F.col("last"))
+    return own.groupBy(file).count().orderBy(F.desc("count"), file)
+
+
 def late_files(incoming: DataFrame) -> DataFrame:
     """The files that were loaded after a newer one, and by how much they trailed the newest.
 

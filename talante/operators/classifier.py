@@ -1,5 +1,6 @@
 """Multinomial Naive Bayes on hashed TF-IDF features."""
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,6 +27,11 @@ def count_terms(corpus: DataFrame, featurizer: Featurizer) -> TermCounts:
     return TermCounts.of(featurizer.with_tf(training_rows(corpus)), featurizer.width)
 
 
+def count_buckets(corpus: DataFrame, featurizer: Featurizer) -> TermCounts:
+    """Like `count_terms` with all labels as one, which is enough for the IDF however many they are."""
+    return count_terms(training_rows(corpus).withColumn("label", F.lit("")), featurizer)
+
+
 def fit(
     corpus: DataFrame, featurizer: Featurizer | None = None, smoothing: float = DEFAULT_SMOOTHING
 ) -> "Model":
@@ -165,6 +171,15 @@ class Model:
         }
         return spark.createDataFrame(pa.table(columns))
 
+    @cached_property
+    def digest(self) -> str:
+        """The same for models that have learnt the same, whether they were saved or not."""
+        settings = self.featurizer, sorted(self.featurizer.stop_words), self.labels, self.smoothing
+        digest = hashlib.sha256(repr(settings).encode())
+        for sums in (self.counts.label_texts, self.counts.occurrences, self.counts.doc_freq):
+            digest.update(sums.tobytes())
+        return digest.hexdigest()[:16]
+
     @cached_property
     def mllib_model(self) -> NaiveBayesModel:
         """The MLlib model that does the scoring, from TF-IDF vectors. Built on first use."""

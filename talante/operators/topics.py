@@ -24,20 +24,21 @@ def topics_by_week(
     featurizer: Featurizer,
     topics: int = 8,
     keywords: int = 10,
-    iterations: int = 10,
+    tolerance: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:
     """Per `topic_id` and week: its `keywords`, its `comments`, and their share as its `weight`.
 
     Each comment counts towards its likeliest topic. Those without terms are about nothing and are
-    left out; those without a time form a null week.
+    left out; those without a time form a null week. The fit goes on until a pass raises the mean
+    log likelihood by less than `tolerance` times its size.
     """
     words = featurizer.with_terms(log).select(
         utc_week(F.col("scored_at")).alias("week_start"), F.array_distinct("terms").alias("terms")
     )
     with cached(featurizer.hash_terms(words)) as features:
         comments = features.where(F.size("terms") > 0)
-        scored = _fit_and_score(comments, topics, featurizer.width, iterations, seed)
+        scored = _fit_and_score(comments, topics, featurizer.width, tolerance, seed)
         topic = scores.best_index(F.col("log_scores")).alias("topic_id")
         assigned = materialize(scored.select(topic, "week_start", "terms"))
     return (
@@ -50,18 +51,20 @@ def topics_by_week(
 
 
 def _fit_and_score(
-    features: DataFrame, topics: int, width: int, iterations: int, seed: int
+    features: DataFrame, topics: int, width: int, tolerance: float, seed: int
 ) -> DataFrame:
-    """Add the `log_scores` of topics that start at random and take one pass per iteration."""
-    sizes = np.ones(topics)
+    """Add the `log_scores` of topics that start at random. The likelihood is bounded, so it ends."""
+    sizes, fit = np.ones(topics), -np.inf
     occurrences = np.random.default_rng(seed).gamma(2.0, size=(topics, width))
-    for iteration in range(iterations + 1):
+    log_likelihood = F.array_max("log_scores") - F.log(scores.confidence(F.col("log_scores")))
+    while True:
         # A topic may die out, but a class must have a positive size.
         model = naive_bayes.from_sums(sizes + _SMOOTHING, occurrences, _SMOOTHING)
         scored = naive_bayes.with_log_scores(model, features, "tf")
-        if iteration < iterations:
-            sizes, occurrences = expected_counts(scored, topics, width)
-    return scored
+        before, fit = fit, scored.agg(F.avg(log_likelihood)).first()[0]
+        if fit is None or fit - before <= tolerance * abs(fit):
+            return scored
+        sizes, occurrences = expected_counts(scored, topics, width)
 
 
 def _keywords(assigned: DataFrame, count: int) -> DataFrame:

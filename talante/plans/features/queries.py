@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talante.functions import text
-from talante.operators.classifier import count_terms, tfidf_rows
+from talante.operators.classifier import count_buckets, tfidf_rows
 from talante.operators.features import Featurizer, bucket_rows
 from talante.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming comment's term counts, weighted by how rare their bucket is in training."""
     tables = Tables(spark, data_dir)
-    counts = count_terms(tables.texts("labelled_texts"), tables.featurizer)
+    counts = count_buckets(tables.texts("labelled_texts"), tables.featurizer)
     features = tables.featurizer.with_tf(tables.texts("incoming_texts"))
     return tfidf_rows(features, counts, "message_id")
 

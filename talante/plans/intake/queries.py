@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talante.cluster import collect_small, work_folder
+from talante.cluster import work_folder
 from talante.jobs import exchange
 from talante.operators import arrivals
 from talante.operators.counts import training_rows
-from talante.operators.vocabulary import label_sizes
 from talante.sources import requests
 from talante.sources.corpus import CsvCorpus
 from talante.sources.tables import Tables
 
-# Known labels become a set inside the query plan.
-MAX_LABELS = 10_000
-
 
 def csv_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the labelled CSV files, whatever their headers, into one table of text and label."""
@@ -62,8 +58,7 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def swapped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that came with text and label swapped, so that their verdicts mean nothing."""
     tables = Tables(spark, data_dir)
-    known = collect_small(label_sizes(tables.read("labelled_texts")), "labels", MAX_LABELS)
-    return arrivals.swapped_files(tables.read("incoming_texts"), known["label"].to_pylist())
+    return arrivals.swapped_files(tables.read("incoming_texts"), tables.read("labelled_texts"))
 
 
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ SELECT
     arrived_at,
     records,
     first(file_name) OVER copies AS copy_of,
-    (epoch_us(arrived_at) - epoch_us(first(arrived_at) OVER copies)) / 1e6 AS delay_seconds
+    (epoch_us(arrived_at) - epoch_us(first(arrived_at) OVER copies)) / 1e6 AS delay_seconds,
+    records > 1 AS certain
 FROM files
-WHERE records > 1
 WINDOW copies AS (PARTITION BY content ORDER BY arrived_at, file_name)
 QUALIFY copy_of <> file_name
