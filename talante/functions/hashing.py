@@ -1,0 +1,53 @@
+"""The hash bucket of a term as a column expression."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from talante.functions.vectors import once
+
+_WORD = 2**32
+# The constants of MurmurHash3 (x86, 32 bits): the two factors of a block, and the shifts and factors
+# of its last step.
+_BLOCK_FACTORS = (0xCC9E2D51, 0x1B873593)
+_FINISH = ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1))
+_UNDO_FINISH = (
+    (16, pow(0xC2B2AE35, -1, _WORD)),
+    (13, 1),
+    (26, pow(0x85EBCA6B, -1, _WORD)),
+    (16, 1),
+)
+
+
+def bucket(term: Column, width: int) -> Column:
+    """The bucket that `HashingTF` gives a term, for use inside a row's array of terms.
+
+    SQL's `hash` is standard MurmurHash3 only for whole blocks of four bytes. So it hashes those,
+    its last step is undone, and the remaining bytes are mixed in before that step is made again.
+    """
+
+    def from_bytes(content: Column) -> Column:
+        size = F.length(content)
+        whole = size - size % 4
+        state = _scramble(F.hash(F.substring(content, 1, whole)), _UNDO_FINISH)
+        tail = [F.hex(F.substring(content, whole + at, 1)) for at in (3, 2, 1)]
+        block = (F.conv(F.concat(F.lit("0"), *tail), 16, 10).cast("long") * _BLOCK_FACTORS[0]) % _WORD
+        # Multiplying modulo 2^32 - 1 rotates a word.
+        block = block * 2**15 % (_WORD - 1) * _BLOCK_FACTORS[1]
+        mixed = state.bitwiseXOR(whole).bitwiseXOR(block).bitwiseXOR(size)
+        return F.pmod((_scramble(mixed, _FINISH) + _WORD // 2) % _WORD - _WORD // 2, F.lit(width))
+
+    return once(term.cast("binary"), from_bytes).cast("int")
+
+
+def _scramble(number: Column, steps: Sequence[tuple[int, int]]) -> Column:
+    """The low 32 bits of a number after steps of folding in a shift of itself and multiplying."""
+
+    def step(word: Column, by: Column) -> Column:
+        folded = word.bitwiseXOR(F.call_function("shiftright", word, by[0]))
+        return F.pmod(folded * by[1], F.lit(_WORD))
+
+    # With factors between -2^31 and 2^31, no product overflows a long.
+    signed = [[shift, (factor + _WORD // 2) % _WORD - _WORD // 2] for shift, factor in steps]
+    return F.aggregate(F.lit(signed), F.pmod(number.cast("long"), F.lit(_WORD)), step)

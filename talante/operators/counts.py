@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talante.cluster import MAX_CELLS, collect_small
+from talante.cluster import MAX_CELLS, TooLargeError, collect_small
 from talante.functions import scores, vectors
 
 # A bucket that every text uses exactly once, so that summing buckets also counts texts.
@@ -93,20 +93,6 @@ class TermCounts:
             labels, occurrences[:, -1], occurrences[:, :-1], int(texts[-1]), texts[:-1]
         )
 
-    def to_sums(self, spark: SparkSession) -> DataFrame:
-        """The inverse of `from_sums`. Document frequencies are all booked on the first label."""
-        occurrences = np.column_stack([self.label_texts, self.occurrences])
-        texts = np.zeros(occurrences.shape, dtype=np.int64)
-        texts[0] = [self.texts, *self.doc_freq]
-        label_index, column = np.indices(occurrences.shape, dtype=np.int32).reshape(2, -1)
-        sums = {
-            "label": pa.array(self.labels).take(label_index),
-            "bucket": column + TEXT_BUCKET,
-            "occurrences": occurrences.ravel(),
-            "texts": texts.ravel(),
-        }
-        return spark.createDataFrame(pa.table(sums))
-
     @property
     def width(self) -> int:
         """The number of buckets."""
@@ -123,16 +109,23 @@ class TermCounts:
             raise ValueError("the corpus has no row with both a text and a label")
 
     def __add__(self, other: "TermCounts") -> "TermCounts":
+        return self._combined(other, 1)
+
+    def __sub__(self, part: "TermCounts") -> "TermCounts":
+        """The counts without a part of their corpus. Labels that only it had are gone."""
+        return self._combined(part, -1)
+
+    def _combined(self, other: "TermCounts", sign: int) -> "TermCounts":
         if self.width != other.width:
             raise ValueError(f"cannot add counts of widths {self.width} and {other.width}")
         places = {label: at for at, label in enumerate(dict.fromkeys(self.labels + other.labels))}
         check_model_size(len(places), self.width)
         label_texts, occurrences = np.zeros(len(places)), np.zeros((len(places), self.width))
-        for part in (self, other):
+        for part, factor in ((self, 1), (other, sign)):
             at = [places[label] for label in part.labels]
-            label_texts[at] += part.label_texts
-            occurrences[at] += part.occurrences
-        texts, doc_freq = self.texts + other.texts, self.doc_freq + other.doc_freq
+            label_texts[at] += factor * part.label_texts
+            occurrences[at] += factor * part.occurrences
+        texts, doc_freq = self.texts + sign * other.texts, self.doc_freq + sign * other.doc_freq
         return self._ranked(list(places), label_texts, occurrences, texts, doc_freq)
 
     @classmethod
@@ -144,7 +137,7 @@ class TermCounts:
         texts: int,
         doc_freq: np.ndarray,
     ) -> "TermCounts":
-        order = sorted(range(len(labels)), key=lambda at: (-label_texts[at], labels[at]))
+        order = sorted(np.flatnonzero(label_texts), key=lambda at: (-label_texts[at], labels[at]))
         ranked = tuple(labels[at] for at in order)
         return cls(ranked, label_texts[order], occurrences[order], texts, doc_freq)
 
@@ -152,7 +145,7 @@ class TermCounts:
 def check_model_size(labels: int, width: int) -> None:
     """Refuse a model too large to send to every task."""
     if labels * width > MAX_CELLS:
-        raise ValueError(
+        raise TooLargeError(
             f"{labels:,} labels by {width:,} buckets exceed {MAX_CELLS:,} parameters;"
             " are the text and label columns swapped?"
         )

@@ -2,15 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talante.functions import scores, text
+from talante.cluster import broadcast_if_small
+from talante.functions import hashing, scores, text, vectors
 from talante.operators.classifier import Model
 from talante.operators.vocabulary import bucket_contents
 
 # Evidence is compared at this many decimals, so that the order of sums cannot decide a tie.
 _DECIMALS = 9
+_MAX_CONSTANT_CELLS = 500_000
 
 
 def indicative_buckets(model: Model, corpus: DataFrame, size: int = 25) -> DataFrame:
@@ -39,38 +41,55 @@ def indicative_buckets(model: Model, corpus: DataFrame, size: int = 25) -> DataF
 def explain(model: Model, texts: DataFrame, key: str) -> DataFrame:
     """Per unique `key`: the verdict, the `runner_up`, the `margin` in log odds and the `top_term`.
 
-    The top term is the one that does most to put the winner ahead of the runner-up.
+    The top term is the one that does most to put the winner ahead of the runner-up. It is found
+    within the row, unless the model is too large to be a constant of the plan.
     """
     featurizer = model.featurizer
     log_scores, first, second = F.col("log_scores"), F.col("first"), F.col("second")
     others = F.transform(log_scores, lambda score, at: F.when(at != first, score))
-    terms = (
+    ranked = (
         model.with_log_scores(featurizer.hash_terms(featurizer.with_terms(texts)))
         .withColumn("first", scores.best_index(log_scores))
         .withColumn("others", others)
         .withColumn("second", scores.best_index(F.col("others")))
         .withColumn("margin", F.abs(F.get(log_scores, first) - F.get(log_scores, second)))
-        .select(key, "first", "second", "margin", F.inline_outer(text.tally(F.col("terms"))))
+        .select(key, "first", "second", "margin", text.tally(F.col("terms")).alias("terms"))
     )
-    per_bucket = pa.table(
-        {
-            "bucket": np.arange(featurizer.width, dtype=np.int32),
-            "weights": list((model.log_likelihoods * model.counts.idf).T),
-        }
+    weights = (model.log_likelihoods * model.counts.idf).T
+    with_top_term = _top_term_in_row if weights.size <= _MAX_CONSTANT_CELLS else _top_term_by_join
+    return with_top_term(ranked, weights).select(
+        key,
+        scores.label_at(first, model.labels).alias("predicted_label"),
+        scores.label_at(second, model.labels).alias("runner_up"),
+        "margin",
+        "top_term",
     )
-    lead = F.col("occurrences") * (F.get("weights", first) - F.get("weights", second))
-    weakness = -F.rint(lead * 10**_DECIMALS)
-    strongest = F.min(F.when(lead.isNotNull(), F.struct(weakness, "term")))
+
+
+def _top_term_in_row(ranked: DataFrame, weights: np.ndarray) -> DataFrame:
+    per_bucket = vectors.constant(weights)
+
+    def claim(entry: Column) -> Column:
+        own = per_bucket[hashing.bucket(entry.term, len(weights))]
+        return vectors.once(own, lambda found: _claim(entry, found))
+
+    return ranked.withColumn("top_term", F.array_min(F.transform("terms", claim))["term"])
+
+
+def _top_term_by_join(ranked: DataFrame, weights: np.ndarray) -> DataFrame:
+    table = pa.table({"bucket": np.arange(len(weights), dtype=np.int32), "weights": list(weights)})
+    per_bucket = broadcast_if_small(ranked.sparkSession.createDataFrame(table), weights.size)
     return (
-        featurizer.with_bucket(terms)
-        .join(F.broadcast(texts.sparkSession.createDataFrame(per_bucket)), "bucket", "left")
-        .groupBy(key, "first", "second", "margin")
-        .agg(strongest["term"].alias("top_term"))
-        .select(
-            key,
-            scores.label_at(first, model.labels).alias("predicted_label"),
-            scores.label_at(second, model.labels).alias("runner_up"),
-            "margin",
-            "top_term",
-        )
+        ranked.withColumn("terms", F.explode_outer("terms"))
+        .withColumn("bucket", hashing.bucket(F.col("terms.term"), len(weights)))
+        .join(per_bucket, "bucket", "left")
+        .groupBy(*ranked.drop("terms").columns)
+        .agg(F.min(_claim(F.col("terms"), F.col("weights")))["term"].alias("top_term"))
     )
+
+
+def _claim(entry: Column, weights: Column) -> Column:
+    """What sorts a tallied term by its lead for the winner, strongest first; null without a rival."""
+    lead = entry.occurrences * (F.get(weights, "first") - F.get(weights, "second"))
+    weakness = -F.rint(lead * 10**_DECIMALS)
+    return F.when(lead.isNotNull(), F.struct(weakness, entry.term.alias("term")))

@@ -1,151 +1,121 @@
 """Scoring each part of the data with a model that has not seen it.
 
 The models of all folds, or all weeks, come from one set of sums: each is those of the other parts
-added up. They stay in a table and are joined to the texts, so every text is tokenized once and the
-number of parts has no limit.
+added up. A second pass scores every text within its row, so only totals are ever shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talante.cluster import MAX_CELLS, broadcast_if_small, collect_small, cores, materialize
+from talante.cluster import MAX_CELLS, collect_small, materialize, side_by_side
 from talante.functions import scores
 from talante.functions.periods import utc_week
 from talante.operators.classifier import DEFAULT_SMOOTHING, Model
-from talante.operators.counts import TEXT_BUCKET, cells, sum_cells, training_rows
+from talante.operators.counts import TermCounts, sum_cells, training_rows
 from talante.operators.evaluation import gradable, hits, is_correct
 from talante.operators.features import Featurizer
-from talante.operators.ranking import overall
+
+# Further parts take further passes, so their number has no limit.
+_PARTS_PER_PASS = 16
+# The columns of a part's collected sums.
+_CELLS_PER_SUM = 5
+
+Pool = Callable[[TermCounts], TermCounts]
 
 
 def cross_validate(
     corpus: DataFrame, featurizer: Featurizer, fold: Column, smoothing: float = DEFAULT_SMOOTHING
 ) -> DataFrame:
     """Per `fold`, the accuracy of a model fitted on the other folds, IDF and label set included."""
-    features = materialize(
-        featurizer.with_tf(training_rows(corpus)).select(
-            F.monotonically_increasing_id().alias("row"), fold.alias("part"), "label", "tf"
-        )
-    )
+    features = featurizer.with_tf(training_rows(corpus)).select(fold.alias("part"), "label", "tf")
     sums = materialize(sum_cells(features, "part", "label"))
-    found = collect_small(sums.select("label").distinct(), "labels", MAX_CELLS // featurizer.width)
-    labels = found["label"].to_pylist()
-
-    def of_other_parts(name: str) -> Column:
-        return overall(name, "label", "bucket") - F.col(name)
-
-    taught = _taught(sums, sums, labels, featurizer.width, of_other_parts)
-    return (
-        _score(features, _models(taught, featurizer.width, smoothing), len(labels))
-        .groupBy(F.col("part").alias("fold"))
-        .agg(*hits(), F.avg("confidence").alias("avg_confidence"))
-        .withColumn("accuracy", F.col("correct") / F.col("texts"))
-        .select("fold", "texts", "correct", "accuracy", "avg_confidence")
+    amounts = [F.sum(name).alias(name) for name in ("occurrences", "texts")]
+    overall = collect_small(sums.groupBy("label", "bucket").agg(*amounts), "labels and buckets")
+    everything = TermCounts.from_sums(overall, featurizer.width)
+    passes = _models(sums, everything, lambda own: everything - own, smoothing)
+    totals = _totals(features, passes, *hits(), F.avg("confidence").alias("avg_confidence"))
+    return totals.selectExpr(
+        "part AS fold", "texts", "correct", "correct / texts AS accuracy", "avg_confidence"
     )
 
 
 def backtest_by_week(model: Model, incoming: DataFrame) -> DataFrame:
     """Per week, the hits of `model` as it is and after also learning from all earlier weeks."""
-    frozen = model.score_features(model.featurizer.with_tf(gradable(model, incoming)))
-    features = materialize(
-        frozen.select(
-            F.monotonically_increasing_id().alias("row"),
-            utc_week(F.col("arrived_at")).alias("part"),
-            "label",
-            "tf",
-            F.col("text").isNotNull().alias("teaches"),
-            is_correct().alias("frozen_hit"),
-        )
+    features = model.score_features(model.featurizer.with_tf(gradable(model, incoming))).select(
+        utc_week(F.col("arrived_at")).alias("part"), "text", "label", "tf", is_correct().alias("hit")
     )
-    # The corpus is a part without a week, which sorts before all others.
-    sums = sum_cells(features.where("teaches"), "part", "label").unionByName(
-        model.counts.to_sums(incoming.sparkSession), allowMissingColumns=True
+    # A row without a text is graded but teaches nothing.
+    lessons = features.withColumn("label", F.when(F.col("text").isNotNull(), F.col("label")))
+    learnt = model.counts
+
+    def of_earlier_parts(own: TermCounts) -> TermCounts:
+        nonlocal learnt
+        earlier, learnt = learnt, learnt + own
+        return earlier
+
+    sums = materialize(sum_cells(lessons, "part", "label"))
+    totals = _totals(
+        features,
+        _models(sums, model.counts, of_earlier_parts, model.smoothing),
+        F.count("*").alias("texts"),
+        F.count_if("hit").alias("frozen_correct"),
+        F.count_if(is_correct()).alias("retrained_correct"),
     )
-
-    def of_earlier_parts(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("label", "bucket").orderBy("part")) - F.col(name)
-
-    width = model.counts.width
-    taught = _taught(sums, features, model.labels, width, of_earlier_parts).dropna(subset="part")
-    return (
-        _score(features, _models(taught, width, model.smoothing), len(model.labels))
-        .groupBy(F.col("part").alias("week_start"))
-        .agg(
-            F.count("*").alias("texts"),
-            F.count_if("frozen_hit").alias("frozen_correct"),
-            F.count_if(is_correct()).alias("retrained_correct"),
-        )
+    return totals.withColumnRenamed("part", "week_start")
+
+
+def _models(sums: DataFrame, like: TermCounts, pool: Pool, smoothing: float) -> Iterator[dict]:
+    """For a few parts at a time, in order: the model of what `pool` makes of their own counts."""
+    parts = collect_small(sums.select("part").distinct().orderBy("part"), "parts")[0].to_pylist()
+    cells = _CELLS_PER_SUM * max(len(like.labels), 1) * (like.width + 1)
+    at_once = min(max(MAX_CELLS // cells, 1), _PARTS_PER_PASS)
+    for start in range(0, len(parts), at_once):
+        some, models = parts[start : start + at_once], {}
+        placed = sums.withColumn("part", _place(some)).dropna()
+        collected = collect_small(placed, "pairs of label and bucket")
+        for place, part in enumerate(some):
+            own = TermCounts.from_sums(collected.filter(pc.field("part") == place), like.width)
+            counts = pool(own)
+            featurizer = Featurizer((), like.width)
+            models[part] = Model(featurizer, counts, smoothing) if counts.labels else None
+        yield models
+
+
+def _totals(features: DataFrame, passes: Iterator[dict], *figures: Column) -> DataFrame:
+    """Per `part`, some aggregates over its rows as its own model scores them."""
+
+    def per_part(models: dict) -> DataFrame:
+        return _score(features, models).groupBy("part").agg(*figures)
+
+    totals = per_part({})
+    for models in passes:
+        totals = totals.union(materialize(per_part(models)))
+    return totals
+
+
+def _score(features: DataFrame, models: dict) -> DataFrame:
+    """The rows of some parts with `predicted_label` and `confidence`. Only their own model runs."""
+    trained = {place: model for place, model in enumerate(models.values()) if model}
+    side_by_side(features.sparkSession, lambda model: model.mllib_model, trained.values())
+    rows = features.withColumn("place", _place(list(models))).dropna(subset="place")
+    log_scores, labels = F.lit(None).cast("array<double>"), F.lit(None).cast("array<string>")
+    for place, model in trained.items():
+        is_own = F.col("place") == place
+        rows = model.with_log_scores(rows, into=f"scores_{place}")
+        log_scores = F.when(is_own, F.col(f"scores_{place}")).otherwise(log_scores)
+        labels = F.when(is_own, F.lit(list(model.labels))).otherwise(labels)
+    return rows.withColumn("log_scores", log_scores).withColumns(
+        {
+            "predicted_label": F.get(labels, scores.best_index(F.col("log_scores"))),
+            "confidence": scores.confidence(F.col("log_scores")),
+        }
     )
 
 
-def _taught(
-    sums: DataFrame,
-    parts: DataFrame,
-    labels: Sequence[str],
-    width: int,
-    pooled: Callable[[str], Column],
-) -> DataFrame:
-    """For every part, label and bucket, the sums that the part's model is fitted on."""
-    grid = (
-        parts.select("part")
-        .distinct()
-        .withColumn("label", F.explode(F.lit(list(labels)).cast("array<string>")))
-        .withColumn("bucket", F.explode(F.sequence(F.lit(TEXT_BUCKET), F.lit(width - 1))))
-    )
-    amounts = ("occurrences", "texts")
-    return (
-        sums.unionByName(grid, allowMissingColumns=True)
-        .repartition(cores(sums.sparkSession), "bucket")
-        .groupBy("part", "label", "bucket")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts])
-        .withColumns({name: pooled(name) for name in amounts})
-    )
-
-
-def _models(taught: DataFrame, width: int, smoothing: float) -> DataFrame:
-    """Per part and bucket: what one occurrence adds to each log score, commonest label first.
-
-    `TEXT_BUCKET` adds the log priors and names the `labels`. One task holds one part's model.
-    """
-    is_text = F.col("bucket") == TEXT_BUCKET
-    examples, mass, idf = F.col("examples"), F.col("mass"), F.col("idf")
-    prior = (examples + smoothing) / overall(F.when(is_text, examples + smoothing), "part")
-    likelihood = (mass + smoothing) / (overall(mass, "part", "label") + smoothing * width)
-    corpus_size = overall(F.when(is_text, F.col("texts")), "part")
-    ranked = F.sort_array(F.collect_list(F.struct(-examples, "label", "weight")))
-    return (
-        taught.repartition(cores(taught.sparkSession), "part")
-        .withColumn("idf", F.log((corpus_size + 1) / (overall("texts", "part", "bucket") + 1)))
-        .withColumn("mass", F.col("occurrences") * idf)
-        .withColumn("examples", overall(F.when(is_text, F.col("occurrences")), "part", "label"))
-        .where(examples > 0)
-        .withColumn("weight", F.when(is_text, F.log(prior)).otherwise(idf * F.log(likelihood)))
-        .groupBy("part", "bucket")
-        .agg(ranked["weight"].alias("weights"), F.when(is_text, ranked["label"]).alias("labels"))
-    )
-
-
-def _score(features: DataFrame, models: DataFrame, max_labels: int) -> DataFrame:
-    """Add `predicted_label` and `confidence` to each `row`, by the model of its `part`."""
-    models = materialize(models)
-    size = models.count() * max_labels
-    weights = broadcast_if_small(models.drop("labels"), size)
-    names = broadcast_if_small(models.select("part", "labels").dropna(), size)
-    keep = [name for name in features.columns if name != "tf"]
-    sums = [F.sum(F.col("amount") * F.get("weights", at)) for at in range(max(max_labels, 1))]
-    log_scores = F.col("log_scores")
-    return (
-        cells(features, *keep)
-        .join(weights, ["part", "bucket"], "left")
-        .groupBy(*keep)
-        .agg(F.array(*sums).alias("log_scores"))
-        .join(names, "part", "left")
-        .withColumns(
-            {
-                "predicted_label": F.get("labels", scores.best_index(log_scores)),
-                "confidence": scores.confidence(log_scores),
-            }
-        )
-    )
+def _place(parts: list) -> Column:
+    """Where a row's `part` stands among some parts, or null."""
+    places = [F.when(F.col("part").eqNullSafe(part), at) for at, part in enumerate(parts)]
+    return F.coalesce(*places, F.lit(None).cast("int"))
