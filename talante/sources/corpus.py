@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import broadcast_if_small, materialize, spread, spread_whole_files, work_folder
+from talante.cluster import cores, materialize, spread, work_folder
 from talante.functions import csv_text
 from talante.operators.counts import training_rows
 from talante.operators.ranking import top_per_group
@@ -22,8 +22,9 @@ logger = logging.getLogger(__name__)
 
 # Quoted line breaks can stretch a header over several lines. This many are tried first.
 _HEADER_LINES = 20
-# A broadcast file path takes about as much memory as this many numbers.
-_CELLS_PER_FILE = 32
+# A file up to this size is parsed within one row. A larger one is dealt out in parts of this size.
+_PART_BYTES = 8 * 2**20
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 @dataclass(frozen=True)
@@ -49,29 +50,53 @@ class CsvCorpus:
     records: DataFrame
 
     @classmethod
-    def from_table(cls, files: DataFrame, names: ColumnNames = ColumnNames()) -> "CsvCorpus":
-        """Parse rows of `file_id` and `csv_text`."""
+    def from_table(
+        cls, files: DataFrame, names: ColumnNames = ColumnNames(), key: str = "file_id"
+    ) -> "CsvCorpus":
+        """Parse rows of a `key` and `csv_text`."""
         content = F.col("csv_text")
         layouts = _with_layout(files, csv_text.header(content), names)
         each = F.posexplode_outer(csv_text.records(content)).alias("at", "record")
-        lines = layouts.select("file_id", "text_at", "label_at", each).where(F.col("at") > 0)
-        lines = spread(lines, "file_id", "at")
-        fields = lines.withColumn("fields", csv_text.raw_fields(F.col("record")))
-        records = _pick(fields, "file_id").withColumns(
+        lines = layouts.select(key, "text_at", "label_at", each).where(F.col("at") > 0)
+        fields = spread(lines, key, "at").withColumn("fields", csv_text.raw_fields(F.col("record")))
+        records = _pick(fields, key).withColumns(
             {name: csv_text.unquote(F.col(name)) for name in ("text", "label")}
         )
-        return cls("file_id", _describe(layouts, "file_id"), records)
+        return cls(key, _describe(layouts, key), records)
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, path: str, names: ColumnNames = ColumnNames()
     ) -> "CsvCorpus":
-        """Parse files of any size. Their headers are read first and then joined to the records."""
+        """Parse files of any size. A small one is read whole, so its header needs no join."""
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        whole = files.where(~_is_bulky()).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("content").cast("string").alias("csv_text"),
+        )
+        small = cls.from_table(whole, names, "file")
+        bulk = files.where(_is_bulky()).agg(F.sum(_parts())).first()[0]
+        if not bulk:
+            return small
+        bulky = cls._from_bulky_files(spark, path, names, max(bulk, cores(spark)))
+        return cls("file", small.files.union(bulky.files), small.records.union(bulky.records))
+
+    @classmethod
+    def _from_bulky_files(
+        cls, spark: SparkSession, path: str, names: ColumnNames, partitions: int
+    ) -> "CsvCorpus":
+        """One task parses a file. The one shuffle that deals it out also brings each part its header."""
         layouts = _with_layout(_file_headers(spark, path), F.col("first_record"), names)
-        files, last = layouts.agg(F.count("*"), F.max(F.greatest("text_at", "label_at"))).first()
-        places = layouts.select("file", "text_at", "label_at")
-        records = spread_whole_files(csv_folder.read_fields(spark.read, path, (last or 0) + 1))
-        fields = records.join(broadcast_if_small(places, files * _CELLS_PER_FILE), "file")
+        last = layouts.agg(F.max(F.greatest("text_at", "label_at"))).first()[0] or 0
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        places = layouts.select("file", "text_at", "label_at", every_part).hint("shuffle_hash")
+        records = (
+            csv_folder.read_fields(spark.read, path, last + 1)
+            .where(_is_bulky())
+            .select("file", "fields", (F.monotonically_increasing_id() % _parts()).alias("part"))
+            .repartition(partitions, "file", "part")
+        )
+        fields = records.join(places, ["file", "part"])
         return cls("file", _describe(layouts, "file"), _pick(fields, "file"))
 
     def examples(self) -> DataFrame:
@@ -167,13 +192,25 @@ def _pick(fields: DataFrame, key: str) -> DataFrame:
     return fields.select(key, F.inline(pair))
 
 
+def _is_bulky() -> Column:
+    """Whether a file needs the CSV reader. Spark applies this to its listing, and opens no other."""
+    is_large = F.col("_metadata.file_size") > _PART_BYTES
+    return is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def _parts() -> Column:
+    return F.ceil(F.col("_metadata.file_size") / _PART_BYTES)
+
+
 def _file_headers(spark: SparkSession, path: str, line_count: int = _HEADER_LINES) -> DataFrame:
-    """The `first_record` of each `file`, found in as few of its first lines as will do."""
+    """The `first_record` and the `parts` of each bulky `file`, from as few lines as will do."""
     lines = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .where(_is_bulky())
         .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
         .select(
             F.col("_metadata.file_path").alias("file"),
+            _parts().alias("parts"),
             F.monotonically_increasing_id().alias("serial"),
             "value",
         )
@@ -181,9 +218,9 @@ def _file_headers(spark: SparkSession, path: str, line_count: int = _HEADER_LINE
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
     headers = materialize(
         top_per_group(lines, ["file"], [F.col("serial")], line_count)
-        .groupBy("file")
+        .groupBy("file", "parts")
         .agg(F.count("*").alias("lines"), F.array_join(in_order["value"], "\n").alias("head"))
-        .select("file", "lines", csv_text.header(F.col("head")).alias("first_record"))
+        .select("file", "parts", "lines", csv_text.header(F.col("head")).alias("first_record"))
     )
     quote_left_open = F.regexp_count("first_record", F.lit('"')) % 2 == 1
     if headers.where(quote_left_open & (F.col("lines") == line_count)).isEmpty():

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from talante.functions.csv_text import without_carriage_return
+from talante.functions import csv_text
 from talante.sources.parquet_stream import ANY_FILE_AGE
 
+_RAW = "record"
+
 # RFC 4180 with LF or CRLF line ends. Left to guess the line end, the parser goes by the first break
 # in a file, even a quoted one, and rewrites the breaks inside texts. So records end at LF, a blank
-# CRLF line is skipped as a comment, and the CR after the last field is dropped afterwards.
+# CRLF line is skipped as a comment, and the CR after an unquoted last field is dropped afterwards.
 _DIALECT = {
     "header": True,
     "multiLine": True,
@@ -19,18 +21,23 @@ _DIALECT = {
     # A long unquoted text can have more commas than the default allows, which would stop a stream.
     "maxColumns": 1_000_000,
     "recursiveFileLookup": True,
+    "columnNameOfCorruptRecord": _RAW,
 }
 
 
 def read_fields(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
     """One row per record after the header: its `file`, and its first `width` values as `fields`."""
-    # One more column than asked for shows whether the last wanted field ended the line.
+    # With one more column than asked for, a record that ends in a wanted field counts as malformed.
+    # Spark then also hands it over as written, which shows whether that field was quoted.
     names = [f"field_{at}" for at in range(width + 1)]
-    raw = reader.schema(", ".join(f"{name} string" for name in names)).options(**_DIALECT).csv(path)
+    schema = ", ".join(f"{name} string" for name in [*names, _RAW])
+    raw = reader.schema(schema).options(**_DIALECT).csv(path)
+    as_written = csv_text.raw_fields(F.ltrim(_RAW, F.lit("\r\n")))
     fields = [
-        F.when(F.coalesce(*names[at + 1 :]).isNotNull(), F.col(name)).otherwise(
-            F.nullif(without_carriage_return(F.col(name)), F.lit(""))
-        )
+        F.when(
+            F.col(name).endswith("\r") & ~F.get(as_written, at).startswith('"'),
+            F.nullif(csv_text.without_carriage_return(F.col(name)), F.lit("")),
+        ).otherwise(F.col(name))
         for at, name in enumerate(names[:-1])
     ]
     return raw.select(F.col("_metadata.file_path").alias("file"), F.array(*fields).alias("fields"))
