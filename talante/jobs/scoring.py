@@ -50,12 +50,14 @@ def rescore(log: PredictionLog, model: Model) -> None:
     """Replace every stored verdict by the model's, keeping the old one as `previous_label`.
 
     Each row is scored where it lies and keeps its id, so no join is needed. The new verdicts take
-    over all at once, or not at all.
+    over all at once, or not at all. Running it again with the same model changes nothing.
     """
+    is_done = F.col("rescored_by") == model.digest
+    replaced = F.when(is_done, F.col("previous_label")).otherwise(F.col("predicted_label"))
 
     def with_new_verdicts(rows: DataFrame) -> DataFrame:
-        texts = spread(rows, "prediction_id").withColumn("previous_label", F.col("predicted_label"))
-        return _verdicts(model, texts)
+        history = {"previous_label": replaced, "rescored_by": F.lit(model.digest)}
+        return _verdicts(model, spread(rows, "prediction_id").withColumns(history))
 
     log.rewrite(with_new_verdicts, same_count=True)
 

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import small_table
+from talante.cluster import TooLargeError, lookup, small_table
 from talante.functions.periods import HOUR
+from talante.operators.arrivals import stray_label_sources
 from talante.operators.classifier import DEFAULT_SMOOTHING, Model, fit
-from talante.operators.evaluation import gradable
+from talante.operators.evaluation import gradable, is_correct
 from talante.operators.features import Featurizer
 from talante.operators.tuning import compare
 from talante.sources.corpus import ColumnNames, read_examples
@@ -17,6 +18,7 @@ from talante.sources.model_store import ModelStore
 _CONTEST_SCHEMA = (
     "candidate string, training_rows bigint, texts bigint, correct bigint, promoted boolean"
 )
+_SUSPECTS = 10
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,7 @@ def fit_on_corpus(
     spark: SparkSession, corpus_path: str, settings: TrainingSettings = TrainingSettings()
 ) -> Model:
     """Train on all complete records of the CSV files or the table at a location."""
-    examples = read_examples(spark, corpus_path, settings.columns)
-    return fit(examples, settings.featurizer, settings.smoothing)
+    return _fit(read_examples(spark, corpus_path, settings.columns), settings)
 
 
 def train(
@@ -48,6 +49,31 @@ def train(
     return store.load()
 
 
+def train_and_review(
+    spark: SparkSession,
+    corpus_path: str,
+    model_path: str,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
+    """Like `train`, and give per file and label how far the saved model agrees with its examples.
+
+    A file that the model often contradicts is probably labelled badly.
+    """
+    examples = read_examples(spark, corpus_path, settings.columns)
+    store = ModelStore(spark, model_path)
+    store.save(_fit(examples, settings))
+    return (
+        store.load()
+        .score(examples)
+        .groupBy(*examples.drop("text").columns)
+        .agg(
+            F.count("*").alias("examples"),
+            F.count_if(is_correct()).alias("agreed"),
+            F.avg("confidence").alias("avg_confidence"),
+        )
+    )
+
+
 def retrain_and_promote(
     store: ModelStore, incoming: DataFrame, recent_hours: int = 14 * 24
 ) -> DataFrame:
@@ -55,18 +81,37 @@ def retrain_and_promote(
 
     The 'current' and the 'retrained' model are graded on the hand-labelled texts of the last
     `recent_hours` of `incoming`, which neither has seen. Returns one row for each.
+
+    A promoted model is saved with the deliveries that it has learnt, each known by its arrival and
+    its `file_name`. So a later run learns none twice, and still learns one that was loaded late.
     """
     current = store.load()
     arrival = F.unix_micros("arrived_at")
     newest = incoming.agg(F.max(arrival)).first()[0] or 0
     is_recent = arrival >= newest - recent_hours * HOUR * 1_000_000
-    retrained = current.updated(gradable(current, incoming.where(~is_recent)))
+    delivery = [name for name in ("arrived_at", "file_name") if name in incoming.columns]
+    lessons, learnt = gradable(current, incoming.where(~is_recent)), store.learnt(current)
+    deliveries = lessons.select(*delivery)
+    if learnt is not None:
+        lessons, deliveries = lessons.join(lookup(learnt), delivery, "anti"), deliveries.union(learnt)
+    retrained = current.updated(lessons)
     old, new = compare([current, retrained], incoming.where(is_recent)).collect()
     promoted = new.correct > old.correct
     if promoted:
-        store.save(retrained)
+        store.save(retrained, learnt=deliveries.distinct())
     rows = [
         ("current", current.counts.texts, old.texts, old.correct, False),
         ("retrained", retrained.counts.texts, new.texts, new.correct, promoted),
     ]
     return small_table(incoming.sparkSession, rows, _CONTEST_SCHEMA)
+
+
+def _fit(examples: DataFrame, settings: TrainingSettings) -> Model:
+    """Train, or else say which files supply the labels that make the model too large."""
+    try:
+        return fit(examples, settings.featurizer, settings.smoothing)
+    except TooLargeError as error:
+        for file in examples.drop("text", "label").columns:
+            suspects = stray_label_sources(examples, file).take(_SUSPECTS)
+            error.add_note(f"The files with the most labels of their own: {dict(suspects)}")
+        raise

@@ -5,18 +5,19 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from talante.operators.classifier import Model
 from talante.operators.counts import TermCounts
 from talante.operators.features import Featurizer
-from talante.sources.folders import Version, Versions
+from talante.sources.folders import Folder, Version, Versions
 
 _SCHEMA = (
     "letters string, stop_words array<string>, width int, word_pairs boolean, smoothing double,"
     " labels array<string>, label_texts array<double>, occurrences array<array<double>>,"
     " texts bigint, doc_freq array<bigint>"
 )
+_LEARNT = "_learnt/rows"
 
 
 class ModelStore:
@@ -35,8 +36,11 @@ class ModelStore:
         """The number and note of the current model, or None if none was saved."""
         return self._versions.latest()
 
-    def save(self, model: Model, note: dict | None = None) -> Model:
-        """Make `model` the current one, and return it with its version number."""
+    def save(self, model: Model, note: dict | None = None, learnt: DataFrame | None = None) -> Model:
+        """Make `model` the current one, and return it with its version number.
+
+        `learnt` is a table that tells which input it has learnt from, to be saved with it.
+        """
         featurizer, counts = model.featurizer, model.counts
         fields = {
             "letters": featurizer.letters,
@@ -51,8 +55,18 @@ class ModelStore:
             "doc_freq": counts.doc_freq,
         }
         row = self._spark.createDataFrame(pa.Table.from_pylist([fields]), _SCHEMA)
-        version = self._versions.publish(lambda draft: row.write.parquet(draft.path), note)
-        return replace(model, version=version.number)
+
+        def fill(draft: Folder) -> None:
+            row.write.parquet(draft.path)
+            if learnt is not None:
+                learnt.write.parquet((draft / _LEARNT).path)
+
+        return replace(model, version=self._versions.publish(fill, note).number)
+
+    def learnt(self, model: Model) -> DataFrame | None:
+        """The table that was saved with a model of this store, if any."""
+        folder = self._versions.folder(model.version) / _LEARNT
+        return self._spark.read.parquet(folder.path) if folder.exists() else None
 
     def load(self) -> Model:
         """The current model. A missing or damaged one is an error."""

@@ -165,3 +165,18 @@ def test_the_saved_model_changes_only_on_promotion(spark, model, tmp_path, older
         [("current", 4, 1, 0, False), ("retrained", 7, 1, int(promoted), promoted)],
     )
     assert store.load().counts.texts == (7 if promoted else 4)
+
+
+def test_retraining_learns_each_delivery_once_even_a_late_one(spark, model, tmp_path):
+    store = ModelStore(spark, tmp_path)
+    store.save(model)
+    rows = [("old", "broken", "neg", -1)] * 3 + [("new", "broken", "neg", 336 * 3600)]
+    late = [("late", "leaky", "neg", -9)] * 4 + [("new", "leaky good", "neg", 336 * 3600)]
+
+    def training_rows(rows):
+        incoming = small_table(spark, rows, "file_name string, text string, label string, at bigint")
+        contest = retrain_and_promote(store, incoming.selectExpr("*", "timestamp(at) AS arrived_at"))
+        return [row.training_rows for row in contest.collect()]
+
+    runs = [training_rows(incoming) for incoming in (rows, rows, rows + late, rows + late)]
+    assert runs == [[4, 7], [7, 7], [7, 11], [11, 11]]

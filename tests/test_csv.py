@@ -1,16 +1,21 @@
 """CSV files in a table, in a folder and on a stream, against Python's csv module."""
 
 import csv
+import gzip
 import io
 import logging
 import random
+import re
 
 import pytest
 
 from talante.cluster import small_table
+from talante.jobs.training import fit_on_corpus
+from talante.operators import counts
+from talante.sources import corpus as corpus_module
 from talante.sources.corpus import ColumnNames, CsvCorpus, read_examples, select_columns
 from talante.streaming import landing
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -18,7 +23,7 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def awkward_files(count=60):
     """Made-up files with every kind of quoting, line end and uneven record."""
     dice = random.Random(3)
-    pieces = ["a", "ñ", " ", ",", '"', "\\", "\n", "\r\n", "\rx", "#", "🙂", "\N{LINE SEPARATOR}"]
+    pieces = ["a", "ñ", " ", ",", '"', "\\", "\n", "\r\n", "\r", "#", "🙂", "\N{LINE SEPARATOR}"]
 
     def field():
         value = "".join(dice.choices(pieces, k=dice.randint(0, 4)))
@@ -50,6 +55,12 @@ def in_folder(spark, tmp_path, files, names=ColumnNames()):
     return CsvCorpus.from_folder(spark, write_files(tmp_path / "corpus", files), names)
 
 
+def in_bulky_files(spark, tmp_path, files):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_module, "_PART_BYTES", 20 if len(files) < 10 else 250)
+        return in_folder(spark, tmp_path, files)
+
+
 def write_files(folder, files):
     folder.mkdir()
     for number, text in enumerate(files):
@@ -57,7 +68,7 @@ def write_files(folder, files):
     return str(folder)
 
 
-@pytest.mark.parametrize("open_corpus", [in_table, in_folder])
+@pytest.mark.parametrize("open_corpus", [in_table, in_folder, in_bulky_files])
 def test_corpus_records(spark, tmp_path, open_corpus):
     files = awkward_files()
     records = open_corpus(spark, tmp_path, files).records.select("text", "label")
@@ -73,7 +84,7 @@ def test_stream_records(spark, tmp_path):
     assert_rows(table.read().select("text", "label"), expected)
 
 
-@pytest.mark.parametrize("open_corpus", [in_table, in_folder])
+@pytest.mark.parametrize("open_corpus", [in_table, in_folder, in_bulky_files])
 def test_columns_by_name_else_by_position(spark, tmp_path, open_corpus, caplog):
     headers = {
         "id,SENTIMIENTO,Texto": ("Texto", "SENTIMIENTO", True, 1, 1),
@@ -115,3 +126,24 @@ def test_a_parquet_corpus_is_read_as_it_is(spark, odd_dir):
     path = f"{odd_dir}/labelled_texts.parquet"
     complete = spark.read.parquet(path).dropna().drop("example_id")
     assert_rows(read_examples(spark, path), rows_of(complete))
+
+
+def test_a_bulky_file_is_shuffled_once_and_never_by_file_alone(spark, tmp_path):
+    records = in_bulky_files(spark, tmp_path, ["a,b\n" + "x,y\n" * 200]).records
+    shuffles = re.findall(r"Input .*fields#.*\nArguments: hashpartitioning\((.*)", plan_of(records))
+    assert len(shuffles) == 1 and re.match(r"file#\d+, part#", shuffles[0])
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+def test_compressed_and_plain_files_side_by_side(spark, tmp_path):
+    folder = write_files(tmp_path / "corpus", ["a,b\nplain,1"])
+    (tmp_path / "corpus/more.csv.gz").write_bytes(gzip.compress(b"sentimiento,texto\n2,packed"))
+    assert_rows(read_examples(spark, folder).drop("file"), [("plain", "1"), ("packed", "2")])
+
+
+def test_a_refused_training_names_the_files_with_the_stray_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counts, "MAX_CELLS", 10 * 2048)
+    swapped = "a,b\n" + "".join(f"pos,comment {number}\n" for number in range(12))
+    folder = write_files(tmp_path / "corpus", ["a,b\nx,pos", "a,b\ny,pos", swapped])
+    with pytest.raises(ValueError, match=r"of their own: \{'\S+/002.csv': 12\}"):
+        fit_on_corpus(spark, folder)
