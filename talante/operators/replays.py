@@ -1,101 +1,135 @@
 """Finding batches that a sink without replay protection wrote more than once.
 
-Old rows carry no batch number, and equal texts alone prove nothing, since people repeat
-themselves. What gives a replay away is a whole burst of writes that comes again soon after, with
-exactly the same texts, verdicts and confidences.
+Old rows carry no batch number, other writers are busy in the same milliseconds, and equal texts
+alone prove nothing, since people repeat themselves. What gives a replay away is that rows written
+together all come again after the same delay, with the same text, verdict and confidence. Each such
+candidate is weighed by how unlikely it is by chance, and gets a `grade`:
+
+- 'certain': two or more different rows, too rare to recur together by chance. Only these are purged.
+- 'likely': all that was written at one moment, two or more different rows, but common ones.
+- 'undecided': as striking, but only one distinct row, which may be a retry, or after a long delay,
+  which may be a file sent again.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talante.cluster import lookup, materialize
-from talante.functions import periods
-from talante.functions.sketches import fingerprint
 from talante.operators.statistics import SUBTOTALS, subtotals
 
+# The origins of the library's own writers, which never write a batch twice.
+EXACTLY_ONCE = ("stream", "request", "backfill")
+
+_SECOND_MS = 1000
+_HOUR_MS = 3_600_000
+# A row is paired with this many earlier writes of its content. Rows too common to reach their
+# original that way are matched afterwards, once rarer ones have shown where it is.
+_LOOK_BACK = 3
+# How many certain replays chance may produce in a whole log.
+_FALSE_ALARMS = 0.01
+
+
+@dataclass(frozen=True)
+class ReplaySettings:
+    """The longest pause between two writes of a batch, and the longest that a restart takes."""
+
+    pause_ms: int = 2
+    max_delay_minutes: int = 30
 
-def bursts(log: DataFrame, pause_ms: int = 2) -> DataFrame:
-    """The runs of writes at most `pause_ms` apart, with their size and a fingerprint of their rows.
 
-    The fingerprint is a sum of row hashes, so it ignores order and ids and is built up in each
-    task before the shuffle, however large the batch.
+def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> DataFrame:
+    """The possible replays, each with its `grade`, its `evidence` in nats and its `matched` rows.
+
+    It was written from `started` to `ended`, between `min_delay` and `max_delay` after an original
+    that lasted from `first_started` to `first_ended`. All of these are in milliseconds.
     """
-    instants = (
-        log.where(F.col("scored_at").isNotNull())
-        .groupBy(F.col("scored_at").alias("started_at"))
-        .agg(
-            F.count("*").alias("predictions"),
-            fingerprint("text", "predicted_label", "confidence").alias("fingerprint"),
-        )
-        .withColumn("ended_at", F.col("started_at"))
+    writes = materialize(_examined(log).groupBy("content", "at").agg(F.count("*").alias("rows")))
+    total, duration = writes.agg(F.sum("rows"), F.max("at") - F.min("at")).first()
+    total, pause = total or 1, settings.pause_ms
+    # Runs are found within each second, then within shifted seconds, which mends those it had cut.
+    runs = _merge_runs(_merge_runs(_recurrences(writes, total), 0, pause), _SECOND_MS // 2, pause)
+    in_between = F.greatest(F.col("min_delay") * (total / (duration or 1)), F.lit(1))
+    runs = (
+        runs.where(F.col("started") - F.col("first_ended") > 2 * pause)
+        .withColumn("evidence", F.col("rarity") - F.log(in_between))
+        .where((F.col("matched") > 1) | (F.col("evidence") >= math.log(total) / 2))
     )
-    # Runs are found within each minute, then once more within days that start off the minute,
-    # which mends those that the turn of a minute had cut.
-    start = F.col("started_at")
-    by_minute = _merge_runs(instants.withColumn("span", periods.slot(start, 60)), pause_ms)
-    offset_day = periods.slot(start + F.expr("INTERVAL 30 SECONDS"), periods.DAY)
-    return _merge_runs(by_minute.withColumn("span", offset_day), pause_ms)
+    crowded = _with_crowds(materialize(runs), writes, pause)
+
+    # The more rows were written at the two moments, the more ways there are for some to match.
+    share = F.least(F.col("matched") / F.col("crowd"), F.lit(1.0))
+    choices = -F.col("crowd") * (share * F.log(share) + F.nvl((1 - share) * F.log1p(-share), F.lit(0)))
+    evidence = F.col("evidence") - (F.col("contents") - 1) * F.log("first_crowd") - choices
+    is_whole = F.col("matched") >= F.greatest("crowd", "first_crowd", F.lit(2))
+    is_batch = F.col("varied") & (F.col("min_delay") <= settings.max_delay_minutes * 60_000)
+    grade = (
+        F.when(is_batch & (evidence >= math.log(total / _FALSE_ALARMS)), "certain")
+        .when(is_batch & is_whole, "likely")
+        .when(is_whole | (evidence >= math.log(total) - 1), "undecided")
+    )
+    graded = crowded.withColumns({"grade": grade, "evidence": evidence}).dropna(subset="grade")
+    # A batch that was written three times matches both earlier copies. The grades sort by name.
+    best = F.min_by(F.struct(*graded.columns), F.struct("grade", "min_delay"))
+    return graded.groupBy("started").agg(best.alias("best")).select("best.*")
 
 
-def replayed_batches(
-    log: DataFrame, max_delay_minutes: int = 30, min_rows: int = 2, pause_ms: int = 2
+def surplus_rows(
+    log: DataFrame, replays: DataFrame, settings: ReplaySettings = ReplaySettings()
 ) -> DataFrame:
-    """The bursts that repeat an earlier one, which started at `first_written_at`.
+    """The `prediction_id` of each row that one of some candidates repeats, and when that `started`.
 
-    Single rows are not counted by default, because they cannot be told from two people giving the
-    same stock answer.
+    Rows that others wrote at the same time have no counterpart in the original, and are spared.
     """
-    # A stock batch may recur all the time, so copies are compared per time slot. Each batch also
-    # goes into the slot after its own, where a replay of it could fall.
-    limit = max_delay_minutes * 60
-    own_slot = periods.slot(F.col("started_at"), limit)
-    copies = Window.partitionBy("fingerprint", "predictions", "slot").orderBy("started_at")
-    delay = periods.seconds_between(F.col("first_written_at"), F.col("started_at"))
+    near = _examined(log).join(lookup(_moments(replays, settings.pause_ms)), "at")
+    first_at = F.col("at") - F.when(F.col("is_replay"), F.col("min_delay")).otherwise(0)
+    moment = F.when(F.col("min_delay") == F.col("max_delay"), first_at).otherwise(0)
+    same = ["started", "content", "moment"]
+    near = materialize(near.withColumn("moment", moment).select(*same, "is_replay", "prediction_id"))
+    counts = near.groupBy(*same).agg(
+        F.count_if("is_replay").alias("again"), F.count_if(~F.col("is_replay")).alias("originals")
+    )
+    # Equal rows need to meet only where some of them are to stay.
+    alone = F.when(F.col("again") <= F.col("originals"), F.col("prediction_id"))
+    place = F.row_number().over(Window.partitionBy(*same, alone).orderBy("prediction_id"))
     return (
-        bursts(log, pause_ms)
-        .where(F.col("predictions") >= min_rows)
-        .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-        .withColumn("first_written_at", F.lag("started_at").over(copies))
-        .where((F.col("slot") == own_slot) & (delay <= limit))
-        .select("first_written_at", "started_at", "ended_at", "predictions")
+        near.where("is_replay")
+        .join(counts.where("originals > 0"), same)
+        .withColumn("place", place)
+        .where("place <= originals")
+        .groupBy("prediction_id")
+        .agg(F.min("started").alias("started"))
     )
 
 
-def mark(log: DataFrame, replays: DataFrame) -> DataFrame:
-    """The log, with whether each row was `replayed`."""
-    minutes = F.sequence(periods.slot(F.col("started_at"), 60), periods.slot(F.col("ended_at"), 60))
-    spans = replays.select("started_at", "ended_at", F.explode(minutes).alias("minute"))
-    time = F.col("scored_at")
-    same_minute = periods.slot(time, 60) == F.col("minute")
-    within = same_minute & time.between(F.col("started_at"), F.col("ended_at"))
-    marked = log.join(lookup(spans), within, "left")
-    return marked.select(*log.columns, F.col("minute").isNotNull().alias("replayed"))
+def audit(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> DataFrame:
+    """The replayed batches and what they do to the statistics, in four kinds of row by `scope`.
 
-
-def without_replays(log: DataFrame) -> DataFrame:
-    """The log with only the first copy of each batch."""
-    return mark(log, replayed_batches(log)).where(~F.col("replayed")).drop("replayed")
-
-
-def audit(log: DataFrame) -> DataFrame:
-    """The replayed batches and what they do to the statistics, in three kinds of row by `scope`.
-
-    'batch': a replay, with `first_written_at`, `replayed_at` and its rows as `surplus`.
+    'batch': a certain or likely replay, with `first_written_at`, `replayed_at` and its rows as
+    `surplus`. 'undecided': the same for a candidate that is not counted.
     'label' and 'log': the `predictions` of one label or of all, their `surplus`, the `inflation`
     over the true count, and the mean confidence as logged and without the replays.
     """
-    replays = materialize(replayed_batches(log))
-    batches = replays.select(
-        F.lit("batch").alias("scope"),
-        "first_written_at",
-        F.col("started_at").alias("replayed_at"),
-        F.col("predictions").alias("surplus"),
+    found = materialize(candidates(log, settings))
+    is_counted = F.col("grade") != "undecided"
+    repeated = materialize(surplus_rows(log, found.where(is_counted), settings))
+    batches = found.join(repeated.groupBy("started").count(), "started", "left").select(
+        F.when(is_counted, "batch").otherwise("undecided").alias("scope"),
+        F.timestamp_millis("first_started").alias("first_written_at"),
+        F.timestamp_millis("started").alias("replayed_at"),
+        F.coalesce("count", "matched").alias("surplus"),
+        "grade",
+        "evidence",
     )
+    ids = lookup(repeated.select("prediction_id", F.lit(True).alias("replayed")))
+    marked = log.join(ids, "prediction_id", "left").fillna({"replayed": False})
     logged = {name: F.sum(name) for name in SUBTOTALS}
     true = {name: F.sum(F.when(~F.col("replayed"), F.col(name))) for name in SUBTOTALS}
     surplus = logged["predictions"] - true["predictions"]
     effects = (
-        subtotals(mark(log, replays), "predicted_label", "replayed")
+        subtotals(marked, "predicted_label", "replayed")
         .rollup("predicted_label")
         .agg(
             F.when(F.grouping("predicted_label") == 0, "label").otherwise("log").alias("scope"),
@@ -109,19 +143,98 @@ def audit(log: DataFrame) -> DataFrame:
     return batches.unionByName(effects, allowMissingColumns=True)
 
 
-def _merge_runs(runs: DataFrame, pause_ms: int) -> DataFrame:
-    """Merge the runs of each `span` that follow one another within the pause."""
-    in_order = Window.partitionBy("span").orderBy("started_at")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+def _examined(log: DataFrame) -> DataFrame:
+    """The id, the hash of the `content` and the millisecond `at` of each row that may be replayed."""
+    if "origin" in log.columns:
+        log = log.where(F.col("origin").isNull() | ~F.col("origin").isin(*EXACTLY_ONCE))
+    # As JSON, because a plain hash skips nulls and so would not see which column they are in.
+    content = F.xxhash64(F.to_json(F.struct("text", "predicted_label", "confidence")))
+    return log.dropna(subset="scored_at").select(
+        "prediction_id", content.alias("content"), F.unix_millis("scored_at").alias("at")
+    )
+
+
+def _recurrences(writes: DataFrame, total: int) -> DataFrame:
+    """Each write paired with the last few of its content, as runs of one.
+
+    A stock answer is followed hour by hour, and each hour is told only the last writes before it.
+    """
+    by_hour = writes.withColumn("hour", F.floor(F.col("at") / _HOUR_MS))
+    in_hour = Window.partitionBy("content", "hour").orderBy("at")
+    write = F.struct("at", "rows")
+    followed = by_hour.withColumns(
+        {
+            "recent": F.collect_list(write).over(in_hour.rowsBetween(-_LOOK_BACK, 0)),
+            "so_far": F.sum("rows").over(in_hour),
+            "is_last": F.lead("at").over(in_hour).isNull(),
+        }
+    )
+    hours = Window.partitionBy("content")
+    earlier = F.collect_list("recent").over(hours.orderBy("hour").rowsBetween(-_LOOK_BACK, -1))
+    handed_on = followed.where("is_last").select(
+        "content", "hour", F.flatten(earlier).alias("earlier"), F.sum("so_far").over(hours).alias("ever")
+    )
+    before = F.slice(F.reverse(F.concat("earlier", "recent")), 2, _LOOK_BACK)
+    return (
+        followed.join(handed_on.where("ever > 1"), ["content", "hour"])
+        .select("content", "at", "rows", "ever", F.explode(before).alias("first"))
+        .groupBy(F.col("at").alias("started"), F.col("first.at").alias("first_started"))
+        .agg(
+            F.sum(F.least("rows", "first.rows")).alias("matched"),
+            F.count("*").alias("contents"),
+            F.sum(F.log(total / (F.col("ever") - 1))).alias("rarity"),
+            F.min("content").alias("min_content"),
+            F.max("content").alias("max_content"),
+        )
+        .withColumns({"ended": F.col("started"), "first_ended": F.col("first_started")})
+        .withColumns(dict.fromkeys(("min_delay", "max_delay"), F.expr("started - first_started")))
+    )
+
+
+def _merge_runs(runs: DataFrame, shift_ms: int, pause_ms: int) -> DataFrame:
+    """Merge the runs of each second that have about the same delay and follow one another."""
+
+    def numbered(begin: str, end: str, gap: int, *within: str) -> Column:
+        in_order = Window.partitionBy(*within).orderBy(begin)
+        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return F.count_if(F.col(begin) - reach > gap).over(in_order)
+
+    lowest = ("started", "first_started", "min_delay", "min_content")
+    highest = ("ended", "first_ended", "max_delay", "max_content")
     return (
-        runs.withColumn("pause", pause)
-        .withColumn("run", F.count_if(F.col("pause") > pause_ms * 1000).over(in_order))
-        .groupBy("span", "run")
+        runs.withColumn("second", F.floor((F.col("started") + shift_ms) / _SECOND_MS))
+        .withColumn("delay", numbered("min_delay", "max_delay", pause_ms, "second"))
+        .withColumn("run", numbered("started", "ended", pause_ms, "second", "delay"))
+        .groupBy("second", "delay", "run")
+        .agg(
+            *[F.min(name).alias(name) for name in lowest],
+            *[F.max(name).alias(name) for name in highest],
+            *[F.sum(name).alias(name) for name in ("matched", "contents", "rarity")],
+        )
+        .withColumn("varied", F.col("min_content") < F.col("max_content"))
+        .drop("second", "delay", "run")
+    )
+
+
+def _moments(runs: DataFrame, pause_ms: int) -> DataFrame:
+    """Each millisecond `at` within a pause of a run or of its original, and which of the two."""
+    sides = "stack(2, true, started, ended, false, first_started, first_ended) AS (is_replay, a, b)"
+    return (
+        runs.selectExpr("started", "min_delay", "max_delay", sides)
+        .withColumn("at", F.explode(F.sequence(F.col("a") - pause_ms, F.col("b") + pause_ms)))
+        .drop("a", "b")
+    )
+
+
+def _with_crowds(runs: DataFrame, writes: DataFrame, pause_ms: int) -> DataFrame:
+    """Add how many rows were written around each run, its `crowd`, and around its original."""
+    crowds = (
+        _moments(runs, pause_ms)
+        .join(writes.groupBy("at").agg(F.sum("rows").alias("rows")), "at")
+        .groupBy("started", "min_delay")
         .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("fingerprint").alias("fingerprint"),
-            F.sum("predictions").alias("predictions"),
+            F.sum(F.when(F.col("is_replay"), F.col("rows"))).alias("crowd"),
+            F.sum(F.when(~F.col("is_replay"), F.col("rows"))).alias("first_crowd"),
         )
-        .drop("span", "run")
     )
+    return runs.join(crowds, ["started", "min_delay"])

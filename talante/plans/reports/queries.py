@@ -117,7 +117,7 @@ def repeated_text_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that were written twice after a crash, and how they distort the statistics."""
-    return replays.audit(Tables(spark, data_dir).log())
+    return replays.audit(Tables(spark, data_dir).stored_log.read())
 
 
 def logged_accuracy_audit(spark: SparkSession, data_dir: str) -> DataFrame:

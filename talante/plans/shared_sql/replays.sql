@@ -19,10 +19,4 @@ numbered_writes AS (
     FROM bursts
     WHERE surplus > 1
     QUALIFY first_written_at >= replayed_at - to_minutes(30)
-), marked AS (
-    SELECT
-        *,
-        prediction_id IN (SELECT prediction_id FROM numbered_writes JOIN replays USING (burst))
-            AS replayed
-    FROM prediction_log
 )

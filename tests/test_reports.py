@@ -144,7 +144,9 @@ def test_replays_are_told_from_honest_repeats(spark):
     first, second = start + timedelta(seconds=45.5), start + timedelta(seconds=100)
     batches = report.where("scope = 'batch'").select("first_written_at", "replayed_at", "surplus")
     assert_rows(batches, [(start, first, 3), (first, second, 3)])
-    effects = report.where("scope <> 'batch'").select(
+    undecided = report.where("scope = 'undecided'").select("replayed_at", "surplus")
+    assert_rows(undecided, [(start + timedelta(seconds=s), n) for s, n in ((20, 1), (90_000, 3))])
+    effects = report.where("scope IN ('label', 'log')").select(
         "scope", "predicted_label", "predictions", "surplus", "inflation", "true_confidence"
     )
     assert_rows(
