@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from talante import session
 from talante.cluster import small_table, spread
 from talante.functions.stop_words import spanish_stop_words
-from talante.jobs import exchange, scoring, service, training
+from talante.jobs import exchange, purging, scoring, service, training
 from talante.jobs.dashboard import Dashboard
 from talante.jobs.monitoring import LogMonitors
 from talante.operators import listing, statistics
@@ -124,6 +124,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Move the batches that were certainly written twice from the log to the output."""
+    purging.purge_replays(PredictionLog(spark, args.log), args.output)
+
+
 def _rescore(spark: SparkSession, args: Namespace) -> None:
     """Replace every stored verdict by that of the saved model."""
     scoring.rescore(PredictionLog(spark, args.log), ModelStore(spark, args.model).load())
@@ -135,8 +140,9 @@ def _share(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the dashboard's tables and print their folder."""
-    print(Dashboard(spark, args.output).refresh(PredictionLog(spark, args.log).records()))
+    """Refresh the dashboard's tables and print their folder, which is the same every time."""
+    records = PredictionLog(spark, args.log).records()
+    print(Dashboard(spark, args.output).refresh(records, with_log=args.with_log))
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -212,11 +218,13 @@ def _parser() -> ArgumentParser:
         lists.add_argument("--label", help="only this sentiment")
 
     command(_stats, "log")
-    command(_dashboard, "log", "output")
+    dashboard = command(_dashboard, "log", "output")
+    dashboard.add_argument("--with-log", action="store_true", help="also publish all predictions")
     command(_monitor, "log", "output")
     command(_export, "log", "output")
     command(_import, "dump", "log", "output")
     command(_compact, "log")
+    command(_purge, "log", "output")
     command(_rescore, "log", "model")
     command(_share, "model", "output")
     query = command(_query, "data")

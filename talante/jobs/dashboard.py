@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from talante.cluster import materialize, side_by_side
 from talante.functions.periods import utc_date
 from talante.operators import listing, statistics
-from talante.sources.folders import Folder, Versions
+from talante.sources.folders import Folder
 from talante.sources.prediction_log import RECORD_COLUMNS, RECORD_SCHEMA
 
 VISUALS = {
@@ -16,16 +16,26 @@ VISUALS = {
     "kpi": "predictions bigint, confidence double",
 }
 
+_CURRENT = "current"
+
 
 class Dashboard:
-    """One Parquet table per visual. A refresh replaces all four at once."""
+    """One plain Parquet table per visual, at `<path>/current/<visual>`, for any reporting tool.
+
+    A refresh is written aside and then takes the place of all earlier tables at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._root = Folder(spark, path)
+        self._current = self._root / _CURRENT
+        self._earlier = self._root / "earlier"
+
+    def refresh(self, log: DataFrame, latest: int = 100, with_log: bool = False) -> str:
+        """Publish the four tables for one state of the log, and return their folder.
 
-    def refresh(self, log: DataFrame, latest: int = 100) -> str:
-        """Publish the four tables for one state of the log, and return their folder."""
+        `with_log` adds a copy of all its rows as the table `log`.
+        """
         day = utc_date(F.col("scored_at")).alias("scored_on")
         daily = materialize(statistics.subtotals(log, day, "predicted_label"))
         sums = [F.sum(name).alias(name) for name in statistics.SUBTOTALS]
@@ -40,25 +50,28 @@ class Dashboard:
                 F.col("total").alias("predictions"), F.col("avg_confidence").alias("confidence")
             ),
         }
+        if with_log:
+            tables["log"] = log.select(*RECORD_COLUMNS)
 
         def fill(draft: Folder) -> None:
-            def write(visual: str) -> None:
-                tables[visual].write.parquet((draft / visual).path)
+            def write(name: str) -> None:
+                tables[name].write.parquet((draft / name).path)
 
             side_by_side(self._spark, write, tables)
 
-        return self._versions.publish(fill).folder.path
+        self._root.republish(_CURRENT, fill, self._earlier)
+        return self._current.path
 
     def read(self) -> dict[str, DataFrame]:
-        """The table of each visual from the last refresh; empty tables before the first."""
-        version = self._versions.latest()
+        """The table of each visual, until the next refresh; empty tables before the first."""
+        published = self._current.exists()
         return {
             visual: self._spark.read.schema(schema).parquet(
-                *([(version.folder / visual).path] if version else [])
+                *([(self._current / visual).path] if published else [])
             )
             for visual, schema in VISUALS.items()
         }
 
     def superseded(self) -> list[str]:
         """The folders of the earlier refreshes, for a retention job to delete."""
-        return self._versions.superseded()
+        return [(self._earlier / name).path for name in self._earlier.children()]

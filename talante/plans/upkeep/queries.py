@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talante.cluster import work_folder
-from talante.jobs import exchange, scoring
+from talante.jobs import exchange, purging, scoring
 from talante.jobs.dashboard import Dashboard
-from talante.operators.replays import without_replays
 from talante.sources import documents
 from talante.sources.prediction_log import RECORD_COLUMNS, PredictionLog
 from talante.sources.tables import Tables
+from talante.streaming import corrections
 from talante.streaming.scoring import score_texts
 
 
@@ -52,6 +52,27 @@ def import_store_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select(*RECORD_COLUMNS, F.coalesce("origin", F.lit("log")).alias("origin"))
 
 
+def publish_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds at the log's published address after an import."""
+    tables = Tables(spark, data_dir)
+    log, dashboard = _working_copy(tables), Dashboard(spark, work_folder(spark, "published"))
+    address = dashboard.refresh(log.records(), with_log=True)
+    exchange.import_dump(tables.texts("store_dump"), log, work_folder(spark, "invalid-lines"))
+    dashboard.refresh(log.records(), with_log=True)
+    return spark.read.parquet(f"{address}/log")
+
+
+def stream_store_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's daily statistics, kept right while the store's exports overwrite predictions."""
+    tables = Tables(spark, data_dir)
+    statistics = corrections.DailyStatistics(spark, work_folder(spark, "daily"))
+    invalid = corrections.invalid_lines(spark, work_folder(spark, "invalid-lines"))
+    lines, log = tables.stream("store_dump"), _working_copy(tables)
+    job = corrections.follow_exports(lines, log, statistics, invalid)
+    job.drain(work_folder(spark, "checkpoint"))
+    return statistics.read()
+
+
 def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after a newly trained model has scored all its texts again."""
     tables = Tables(spark, data_dir)
@@ -62,9 +83,9 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log after dropping the second copy of every batch that was written twice."""
+    """The log after dropping the second copy of each batch that was certainly written twice."""
     log = _working_copy(Tables(spark, data_dir))
-    log.rewrite(without_replays)
+    purging.purge_replays(log, work_folder(spark, "removed"))
     return log.records()
 
 
@@ -97,5 +118,5 @@ def shared_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_copy(tables: Tables) -> PredictionLog:
     log = PredictionLog(tables.spark, work_folder(tables.spark, "log"))
-    log.start_from(PredictionLog(tables.spark, tables.path("prediction_log")))
+    log.start_from(tables.stored_log)
     return log

@@ -1,11 +1,17 @@
 """Every ready-made query against the SQL beside it."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from talante import cluster
+from talante.operators import explanations, holdout
 from talante.plans import plain_sql
 from talante.plans.catalog import all_queries
-from tests.comparing import assert_matches_sql, assert_scalable_plan, plan_of
+from talante.sources.tables import Tables
+from tests.comparing import assert_matches_sql, assert_rows, assert_scalable_plan, plan_of, rows_of
+from tests.odd_tables import odd_rows, write_tables
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql.for_query(query)]
@@ -54,8 +60,9 @@ def nothing_fits_a_broadcast(spark, monkeypatch):
         "import_store_dump",
         "logged_accuracy_audit",
         "low_confidence_queue",
-        "replayed_batch_audit",
         "resent_files",
+        "stream_score_requests",
+        "swapped_files",
         "weekly_backtest",
     ],
 )
@@ -65,6 +72,44 @@ def test_the_route_for_large_join_sides_agrees(spark, odd_dir, nothing_fits_a_br
     assert_matches_sql(result, plain_sql.for_query(QUERIES[name]), odd_dir)
 
 
+def test_the_replay_audit_agrees_without_broadcasts(spark, data_root, request):
+    usual = rows_of(QUERIES["replayed_batch_audit"](spark, f"{data_root}/sf0.01"))
+    request.getfixturevalue("nothing_fits_a_broadcast")
+    result = QUERIES["replayed_batch_audit"](spark, f"{data_root}/sf0.01")
+    assert "Broadcast" not in plan_of(result)
+    assert_rows(result, usual)
+
+
+@pytest.mark.parametrize("name", ["tfidf", "swapped_files"])
+def test_queries_without_a_model_take_any_number_of_labels(spark, tmp_path, name):
+    corpus = [(number, "muy bueno", f"label {number}") for number in range(20_000)]
+    tables = write_tables(tmp_path, **odd_rows() | {"labelled_texts": corpus})
+    assert_matches_sql(QUERIES[name](spark, str(tables)), plain_sql.for_query(QUERIES[name]), tables)
+
+
+@pytest.mark.parametrize("name", ["cross_validate", "explain_predictions", "weekly_backtest"])
+def test_the_route_for_large_or_many_models_agrees(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(holdout, "_PARTS_PER_PASS", 2)
+    monkeypatch.setattr(explanations, "_MAX_CONSTANT_CELLS", 0)
+    assert_matches_sql(QUERIES[name](spark, str(odd_dir)), plain_sql.for_query(QUERIES[name]), odd_dir)
+
+
+def test_held_out_scoring_and_explaining_shuffle_no_texts(spark, odd_dir, monkeypatch):
+    tables, plans = Tables(spark, odd_dir), []
+    model, comments = tables.train(), tables.read("incoming_texts")
+    assert "Exchange" not in plan_of(explanations.explain(model, comments, "message_id"))
+
+    def observed(rows):
+        plans.append(plan_of(rows))
+        return cluster.materialize(rows)
+
+    monkeypatch.setattr(holdout, "materialize", observed)
+    holdout.backtest_by_week(model, comments)
+    holdout.cross_validate(tables.read("labelled_texts"), model.featurizer, F.expr("example_id % 3"))
+    exchanges = re.findall(r"hashpartitioning\((.*?)\)", "".join(plans))
+    assert set(re.findall(r"(\w+)#", " ".join(exchanges))) == {"part", "label", "bucket"}
+
+
 def test_stamped_predictions_are_the_scored_records_with_unique_ids(spark, data_dir):
     stamped = QUERIES["stamp_predictions"](spark, str(data_dir))
     sql = plain_sql.for_query(QUERIES["prediction_record"])
