@@ -87,7 +87,7 @@ def fit(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or a letter are left out.
 
-    Per language, at most `sample_rows` rows are drawn by a hash of the row. Distinct passages
+    Per language, at most `sample_rows` distinct texts are drawn by their hash. Distinct passages
     from anywhere in them make up a reference of at most `reference_bytes`.
     """
     spark = labelled.sparkSession
@@ -98,7 +98,7 @@ def fit(
         name = folder.write(suffix_automaton(reference))
         return pa.table({"lang": rows["lang"][:1], "file": [name]})
 
-    sample = _sample(labelled.select("doc_id", "text", "lang").dropna(subset="lang"), sample_rows)
+    sample = _sample(labelled, sample_rows)
     files = dict(sample.groupBy("lang").applyInArrow(index, "lang string, file string").collect())
     folder.distribute(spark)
     return LanguageModel(sorted(files), [files[lang] for lang in sorted(files)], folder)
@@ -160,15 +160,15 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows with letters per language. A generous draw spares sorting the corpus."""
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    counts = collect_small(counts, "languages", MAX_LANGUAGES)
-    drawn = (
-        labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
-        .withColumn("ticket", F.xxhash64("doc_id", "text"))
-        .where((F.pmod("ticket", "rows") < 4 * size) & F.col("text").rlike(_LETTER))
+    """At most `size` distinct texts per language. A generous draw spares sorting the corpus."""
+    usable = labelled.select("lang", "text", F.xxhash64("text").alias("ticket")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
-    return top_per_group(drawn, ["lang"], [F.col("ticket")], size).select("lang", "text")
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("ticket").alias("texts"))
+    counts = collect_small(counts, "languages", MAX_LANGUAGES)
+    counted = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
+    drawn = counted.where(F.pmod("ticket", "texts") < 2 * size)
+    return top_per_group(drawn.distinct(), ["lang"], [F.col("ticket")], size).select("lang", "text")
 
 
 def _reference(texts: pa.ChunkedArray, max_bytes: int) -> bytes:
