@@ -77,8 +77,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     not between 1 and `capacity` cannot be placed, and is an error.
     """
     spark = pieces.sparkSession
-    piece = F.struct(F.col("*")).alias("piece")
-    rows = materialize(pieces.drop("sequence_id", "offset").select("length", piece))
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    columns = F.struct("*").alias("piece"), F.xxhash64("doc_id", "start", nameless).alias("ticket")
+    rows = materialize(pieces.drop("sequence_id", "offset").select("length", *columns))
     counts = collect_small(rows.groupBy("length").count(), "piece lengths", capacity).to_pydict()
     histogram = dict(zip(counts["length"], counts["count"]))
     if any(length is None or not 1 <= length <= capacity for length in histogram):
@@ -145,11 +146,8 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int], strides: Mapping[int,
         [(length, salts[length], strides[length]) for length in histogram],
         "length bigint, salts bigint, stride bigint",
     )
-    salted = (
-        rows.join(broadcast_if_small(per_length, 3 * len(histogram)), "length")
-        .withColumn("ticket", F.xxhash64("piece"))
-        .withColumn("salt", F.pmod("ticket", "salts"))
-    )
+    salted = rows.join(broadcast_if_small(per_length, 3 * len(histogram)), "length")
+    salted = salted.withColumn("salt", F.pmod("ticket", "salts"))
     through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     groups = salted.groupBy("length", "salt").count()
     offsets = groups.select("length", "salt", (through - F.col("count")).alias("before"))
