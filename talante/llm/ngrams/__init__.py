@@ -1,5 +1,5 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998).
 
-`counting` gathers the counts of every order in one shuffle each, `tables` stores them as sorted hash
+`counting` gathers the counts of each order in one shuffle, `tables` stores them as sorted hash
 arrays that workers memory-map, and `model` turns them into the probability of a text.
 """

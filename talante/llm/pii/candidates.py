@@ -81,7 +81,7 @@ PROVEN = (
     ),
 )
 
-# One number may be proposed as three kinds, and the trees tell from its context which it is. The two
+# One number may be proposed as three kinds, and the trees tell from its context which it is. The
 # commonest layouts are also proposed on their own, for where other digits stand right beside them.
 SCORED = (
     Generator("telephone", _NUMBER),
@@ -99,7 +99,7 @@ SCORED = (
     Generator("birthdate", r"(?<![0-9./-])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}\b"),
     Generator(
         "device",
-        r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}(?![\w:])",
+        r"(?<![\w:])(?=[A-Fa-f:]*+[0-9])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}(?![\w:])",
         "contains(text, ':')",
     ),
     Generator(

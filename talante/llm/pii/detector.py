@@ -105,7 +105,7 @@ def fit(
 
 @lru_cache(1)
 def default_detector(spark: SparkSession) -> Detector:
-    """The detector of the invented examples. It depends on no corpus, so a session trains it once."""
+    """The detector of the invented examples. It depends on no corpus, so it is trained once."""
     return fit(invented_examples(spark))
 
 

@@ -59,7 +59,8 @@ def invented_examples(spark: SparkSession, size: int = EXAMPLES, seed: int = 0)
     """`size` short texts with their true `spans`. The same seed gives the same texts."""
     cases = [(number, *case) for number, case in enumerate(_cases())]
     table = small_table(spark, cases, _CASES)
-    rows = spark.range(seed * size, (seed + 1) * size).withColumn("number", F.col("id") % len(cases))
+    rows = spark.range(seed * size, (seed + 1) * size)
+    rows = rows.withColumn("number", F.col("id") % len(cases))
     before = F.concat(
         _pick("lead", F.lit(_FILLER)),
         F.lit(" "),

@@ -4,7 +4,7 @@ from talante.llm.pii.candidates import SCORED_KINDS, digit_count, passes_luhn
 
 # Words that announce each kind of value, in English, Spanish, French and German.
 CUES = {
-    "telephone": "call phone tel mobile fax whatsapp teléfono móvil llame téléphone appelez telefon",
+    "telephone": "call phone tel mobile fax teléfono móvil llame téléphone appelez telefon",
     "account": "card iban account visa tarjeta cuenta carte compte konto kreditkarte",
     "identity": "ssn passport security dni nie pasaporte passeport ausweis reisepass",
     "birthdate": "born birth dob nacido nacida nacimiento naissance née geboren geburtsdatum",

@@ -4,7 +4,7 @@ Each word scores its log-odds of standing in a toxic text rather than a clean on
 prior. Ordinary words score a little below zero, so a running sum climbs only where toxic words
 gather, and one linear scan finds every such segment.
 
-In clean text, high segments arrive like a Poisson process: `n` words hold `K n exp(-λ s)` that score
+In clean text, high segments are a Poisson process: `n` words hold `K n exp(-λ s)` that score
 `s` or more (Karlin and Altschul, 1990). With K and λ fitted on clean texts, this extreme-value law
 gives each passage a p-value that allows for the length of its document.
 """
@@ -30,7 +30,7 @@ SIGNIFICANCE = 0.05
 
 # Pseudo-counts per word, shared between the classes in proportion to their sizes.
 _PRIOR = 2.0
-# A word has a score of its own if its excess in toxic texts is both large and unlikely to be chance.
+# A word has a score of its own if its excess in toxic texts is large and unlikely to be chance.
 _MIN_LOG_ODDS = 1.0
 _MIN_G_STATISTIC = 12.0
 _COPY_KEYS = 2
@@ -167,7 +167,7 @@ def maximal_segments(before: list[float], after: list[float]) -> list[tuple[int,
 
 @dataclass(frozen=True)
 class _WordCounts:
-    """In how many `toxic` and `clean` texts the suspect words stand, and the sums over all words."""
+    """In how many `toxic` and `clean` texts each suspect word is, and the sums over all words."""
 
     hashes: np.ndarray
     toxic: np.ndarray
@@ -231,7 +231,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners = np.repeat(np.arange(len(words.counts)), words.counts)
             owners, places = np.divmod(pc.unique(owners * 2**32 + places).to_numpy(), 2**32)
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[owners]
-            counts = [np.bincount(places[it], minlength=len(hashes)) for it in (is_toxic, ~is_toxic)]
+            classes = (is_toxic, ~is_toxic)
+            counts = [np.bincount(places[member], minlength=len(hashes)) for member in classes]
             yield pa.record_batch([hashes.view(np.int64), *counts], ["word", "toxic", "clean"])
 
 

@@ -66,7 +66,8 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
 def shingles_of(text: str | None, size: int) -> list[str]:
     """Every run of `size` words, or all words of a shorter text."""
     words = words_of(text)
-    return [" ".join(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))]
+    count = max(len(words) - size + 1, bool(words))
+    return [" ".join(words[at : at + size]) for at in range(count)]
 
 
 def classes_of(items: Sequence, linked: Callable) -> list[int]:

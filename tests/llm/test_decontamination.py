@@ -43,7 +43,8 @@ def test_hits_match_a_plain_search(spark, as_if_large, vocabulary, size, part_by
         texts += [" ".join(words[:cut]), " ".join(words[cut:]), text]
     benchmark = small_table(spark, items, ITEMS)
     found = by_id(decontamination.with_hits(documents(spark, texts), benchmark, size, part_bytes))
-    assert [(it.n_words, it.n_hit, it.item_ids) for it in found] == [*plain_hits(texts, items, size)]
+    expected = list(plain_hits(texts, items, size))
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in found] == expected
 
 
 def test_spans_cover_the_runs_of_hit_words(spark):

@@ -14,6 +14,7 @@ from tests.comparing import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 
 BEGIN, END = "begin of text", "end of text"
+WIDE_KEYS = st.sampled_from([0, 1, 2**20, 2**64 - 1])
 
 
 class PlainKneserNey:
@@ -66,7 +67,7 @@ class PlainKneserNey:
         return len(counts), np.count_nonzero(counts), base, score
 
 
-@given(st.lists(st.tuples(st.sampled_from([1, 2**20, 2**64 - 1]), st.integers(0, 9), st.integers(0, 2**40))))
+@given(st.lists(st.tuples(WIDE_KEYS, st.integers(0, 9), st.integers(0, 2**40))))
 @settings(deadline=None)
 def test_blocks_lose_no_count(rows):
     first, second, amounts = np.array(rows, np.uint64).reshape(-1, 3).T
@@ -81,7 +82,8 @@ def test_blocks_lose_no_count(rows):
 @pytest.mark.parametrize(("order", "min_count"), [(1, 1), (3, 1), (4, 2)])
 def test_scores_match_the_formulas(spark, as_if_large, order, min_count):
     rng = random.Random(order)
-    training = ODD_TEXTS + [prose(rng, rng.randrange(60), 200) for _ in range(60)] + ["w1 w2 w9"] * 30
+    training = ODD_TEXTS + [prose(rng, rng.randrange(60), 200) for _ in range(60)]
+    training += ["w1 w2 w9"] * 30
     texts = training + [prose(rng, 30, 400) for _ in range(10)] + [prose(rng, 1500, 200)]
     fitted = model.fit(documents(spark, training), order, min_count, shard_tokens=400)
     found = by_id(fitted.score(documents(spark, texts)))
@@ -100,7 +102,8 @@ def test_the_formulas_give_a_distribution():
 def test_word_order_matters_and_scoring_moves_no_row(spark):
     fitted = model.fit(documents(spark, ["the cat sat on the mat", "the dog sat on the log"]))
     texts = ["the cat sat on the log", "log the on sat cat the"]
-    scored = fitted.score(with_clashes(documents(spark, texts, [None, None]), "score", "perplexity"))
+    docs = with_clashes(documents(spark, texts, [None, None]), "score", "perplexity")
+    scored = fitted.score(docs)
     fluent, jumbled = scored.collect()
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert 3 * fluent.perplexity < jumbled.perplexity and "Exchange" not in plan_of(scored)

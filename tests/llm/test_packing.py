@@ -68,7 +68,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
     histogram = {length: 10**13 // (length + 200) ** 2 for length in range(1, 4097)}
     patterns = packing.shortest_pack_first(histogram)
     assert len(patterns) <= 3 * 4096
-    assert sum(it.used * it.count for it in patterns) > 0.999 * sum(4096 * it.count for it in patterns)
+    room = 4096 * sum(pattern.count for pattern in patterns)
+    assert sum(pattern.used * pattern.count for pattern in patterns) > 0.999 * room
 
 
 @pytest.mark.parametrize(
@@ -83,11 +84,11 @@ def test_documents_come_back_from_the_sequences(spark, name, by_word):
     content = dict(packing.sequences(packed).select("sequence_id", "token_ids").collect())
     restored = [[] for _ in texts]
     for row in rows:
-        restored[row.doc_id] += list(np.frombuffer(content[row.sequence_id], "<u4")[row.offset :])[
-            : row.length
-        ]
+        ids = np.frombuffer(content[row.sequence_id], "<u4")
+        restored[row.doc_id] += ids[row.offset : row.offset + row.length].tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    assert restored == [tokenizer.encode(it or "", add_special_tokens=False).ids + [2] for it in texts]
+    encodings = [tokenizer.encode(text or "", add_special_tokens=False) for text in texts]
+    assert restored == [encoding.ids + [2] for encoding in encodings]
     assert all(row.doc_tokens == len(restored[row.doc_id]) for row in rows)
     assert assert_gapless(rows, 128) * 128 < 1.03 * sum(map(len, restored))
 

@@ -60,7 +60,8 @@ def test_proven_spans_match_plain_regular_expressions(spark, model):
 
 
 def test_very_long_texts_take_neither_stack_nor_quadratic_time(spark, model):
-    runs = ["7" * 100_000, "1 " * 50_000, "a" * 100_000 + " @ (", "+1" + "-" * 100_000, "a:" * 50_000]
+    runs = ["7" * 100_000, "1 " * 50_000, "a" * 100_000 + " @ (", "+1" + "-" * 100_000]
+    runs += ["a:" * 50_000 + " 1"]
     texts = [*runs, "é a@b.org " * 10_000, "x@" + "a." * 50_000 + "b"]
     found = [row.text for row in by_id(model.redact(documents(spark, texts)))]
     assert found == [*runs, "é [EMAIL] " * 10_000, "[EMAIL]"]
@@ -100,9 +101,12 @@ def test_accuracy_on_examples_that_training_has_not_seen(spark, model):
 
 def test_redaction_keeps_rows_and_columns_and_needs_no_shuffle_or_python(spark, model):
     texts = [*ODD_TEXTS, "🙂 +4222222222222, a@b.c.", "+1 212 555 0187x@y.org"]
-    docs = with_clashes(documents(spark, texts, [None] * len(texts)), "spans", "span", "row", "found")
+    docs = documents(spark, texts, [None] * len(texts))
+    docs = with_clashes(docs, "spans", "span", "row", "found")
     redacted = model.redact(docs)
-    assert redacted.dtypes == docs.dtypes and redacted.drop("text").collect() == docs.drop("text").collect()
+    assert redacted.dtypes == docs.dtypes
+    assert redacted.drop("text").collect() == docs.drop("text").collect()
+    assert [len(row.spans) for row in model.with_spans(docs).collect()[-3:]] == [0, 3, 2]
     expected = [*ODD_TEXTS, "🙂 [PHONE], [EMAIL].", "[PHONE][EMAIL]"]
     assert [row.text for row in redacted.collect()] == expected
     assert_scalable_plan(redacted)

@@ -65,20 +65,23 @@ def test_each_stage_acts_on_its_planted_cases_and_keeps_the_rest(spark, tables,
 
     results = []
     for name, stage in corpus_pipeline.STAGES:
-        stage(spark, results[-1] if results else docs, str(tables)).write.parquet(f"{tmp_path}/{name}")
+        result = stage(spark, results[-1] if results else docs, str(tables))
+        result.write.parquet(f"{tmp_path}/{name}")
         results.append(spark.read.parquet(f"{tmp_path}/{name}"))
     kept = [sorted(row.doc_id for row in result.collect()) for result in results[:4]]
     assert kept[0] == sorted([*range(10), 2, 103, 104, 105, 106])
     assert kept[1:] == [[*range(10), 105, 106], [*range(10), 106], [*range(10), 106]]
     assert all(result.dtypes == docs.dtypes for result in results[:4])
     redacted = sorted(results[3].where(F.length("text") == F.col("n_chars")).collect())
-    assert [row.text for row in redacted] == [*clean, planted[-1].replace("ana@example.org", "[EMAIL]")]
+    without_address = planted[-1].replace("ana@example.org", "[EMAIL]")
+    assert [row.text for row in redacted] == [*clean, without_address]
     packed = results[4].groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("length"))
     assert packed.where("length = doc_tokens").count() == 11
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     small_table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    small_table(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    no_items = small_table(spark, [], "item_id bigint, text string")
+    no_items.write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and "sequence_id" in packed.columns

@@ -14,13 +14,14 @@ ANSWER = "Boil some vinegar in it and rinse twice."
 
 
 def quoted(text, width=1000):
-    return "\n".join(f"> {part}" for line in text.split("\n") for part in textwrap.wrap(line, width))
+    lines = [part for line in text.split("\n") for part in textwrap.wrap(line, width)]
+    return "\n".join(f"> {line}" for line in lines)
 
 
 def test_a_thread_with_cuts_branches_and_a_missing_message(spark):
     rows = [
         (1, None, "user", QUESTION),
-        (2, 20, "assistant", f"On Monday, Ana wrote:\r\n{quoted(QUESTION.upper(), 25)}\r\n\r\n{ANSWER}"),
+        (2, 20, "assistant", f"Ana wrote:\r\n{quoted(QUESTION.upper(), 25)}\r\n\r\n{ANSWER}"),
         (3, 30, "user", f"Thanks!\n\n> {ANSWER}\n>> {QUESTION}"),
         (4, 40, None, "> It has turned quite white inside\nMine too, 3 > 2."),
         (5, 50, "user", "> What a lost message once said.\n> > Mine too, 3 > 2.\nIndeed."),
@@ -40,7 +41,8 @@ def test_a_thread_with_cuts_branches_and_a_missing_message(spark):
         ],
     )
     parts = sorted(quotations.transcripts(turns, max_turns=2).collect())
-    assert [part[:4] for part in parts[:3]] == [(1, 0, None, [1, 2]), (1, 1, 2, [3]), (4, 0, 1, [4, 5])]
+    expected = [(1, 0, None, [1, 2]), (1, 1, 2, [3]), (4, 0, 1, [4, 5])]
+    assert [part[:4] for part in parts[:3]] == expected
     assert parts[0].text == (
         f"<|im_start|>user\n{QUESTION}<|im_end|>\n<|im_start|>assistant\n{ANSWER}<|im_end|>\n"
     )

@@ -1,4 +1,4 @@
-"""The cascade is exact over its universe, and URLs get the verdict of a plain search of the rules."""
+"""The cascade is exact over its universe, and verdicts equal a plain search of the rules."""
 
 import itertools
 import re
@@ -28,7 +28,7 @@ def plain_verdict(url, rules):
 
 
 def test_a_deep_cascade_in_shards_makes_no_mistake(spark):
-    universe = spark.range(3000, numPartitions=2).selectExpr("nullif(string(id % 2000), '7') AS key")
+    universe = spark.range(0, 3000, 1, 2).selectExpr("nullif(string(id % 2000), '7') AS key")
     listed = spark.range(0, 2500, 10, 1).selectExpr("string(id) AS key")
     filters = cascade.build(listed, universe, error_rate=1 / 8, shard_keys=100)
     found = universe.dropna().select(F.explode(filters.listed(F.array("key")))).distinct()

@@ -25,7 +25,8 @@ def test_words_and_their_places_match_a_regular_expression(texts):
     assert found == [word for text in texts for word in words_of(text, pattern)]
     assert words.counts.tolist() == [len(words_of(text, pattern)) for text in texts]
     spans = zip(*words.spans(np.arange(len(found)), np.arange(len(found)) + 1))
-    assert list(spans) == [m.span() for it in texts for m in re.finditer(pattern, (it or "").lower())]
+    matches = [match for text in texts for match in re.finditer(pattern, (text or "").lower())]
+    assert list(spans) == [match.span() for match in matches]
 
 
 @given(TEXTS, st.integers(1, 20))
