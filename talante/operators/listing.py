@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talante.cluster import lookup
+from talante.functions import periods
 from talante.operators.ranking import numbered, overall, top_per_group
 
 # Up to this many rows, the newest are found by merging each task's own newest.
@@ -30,12 +31,24 @@ def listing(log: DataFrame, label: str | None = None) -> DataFrame:
 def latest(log: DataFrame, limit: int = 100, label: str | None = None) -> DataFrame:
     """The newest `limit` matching predictions with their `list_position`."""
     if limit > _SHORT_LIST:
-        first = listing(log, label).where(F.col("list_position") <= limit).drop("total")
+        recent = _newest_minutes(with_label(log, label), limit)
+        first = listing(recent).where(F.col("list_position") <= limit).drop("total")
         return first.withColumn("list_position", F.col("list_position").cast("int"))
     first = with_label(log, label).orderBy(*newest_first()).limit(limit)
     return first.withColumn("list_position", F.row_number().over(Window.orderBy(*newest_first())))
 
 
+def _newest_minutes(log: DataFrame, rows: int) -> DataFrame:
+    """The fewest last minutes of the log that hold this many rows, so that no more is sorted."""
+    minute = periods.slot(F.col("scored_at"), 60).alias("minute")
+    so_far = F.sum("count").over(Window.orderBy(F.col("minute").desc_nulls_last()))
+    minutes = log.groupBy(minute).count().withColumn("so_far", so_far)
+    first = minutes.where(F.col("so_far") >= rows).agg(F.max("minute")).first()[0]
+    if first is None:
+        return log
+    return log.where(F.col("scored_at") >= F.timestamp_seconds(F.lit(first * 60)))
+
+
 def latest_per_label(log: DataFrame, size: int) -> DataFrame:
     """The newest `size` predictions of each label with their `place`, of those that have a time."""
     complete = log.dropna(subset=["predicted_label", "scored_at"])
