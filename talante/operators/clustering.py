@@ -23,9 +23,10 @@ def cluster(
 ) -> DataFrame:
     """Per `key`: its `cluster_id` and its `squared_distance` to that cluster's mean.
 
-    Texts without a weighted term are left out. MLlib may stop early or leave a cluster empty, so
-    each fit is checked and, if need be, repeated with more seeding and more iterations. There are
-    fewer than `clusters` only if there are fewer distinct vectors.
+    Texts without a weighted term are left out. Started from single texts, k-means leaves most short
+    texts in one vague cluster, so it is started from clusters by cosine distance. MLlib may leave
+    one empty, and is then tried again with more seeding. There are fewer than `clusters` only if
+    there are fewer distinct vectors.
     """
     with (
         cached(featurizer.with_tf(texts).select(key, "tf")) as features,
@@ -43,15 +44,26 @@ def cluster(
                 maxIter=10 * 2**attempt,
                 # The block solver fails when it finds fewer than k distinct points.
                 solver="row",
+                distanceMeasure="cosine",
                 featuresCol="point",
                 predictionCol="cluster_id",
             )
-            assigned = estimator.fit(points).transform(points)
-            means = _means(assigned, clusters, featurizer.width)
-            measured = materialize(_with_distances(assigned, means).drop("point"))
-            if _is_acceptable(measured, all_used=len(means) == clusters):
-                return measured.drop("nearest")
-    raise RuntimeError(f"k-means did not settle on {clusters} clusters in {_ATTEMPTS} attempts")
+            start = estimator.fit(points).transform(points)
+            measured, used = _settle(start, clusters, featurizer.width)
+            if used == clusters or measured.where(F.col("squared_distance") > _NOISE).isEmpty():
+                return measured.select(key, "cluster_id", "squared_distance")
+    raise RuntimeError(f"k-means did not find {clusters} clusters in {_ATTEMPTS} attempts")
+
+
+def _settle(assigned: DataFrame, clusters: int, width: int) -> tuple[DataFrame, int]:
+    """Move rows to the nearest mean until hardly any would move. Also gives the clusters in use."""
+    is_settled = F.col("squared_distance") <= F.col("nearest") + _NOISE
+    while True:
+        means = _means(assigned, clusters, width)
+        measured = materialize(_with_distances(assigned, means))
+        if measured.agg(F.avg(is_settled.cast("int"))).first()[0] >= _SETTLED_SHARE:
+            return measured, len(means)
+        assigned = measured.withColumn("cluster_id", F.col("nearest_id"))
 
 
 def _unit_vectors(features: DataFrame, width: int) -> DataFrame:
@@ -76,7 +88,7 @@ def _means(assigned: DataFrame, clusters: int, width: int) -> dict[int, np.ndarr
 
 
 def _with_distances(assigned: DataFrame, means: dict[int, np.ndarray]) -> DataFrame:
-    """Add the `squared_distance` to the row's own mean and that to the `nearest` one."""
+    """Add the `squared_distance` to the row's own mean, and the `nearest` one with its id."""
     centres = np.array(list(means.values()))
 
     def distance(centre: Column, squared_length: Column) -> Column:
@@ -88,6 +100,7 @@ def _with_distances(assigned: DataFrame, means: dict[int, np.ndarray]) -> DataFr
 
     lengths = vectors.constant((centres**2).sum(axis=1))
     own = F.array_position(F.lit(list(means)), F.col("cluster_id")).cast("int")
+    nearest = F.array_position("distances", F.array_min("distances"))
     return (
         assigned.withColumn("entries", vectors.entries(F.col("point")))
         .withColumn("distances", F.zip_with(vectors.constant(centres), lengths, distance))
@@ -95,13 +108,8 @@ def _with_distances(assigned: DataFrame, means: dict[int, np.ndarray]) -> DataFr
             {
                 "squared_distance": F.greatest(F.element_at("distances", own), F.lit(0.0)),
                 "nearest": F.array_min("distances"),
+                "nearest_id": F.element_at(F.lit(list(means)), nearest.cast("int")),
             }
         )
         .drop("entries", "distances")
     )
-
-
-def _is_acceptable(measured: DataFrame, all_used: bool) -> bool:
-    is_settled = F.col("squared_distance") <= F.col("nearest") + _NOISE
-    settled, widest = measured.agg(F.avg(is_settled.cast("int")), F.max("squared_distance")).first()
-    return settled >= _SETTLED_SHARE and (all_used or widest <= _NOISE)
