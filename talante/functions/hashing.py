@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from talante.functions.vectors import once
 
 _WORD = 2**32
-# The constants of MurmurHash3 (x86, 32 bits): the two factors of a block, and the shifts and factors
+# The constants of MurmurHash3 (x86, 32 bits): the factors of a block, and the shifts and factors
 # of its last step.
 _BLOCK_FACTORS = (0xCC9E2D51, 0x1B873593)
 _FINISH = ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1))
@@ -32,7 +32,7 @@ def bucket(term: Column, width: int) -> Column:
         whole = size - size % 4
         state = _scramble(F.hash(F.substring(content, 1, whole)), _UNDO_FINISH)
         tail = [F.hex(F.substring(content, whole + at, 1)) for at in (3, 2, 1)]
-        block = (F.conv(F.concat(F.lit("0"), *tail), 16, 10).cast("long") * _BLOCK_FACTORS[0]) % _WORD
+        block = F.conv(F.concat(F.lit("0"), *tail), 16, 10).cast("long") * _BLOCK_FACTORS[0] % _WORD
         # Multiplying modulo 2^32 - 1 rotates a word.
         block = block * 2**15 % (_WORD - 1) * _BLOCK_FACTORS[1]
         mixed = state.bitwiseXOR(whole).bitwiseXOR(block).bitwiseXOR(size)

@@ -48,7 +48,7 @@ def if_string(value: Column, document: Column, *path: str) -> Column:
 
 
 def if_number(value: Column, document: Column, *path: str) -> Column:
-    """A member that `parse` has read as a string, as a double if the document has a number there."""
+    """A member that `parse` has read as a string, as a double if it is a JSON number."""
     is_number = F.schema_of_variant(_variant(document, path)) != "STRING"
     return F.when(value.rlike(f"^{_NUMBER}") & is_number, value.try_cast("double"))
 

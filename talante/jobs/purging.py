@@ -8,7 +8,7 @@ from talante.sources.prediction_log import PredictionLog
 def purge_replays(
     log: PredictionLog, removed_path: str, settings: ReplaySettings = ReplaySettings()
 ) -> None:
-    """Move the rows of certain replays from the log to a new table, from which they can be restored.
+    """Move the rows of certain replays from the log to a new table, so that none is lost.
 
     Candidates of a lesser grade stay in the log. The audit lists them.
     """

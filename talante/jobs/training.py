@@ -93,7 +93,8 @@ def retrain_and_promote(
     lessons, learnt = gradable(current, incoming.where(~is_recent)), store.learnt(current)
     deliveries = lessons.select(*delivery)
     if learnt is not None:
-        lessons, deliveries = lessons.join(lookup(learnt), delivery, "anti"), deliveries.union(learnt)
+        lessons = lessons.join(lookup(learnt), delivery, "left_anti")
+        deliveries = deliveries.union(learnt)
     retrained = current.updated(lessons)
     old, new = compare([current, retrained], incoming.where(is_recent)).collect()
     promoted = new.correct > old.correct

@@ -52,7 +52,9 @@ def swapped_files(incoming: DataFrame, corpus: DataFrame) -> DataFrame:
     marked = incoming.join(known.toDF("label", "label_is_label"), "label", "left").join(
         known.toDF("text", "text_is_label"), "text", "left"
     )
-    looks_swapped = "label IS NOT NULL AND label_is_label IS NULL AND (text IS NULL OR text_is_label)"
+    looks_swapped = (
+        "label IS NOT NULL AND label_is_label IS NULL AND (text IS NULL OR text_is_label)"
+    )
     files = _files(marked, F.count_if(F.expr(looks_swapped)).alias("swapped_records"))
     return files.where(2 * F.col("swapped_records") > F.col("records"))
 

@@ -28,7 +28,7 @@ def count_terms(corpus: DataFrame, featurizer: Featurizer) -> TermCounts:
 
 
 def count_buckets(corpus: DataFrame, featurizer: Featurizer) -> TermCounts:
-    """Like `count_terms` with all labels as one, which is enough for the IDF however many they are."""
+    """Like `count_terms` with all labels as one, which is all that the IDF needs."""
     return count_terms(training_rows(corpus).withColumn("label", F.lit("")), featurizer)
 
 

@@ -89,7 +89,7 @@ def _top_term_by_join(ranked: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def _claim(entry: Column, weights: Column) -> Column:
-    """What sorts a tallied term by its lead for the winner, strongest first; null without a rival."""
+    """What sorts a tallied term by its lead for the winner, best first; null without a rival."""
     lead = entry.occurrences * (F.get(weights, "first") - F.get(weights, "second"))
     weakness = -F.rint(lead * 10**_DECIMALS)
     return F.when(lead.isNotNull(), F.struct(weakness, entry.term.alias("term")))

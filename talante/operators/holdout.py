@@ -45,7 +45,11 @@ def cross_validate(
 def backtest_by_week(model: Model, incoming: DataFrame) -> DataFrame:
     """Per week, the hits of `model` as it is and after also learning from all earlier weeks."""
     features = model.score_features(model.featurizer.with_tf(gradable(model, incoming))).select(
-        utc_week(F.col("arrived_at")).alias("part"), "text", "label", "tf", is_correct().alias("hit")
+        utc_week(F.col("arrived_at")).alias("part"),
+        "text",
+        "label",
+        "tf",
+        is_correct().alias("hit"),
     )
     # A row without a text is graded but teaches nothing.
     lessons = features.withColumn("label", F.when(F.col("text").isNotNull(), F.col("label")))

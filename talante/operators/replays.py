@@ -5,7 +5,7 @@ alone prove nothing, since people repeat themselves. What gives a replay away is
 together all come again after the same delay, with the same text, verdict and confidence. Each such
 candidate is weighed by how unlikely it is by chance, and gets a `grade`:
 
-- 'certain': two or more different rows, too rare to recur together by chance. Only these are purged.
+- 'certain': two or more different rows, too rare to recur together by chance. These are purged.
 - 'likely': all that was written at one moment, two or more different rows, but common ones.
 - 'undecided': as striking, but only one distinct row, which may be a retry, or after a long delay,
   which may be a file sent again.
@@ -61,7 +61,8 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
 
     # The more rows were written at the two moments, the more ways there are for some to match.
     share = F.least(F.col("matched") / F.col("crowd"), F.lit(1.0))
-    choices = -F.col("crowd") * (share * F.log(share) + F.nvl((1 - share) * F.log1p(-share), F.lit(0)))
+    entropy = -share * F.log(share) - F.coalesce((1 - share) * F.log1p(-share), F.lit(0))
+    choices = F.col("crowd") * entropy
     evidence = F.col("evidence") - (F.col("contents") - 1) * F.log("first_crowd") - choices
     is_whole = F.col("matched") >= F.greatest("crowd", "first_crowd", F.lit(2))
     is_batch = F.col("varied") & (F.col("min_delay") <= settings.max_delay_minutes * 60_000)
@@ -87,7 +88,8 @@ def surplus_rows(
     first_at = F.col("at") - F.when(F.col("is_replay"), F.col("min_delay")).otherwise(0)
     moment = F.when(F.col("min_delay") == F.col("max_delay"), first_at).otherwise(0)
     same = ["started", "content", "moment"]
-    near = materialize(near.withColumn("moment", moment).select(*same, "is_replay", "prediction_id"))
+    near = near.withColumn("moment", moment).select(*same, "is_replay", "prediction_id")
+    near = materialize(near)
     counts = near.groupBy(*same).agg(
         F.count_if("is_replay").alias("again"), F.count_if(~F.col("is_replay")).alias("originals")
     )
@@ -144,7 +146,7 @@ def audit(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> DataFr
 
 
 def _examined(log: DataFrame) -> DataFrame:
-    """The id, the hash of the `content` and the millisecond `at` of each row that may be replayed."""
+    """The id, hashed `content` and millisecond `at` of each row that may be a replay."""
     if "origin" in log.columns:
         log = log.where(F.col("origin").isNull() | ~F.col("origin").isin(*EXACTLY_ONCE))
     # As JSON, because a plain hash skips nulls and so would not see which column they are in.
@@ -172,7 +174,10 @@ def _recurrences(writes: DataFrame, total: int) -> DataFrame:
     hours = Window.partitionBy("content")
     earlier = F.collect_list("recent").over(hours.orderBy("hour").rowsBetween(-_LOOK_BACK, -1))
     handed_on = followed.where("is_last").select(
-        "content", "hour", F.flatten(earlier).alias("earlier"), F.sum("so_far").over(hours).alias("ever")
+        "content",
+        "hour",
+        F.flatten(earlier).alias("earlier"),
+        F.sum("so_far").over(hours).alias("ever"),
     )
     before = F.slice(F.reverse(F.concat("earlier", "recent")), 2, _LOOK_BACK)
     return (

@@ -53,7 +53,7 @@ def topics_by_week(
 def _fit_and_score(
     features: DataFrame, topics: int, width: int, tolerance: float, seed: int
 ) -> DataFrame:
-    """Add the `log_scores` of topics that start at random. The likelihood is bounded, so it ends."""
+    """Add the `log_scores` of topics that start at random and improve until they settle."""
     sizes, fit = np.ones(topics), -np.inf
     occurrences = np.random.default_rng(seed).gamma(2.0, size=(topics, width))
     log_likelihood = F.array_max("log_scores") - F.log(scores.confidence(F.col("log_scores")))

@@ -178,7 +178,7 @@ class AppendTable:
         """A stream of all rows as of `start`, by default now, and of each later append.
 
         Later rewrites do not show in it, and it must read an append before a retention job deletes
-        that. To resume it from a checkpoint, pass the same `start`, and ask `only_grew_since` first.
+        that. To resume from a checkpoint, pass the same `start`, and ask `only_grew_since` first.
         """
         start = start or self.mark()
 
@@ -191,7 +191,8 @@ class AppendTable:
             for paths, gone in start.parts
             for path in paths
         ]
-        streams.append(files(f"{self._appends.path}/[A-Za-z0-9]*").where(~append.isin(start.absorbed)))
+        published = files(f"{self._appends.path}/[A-Za-z0-9]*")
+        streams.append(published.where(~append.isin(start.absorbed)))
         return reduce(DataFrame.union, streams)
 
     def only_grew_since(self, then: Mark) -> bool:

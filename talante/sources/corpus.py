@@ -85,7 +85,7 @@ class CsvCorpus:
     def _from_bulky_files(
         cls, spark: SparkSession, path: str, names: ColumnNames, partitions: int
     ) -> "CsvCorpus":
-        """One task parses a file. The one shuffle that deals it out also brings each part its header."""
+        """One task parses a file. The shuffle that deals it out brings each part its header."""
         layouts = _with_layout(_file_headers(spark, path), F.col("first_record"), names)
         last = layouts.agg(F.max(F.greatest("text_at", "label_at"))).first()[0] or 0
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -193,7 +193,7 @@ def _pick(fields: DataFrame, key: str) -> DataFrame:
 
 
 def _is_bulky() -> Column:
-    """Whether a file needs the CSV reader. Spark applies this to its listing, and opens no other."""
+    """Whether a file needs the CSV reader. Spark decides this from its listing alone."""
     is_large = F.col("_metadata.file_size") > _PART_BYTES
     return is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
 

@@ -36,7 +36,9 @@ class ModelStore:
         """The number and note of the current model, or None if none was saved."""
         return self._versions.latest()
 
-    def save(self, model: Model, note: dict | None = None, learnt: DataFrame | None = None) -> Model:
+    def save(
+        self, model: Model, note: dict | None = None, learnt: DataFrame | None = None
+    ) -> Model:
         """Make `model` the current one, and return it with its version number.
 
         `learnt` is a table that tells which input it has learnt from, to be saved with it.

@@ -174,8 +174,8 @@ def test_retraining_learns_each_delivery_once_even_a_late_one(spark, model, tmp_
     late = [("late", "leaky", "neg", -9)] * 4 + [("new", "leaky good", "neg", 336 * 3600)]
 
     def training_rows(rows):
-        incoming = small_table(spark, rows, "file_name string, text string, label string, at bigint")
-        contest = retrain_and_promote(store, incoming.selectExpr("*", "timestamp(at) AS arrived_at"))
+        table = small_table(spark, rows, "file_name string, text string, label string, at bigint")
+        contest = retrain_and_promote(store, table.selectExpr("*", "timestamp(at) AS arrived_at"))
         return [row.training_rows for row in contest.collect()]
 
     runs = [training_rows(incoming) for incoming in (rows, rows, rows + late, rows + late)]

@@ -140,7 +140,8 @@ def test_monitors_follow_imports_rescorings_and_missed_appends(spark, log, odd_d
         truth = as_plain_table(log, tmp_path / f"truth-{number}")
         for name, table in monitors.read().items():
             sql = plain_sql.for_query(MONITOR_QUERIES[name])
-            assert_matches_sql(table, f"FROM ({sql}) WHERE alert" if name == "alerts" else sql, truth)
+            shown = f"FROM ({sql}) WHERE alert" if name == "alerts" else sql
+            assert_matches_sql(table, shown, truth)
         assert len(list(tmp_path.glob("monitors/builds/*"))) == builds
 
 
@@ -151,7 +152,8 @@ def test_corrections_in_any_order_with_a_crash_before_the_statistics(
     statistics = corrections.DailyStatistics(spark, tmp_path / "daily")
     invalid = corrections.invalid_lines(spark, tmp_path / "invalid")
     lines = Tables(spark, tmp_path / "inbox").stream("store_dump")
-    job, dump = corrections.follow_exports(lines, log, statistics, invalid), odd_rows()["store_dump"]
+    job = corrections.follow_exports(lines, log, statistics, invalid)
+    dump = odd_rows()["store_dump"]
     assert sum(row.predictions for row in statistics.read().collect()) == log.read().count()
 
     write_file(tmp_path / "inbox/store_dump.parquet/later.parquet", "store_dump", dump[60:])
@@ -184,6 +186,7 @@ def test_an_outside_reader_finds_each_refresh_at_the_same_address(spark, tmp_pat
         dashboard.refresh(broken, with_log=True)
 
     (address,) = addresses
-    found = {name: duckdb.sql(f"FROM '{address}/{name}/*.parquet'").df() for name in [*VISUALS, "log"]}
+    names = [*VISUALS, "log"]
+    found = {name: duckdb.sql(f"FROM '{address}/{name}/*.parquet'").df() for name in names}
     assert [len(table) for table in found.values()] == [1] * 5
     assert list(found["log"].prediction_id) == ["c"] and len(dashboard.superseded()) == 1

@@ -84,14 +84,16 @@ def test_the_replay_audit_agrees_without_broadcasts(spark, data_root, request):
 def test_queries_without_a_model_take_any_number_of_labels(spark, tmp_path, name):
     corpus = [(number, "muy bueno", f"label {number}") for number in range(20_000)]
     tables = write_tables(tmp_path, **odd_rows() | {"labelled_texts": corpus})
-    assert_matches_sql(QUERIES[name](spark, str(tables)), plain_sql.for_query(QUERIES[name]), tables)
+    result = QUERIES[name](spark, str(tables))
+    assert_matches_sql(result, plain_sql.for_query(QUERIES[name]), tables)
 
 
 @pytest.mark.parametrize("name", ["cross_validate", "explain_predictions", "weekly_backtest"])
 def test_the_route_for_large_or_many_models_agrees(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(holdout, "_PARTS_PER_PASS", 2)
     monkeypatch.setattr(explanations, "_MAX_CONSTANT_CELLS", 0)
-    assert_matches_sql(QUERIES[name](spark, str(odd_dir)), plain_sql.for_query(QUERIES[name]), odd_dir)
+    result = QUERIES[name](spark, str(odd_dir))
+    assert_matches_sql(result, plain_sql.for_query(QUERIES[name]), odd_dir)
 
 
 def test_held_out_scoring_and_explaining_shuffle_no_texts(spark, odd_dir, monkeypatch):
@@ -105,7 +107,8 @@ def test_held_out_scoring_and_explaining_shuffle_no_texts(spark, odd_dir, monkey
 
     monkeypatch.setattr(holdout, "materialize", observed)
     holdout.backtest_by_week(model, comments)
-    holdout.cross_validate(tables.read("labelled_texts"), model.featurizer, F.expr("example_id % 3"))
+    fold = F.col("example_id") % 3
+    holdout.cross_validate(tables.read("labelled_texts"), model.featurizer, fold)
     exchanges = re.findall(r"hashpartitioning\((.*?)\)", "".join(plans))
     assert set(re.findall(r"(\w+)#", " ".join(exchanges))) == {"part", "label", "bucket"}
 
