@@ -14,22 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talante.cluster import lookup, materialize
-from talante.llm.components import components, with_class
+from talante.llm.components import LINKS, components, stars, with_class
 from talante.llm.tiles import links_in_buckets
-from talante.llm.words import NON_SPACE, Words, hash_rows
+from talante.llm.words import NON_SPACE, Words, hash_rows, ranges
 from talante.llm.workers import slices, with_results
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 BAND_ROWS = 5
 THRESHOLD = 0.8
-TILE_ROWS = 256
+TILE_ROWS = 200
 
 _VALUE_BYTES = 4
 # Each permutation passes over a slice's hashes, which should stay in the processor's cache.
 _SLICE_BYTES = 2**19
 # A pair is verified unless its signatures fall this many standard errors short of the threshold.
 _SCREEN_ERRORS = 4.5
+_SCREENED = f"{LINKS}, dense bigint"
 
 
 def with_signature(
@@ -72,12 +73,13 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per input row: `doc_id`, and `class_id`, the smallest id that links lead to.
 
-    Texts link if they share a band and their shingle sets have a Jaccard similarity of `threshold`
-    or more. With the defaults, a pair at exactly 0.8 is missed once in 15,000 times.
+    Texts link if their shingle sets have a Jaccard similarity of `threshold` or more. With the
+    defaults, the signatures of a pair at exactly 0.8 hide it once in 15,000 times.
 
     Exact copies are one node. Each node is first verified against a single partner, the most
     central that it shares a band with, which settles large groups in linear time. Then all pairs
-    that share a band but are not yet connected are examined, so no candidate is dropped.
+    that share a band but are not yet connected are examined, so no candidate is dropped. Where
+    such pairs are dense they never become rows: their texts meet in tiles and are verified there.
 
     A null id links like any other but names no class. Other input columns are ignored.
     """
@@ -88,19 +90,28 @@ def near_duplicates(
     signed = materialize(rows.join(involved, "node", "semi").drop("doc_id").distinct())
     floor = threshold - _SCREEN_ERRORS * math.sqrt(threshold * (1 - threshold) / PERMUTATIONS)
 
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        needed = texts.join(lookup(nodes.select("node")), "node", "semi")
+        return needed.drop("doc_id").dropDuplicates(["node"])
+
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.select("node", "other"))
-        ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        needed = texts.join(lookup(ends), "node", "semi").drop("doc_id").dropDuplicates(["node"])
+        paired = _with_both(pairs, texts_of(_ends(pairs)), "text")
         similarity = _jaccard(shingle_words)("text", "other_text")
-        linked = _with_both(pairs, needed, "text").where(similarity >= threshold)
-        return linked.select("node", "other")
+        return paired.where(similarity >= threshold).select("node", "other")
 
     central = _with_both(_central_partners(members), signed, "signature")
     roots = components(verified(central.where(likeness("signature", "other_signature") >= floor)))
     unsettled = _unsettled(members, roots).join(signed, "node")
-    rest = links_in_buckets(unsettled, partial(_plausible_pairs, floor=floor), tile_rows)
-    links = roots.unionByName(verified(rest.distinct()))
+    screen = partial(_plausible_pairs, floor=floor)
+    rest = materialize(links_in_buckets(unsettled, screen, tile_rows, _SCREENED).distinct())
+    links = roots.unionByName(verified(rest.where("dense = 0")))
+    if not (dense := rest.where("dense = 1")).isEmpty():
+        crowds = _ends(dense).join(components(dense), "node", "left")
+        crowds = materialize(crowds.selectExpr("node", "coalesce(other, node) AS bucket"))
+        crowded = materialize(_unsettled(crowds, roots).join(texts_of(crowds), "node"))
+        verify = partial(_similar_texts, threshold=threshold, size=shingle_words)
+        links = links.unionByName(links_in_buckets(crowded, verify, tile_rows))
     return with_class(rows.drop("signature"), links, "class_id").select("doc_id", "class_id")
 
 
@@ -138,9 +149,14 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs.join(nodes, "node").join(others, "other")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+
+
 def _plausible_pairs(
     left: pa.RecordBatch, right: pa.RecordBatch, floor: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
+    """The unconnected pairs with alike signatures or, if they are dense, links that span them."""
     ours, theirs = [
         np.frombuffer(b"".join(side["signature"].to_pylist()), np.uint32).reshape(-1, PERMUTATIONS)
         for side in (left, right)
@@ -148,7 +164,28 @@ def _plausible_pairs(
     alike = np.count_nonzero(ours[:, None] == theirs, axis=2) >= floor * PERMUTATIONS
     here, there = np.nonzero(alike & (left["root"].to_numpy()[:, None] != right["root"].to_numpy()))
     node, other = left["node"].to_numpy()[here], right["node"].to_numpy()[there]
-    return np.maximum(node, other), np.minimum(node, other)
+    dense = len(node) > 2 * (len(left) + len(right))
+    node, other = stars(node, other) if dense else (np.fmax(node, other), np.fmin(node, other))
+    return node, other, np.full(len(node), dense)
+
+
+def _similar_texts(
+    left: pa.RecordBatch, right: pa.RecordBatch, threshold: float, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links that span the similar texts of a tile, from an inverted index of one side."""
+    sets = list(_shingle_sets(right["text"], size))
+    sizes, shingles = np.array([len(it) for it in sets]), np.concatenate(sets)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[np.argsort(shingles)]
+    shingles.sort()
+    similar = []
+    for ours in _shingle_sets(left["text"], size):
+        first = np.searchsorted(shingles, ours)
+        matches = ranges(first, np.searchsorted(shingles, ours, "right") - first)
+        shared = np.bincount(owners[matches], minlength=len(sizes))
+        union = len(ours) + sizes - shared
+        similar.append((union == 0) | (shared / np.maximum(union, 1) >= threshold))
+    here, there = np.nonzero(similar)
+    return stars(left["node"].to_numpy()[here], right["node"].to_numpy()[there])
 
 
 def _jaccard(size: int):

@@ -6,20 +6,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from talante.cluster import lookup
 from talante.llm.components import LINKS
 from talante.llm.words import run_starts
 from talante.llm.workers import ship_package
 
-Compare = Callable[[pa.RecordBatch, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+Compare = Callable[[pa.RecordBatch, pa.RecordBatch], tuple[np.ndarray, ...]]
 
 _TILE = ["bucket", "low", "high"]
 _LINKS_PER_BATCH = 10_000
 
 
-def links_in_buckets(members: DataFrame, compare: Compare, tile_rows: int) -> DataFrame:
-    """The links that `compare(left, right)` finds among rows with the same `bucket`.
+def links_in_buckets(
+    members: DataFrame, compare: Compare, tile_rows: int, schema: str = LINKS
+) -> DataFrame:
+    """The links, as integer columns, that `compare(left, right)` finds within each `bucket`.
 
     A bucket of more than `tile_rows` is cut into parts of about that size by the hash of `node`,
     and each two parts meet in a tile of their own. Within one part, `left` is `right`. Rows marked
@@ -27,27 +30,28 @@ def links_in_buckets(members: DataFrame, compare: Compare, tile_rows: int) -> Da
     """
     spark = members.sparkSession
     ship_package(spark)
+    names = StructType.fromDDL(schema).names
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [np.empty((2, 0), np.int64)], 0
+        found, size = [np.empty((len(names), 0), np.int64)], 0
         for tile in _whole_tiles(batches):
             if tile["low"][0] == tile["high"][0]:
-                node, other = compare(tile, tile)
+                links = compare(tile, tile)
             else:
                 cut = int(np.searchsorted(tile["part"].to_numpy(), tile["high"][0].as_py()))
-                node, other = compare(tile[:cut], tile[cut:])
-            if len(node):
-                found.append(np.stack([node, other]))
-                size += len(node)
+                links = compare(tile[:cut], tile[cut:])
+            if len(links[0]):
+                found.append(np.stack(links))
+                size += len(links[0])
             if size >= _LINKS_PER_BATCH:
-                yield pa.record_batch(list(np.hstack(found)), ["node", "other"])
+                yield pa.record_batch(list(np.hstack(found)), names)
                 found, size = found[:1], 0
-        yield pa.record_batch(list(np.hstack(found)), ["node", "other"])
+        yield pa.record_batch(list(np.hstack(found)), names)
 
     # A tile is much work for few bytes, so its partition must not be merged with others by size.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = _in_tiles(members, tile_rows).repartition(partitions, *_TILE)
-    return dealt.sortWithinPartitions(*_TILE, "part").mapInArrow(compare_tiles, LINKS)
+    return dealt.sortWithinPartitions(*_TILE, "part").mapInArrow(compare_tiles, schema)
 
 
 def _in_tiles(members: DataFrame, tile_rows: int) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from talante.cluster import small_table
 from talante.llm import minhash, simhash
 from talante.llm.components import LINKS, components, stars
+from talante.llm.tiles import links_in_buckets
 from tests.comparing import assert_rows, plan_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -122,6 +123,33 @@ def test_minhash_classes_match_all_pairs_when_buckets_are_split(spark, as_if_lar
     assert [row.class_id for row in found] == classes_of(sets, lambda *it: jaccard(*it) >= 0.8)
 
 
+def test_a_crowd_just_below_the_threshold_hides_no_link(spark, monkeypatch):
+    rng = random.Random(4)
+    template = prose(rng, 300)
+    variants = [edited(rng, template, 5) for _ in range(60)]
+    texts = variants + [edited(rng, text, 3) for text in variants[:30] * 2]
+    found_by_tiles = []
+
+    def observed(*arguments):
+        found_by_tiles.append(links_in_buckets(*arguments))
+        return found_by_tiles[-1]
+
+    monkeypatch.setattr(minhash, "links_in_buckets", observed)
+    found = by_id(minhash.near_duplicates(documents(spark, texts), tile_rows=50))
+    sets = [set(shingles_of(text, 5)) for text in texts]
+    assert [row.class_id for row in found] == classes_of(sets, lambda *it: jaccard(*it) >= 0.8)
+    screened, verified_in_tiles = [links.distinct().count() for links in found_by_tiles]
+    one_link_per_band = len(texts) * (minhash.PERMUTATIONS // minhash.BAND_ROWS)
+    assert screened < one_link_per_band and verified_in_tiles > 0
+
+
+def test_classes_outlive_all_that_the_executors_held(spark):
+    groups = simhash.near_duplicates(documents(spark, ["a", "b", "A"]))
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert [row.component_id for row in by_id(groups)] == [0, 1, 0]
+
+
 def test_minhash_classes_with_null_and_repeated_ids(spark):
     docs = documents(spark, ["a", "A", "a", "b", "c"], [None, 2, 2, None, 2])
     assert_rows(minhash.near_duplicates(docs), [(None, 2), (2, 2), (2, 2), (None, None), (2, 2)])
