@@ -29,10 +29,10 @@ def components(links: DataFrame, links_at_once: int = _LINKS_AT_ONCE) -> DataFra
     while True:
         dealt = links.repartition("node").sortWithinPartitions("node")
         links = materialize(dealt.mapInArrow(lambda part: _contract(part, links_at_once), LINKS))
-        if _are_separate_stars(links):
+        tangled = _tangled_nodes(links)
+        if tangled.isEmpty():
             return links
-        above = links.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("above"))
-        links = links.join(above, "other", "left").select(
+        links = links.join(tangled, "other", "left").select(
             "node", F.coalesce("above", "other").alias("other")
         )
 
@@ -77,8 +77,9 @@ def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.Re
     yield pa.record_batch(list(stars(*np.hstack(held))), ["node", "other"])
 
 
-def _are_separate_stars(links: DataFrame) -> bool:
-    """Whether each leaf has one centre and is not a centre itself."""
-    ends = links.selectExpr("stack(2, node, 1, other, 0) AS (id, leaf)")
-    roles = ends.groupBy("id").agg((F.sum("leaf") + 1 - F.min("leaf")).alias("roles"))
-    return roles.where("roles > 1").count() == 0
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """As `other`, each leaf that has several centres or is one itself, and its smallest centre."""
+    ends = links.selectExpr("stack(2, node, other, other, NULL) AS (other, above)")
+    roles = F.count("above") + F.max(F.isnull("above")).cast("int")
+    nodes = ends.groupBy("other").agg(F.min("above").alias("above"), roles.alias("roles"))
+    return lookup(nodes.where("roles > 1").drop("roles"))

@@ -96,11 +96,12 @@ def near_duplicates(
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.select("node", "other"))
-        paired = _with_both(pairs, texts_of(_ends(pairs)), "text")
+        partners = texts_of(pairs.select(F.col("other").alias("node")).distinct())
+        paired = pairs.join(texts_of(pairs), "node").join(lookup(_as_other(partners)), "other")
         similarity = _jaccard(shingle_words)("text", "other_text")
         return paired.where(similarity >= threshold).select("node", "other")
 
-    central = _with_both(_central_partners(members), signed, "signature")
+    central = _central_partners(members).join(signed, "node").join(_as_other(signed), "other")
     roots = components(verified(central.where(likeness("signature", "other_signature") >= floor)))
     unsettled = _unsettled(members, roots).join(signed, "node")
     screen = partial(_plausible_pairs, floor=floor)
@@ -144,9 +145,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return mixed.selectExpr("bucket", "node", "root", "root = largest AS settled")
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    others = nodes.select(F.col("node").alias("other"), F.col(column).alias(f"other_{column}"))
-    return pairs.join(nodes, "node").join(others, "other")
+def _as_other(nodes: DataFrame) -> DataFrame:
+    return nodes.toDF(*["other" if name == "node" else f"other_{name}" for name in nodes.columns])
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
