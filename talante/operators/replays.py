@@ -98,7 +98,7 @@ def surplus_rows(
     place = F.row_number().over(Window.partitionBy(*same, alone).orderBy("prediction_id"))
     return (
         near.where("is_replay")
-        .join(counts.where("originals > 0"), same)
+        .join(lookup(counts.where("originals > 0")), same)
         .withColumn("place", place)
         .where("place <= originals")
         .groupBy("prediction_id")

@@ -13,6 +13,7 @@ from talante.cluster import small_table
 from talante.jobs.training import fit_on_corpus
 from talante.operators import counts
 from talante.sources import corpus as corpus_module
+from talante.sources import csv_folder
 from talante.sources.corpus import ColumnNames, CsvCorpus, read_examples, select_columns
 from talante.streaming import landing
 from tests.comparing import assert_rows, plan_of, rows_of
@@ -84,6 +85,14 @@ def test_stream_records(spark, tmp_path):
     assert_rows(table.read().select("text", "label"), expected)
 
 
+def test_line_ends_are_told_from_quoted_returns_throughout_a_large_file(spark, tmp_path):
+    dice = random.Random(4)
+    endings = ["\r\n", ",b\r\n", ',"b\r"\r\n', ',"b\r"\n', ",\r\n\r\n", ',"\r",\n']
+    text = "".join("ñ" * dice.randint(1, 900) + dice.choice(endings) for _ in range(20_000))
+    fields = csv_folder.read_fields(spark.read, write_files(tmp_path / "inbox", [text]), 2)
+    assert [tuple(row.fields) for row in fields.collect()] == expected_pairs(text)
+
+
 @pytest.mark.parametrize("open_corpus", [in_table, in_folder, in_bulky_files])
 def test_columns_by_name_else_by_position(spark, tmp_path, open_corpus, caplog):
     headers = {
