@@ -1,7 +1,7 @@
 """Summing integer columns by key through a shuffle of compressed blocks.
 
 Most n-grams occur once, so a shuffle of Spark rows would be several times the corpus. Tasks sum
-what they hold and send one block per shard instead, at four or five bytes an n-gram.
+what they hold and send one block per shard instead, at three or four bytes an n-gram.
 """
 
 from collections.abc import Iterable
@@ -9,11 +9,12 @@ from collections.abc import Iterable
 import numpy as np
 import zstandard
 
-from talante.llm.words import hash_rows, run_starts
+from talante.llm.words import bounds_of, hash_rows, narrow, run_starts
 
 Columns = list[np.ndarray]
 
 _HELD_ROWS = 2_000_000
+_POWERS = 2 ** np.arange(64, dtype=np.uint64)
 
 
 def deal(keys: Columns, amounts: Columns, shards: int) -> list[dict]:
@@ -26,18 +27,9 @@ def deal(keys: Columns, amounts: Columns, shards: int) -> list[dict]:
     firsts, columns = _sum_runs(keys, amounts, hashes, order)
     targets = targets[firsts]
     cuts = [*run_starts(targets).tolist(), len(targets)]
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = [
-        (column >> 8 * byte).astype(np.uint8)
-        for column, width in zip(columns, widths)
-        for byte in range(width)
-    ]
     compressor = zstandard.ZstdCompressor(level=1)
     return [
-        {
-            "shard": int(targets[start]),
-            "block": bytes(widths) + _compress(compressor, [it[start:end] for it in planes]),
-        }
+        {"shard": int(targets[start]), "block": _pack(compressor, [it[start:end] for it in columns])}
         for start, end in zip(cuts, cuts[1:])
     ]
 
@@ -68,24 +60,42 @@ def _sum_runs(
     starts = run_starts(hashes[order])
     firsts = order[starts]
     sums = (np.add.reduceat(amount[order], starts, dtype=np.uint64) for amount in amounts)
-    narrow = [it.astype(np.min_scalar_type(it.max(initial=0))) for it in sums]
-    return firsts, [key[firsts] for key in keys] + narrow
-
-
-def _compress(compressor: zstandard.ZstdCompressor, planes: Columns) -> bytes:
-    """Each byte of each column has statistics of its own, so it is coded on its own."""
+    return firsts, [*[key[firsts] for key in keys], *map(narrow, sums)]
+
+
+def _pack(compressor: zstandard.ZstdCompressor, columns: Columns) -> bytes:
+    """Each number as its bit length, which is compressed, and the bits below its highest."""
+    first = columns[0] ^ np.append(columns[0].dtype.type(0), columns[0][:-1])
+    values = np.concatenate([first, *columns[1:]], dtype=np.uint64)
+    lengths, wide = np.minimum(values, 1).astype(np.uint8), np.flatnonzero(values > 1)
+    lengths[wide] = np.searchsorted(_POWERS, values[wide], "right")
+    low_bits = values[wide] - _POWERS[lengths[wide] - 1]
+    words, shifts = _bit_places(lengths[wide] - 1)
+    packed = np.zeros(words.max(initial=0) + 2, np.uint64)
+    np.add.at(packed, words, low_bits << shifts)
+    np.add.at(packed, words + 1, low_bits >> (64 - shifts))
+    # The lengths of each column have statistics of their own, so each is coded on its own.
     stream = compressor.compressobj()
-    parts = [stream.compress(it) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for it in planes]
-    return b"".join(parts) + stream.flush()
+    parts = [
+        stream.compress(column) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for column in np.split(lengths, len(columns))
+    ]
+    return b"".join([*parts, stream.flush(), packed])
 
 
 def _unpack(decompressor: zstandard.ZstdDecompressor, block: bytes, count: int) -> Columns:
-    widths, content = block[:count], decompressor.decompressobj().decompress(block[count:])
-    planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
-    columns, unread = [], iter(planes)
-    for width in widths:
-        column = np.zeros(planes.shape[1], np.min_scalar_type(256**width - 1))
-        for byte in range(width):
-            column |= next(unread).astype(column.dtype) << 8 * byte
-        columns.append(column)
-    return columns
+    stream = decompressor.decompressobj()
+    lengths = np.frombuffer(stream.decompress(block), np.uint8)
+    packed, wide = np.frombuffer(stream.unused_data, np.uint64), np.flatnonzero(lengths > 1)
+    words, shifts = _bit_places(lengths[wide] - 1)
+    values, highest = lengths.astype(np.uint64), _POWERS[lengths[wide] - 1]
+    low_bits = packed[words] >> shifts | packed[words + 1] << (64 - shifts)
+    values[wide] = highest | low_bits & (highest - 1)
+    first, *others = np.split(values, count)
+    return [narrow(column) for column in (np.bitwise_xor.accumulate(first), *others)]
+
+
+def _bit_places(widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit word and the bit at which each of some consecutive fields begins."""
+    offsets = bounds_of(widths)[:-1]
+    return offsets >> 6, (offsets & 63).view(np.uint64)

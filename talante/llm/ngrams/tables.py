@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from talante.llm.mapped import ArrayFolder
-from talante.llm.words import bounds_of, hash_rows, run_starts
+from talante.llm.words import bounds_of, hash_rows, narrow, run_starts
 
 _KEYS_PER_RANGE = 4
 
@@ -29,7 +29,7 @@ class Table:
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros."""
         found = np.zeros((len(hashes), self.width), np.int64)
-        shards = _narrow(hashes % self.shards)
+        shards = narrow(hashes % self.shards)
         order = np.argsort(shards, kind="stable")
         for asked in np.split(order, run_starts(shards[order]))[1:]:
             if name := self.files.get(int(shards[asked[0]])):
@@ -48,10 +48,10 @@ def shard_arrays(hashes: np.ndarray, columns: list[np.ndarray]) -> dict[str, np.
     examples = np.zeros(codes.max() + 1, np.int64)
     examples[codes] = np.arange(len(codes))
     return {
-        "directory": _narrow(bounds_of(np.bincount(ranges, minlength=size))),
+        "directory": narrow(bounds_of(np.bincount(ranges, minlength=size))),
         "keys": keys[order],
-        "codes": _narrow(codes)[order],
-        "rows": _narrow(np.column_stack([column[examples] for column in columns]).ravel()),
+        "codes": narrow(codes)[order],
+        "rows": narrow(np.column_stack([column[examples] for column in columns]).ravel()),
     }
 
 
@@ -71,7 +71,3 @@ def _search(shard: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> 32) * ranges >> 32).view(np.int64)
-
-
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))

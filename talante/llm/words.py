@@ -141,6 +141,11 @@ def hash_rows(*columns: np.ndarray) -> np.ndarray:
     return state ^ (state >> 31)
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Integers that are not negative, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def lists(owners: np.ndarray, values: pa.Array, size: int) -> pa.Array:
     """One list for each of `size` rows, from values whose `owners` are in ascending order."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(size + 1)), values)
