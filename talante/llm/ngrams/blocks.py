@@ -4,7 +4,9 @@ Most n-grams occur once, so a shuffle of Spark rows would be several times the c
 what they hold and send one block per shard instead, at three or four bytes an n-gram.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import zstandard
@@ -14,6 +16,7 @@ from talante.llm.words import bounds_of, hash_rows, narrow, run_starts
 Columns = list[np.ndarray]
 
 _HELD_ROWS = 2_000_000
+_HELD_BYTES = 64 * 2**20
 _POWERS = 2 ** np.arange(64, dtype=np.uint64)
 
 
@@ -54,6 +57,24 @@ def gather(blocks: Iterable[bytes], keys: int, amounts: int) -> tuple[Columns, C
     return columns[:keys], columns[keys:]
 
 
+def combine(batches: Iterable[list[dict]], keys: int, amounts: int) -> Iterator[list[dict]]:
+    """Merge the blocks that a task deals to the same shard, holding a bounded size of them."""
+    held, size = defaultdict(list), 0
+
+    def merged() -> Iterator[list[dict]]:
+        while held:
+            shard, blocks = held.popitem()
+            yield [row | {"shard": shard} for row in deal(*gather(blocks, keys, amounts), shards=1)]
+
+    for row in chain.from_iterable(batches):
+        held[row["shard"]].append(row["block"])
+        size += len(row["block"])
+        if size > _HELD_BYTES:
+            yield from merged()
+            size = 0
+    yield from merged()
+
+
 def _sum_runs(
     keys: Columns, amounts: Columns, hashes: np.ndarray, order: np.ndarray
 ) -> tuple[np.ndarray, Columns]:

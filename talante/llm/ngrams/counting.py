@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from talante.llm.mapped import ArrayFolder
-from talante.llm.ngrams.blocks import Columns, deal, gather
+from talante.llm.ngrams.blocks import Columns, combine, deal, gather
 from talante.llm.ngrams.tables import Table, shard_arrays
 from talante.llm.words import NON_SPACE, Words, hash_rows
 from talante.llm.workers import slices
@@ -82,7 +82,7 @@ def count_words(texts: DataFrame, folder: ArrayFolder) -> Vocabulary:
         totals = [int(counts.sum()), len(counts)]
         return [{"shard": shard, "file": folder.write(arrays), "totals": totals}]
 
-    receipts = _per_shard(_per_slice(texts, read), store).collect()
+    receipts = _per_shard(_per_slice(texts, read, 1), store).collect()
     table, totals = _assemble(receipts, folder, shards, 2, 2)
     return Vocabulary(table, *totals.tolist())
 
@@ -125,7 +125,7 @@ def count_ngrams(
 
         return store
 
-    messages = _per_slice(texts, read)
+    messages = _per_slice(texts, read, order)
     for size in range(order, 0, -1):
         messages = _per_shard(messages, storing(size))
     receipts, orders = messages.collect(), []
@@ -154,11 +154,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes, _END), places, words.bounds + np.arange(len(texts) + 1)
 
 
-def _per_slice(texts: DataFrame, work) -> DataFrame:
+def _per_slice(texts: DataFrame, work, keys: int) -> DataFrame:
+    """The blocks of `keys` columns and a count that `work` makes of texts, combined in each task."""
+
     def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield pa.RecordBatch.from_pylist(work(batch["text"][part]), _MESSAGES)
+        dealt = (work(batch["text"][part]) for batch in batches for part in slices(batch["text"]))
+        for rows in combine(dealt, keys, 1):
+            yield pa.RecordBatch.from_pylist(rows, _MESSAGES)
 
     return texts.mapInArrow(read_slices, from_arrow_schema(_MESSAGES))
 
