@@ -2,8 +2,8 @@
 
 Within a shard, the leading bits of a hash select a short range through a directory, so only its low
 32 bits are stored, and searched by bisection. Most rows of counts recur, so each is stored once and
-referred to by a code. An entry takes about seven bytes, and one in a billion lookups of an absent
-hash finds a row.
+referred to by a code. An entry takes about six bytes, and four in a billion lookups of an absent
+hash find a row.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ import pyarrow as pa
 from talante.llm.mapped import ArrayFolder
 from talante.llm.words import bounds_of, hash_rows, narrow, run_starts
 
-_KEYS_PER_RANGE = 4
+_KEYS_PER_RANGE = 16
 
 
 @dataclass(frozen=True)
