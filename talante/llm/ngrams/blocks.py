@@ -15,15 +15,31 @@ from talante.llm.words import bounds_of, hash_rows, narrow, run_starts
 
 Columns = list[np.ndarray]
 
+_FAN_OUT = 1024
 _HELD_ROWS = 2_000_000
 _HELD_BYTES = 64 * 2**20
 _POWERS = 2 ** np.arange(64, dtype=np.uint64)
 
 
-def deal(keys: Columns, amounts: Columns, shards: int) -> list[dict]:
-    """Rows of `shard` and `block`. A key goes to the shard of its hash, however common it is."""
+def spans(shards: int) -> list[int]:
+    """The `span` of each hop on the way to a shard. The last is 1.
+
+    Blocks for very many shards would each be nearly empty, so beyond that they go in several hops.
+    """
+    span = -(-shards // _FAN_OUT)
+    return [span, *spans(span)] if span > 1 else [1]
+
+
+def deal(
+    keys: Columns, amounts: Columns, shards: int, span: int = 1, sender: int = 0
+) -> list[dict]:
+    """Rows of `shard` and `block`. A key goes to the shard of its hash, however common it is.
+
+    Of each `span` neighbouring shards, one that depends on the `sender` receives for all.
+    """
     hashes = hash_rows(*keys)
-    targets, bits = hashes % shards, shards.bit_length()
+    lowest, bits = hashes % shards // span * span, shards.bit_length()
+    targets = lowest + sender % np.minimum(shards - lowest, span)
     # Equal keys come together, and a first column in order compresses to almost nothing.
     within = np.minimum(keys[0].astype(np.uint64), 2**20 - 1) << 44 | hashes >> 20
     order = np.argsort(targets << (64 - bits) | within >> bits)
@@ -32,8 +48,8 @@ def deal(keys: Columns, amounts: Columns, shards: int) -> list[dict]:
     cuts = [*run_starts(targets).tolist(), len(targets)]
     compressor = zstandard.ZstdCompressor(level=1)
     return [
-        {"shard": int(targets[start]), "block": _pack(compressor, [it[start:end] for it in columns])}
-        for start, end in zip(cuts, cuts[1:])
+        {"shard": int(targets[at]), "block": _pack(compressor, [it[at:end] for it in columns])}
+        for at, end in zip(cuts, cuts[1:])
     ]
 
 

@@ -7,15 +7,17 @@ Everything is dealt out by the hash of the whole n-gram, so a common word or pai
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from talante.llm.mapped import ArrayFolder
-from talante.llm.ngrams.blocks import Columns, combine, deal, gather
+from talante.llm.ngrams.blocks import Columns, combine, deal, gather, spans
 from talante.llm.ngrams.tables import Table, shard_arrays
 from talante.llm.words import NON_SPACE, Words, hash_rows
 from talante.llm.workers import slices
@@ -26,6 +28,8 @@ from talante.llm.workers import slices
 ROW_WIDTH = 6
 # Word id 0 is that of unknown words.
 BEGIN = 1
+# Each slice of text visits every shard, so slices are larger than usual.
+SLICE_BYTES = 4 * 2**20
 
 _FIRST_WORD = 2
 _END = np.uint64(xxhash.xxh3_64_intdigest(b""))
@@ -50,7 +54,7 @@ class Vocabulary:
     types: int
 
     def encode(self, texts: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids, with `padding` times BEGIN before each text; each token's count; their bounds."""
+        """The ids, with `padding` times BEGIN before each text; the tokens' counts; the bounds."""
         hashes, places, bounds = _tokens(texts)
         counts, ids = self.table.rows(hash_rows(hashes)).T
         padded = np.insert(ids[places], np.repeat(bounds[:-1], padding), BEGIN)
@@ -72,7 +76,7 @@ def count_words(texts: DataFrame, folder: ArrayFolder) -> Vocabulary:
 
     def read(texts: pa.Array) -> list[dict]:
         hashes, places, _ = _tokens(texts)
-        return deal([hashes], [np.bincount(places)], shards)
+        return _send([hashes], [np.bincount(places)], shards)
 
     def store(shard: int, blocks: Iterator[bytes]) -> list[dict]:
         (hashes,), (counts,) = gather(blocks, 1, 1)
@@ -82,7 +86,7 @@ def count_words(texts: DataFrame, folder: ArrayFolder) -> Vocabulary:
         totals = [int(counts.sum()), len(counts)]
         return [{"shard": shard, "file": folder.write(arrays), "totals": totals}]
 
-    receipts = _per_shard(_per_slice(texts, read, 1), store).collect()
+    receipts = _per_shard(_relay(_per_slice(texts, read, 1), shards, 1, 1), store).collect()
     table, totals = _assemble(receipts, folder, shards, 2, 2)
     return Vocabulary(table, *totals.tolist())
 
@@ -97,16 +101,17 @@ def count_ngrams(
 ) -> list[Order]:
     """The tables of the sizes from 1 to `order`, from one pass over a `text` column."""
     shards = vocabulary.tokens // shard_tokens + 1
+    widths = dict.fromkeys(range(1, order), ROW_WIDTH) | {order: 1}
 
     def read(texts: pa.Array) -> list[dict]:
         ids, _, _ = vocabulary.encode(texts, order - 1)
         ends = np.flatnonzero(ids != BEGIN)
         words = [ids[ends - back] for back in reversed(range(order))]
-        return deal(words, [np.ones(len(ends), np.uint8)], shards)
+        return _send(words, [np.ones(len(ends), np.uint8)], shards)
 
     def storing(size: int):
         def store(shard: int, blocks: Iterator[bytes]) -> list[dict]:
-            words, row = gather(blocks, size, 1 if size == order else ROW_WIDTH)
+            words, row = gather(blocks, size, widths[size])
             counts = row[0]
             # An n-gram padded more than once only carries its raw count down to its true size.
             real = words[1] != BEGIN if size > 1 else np.ones(len(counts), bool)
@@ -120,18 +125,18 @@ def count_ngrams(
                 hashes = hash_rows(*words)[stored]
                 columns = [it[stored].astype(np.int64) for it in (kept, *row[1:])]
                 receipt["file"] = folder.write(shard_arrays(hashes, columns))
-            below = deal(*_one_shorter(words, counts, real, following), shards) if size > 1 else []
+            below = _send(*_one_shorter(words, counts, real, following), shards) if size > 1 else []
             return [receipt, *below]
 
         return store
 
     messages = _per_slice(texts, read, order)
     for size in range(order, 0, -1):
-        messages = _per_shard(messages, storing(size))
+        messages = _per_shard(_relay(messages, shards, size, widths[size]), storing(size))
     receipts, orders = messages.collect(), []
     for size in range(1, order + 1):
         own = [receipt for receipt in receipts if receipt.size == size]
-        table, totals = _assemble(own, folder, shards, 1 if size == order else ROW_WIDTH, 9)
+        table, totals = _assemble(own, folder, shards, widths[size], 9)
         orders.append(Order(table, totals[:4], totals[4:]))
     return orders
 
@@ -154,11 +159,28 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes, _END), places, words.bounds + np.arange(len(texts) + 1)
 
 
+def _send(keys: Columns, amounts: Columns, shards: int) -> list[dict]:
+    """The first hop of some counts."""
+    return deal(keys, amounts, shards, spans(shards)[0], TaskContext.get().partitionId())
+
+
+def _relay(messages: DataFrame, shards: int, keys: int, amounts: int) -> DataFrame:
+    """Any further hops. At each, equal keys are summed."""
+
+    def forward(span: int, shard: int, blocks: Iterator[bytes]) -> list[dict]:
+        return deal(*gather(blocks, keys, amounts), shards, span, shard)
+
+    for span in spans(shards)[1:]:
+        messages = _per_shard(messages, partial(forward, span))
+    return messages
+
+
 def _per_slice(texts: DataFrame, work, keys: int) -> DataFrame:
-    """The blocks of `keys` columns and a count that `work` makes of texts, combined in each task."""
+    """The blocks of `keys` columns and a count that `work` makes of texts, combined per task."""
 
     def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealt = (work(batch["text"][part]) for batch in batches for part in slices(batch["text"]))
+        columns = (batch["text"] for batch in batches)
+        dealt = (work(column[part]) for column in columns for part in slices(column, SLICE_BYTES))
         for rows in combine(dealt, keys, 1):
             yield pa.RecordBatch.from_pylist(rows, _MESSAGES)
 

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talante.llm.mapped import ArrayFolder
-from talante.llm.ngrams.counting import BEGIN, Order, Vocabulary, count_ngrams, count_words
+from talante.llm.ngrams.counting import (
+    BEGIN,
+    SLICE_BYTES,
+    Order,
+    Vocabulary,
+    count_ngrams,
+    count_words,
+)
 from talante.llm.words import hash_rows
 from talante.llm.workers import with_results
 
@@ -35,7 +42,8 @@ class LanguageModel:
         words share the probability of one word, which is 1 if the model has seen no text.
         """
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-        return with_results(docs, self._score, _RESULT).withColumn("perplexity", perplexity)
+        scored = with_results(docs, self._score, _RESULT, max_bytes=SLICE_BYTES)
+        return scored.withColumn("perplexity", perplexity)
 
     def _score(self, texts: pa.Array) -> list[np.ndarray]:
         ids, counts, bounds = self.vocabulary.encode(texts, len(self.orders) - 1)

@@ -92,6 +92,14 @@ def test_scores_match_the_formulas(spark, as_if_large, order, min_count):
     np.testing.assert_allclose(results, [plain.result(text) for text in texts], rtol=1e-9)
 
 
+def test_counts_arrive_alike_over_several_hops(spark, monkeypatch):
+    docs = documents(spark, [prose(random.Random(seed), 50, 100) for seed in range(20)])
+    direct = by_id(model.fit(docs).score(docs))
+    monkeypatch.setattr(blocks, "_FAN_OUT", 3)
+    assert blocks.spans(11) == [4, 2, 1]
+    assert by_id(model.fit(docs, shard_tokens=100).score(docs)) == direct
+
+
 def test_the_formulas_give_a_distribution():
     plain = PlainKneserNey([prose(random.Random(0), 2000, 200)], order=3, min_count=2)
     for context in [(BEGIN,), ("w1", "w2"), ("w1", "unseen")]:
