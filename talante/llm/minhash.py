@@ -17,7 +17,7 @@ from talante.cluster import lookup, materialize
 from talante.llm.components import LINKS, components, stars, with_class
 from talante.llm.tiles import links_in_buckets
 from talante.llm.words import NON_SPACE, Words, hash_rows, ranges
-from talante.llm.workers import slices, with_results
+from talante.llm.workers import results, slices
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
@@ -33,16 +33,12 @@ _SCREEN_ERRORS = 4.5
 _SCREENED = f"{LINKS}, dense bigint"
 
 
-def with_signature(
-    docs: DataFrame,
-    text: str = "text",
-    into: str = "signature",
-    permutations: int = PERMUTATIONS,
-    shingle_words: int = SHINGLE_WORDS,
-) -> DataFrame:
-    """Add the smallest 32-bit value of the text's shingles under each permutation, as bytes."""
+def signature(
+    text: str = "text", permutations: int = PERMUTATIONS, shingle_words: int = SHINGLE_WORDS
+) -> Column:
+    """The smallest 32-bit value of a text's shingles under each permutation, as bytes."""
     kernel = partial(_signatures, permutations=permutations, size=shingle_words)
-    return with_results(docs, kernel, f"{into} binary", text, _SLICE_BYTES)
+    return results(kernel, "signature binary", text, _SLICE_BYTES)["signature"].alias("signature")
 
 
 def likeness(left: str, right: str) -> Column:
@@ -84,7 +80,7 @@ def near_duplicates(
     A null id links like any other but names no class. Other input columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
-    rows = materialize(with_signature(texts, shingle_words=shingle_words).drop("text"))
+    rows = materialize(texts.select("doc_id", "node", signature(shingle_words=shingle_words)))
     members = materialize(_shared_buckets(rows, band_rows))
     involved = lookup(members.select("node").distinct())
     signed = materialize(rows.join(involved, "node", "semi").drop("doc_id").distinct())

@@ -212,11 +212,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(size)
     texts = spread(docs.select("doc_id", "text"), "doc_id")
     labelled = texts.join(broadcast_if_small(drawn, 2 * size), "doc_id")
-    signed = materialize(
-        minhash.with_signature(labelled, permutations=_COPY_KEYS).withColumn(
-            "row", F.struct("doc_id", F.monotonically_increasing_id().alias("serial"))
-        )
-    )
+    row = F.struct("doc_id", F.monotonically_increasing_id().alias("serial")).alias("row")
+    signed = materialize(labelled.select("*", row, minhash.signature(permutations=_COPY_KEYS)))
     keys = signed.select("row", "toxic", F.explode(minhash.bands(_COPY_KEYS, 1)).alias("key"))
     firsts = keys.groupBy("key", "toxic").agg(F.min("row").alias("row"))
     originals = firsts.groupBy("row").count().where(F.col("count") == _COPY_KEYS).select("row")

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,8 @@ from talante.sources.folders import Folder
 SLICE_BYTES = 4 * 2**20
 _ARCHIVE = "talante-workers.zip"
 
+Kernel = Callable[[pa.Array], Sequence[np.ndarray | pa.Array]]
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed, once per session."""
@@ -44,27 +46,28 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def with_results(
-    rows: DataFrame,
-    kernel: Callable[[pa.Array], Sequence[np.ndarray | pa.Array]],
-    schema: str,
-    text: str = "text",
-    max_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """Add the columns of `schema`, which `kernel` computes from texts. No row is moved."""
-    ship_package(rows.sparkSession)
+def results(kernel: Kernel, schema: str, text: str, max_bytes: int = SLICE_BYTES) -> Column:
+    """A struct of the columns of `schema`, which `kernel` computes from slices of a text column."""
+    ship_package(SparkSession.active())
     fields = StructType.fromDDL(schema)
     struct = to_arrow_type(fields)
 
     @F.arrow_udf(fields)
     def run_kernel(texts: pa.Array) -> pa.Array:
-        results = [kernel(texts[part]) for part in slices(texts, max_bytes)]
-        structs = [pa.StructArray.from_arrays(result, fields.names) for result in results]
+        outputs = [kernel(texts[part]) for part in slices(texts, max_bytes)]
+        structs = [pa.StructArray.from_arrays(output, fields.names) for output in outputs]
         return pa.concat_arrays([pa.array([], struct), *[part.cast(struct) for part in structs]])
 
+    return run_kernel(text)
+
+
+def with_results(
+    rows: DataFrame, kernel: Kernel, schema: str, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Add the `results` of a kernel on `text` as columns. No row is moved."""
+    kept = [quoted(name) for name in rows.drop(*StructType.fromDDL(schema).names).columns]
     # Behind a generator the kernel runs once, even if a filter on its result is pushed down.
-    kept = [quoted(name) for name in rows.drop(*fields.names).columns]
-    return rows.select(*kept, F.inline(F.array(run_kernel(text))))
+    return rows.select(*kept, F.inline(F.array(results(kernel, schema, "text", max_bytes))))
 
 
 def quoted(name: str) -> str:

@@ -109,7 +109,7 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     pairs = [(original, edited(rng, original, changes)) for changes in range(0, 120, 4)]
     pairs += [(text, text) for text in ODD_TEXTS] + [(None, " "), ("", "a"), ("a b", "A  b")]
     rows = small_table(spark, pairs, "text string, other string").coalesce(1)
-    signed = minhash.with_signature(minhash.with_signature(rows), "other", "other_signature")
+    signed = rows.select(minhash.signature(), minhash.signature("other").alias("other_signature"))
     found = signed.select(minhash.likeness("signature", "other_signature")).collect()
     truth = [jaccard(*[set(shingles_of(text, 5)) for text in pair]) for pair in pairs]
     errors = np.ravel(found) - truth
