@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,8 @@ from talante.llm.workers import ship_package, slices
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 800_000
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.uint32())})
+_CACHE_BYTES = 24 * 2**20
 _ENCODED_AT_ONCE = 1_000
 _CLAUSE_END = r"([A-Za-z])([.,;:!?])"
 _PROBE = "It's 12.5%,\tNOT  e.g. 'ÉTÉ'!?\nΟΔΟΣ: áb; we'LL  pay $3... 世界, ok."
@@ -70,7 +71,7 @@ class Encoder:
         self._tokenizer.no_padding()
         special = self._tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content.encode().lower() for token in special]
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hand each text to the tokenizer."""
@@ -83,24 +84,24 @@ class Encoder:
         if any(token in content for token in self._special):
             # Special tokens are recognised before case is folded.
             return self.whole(texts)
-        vocabulary, places = words.vocabulary()
-        encoded = self._recall(vocabulary.tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64) // ID_BYTES
-        ids = np.frombuffer(b"".join(encoded), "<u4")
-        in_order = ranges(bounds_of(sizes)[places], sizes[places])
-        return ids[in_order], bounds_of(sizes[places])[words.bounds]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
+        encoded = words.strings().dictionary_encode()
+        ids = self._recall(encoded.dictionary).take(encoded.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words, which are known from then on."""
+        if self._known.nbytes > _CACHE_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        encoded = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        ids, bounds = self._encode([words[at] for at in new])
-        content, cuts = ids.tobytes(), (bounds * ID_BYTES).tolist()
-        for at, start, end in zip(new, cuts, cuts[1:]):
-            encoded[at] = self._known[words[at]] = content[start:end]
-        return encoded
+            self._known = self._known[: len(self._known) // 2]
+        wanted = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids, bounds = self._encode(new.to_pylist())
+        learnt = pa.record_batch([new, pa.ListArray.from_arrays(bounds, ids)], schema=_KNOWN)
+        self._known = pa.concat_batches([self._known, learnt])
+        return self._known["ids"].take(places)
 
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, "<u4")], []

@@ -19,7 +19,7 @@ from talante.llm.words import bounds_of, run_starts
 from talante.sources.folders import Folder
 
 # Kernels need some 30 bytes of working memory per byte of text.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 _ARCHIVE = "talante-workers.zip"
 
 Kernel = Callable[[pa.Array], Sequence[np.ndarray | pa.Array]]

@@ -47,6 +47,14 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(word_tokenizer, texts)
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_words_that_were_forgotten_are_encoded_again(word_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 500)
+    _, encoder = word_tokenizer
+    for seed in range(10):
+        texts = pa.array([prose(random.Random(seed), 100), None])
+        assert encoder.by_word(texts)[0].tolist() == encoder.whole(texts)[0].tolist()
+
+
 @given(st.dictionaries(st.integers(1, 20), st.integers(1, 15)))
 @settings(deadline=None)
 def test_patterns_match_placing_one_piece_at_a_time(histogram):
