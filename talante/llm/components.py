@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talante.cluster import lookup, materialize
+from talante.cluster import materialize
+from talante.llm.joins import join_evenly
 from talante.llm.workers import ship_package
 
 LINKS = "node bigint, other bigint"
@@ -32,7 +33,7 @@ def components(links: DataFrame, links_at_once: int = _LINKS_AT_ONCE) -> DataFra
         tangled = _tangled_nodes(links)
         if tangled.isEmpty():
             return links
-        links = links.join(tangled, "other", "left").select(
+        links = join_evenly(links, tangled, "other", "node", "left").select(
             "node", F.coalesce("above", "other").alias("other")
         )
 
@@ -42,12 +43,11 @@ def with_class(rows: DataFrame, links: DataFrame, into: str) -> DataFrame:
 
     Also adds `root`, the component's smallest node. `rows` is read twice.
     """
-    roots = lookup(components(links))
-    rooted = rows.join(roots, "node", "left").withColumn("root", F.coalesce("other", "node"))
+    rooted = join_evenly(rows, components(links), "node", "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("other", "node"))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias(into), F.count("*").alias("size"))
-    shared = lookup(classes.where("size > 1").drop("size"))
-    smallest = F.coalesce(into, "doc_id").alias(into)
-    return rooted.join(shared, "root", "left").select(*rows.columns, "root", smallest)
+    classed = join_evenly(rooted, classes.where("size > 1").drop("size"), "root", "doc_id", "left")
+    return classed.select(*rows.columns, "root", F.coalesce(into, "doc_id").alias(into))
 
 
 def stars(node: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,4 +82,4 @@ def _tangled_nodes(links: DataFrame) -> DataFrame:
     ends = links.selectExpr("stack(2, node, other, other, NULL) AS (other, above)")
     roles = F.count("above") + F.max(F.isnull("above")).cast("int")
     nodes = ends.groupBy("other").agg(F.min("above").alias("above"), roles.alias("roles"))
-    return lookup(nodes.where("roles > 1").drop("roles"))
+    return materialize(nodes.where("roles > 1").drop("roles"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from talante.cluster import lookup, materialize
 from talante.llm.components import LINKS, components, stars, with_class
+from talante.llm.joins import join_evenly
 from talante.llm.tiles import links_in_buckets
 from talante.llm.words import NON_SPACE, Words, hash_rows, ranges
 from talante.llm.workers import results, slices
@@ -82,22 +83,17 @@ def near_duplicates(
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
     rows = materialize(texts.select("doc_id", "node", signature(shingle_words=shingle_words)))
     members = materialize(_shared_buckets(rows, band_rows))
-    involved = lookup(members.select("node").distinct())
-    signed = materialize(rows.join(involved, "node", "semi").drop("doc_id").distinct())
+    signed = materialize(_one_row_each(rows, members.select("node").distinct()))
     floor = threshold - _SCREEN_ERRORS * math.sqrt(threshold * (1 - threshold) / PERMUTATIONS)
 
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        needed = texts.join(lookup(nodes.select("node")), "node", "semi")
-        return needed.drop("doc_id").dropDuplicates(["node"])
-
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.select("node", "other"))
-        partners = texts_of(pairs.select(F.col("other").alias("node")).distinct())
-        paired = pairs.join(texts_of(pairs), "node").join(lookup(_as_other(partners)), "other")
+        partners = _one_row_each(texts, pairs.select(F.col("other").alias("node")).distinct())
+        paired = _with_partner(pairs.join(_one_row_each(texts, pairs), "node"), partners)
         similarity = _jaccard(shingle_words)("text", "other_text")
         return paired.where(similarity >= threshold).select("node", "other")
 
-    central = _central_partners(members).join(signed, "node").join(_as_other(signed), "other")
+    central = _with_partner(_central_partners(members).join(signed, "node"), signed)
     roots = components(verified(central.where(likeness("signature", "other_signature") >= floor)))
     unsettled = _unsettled(members, roots).join(signed, "node")
     screen = partial(_plausible_pairs, floor=floor)
@@ -106,7 +102,7 @@ def near_duplicates(
     if not (dense := rest.where("dense = 1")).isEmpty():
         crowds = _ends(dense).join(components(dense), "node", "left")
         crowds = materialize(crowds.selectExpr("node", "coalesce(other, node) AS bucket"))
-        crowded = materialize(_unsettled(crowds, roots).join(texts_of(crowds), "node"))
+        crowded = materialize(_unsettled(crowds, roots).join(_one_row_each(texts, crowds), "node"))
         verify = partial(_similar_texts, threshold=threshold, size=shingle_words)
         links = links.unionByName(links_in_buckets(crowded, verify, tile_rows))
     return with_class(rows.drop("signature"), links, "class_id").select("doc_id", "class_id")
@@ -114,11 +110,12 @@ def near_duplicates(
 
 def _shared_buckets(rows: DataFrame, band_rows: int) -> DataFrame:
     """`bucket`, `node` and the bucket's `size`, for the bands that different texts share."""
-    members = rows.select("node", F.explode(bands(PERMUTATIONS, band_rows)).alias("bucket"))
+    members = rows.withColumn("bucket", F.explode(bands(PERMUTATIONS, band_rows))).drop("signature")
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"), (F.min("node") < F.max("node")).alias("shared")
     )
-    return members.join(lookup(buckets.where("shared").drop("shared")), "bucket").distinct()
+    shared = buckets.where("shared").drop("shared")
+    return join_evenly(members, shared, "bucket", "doc_id").drop("doc_id").distinct()
 
 
 def _central_partners(members: DataFrame) -> DataFrame:
@@ -126,7 +123,7 @@ def _central_partners(members: DataFrame) -> DataFrame:
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
     leaders = members.join(reach, "node").groupBy("bucket")
     leaders = leaders.agg(F.max(F.struct("reach", "node")).alias("leader"))
-    best = members.join(lookup(leaders), "bucket").groupBy("node")
+    best = join_evenly(members, leaders, "bucket", "node").groupBy("node")
     return best.agg(F.max("leader")["node"].alias("other")).where("node != other")
 
 
@@ -137,12 +134,20 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
     parts = rooted.groupBy("bucket", "root").count().groupBy("bucket")
     parts = parts.agg(F.count("*").alias("roots"), F.max_by("root", "count").alias("largest"))
-    mixed = rooted.join(lookup(parts.where("roots > 1")), "bucket")
+    mixed = join_evenly(rooted, parts.where("roots > 1"), "bucket", "node")
     return mixed.selectExpr("bucket", "node", "root", "root = largest AS settled")
 
 
-def _as_other(nodes: DataFrame) -> DataFrame:
-    return nodes.toDF(*["other" if name == "node" else f"other_{name}" for name in nodes.columns])
+def _one_row_each(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each of some nodes, one of its rows without the `doc_id`."""
+    needed = join_evenly(rows, nodes.select("node"), "node", "doc_id", "semi")
+    return needed.drop("doc_id").dropDuplicates(["node"])
+
+
+def _with_partner(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the columns of each pair's `other` node, with `other_` before their names."""
+    names = ["other" if name == "node" else f"other_{name}" for name in nodes.columns]
+    return join_evenly(pairs, nodes.toDF(*names), "other", "node")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from talante.cluster import lookup
 from talante.llm.components import LINKS
+from talante.llm.joins import join_evenly
 from talante.llm.words import run_starts
 from talante.llm.workers import ship_package
 
@@ -62,7 +62,7 @@ def _in_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
         F.ceil(F.count_if(~settled) / tile_rows).alias("open_parts"),
         F.ceil(F.count_if(settled) / tile_rows).alias("settled_parts"),
     )
-    large = lookup(sizes.where(F.col("size") > tile_rows).drop("size"))
+    large = sizes.where(F.col("size") > tile_rows).drop("size")
     part = (
         F.when(open_parts.isNull(), 0)
         .when(settled, open_parts + F.pmod(F.xxhash64("node"), "settled_parts"))
@@ -71,7 +71,7 @@ def _in_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     partners = F.when(settled, open_parts).otherwise(open_parts + F.col("settled_parts"))
     partner = F.explode(F.sequence(F.lit(0), F.greatest(partners - 1, F.lit(0))))
     return (
-        members.join(large, "bucket", "left")
+        join_evenly(members, large, "bucket", "node", "left")
         .select(*members.columns, part.alias("part"), partner.alias("partner"))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
         .drop("partner", "settled")

@@ -3,6 +3,7 @@
 import pytest
 
 from talante import cluster
+from talante.llm import joins
 
 _AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -14,8 +15,9 @@ _AS_IF_LARGE = {
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Nothing is broadcast, partitions are not merged, and workers get few rows at a time."""
+    """Joins are shuffled and salted, partitions are not merged, and workers get small batches."""
     monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "SALT_ROWS", 5)
     usual = {key: spark.conf.get(key) for key in _AS_IF_LARGE}
     for key, value in _AS_IF_LARGE.items():
         spark.conf.set(key, value)
