@@ -25,8 +25,11 @@ PERMUTATIONS = 128
 BAND_ROWS = 5
 THRESHOLD = 0.8
 TILE_ROWS = 200
+VALUE_BYTES = 4
 
-_VALUE_BYTES = 4
+# The search stores only the low bytes of each value. Values that are equal stay so, and it
+# verifies its candidates anyway.
+_SEARCH_BYTES = 2
 # Each permutation passes over a slice's hashes, which should stay in the processor's cache.
 _SLICE_BYTES = 2**19
 # A pair is verified unless its signatures fall this many standard errors short of the threshold.
@@ -35,26 +38,32 @@ _SCREENED = f"{LINKS}, dense bigint"
 
 
 def signature(
-    text: str = "text", permutations: int = PERMUTATIONS, shingle_words: int = SHINGLE_WORDS
+    text: str = "text",
+    permutations: int = PERMUTATIONS,
+    shingle_words: int = SHINGLE_WORDS,
+    value_bytes: int = VALUE_BYTES,
 ) -> Column:
-    """The smallest 32-bit value of a text's shingles under each permutation, as bytes."""
-    kernel = partial(_signatures, permutations=permutations, size=shingle_words)
+    """The smallest 32-bit value of a text's shingles under each permutation, as bytes.
+
+    With 1 or 2 `value_bytes`, only the low bytes of each value are kept (Li and König, 2010).
+    """
+    kernel = partial(_signatures, permutations=permutations, size=shingle_words, width=value_bytes)
     return results(kernel, "signature binary", text, _SLICE_BYTES)["signature"].alias("signature")
 
 
-def likeness(left: str, right: str) -> Column:
+def likeness(left: str, right: str, value_bytes: int = VALUE_BYTES) -> Column:
     """The share of equal values in two signatures, which estimates the Jaccard similarity."""
-    places = F.sequence(F.lit(1), F.length(left), F.lit(_VALUE_BYTES))
+    places = F.sequence(F.lit(1), F.length(left), F.lit(value_bytes))
     equal = F.filter(
         places,
-        lambda at: F.substring(left, at, _VALUE_BYTES) == F.substring(right, at, _VALUE_BYTES),
+        lambda at: F.substring(left, at, value_bytes) == F.substring(right, at, value_bytes),
     )
     return F.size(equal) / F.size(places)
 
 
-def bands(permutations: int, band_rows: int) -> Column:
+def bands(permutations: int, band_rows: int, value_bytes: int = VALUE_BYTES) -> Column:
     """The hash of each `band_rows` consecutive values of `signature`."""
-    width = band_rows * _VALUE_BYTES
+    width = band_rows * value_bytes
     return F.transform(
         F.sequence(F.lit(0), F.lit(permutations // band_rows - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * width + 1, width)),
@@ -81,7 +90,8 @@ def near_duplicates(
     A null id links like any other but names no class. Other input columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
-    rows = materialize(texts.select("doc_id", "node", signature(shingle_words=shingle_words)))
+    short = signature(shingle_words=shingle_words, value_bytes=_SEARCH_BYTES)
+    rows = materialize(texts.select("doc_id", "node", short))
     members = materialize(_shared_buckets(rows, band_rows))
     signed = materialize(_one_row_each(rows, members.select("node").distinct()))
     floor = threshold - _SCREEN_ERRORS * math.sqrt(threshold * (1 - threshold) / PERMUTATIONS)
@@ -94,7 +104,8 @@ def near_duplicates(
         return paired.where(similarity >= threshold).select("node", "other")
 
     central = _with_partner(_central_partners(members).join(signed, "node"), signed)
-    roots = components(verified(central.where(likeness("signature", "other_signature") >= floor)))
+    alike = likeness("signature", "other_signature", _SEARCH_BYTES) >= floor
+    roots = components(verified(central.where(alike)))
     unsettled = _unsettled(members, roots).join(signed, "node")
     screen = partial(_plausible_pairs, floor=floor)
     rest = materialize(links_in_buckets(unsettled, screen, tile_rows, _SCREENED).distinct())
@@ -109,13 +120,18 @@ def near_duplicates(
 
 
 def _shared_buckets(rows: DataFrame, band_rows: int) -> DataFrame:
-    """`bucket`, `node` and the bucket's `size`, for the bands that different texts share."""
-    members = rows.withColumn("bucket", F.explode(bands(PERMUTATIONS, band_rows))).drop("signature")
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), (F.min("node") < F.max("node")).alias("shared")
+    """`bucket`, `node` and the bucket's `size`, for the bands that several texts share.
+
+    Of exact copies, only the rows with the smallest id take part. If that id is repeated, they
+    share buckets with each other, which leads to no link.
+    """
+    copied = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    marked = join_evenly(rows, copied.where("rows > 1").drop("rows"), "node", "doc_id", "left")
+    members = marked.where("first IS NULL OR doc_id = first").select(
+        "node", F.explode(bands(PERMUTATIONS, band_rows, _SEARCH_BYTES)).alias("bucket")
     )
-    shared = buckets.where("shared").drop("shared")
-    return join_evenly(members, shared, "bucket", "doc_id").drop("doc_id").distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return join_evenly(members, shared, "bucket", "node").distinct()
 
 
 def _central_partners(members: DataFrame) -> DataFrame:
@@ -159,7 +175,7 @@ def _plausible_pairs(
 ) -> tuple[np.ndarray, ...]:
     """The unconnected pairs with alike signatures or, if they are dense, links that span them."""
     ours, theirs = [
-        np.frombuffer(b"".join(side["signature"].to_pylist()), np.uint32).reshape(-1, PERMUTATIONS)
+        np.frombuffer(b"".join(side["signature"].to_pylist()), (f"u{_SEARCH_BYTES}", PERMUTATIONS))
         for side in (left, right)
     ]
     alike = np.count_nonzero(ours[:, None] == theirs, axis=2) >= floor * PERMUTATIONS
@@ -216,7 +232,7 @@ def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     return hash_rows(*members), bounds
 
 
-def _signatures(texts: pa.Array, permutations: int, size: int) -> list[pa.Array]:
+def _signatures(texts: pa.Array, permutations: int, size: int, width: int) -> list[pa.Array]:
     hashes, bounds = _shingle_hashes(texts, size)
     filled = np.flatnonzero(np.diff(bounds))
     # With an odd factor, a * x + b permutes the 64-bit integers, and its high half is universal.
@@ -227,4 +243,4 @@ def _signatures(texts: pa.Array, permutations: int, size: int) -> list[pa.Array]
         np.multiply(hashes, factor | 1, out=permuted)
         permuted += offset
         smallest[filled, at] = np.minimum.reduceat(permuted, starts) >> 32
-    return [pa.array([row.tobytes() for row in smallest], pa.binary())]
+    return [pa.array([row.tobytes() for row in smallest.astype(f">u{width}")], pa.binary())]

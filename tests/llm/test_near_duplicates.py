@@ -116,6 +116,12 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     assert np.abs(errors).max() < 0.15 and abs(errors.mean()) < 0.04 and not errors[30:].any()
 
 
+def test_a_short_signature_is_the_low_bytes_of_the_full_one(spark):
+    signed = documents(spark, ODD_TEXTS).select(*[minhash.signature(value_bytes=n) for n in (4, 2)])
+    for full, short in signed.collect():
+        assert np.array_equal(np.frombuffer(full, ">u4") % 2**16, np.frombuffer(short, ">u2"))
+
+
 def test_minhash_classes_match_all_pairs_when_buckets_are_split(spark, as_if_large, texts):
     docs = with_clashes(documents(spark, texts), "node", "signature", "class_id")
     found = by_id(minhash.near_duplicates(docs, tile_rows=16))
