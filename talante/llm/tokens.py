@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from talante.llm.words import NON_SPACE, Words, bounds_of, ranges
-from talante.llm.workers import ship_package, slices
+from talante.llm.workers import release_memory, ship_package, slices
 
 ID_BYTES = 4
 
@@ -54,6 +54,7 @@ def token_pieces(
                 ids, bounds = (encoder.by_word if by_word else encoder.whole)(batch["text"][part])
                 closed = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][part], closed, np.diff(bounds) + 1, max_tokens)
+            release_memory()
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "

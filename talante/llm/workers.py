@@ -1,5 +1,6 @@
 """Running NumPy kernels in Python workers, on slices of text small enough for their memory."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -46,6 +47,14 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would keep it idle."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call, or needs it.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def results(kernel: Kernel, schema: str, text: str, max_bytes: int = SLICE_BYTES) -> Column:
     """A struct of the columns of `schema`, which `kernel` computes from slices of a text column."""
     ship_package(SparkSession.active())
@@ -55,6 +64,7 @@ def results(kernel: Kernel, schema: str, text: str, max_bytes: int = SLICE_BYTES
     @F.arrow_udf(fields)
     def run_kernel(texts: pa.Array) -> pa.Array:
         outputs = [kernel(texts[part]) for part in slices(texts, max_bytes)]
+        release_memory()
         structs = [pa.StructArray.from_arrays(output, fields.names) for output in outputs]
         return pa.concat_arrays([pa.array([], struct), *[part.cast(struct) for part in structs]])
 
