@@ -38,7 +38,7 @@ _SCREENED = f"{LINKS}, dense bigint"
 
 
 def signature(
-    text: str = "text",
+    text: Column | str = "text",
     permutations: int = PERMUTATIONS,
     shingle_words: int = SHINGLE_WORDS,
     value_bytes: int = VALUE_BYTES,

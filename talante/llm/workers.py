@@ -55,7 +55,9 @@ def release_memory() -> None:
         trim(0)
 
 
-def results(kernel: Kernel, schema: str, text: str, max_bytes: int = SLICE_BYTES) -> Column:
+def results(
+    kernel: Kernel, schema: str, text: Column | str, max_bytes: int = SLICE_BYTES
+) -> Column:
     """A struct of the columns of `schema`, which `kernel` computes from slices of a text column."""
     ship_package(SparkSession.active())
     fields = StructType.fromDDL(schema)
