@@ -9,6 +9,10 @@ candidate is weighed by how unlikely it is by chance, and gets a `grade`:
 - 'likely': all that was written at one moment, two or more different rows, but common ones.
 - 'undecided': as striking, but only one distinct row, which may be a retry, or after a long delay,
   which may be a file sent again.
+
+Recurring rows that follow one another without a pause form a burst. Two bursts are compared row by
+row if they are equal, or if what they share could earn a grade at their distance. So a row meets
+its original however often its content was written in between.
 """
 
 import math
@@ -25,11 +29,11 @@ EXACTLY_ONCE = ("stream", "request", "backfill")
 
 _SECOND_MS = 1000
 _HOUR_MS = 3_600_000
-# A row is paired with this many earlier writes of its content. Rows too common to reach their
-# original that way are matched afterwards, once rarer ones have shown where it is.
-_LOOK_BACK = 3
 # How many certain replays chance may produce in a whole log.
 _FALSE_ALARMS = 0.01
+_LOWER_BOUNDS = ("started", "first_started", "min_delay")
+_UPPER_BOUNDS = ("ended", "first_ended", "max_delay")
+_BOUNDS = (*_LOWER_BOUNDS, *_UPPER_BOUNDS)
 
 
 @dataclass(frozen=True)
@@ -49,15 +53,19 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
     writes = materialize(_examined(log).groupBy("content", "at").agg(F.count("*").alias("rows")))
     total, duration = writes.agg(F.sum("rows"), F.max("at") - F.min("at")).first()
     total, pause = total or 1, settings.pause_ms
-    # Runs are found within each second, then within shifted seconds, which mends those it had cut.
-    runs = _merge_runs(_merge_runs(_recurrences(writes, total), 0, pause), _SECOND_MS // 2, pause)
-    in_between = F.greatest(F.col("min_delay") * (total / (duration or 1)), F.lit(1))
+    rate, least_evidence = total / (duration or 1), math.log(total) - 1
+    writes = materialize(_with_rarity(writes, total))
+    bursts = materialize(_bursts(writes, pause))
+    compared = _striking_bursts(bursts, least_evidence, rate).union(_equal_bursts(bursts, pause))
+    log_in_between = F.log(F.greatest(F.col("min_delay") * rate, F.lit(1)))
     runs = (
-        runs.where(F.col("started") - F.col("first_ended") > 2 * pause)
-        .withColumn("evidence", F.col("rarity") - F.log(in_between))
-        .where((F.col("matched") > 1) | (F.col("evidence") >= math.log(total) / 2))
+        _runs(_recurrences(bursts, compared, pause), pause)
+        .where(F.col("started") - F.col("first_ended") > 2 * pause)
+        .where((F.col("matched") > 1) | (F.col("rarity") - log_in_between >= math.log(total) / 2))
+        .select("family", *_BOUNDS)
     )
-    crowded = _with_crowds(materialize(runs), writes, pause)
+    crowded = _recounted(materialize(runs), writes, pause)
+    crowded = crowded.withColumn("evidence", F.col("rarity") - log_in_between)
 
     # The more rows were written at the two moments, the more ways there are for some to match.
     share = F.least(F.col("matched") / F.col("crowd"), F.lit(1.0))
@@ -69,11 +77,17 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
     grade = (
         F.when(is_batch & (evidence >= math.log(total / _FALSE_ALARMS)), "certain")
         .when(is_batch & is_whole, "likely")
-        .when(is_whole | (evidence >= math.log(total) - 1), "undecided")
+        .when(is_whole | (evidence >= least_evidence), "undecided")
     )
     graded = crowded.withColumns({"grade": grade, "evidence": evidence}).dropna(subset="grade")
+    # Common rows of other writers match at nearby delays, so a varying delay has to earn its place.
+    varies = F.col("min_delay") < F.col("max_delay")
+    doubt = F.when(varies, -math.log(_FALSE_ALARMS)).otherwise(0) - F.col("evidence")
+    chosen = F.min_by(varies, F.struct("grade", ~is_whole, doubt, varies))
+    graded = graded.withColumn("chosen", chosen.over(Window.partitionBy("family")))
+    graded = graded.where(varies == F.col("chosen")).drop("family", "chosen")
     # A batch that was written three times matches both earlier copies. The grades sort by name.
-    best = F.min_by(F.struct(*graded.columns), F.struct("grade", "min_delay"))
+    best = F.min_by(F.struct(*graded.columns), F.struct("grade", "min_delay", "max_delay"))
     return graded.groupBy("started").agg(best.alias("best")).select("best.*")
 
 
@@ -84,12 +98,10 @@ def surplus_rows(
 
     Rows that others wrote at the same time have no counterpart in the original, and are spared.
     """
-    near = _examined(log).join(lookup(_moments(replays, settings.pause_ms)), "at")
-    first_at = F.col("at") - F.when(F.col("is_replay"), F.col("min_delay")).otherwise(0)
-    moment = F.when(F.col("min_delay") == F.col("max_delay"), first_at).otherwise(0)
+    moments = _moments(replays, settings.pause_ms).select("started", "at", "is_replay", "moment")
     same = ["started", "content", "moment"]
-    near = near.withColumn("moment", moment).select(*same, "is_replay", "prediction_id")
-    near = materialize(near)
+    near = _examined(log).join(lookup(moments), "at")
+    near = materialize(near.select(*same, "is_replay", "prediction_id"))
     counts = near.groupBy(*same).agg(
         F.count_if("is_replay").alias("again"), F.count_if(~F.col("is_replay")).alias("originals")
     )
@@ -156,90 +168,205 @@ def _examined(log: DataFrame) -> DataFrame:
     )
 
 
-def _recurrences(writes: DataFrame, total: int) -> DataFrame:
-    """Each write paired with the last few of its content, as runs of one.
+def _with_rarity(writes: DataFrame, total: int) -> DataFrame:
+    """Add the `rarity` of each write's content in nats; null if it came at no other time."""
+    recurring = (
+        writes.groupBy("content")
+        .agg(F.sum("rows").alias("ever"), F.count("*").alias("times"))
+        .where("times > 1")
+        .select("content", F.log(total / (F.col("ever") - 1)).alias("rarity"))
+    )
+    return writes.join(recurring, "content", "left")
+
+
+def _bursts(writes: DataFrame, pause_ms: int) -> DataFrame:
+    """The writes within a pause of each burst, which lasts from millisecond `burst` to `until`."""
+    pieces = (
+        writes.dropna(subset="rarity")
+        .select("at", F.floor(F.col("at") / _HOUR_MS).alias("hour"))
+        .distinct()
+        .withColumn("piece", _numbered("at", "at", pause_ms, "hour"))
+        .groupBy("hour", "piece")
+        .agg(F.min("at").alias("burst"), F.max("at").alias("until"))
+    )
+    # Only the pieces that touch a full hour, at most two of each hour, have to meet.
+    before, after = F.col("burst") - pause_ms, F.col("until") + pause_ms
+    is_inside = F.floor(before / _HOUR_MS) == F.floor(after / _HOUR_MS)
+    return (
+        pieces.withColumn("alone", F.when(is_inside, F.col("burst")))
+        .withColumn("piece", _numbered("burst", "until", pause_ms, "alone"))
+        .groupBy("alone", "piece")
+        .agg(F.min("burst").alias("burst"), F.max("until").alias("until"))
+        .select("burst", "until", F.explode(F.sequence(before, after)).alias("at"))
+        .join(writes, "at")
+    )
+
 
-    A stock answer is followed hour by hour, and each hour is told only the last writes before it.
+def _striking_bursts(bursts: DataFrame, least_evidence: float, rate: float) -> DataFrame:
+    """Each `burst` with every `first_burst` with which it could share a run of `least_evidence`.
+
+    A run has no more evidence than its rarest content and all commoner ones of the burst together,
+    less the log of the rows written in between. That gives each content a `reach`, beyond which
+    only a rarer one can make a run striking.
     """
-    by_hour = writes.withColumn("hour", F.floor(F.col("at") / _HOUR_MS))
-    in_hour = Window.partitionBy("content", "hour").orderBy("at")
-    write = F.struct("at", "rows")
-    followed = by_hour.withColumns(
-        {
-            "recent": F.collect_list(write).over(in_hour.rowsBetween(-_LOOK_BACK, 0)),
-            "so_far": F.sum("rows").over(in_hour),
-            "is_last": F.lead("at").over(in_hour).isNull(),
-        }
-    )
-    hours = Window.partitionBy("content")
-    earlier = F.collect_list("recent").over(hours.orderBy("hour").rowsBetween(-_LOOK_BACK, -1))
-    handed_on = followed.where("is_last").select(
-        "content",
-        "hour",
-        F.flatten(earlier).alias("earlier"),
-        F.sum("so_far").over(hours).alias("ever"),
-    )
-    before = F.slice(F.reverse(F.concat("earlier", "recent")), 2, _LOOK_BACK)
+    up_to_here = Window.partitionBy("burst").orderBy("rarity", "content")
+    spare = F.col("weight") - least_evidence
+    reaching = materialize(
+        bursts.dropna(subset="rarity")
+        .select("content", "burst", "until", F.sum("rarity").over(up_to_here).alias("weight"))
+        .where(spare >= 0)
+        .distinct()
+        .withColumn("reach", F.least(F.exp(spare) / rate + 1, F.lit(2.0**63)))
+        .withColumn("width", F.pow(16, F.ceil(F.log(16.0, "reach"))))
+    )
+    # Time is cut into cells as wide as the reach, so a stock answer meets only its neighbours.
+    cell = F.floor(F.col("burst") / F.col("width"))
+    later = reaching.withColumn("cell", F.explode(F.array(cell - 1, cell)))
+    earlier = (
+        reaching.select("content", F.struct("burst", "until", "reach").alias("first"))
+        .join(reaching.select("content", "width").distinct(), "content")
+        .withColumn("cell", F.floor(F.col("first.until") / F.col("width")))
+    )
     return (
-        followed.join(handed_on.where("ever > 1"), ["content", "hour"])
-        .select("content", "at", "rows", "ever", F.explode(before).alias("first"))
-        .groupBy(F.col("at").alias("started"), F.col("first.at").alias("first_started"))
+        later.join(earlier, ["content", "width", "cell"])
+        .where("burst - first.until BETWEEN 0 AND least(reach, first.reach)")
+        .selectExpr("burst", "first.burst AS first_burst")
+        .union(reaching.select("burst", "burst"))
+    )
+
+
+def _equal_bursts(bursts: DataFrame, pause_ms: int) -> DataFrame:
+    """Each `burst` of several rows with the last `first_burst` of the same rows in each timing.
+
+    An earlier one of the same timing would match in the same way, only after a longer delay. A
+    common burst is followed hour by hour, and each hour is told the last one before it.
+    """
+    offset = F.col("at") - F.col("burst")
+    prints = materialize(
+        bursts.groupBy("burst", "until", "content")
+        .agg(F.sum("rows").alias("rows"), F.bit_xor(F.xxhash64(offset, "rows")).alias("timing"))
+        .groupBy("burst", "until")
         .agg(
-            F.sum(F.least("rows", "first.rows")).alias("matched"),
-            F.count("*").alias("contents"),
-            F.sum(F.log(total / (F.col("ever") - 1))).alias("rarity"),
-            F.min("content").alias("min_content"),
-            F.max("content").alias("max_content"),
+            F.sum("rows").alias("size"),
+            F.bit_xor(F.xxhash64("content", "rows")).alias("fingerprint"),
+            F.bit_xor(F.xxhash64("content", "timing")).alias("timing"),
         )
-        .withColumns({"ended": F.col("started"), "first_ended": F.col("first_started")})
-        .withColumns(dict.fromkeys(("min_delay", "max_delay"), F.expr("started - first_started")))
+        .where("size > 1")
+    )
+    kind = ["fingerprint", "timing"]
+    offers = prints.selectExpr(*kind, f"until + {2 * pause_ms + 1} AS at", "burst AS offered")
+    asks = prints.selectExpr("fingerprint", "burst", "burst AS at")
+    events = (
+        asks.join(prints.select(*kind).distinct(), "fingerprint")
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumn("hour", F.floor(F.col("at") / _HOUR_MS))
+    )
+    hours = Window.partitionBy(*kind).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        events.groupBy(*kind, "hour")
+        .agg(F.max("offered").alias("offered"))
+        .select(*kind, "hour", F.max("offered").over(hours).alias("earlier"))
+    )
+    recent = F.max("offered").over(Window.partitionBy(*kind, "hour").orderBy("at"))
+    return (
+        events.join(handed_on, [*kind, "hour"])
+        .select("burst", F.coalesce(recent, "earlier").alias("first_burst"))
+        .dropna()
     )
 
 
-def _merge_runs(runs: DataFrame, shift_ms: int, pause_ms: int) -> DataFrame:
-    """Merge the runs of each second that have about the same delay and follow one another."""
+def _recurrences(bursts: DataFrame, compared: DataFrame, pause_ms: int) -> DataFrame:
+    """Each write paired with all of its content in the bursts it is compared to, as runs of one."""
+    writes = bursts.dropna(subset="rarity")
+    originals = writes.selectExpr("burst AS first_burst", "content", "struct(at, rows) AS first")
+    delay = F.col("at") - F.col("first.at")
+    return (
+        writes.join(compared.distinct(), "burst")
+        .join(originals, ["first_burst", "content"])
+        .where(delay > 2 * pause_ms)
+        .withColumns(dict.fromkeys(("started", "ended"), F.col("at")))
+        .withColumns(dict.fromkeys(("first_started", "first_ended"), F.col("first.at")))
+        .withColumns(dict.fromkeys(("min_delay", "max_delay"), delay))
+        .select(*_BOUNDS, "rarity", F.least("rows", "first.rows").alias("matched"))
+    )
 
-    def numbered(begin: str, end: str, gap: int, *within: str) -> Column:
-        in_order = Window.partitionBy(*within).orderBy(begin)
-        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return F.count_if(F.col(begin) - reach > gap).over(in_order)
 
-    lowest = ("started", "first_started", "min_delay", "min_content")
-    highest = ("ended", "first_ended", "max_delay", "max_content")
+def _runs(recurrences: DataFrame, pause_ms: int) -> DataFrame:
+    """The runs of one exact delay, and each `family` of them with about the same delay as one."""
+    run = F.struct(*_BOUNDS, "matched", "rarity")
+    # Runs are found within each second, then within shifted seconds, which mends those it had cut.
+    runs, shifts = recurrences, (0, _SECOND_MS // 2)
+    for shift in shifts:
+        runs = _merge_runs(runs, shift, pause_ms, 0)
+    runs = runs.withColumn("members", F.array(run))
+    members = F.flatten(F.collect_list("members")).alias("members")
+    for shift in shifts:
+        runs = _merge_runs(runs, shift, pause_ms, pause_ms, members)
+    both = F.when(F.size("members") > 1, F.array_append("members", run)).otherwise(F.col("members"))
+    return runs.select(F.struct("started", "min_delay").alias("family"), F.inline(both))
+
+
+def _merge_runs(
+    runs: DataFrame, shift_ms: int, pause_ms: int, drift_ms: int, *others: Column
+) -> DataFrame:
+    """Merge the runs of each second that follow one another, with delays `drift_ms` apart."""
     return (
         runs.withColumn("second", F.floor((F.col("started") + shift_ms) / _SECOND_MS))
-        .withColumn("delay", numbered("min_delay", "max_delay", pause_ms, "second"))
-        .withColumn("run", numbered("started", "ended", pause_ms, "second", "delay"))
+        .withColumn("delay", _numbered("min_delay", "max_delay", drift_ms, "second"))
+        .withColumn("run", _numbered("started", "ended", pause_ms, "second", "delay"))
         .groupBy("second", "delay", "run")
         .agg(
-            *[F.min(name).alias(name) for name in lowest],
-            *[F.max(name).alias(name) for name in highest],
-            *[F.sum(name).alias(name) for name in ("matched", "contents", "rarity")],
+            *[F.min(name).alias(name) for name in _LOWER_BOUNDS],
+            *[F.max(name).alias(name) for name in _UPPER_BOUNDS],
+            *[F.sum(name).alias(name) for name in ("matched", "rarity")],
+            *others,
         )
-        .withColumn("varied", F.col("min_content") < F.col("max_content"))
         .drop("second", "delay", "run")
     )
 
 
+def _numbered(begin: str, end: str, gap: int, *within: str) -> Column:
+    """A number that intervals share if they follow one another by at most `gap`."""
+    in_order = Window.partitionBy(*within).orderBy(begin)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.count_if(F.col(begin) - reach > gap).over(in_order)
+
+
 def _moments(runs: DataFrame, pause_ms: int) -> DataFrame:
-    """Each millisecond `at` within a pause of a run or of its original, and which of the two."""
+    """Each millisecond `at` within a pause of a run or of its original, and which of the two.
+
+    A row and its counterpart have the same `moment`. If the delay varies, there is only one.
+    """
     sides = "stack(2, true, started, ended, false, first_started, first_ended) AS (is_replay, a, b)"
+    first_at = F.col("at") - F.when(F.col("is_replay"), F.col("min_delay")).otherwise(0)
+    moment = F.when(F.col("min_delay") == F.col("max_delay"), first_at).otherwise(0)
     return (
-        runs.selectExpr("started", "min_delay", "max_delay", sides)
+        runs.selectExpr("*", sides)
         .withColumn("at", F.explode(F.sequence(F.col("a") - pause_ms, F.col("b") + pause_ms)))
+        .withColumn("moment", moment)
         .drop("a", "b")
     )
 
 
-def _with_crowds(runs: DataFrame, writes: DataFrame, pause_ms: int) -> DataFrame:
-    """Add how many rows were written around each run, its `crowd`, and around its original."""
-    crowds = (
+def _recounted(runs: DataFrame, writes: DataFrame, pause_ms: int) -> DataFrame:
+    """Add the rows around each run, its `crowd`, those around its original, and how they match."""
+    is_shared = F.least("again", "originals") > 0
+    shared = F.when(is_shared, F.col("content"))
+    return (
         _moments(runs, pause_ms)
-        .join(writes.groupBy("at").agg(F.sum("rows").alias("rows")), "at")
-        .groupBy("started", "min_delay")
+        .join(writes, "at")
+        .groupBy(*runs.columns, "content", "rarity", "moment")
+        .agg(
+            F.sum(F.when(F.col("is_replay"), F.col("rows")).otherwise(0)).alias("again"),
+            F.sum(F.when(~F.col("is_replay"), F.col("rows")).otherwise(0)).alias("originals"),
+        )
+        .groupBy(*runs.columns)
         .agg(
-            F.sum(F.when(F.col("is_replay"), F.col("rows"))).alias("crowd"),
-            F.sum(F.when(~F.col("is_replay"), F.col("rows"))).alias("first_crowd"),
+            F.sum("again").alias("crowd"),
+            F.sum("originals").alias("first_crowd"),
+            F.sum(F.least("again", "originals")).alias("matched"),
+            F.count(shared).alias("contents"),
+            F.sum(F.when(is_shared, F.col("rarity"))).alias("rarity"),
+            (F.min(shared) < F.max(shared)).alias("varied"),
         )
     )
-    return runs.join(crowds, ["started", "min_delay"])

@@ -60,6 +60,37 @@ def test_replays_amid_heavy_traffic_are_set_aside_and_nothing_else(spark, tmp_pa
     assert ids_in(log.read()) == {row[0] for row in traffic + originals}
 
 
+def test_replays_of_common_rows_are_purged_with_one_rare_row_or_none(spark, tmp_path, traffic):
+    phrases = [f"phrase {number}" for number in range(40)]
+
+    def written(name, at, drift):
+        slow = [phrases[20:25], ["stock"], ["stock"], phrases[25:30]]
+        rows = batch(f"{name}-none", at, phrases[:10])
+        rows += batch(f"{name}-one", at + 3000, ["rare", *phrases[10:20]])
+        for place, texts in enumerate(slow):
+            rows += batch(f"{name}-slow-{place}", at + 5996 + 2 * place, texts)
+        for place, text in enumerate(phrases[30:]):
+            rows += batch(f"{name}-uneven-{place}", at + 9000 + place + drift * place // 3, [text])
+        return rows
+
+    originals, copies = written("first", 5001, 0), written("again", 35_001, 1)
+    log = log_of(spark, tmp_path, traffic + originals + copies)
+
+    purge_replays(log, f"{tmp_path}/removed")
+    assert ids_in(spark.read.parquet(f"{tmp_path}/removed")) == {row[0] for row in copies}
+    assert ids_in(log.read()) == {row[0] for row in traffic + originals}
+
+
+def test_a_whole_burst_of_stock_answers_is_likely_across_a_full_hour(spark, tmp_path):
+    hour, answers = 3_600_000, ["yes", "no"]
+    writes = [(f"other-{at}", answers[at % 2], hour + 1000 * at, None) for at in range(1, 50)]
+    writes += batch("a", hour - 1, ["yes"]) + batch("b", hour, ["no"])
+    writes += batch("again", hour + 60_000, answers)
+
+    report = replays.audit(log_of(spark, tmp_path, writes).read()).dropna(subset="grade")
+    assert_rows(report.select("grade", "surplus"), [("likely", 2)])
+
+
 def test_what_cannot_be_decided_is_reported_and_kept(spark, tmp_path):
     minute, rare = 60_000, [f"rare {place}" for place in range(8)]
     writes = [(f"other-{at}", f"comment {at}", at * minute + 7, None) for at in range(1, 200)]
