@@ -1,13 +1,16 @@
 """Putting words to a hashed model and to its verdicts."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talante.cluster import broadcast_if_small
-from talante.functions import hashing, scores, text, vectors
+from talante.functions import scores, text, vectors
 from talante.operators.classifier import Model
+from talante.operators.features import Featurizer, term_rows
 from talante.operators.vocabulary import bucket_contents
 
 # Evidence is compared at this many decimals, so that the order of sums cannot decide a tie.
@@ -42,13 +45,14 @@ def explain(model: Model, texts: DataFrame, key: str) -> DataFrame:
     """Per unique `key`: the verdict, the `runner_up`, the `margin` in log odds and the `top_term`.
 
     The top term is the one that does most to put the winner ahead of the runner-up. It is found
-    within the row, unless the model is too large to be a constant of the plan.
+    within the row, unless the model or the vocabulary is too large to be a constant of the plan.
     """
     featurizer = model.featurizer
+    split = featurizer.with_terms(texts)
     log_scores, first, second = F.col("log_scores"), F.col("first"), F.col("second")
     others = F.transform(log_scores, lambda score, at: F.when(at != first, score))
     ranked = (
-        model.with_log_scores(featurizer.hash_terms(featurizer.with_terms(texts)))
+        model.with_log_scores(featurizer.hash_terms(split))
         .withColumn("first", scores.best_index(log_scores))
         .withColumn("others", others)
         .withColumn("second", scores.best_index(F.col("others")))
@@ -56,8 +60,12 @@ def explain(model: Model, texts: DataFrame, key: str) -> DataFrame:
         .select(key, "first", "second", "margin", text.tally(F.col("terms")).alias("terms"))
     )
     weights = (model.log_likelihoods * model.counts.idf).T
-    with_top_term = _top_term_in_row if weights.size <= _MAX_CONSTANT_CELLS else _top_term_by_join
-    return with_top_term(ranked, weights).select(
+    may_fit = weights.size <= _MAX_CONSTANT_CELLS and not texts.isStreaming
+    if may_fit and (bucket_of := featurizer.bucket_lookup(term_rows(split, F.col("terms")))):
+        explained = _top_term_in_row(ranked, weights, bucket_of)
+    else:
+        explained = _top_term_by_join(ranked, weights, featurizer)
+    return explained.select(
         key,
         scores.label_at(first, model.labels).alias("predicted_label"),
         scores.label_at(second, model.labels).alias("runner_up"),
@@ -66,22 +74,24 @@ def explain(model: Model, texts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _top_term_in_row(ranked: DataFrame, weights: np.ndarray) -> DataFrame:
+def _top_term_in_row(
+    ranked: DataFrame, weights: np.ndarray, bucket_of: Callable[[Column], Column]
+) -> DataFrame:
     per_bucket = vectors.constant(weights)
 
     def claim(entry: Column) -> Column:
-        own = per_bucket[hashing.bucket(entry.term, len(weights))]
+        own = per_bucket[bucket_of(entry.term)]
         return vectors.once(own, lambda found: _claim(entry, found))
 
     return ranked.withColumn("top_term", F.array_min(F.transform("terms", claim))["term"])
 
 
-def _top_term_by_join(ranked: DataFrame, weights: np.ndarray) -> DataFrame:
+def _top_term_by_join(ranked: DataFrame, weights: np.ndarray, featurizer: Featurizer) -> DataFrame:
     table = pa.table({"bucket": np.arange(len(weights), dtype=np.int32), "weights": list(weights)})
     per_bucket = broadcast_if_small(ranked.sparkSession.createDataFrame(table), weights.size)
+    entries = ranked.withColumn("terms", F.explode_outer("terms"))
     return (
-        ranked.withColumn("terms", F.explode_outer("terms"))
-        .withColumn("bucket", hashing.bucket(F.col("terms.term"), len(weights)))
+        featurizer.with_bucket(entries.withColumn("term", F.col("terms.term")))
         .join(per_bucket, "bucket", "left")
         .groupBy(*ranked.drop("terms").columns)
         .agg(F.min(_claim(F.col("terms"), F.col("weights")))["term"].alias("top_term"))

@@ -1,6 +1,7 @@
 """From raw text to hashed term counts."""
 
-from collections.abc import Collection
+import json
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -10,11 +11,16 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talante.cluster import materialize
 from talante.functions import text, vectors
 from talante.functions.stop_words import spanish_stop_words
 
 DEFAULT_WIDTH = 2048
 
+_MAX_CONSTANT_BYTES = 4 * 2**20
+# Spark searches a map entry by entry, so a vocabulary is kept as many small ones.
+_MAPS = 4096
+
 
 @dataclass(frozen=True)
 class Featurizer:
@@ -70,6 +76,28 @@ class Featurizer:
         hashed = self.hash_terms(alone, "_term", "_tf")
         return hashed.withColumn("bucket", bucket).drop("_term", "_tf")
 
+    def bucket_lookup(self, rows: DataFrame) -> Callable[[Column], Column] | None:
+        """What `with_bucket` gives each `term` of some rows, as an expression for use in arrays.
+
+        None if the distinct terms are too large to be a constant of the plan.
+        """
+        known = materialize(self.with_bucket(rows.select("term").dropna().distinct()))
+        size = known.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        if size > _MAX_CONSTANT_BYTES:
+            return None
+
+        def place(term: Column) -> Column:
+            return F.pmod(F.hash(term), F.lit(_MAPS))
+
+        maps = [{} for _ in range(_MAPS)]
+        for term, bucket, at in known.select("term", "bucket", place(F.col("term"))).collect():
+            maps[at][term] = bucket
+        constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>")
+        unseen = F.raise_error("the terms changed after their buckets were looked up")
+        return lambda term: F.when(
+            term.isNotNull(), F.coalesce(constant[place(term)][term], unseen)
+        )
+
     @cached_property
     def _single_words(self) -> Column:
         # Kept, because building it takes a call to the JVM for every stop word.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talante import cluster
-from talante.operators import explanations, holdout
+from talante.operators import classifier, explanations, features, holdout
 from talante.plans import plain_sql
 from talante.plans.catalog import all_queries
 from talante.sources.tables import Tables
@@ -96,6 +96,25 @@ def test_the_route_for_large_or_many_models_agrees(spark, odd_dir, monkeypatch,
     assert_matches_sql(result, plain_sql.for_query(QUERIES[name]), odd_dir)
 
 
+@pytest.mark.parametrize("in_row", [True, False])
+def test_the_top_term_follows_the_hash_of_the_featurizer(spark, monkeypatch, in_row):
+    usual = features.Featurizer.hash_terms
+
+    def hash_backwards(self, rows, terms="terms", into="tf"):
+        backwards = rows.withColumn("backwards", F.transform(terms, lambda term: F.reverse(term)))
+        return usual(self, backwards, "backwards", into).drop("backwards")
+
+    monkeypatch.setattr(features.Featurizer, "hash_terms", hash_backwards)
+    if not in_row:
+        monkeypatch.setattr(features, "_MAX_CONSTANT_BYTES", 0)
+    # Made-up comments.
+    rows = [(1, "algo bueno", "positivo"), (2, "algo malo", "negativo")]
+    corpus = cluster.small_table(spark, rows, "id int, text string, label string")
+    explained = explanations.explain(classifier.fit(corpus, features.Featurizer(())), corpus, "id")
+    assert_rows(explained.select("id", "top_term"), [(1, "bueno"), (2, "malo")])
+    assert ("Exchange" not in plan_of(explained)) == in_row
+
+
 def test_held_out_scoring_and_explaining_shuffle_no_texts(spark, odd_dir, monkeypatch):
     tables, plans = Tables(spark, odd_dir), []
     model, comments = tables.train(), tables.read("incoming_texts")

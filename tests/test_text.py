@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from talante.cluster import small_table
-from talante.functions import hashing, text
+from talante.functions import text
 from talante.functions.stop_words import NEGATIONS, spanish_stop_words
 from talante.operators.features import Featurizer
 from talante.plans.features.queries import remove_stopwords
@@ -115,6 +115,7 @@ def test_the_bucket_expression_agrees_with_hashing_tf(spark, width):
     dice = random.Random(width)
     terms = ["".join(dice.choices("az ñé世🙂\x00", k=size % 12)) for size in range(600)]
     rows = small_table(spark, [(term,) for term in [*terms, None]], "term string")
-    hashed = Featurizer((), width).with_bucket(rows)
-    expected, found = zip(*rows_of(hashed.select("bucket", hashing.bucket(F.col("term"), width))))
+    featurizer = Featurizer((), width)
+    hashed, bucket_of = featurizer.with_bucket(rows), featurizer.bucket_lookup(rows)
+    expected, found = zip(*rows_of(hashed.select("bucket", bucket_of(F.col("term")))))
     assert found == expected
