@@ -12,7 +12,8 @@ candidate is weighed by how unlikely it is by chance, and gets a `grade`:
 
 Recurring rows that follow one another without a pause form a burst. Two bursts are compared row by
 row if they are equal, or if what they share could earn a grade at their distance. So a row meets
-its original however often its content was written in between.
+its original however often its content was written in between. Any two large batches share some
+stock answers, so what they share is weighed inside the join, before such a pair becomes a row.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talante.cluster import lookup, materialize
+from talante.functions.vectors import once
 from talante.operators.statistics import SUBTOTALS, subtotals
 
 # The origins of the library's own writers, which never write a batch twice.
@@ -31,6 +33,10 @@ _SECOND_MS = 1000
 _HOUR_MS = 3_600_000
 # How many certain replays chance may produce in a whole log.
 _FALSE_ALARMS = 0.01
+# Up to this many writes travel with a row to rule its partners out. With more, they are compared.
+_LISTED_WRITES = 64
+# In nats, so that the order of a sum cannot put a bound below what it bounds.
+_ROUNDING = 1e-6
 _LOWER_BOUNDS = ("started", "first_started", "min_delay")
 _UPPER_BOUNDS = ("ended", "first_ended", "max_delay")
 _BOUNDS = (*_LOWER_BOUNDS, *_UPPER_BOUNDS)
@@ -56,7 +62,9 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
     rate, least_evidence = total / (duration or 1), math.log(total) - 1
     writes = materialize(_with_rarity(writes, total))
     bursts = materialize(_bursts(writes, pause))
-    compared = _striking_bursts(bursts, least_evidence, rate).union(_equal_bursts(bursts, pause))
+    stretches = _striking_stretches(writes, pause, least_evidence, rate, duration or 1)
+    striking = _striking_bursts(bursts, materialize(stretches), least_evidence, rate)
+    compared = striking.union(_equal_bursts(bursts, pause))
     log_in_between = F.log(F.greatest(F.col("min_delay") * rate, F.lit(1)))
     runs = (
         _runs(_recurrences(bursts, compared, pause), pause)
@@ -69,8 +77,7 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
 
     # The more rows were written at the two moments, the more ways there are for some to match.
     share = F.least(F.col("matched") / F.col("crowd"), F.lit(1.0))
-    entropy = -share * F.log(share) - F.coalesce((1 - share) * F.log1p(-share), F.lit(0))
-    choices = F.col("crowd") * entropy
+    choices = F.col("crowd") * _entropy(share)
     evidence = F.col("evidence") - (F.col("contents") - 1) * F.log("first_crowd") - choices
     is_whole = F.col("matched") >= F.greatest("crowd", "first_crowd", F.lit(2))
     is_batch = F.col("varied") & (F.col("min_delay") <= settings.max_delay_minutes * 60_000)
@@ -202,33 +209,149 @@ def _bursts(writes: DataFrame, pause_ms: int) -> DataFrame:
     )
 
 
-def _striking_bursts(bursts: DataFrame, least_evidence: float, rate: float) -> DataFrame:
-    """Each `burst` with every `first_burst` with which it could share a run of `least_evidence`.
+def _striking_stretches(
+    writes: DataFrame, pause_ms: int, least_evidence: float, rate: float, duration_ms: int
+) -> DataFrame:
+    """Each `stretch` with every `first_stretch` with which it shares enough for `least_evidence`.
+
+    The delay of a run may drift by a pause per write, so its original lies in a stretch of bursts
+    up to two pauses apart. Two stretches meet on the rarest content of a run, and only within the
+    `reach` that it and all commoner ones could give the one as a replay, the other as its original.
+    """
+    contents = materialize(_ranked_contents(writes, pause_ms, least_evidence))
+
+    def reach(listed: Column, weight: Column, crowd: Column, first_crowd: Column) -> Column:
+        evidence = F.least(weight, _most_evidence(listed, crowd, first_crowd)) + _ROUNDING
+        return _reach(evidence - least_evidence, rate, duration_ms)
+
+    def reaching(crowd: Column, first_crowd: Column) -> DataFrame:
+        own = reach(F.col("listed"), F.col("weight"), crowd, first_crowd)
+        return contents.withColumn("reach", F.explode(F.array(own))).dropna(subset="reach")
+
+    # Time is cut into cells as wide as the reach, so a stock answer meets only its neighbours.
+    width = F.pow(16, F.ceil(F.log(16.0, "reach")))
+    later = materialize(reaching(F.col("crowd"), F.lit(1)).withColumn("width", width))
+    cell = F.floor(F.col("stretch.burst") / F.col("width"))
+    earlier = (
+        reaching(F.lit(1), F.col("crowd"))
+        .selectExpr("content", "struct(stretch, reach, listed, weight, crowd) AS first")
+        .join(later.select("content", "width").distinct(), "content")
+        .withColumn("cell", F.floor(F.col("first.stretch.until") / F.col("width")))
+    )
+    shared = F.when(F.isnull("listed"), F.col("first.listed")).otherwise(
+        F.filter(
+            "listed",
+            lambda it: F.isnull("first.listed")
+            | F.exists("first.listed", lambda other: other.content == it.content),
+        )
+    )
+    weight = F.least("weight", "first.weight")
+    together = reach(shared, weight, F.col("crowd"), F.col("first.crowd"))
+    distance = F.col("stretch.burst") - F.col("first.stretch.until")
+    is_long = F.col("stretch.until") - F.col("stretch.burst") > 2 * pause_ms
+    return (
+        later.withColumn("cell", F.explode(F.array(cell - 1, cell)))
+        .join(earlier, ["content", "width", "cell"])
+        .where(F.when(distance.between(0, F.least("reach", "first.reach")), distance <= together))
+        .selectExpr("stretch", "first.stretch AS first_stretch")
+        .union(later.where(is_long).select("stretch", "stretch"))
+        .distinct()
+    )
+
+
+def _ranked_contents(writes: DataFrame, pause_ms: int, least_weight: float) -> DataFrame:
+    """Each `content` of a `stretch`, with its own and all commoner writes there as `listed`.
+
+    Their rarities add up to `weight`. If they are too many, the list is null. No run in the stretch
+    has fewer rows around it than `crowd`.
+    """
+    stretch = Window.partitionBy("burst")
+    around = F.sum("rows").over(stretch.orderBy("at").rangeBetween(-pause_ms, pause_ms))
+    by_rarity = stretch.orderBy("rarity", "content", "at")
+    so_far = by_rarity.rowsBetween(Window.unboundedPreceding, 0)
+    fits = F.col("place") <= _LISTED_WRITES
+    listed = F.collect_list(F.when(fits, F.struct("content", "rarity", "rows"))).over(so_far)
+    return (
+        _bursts(writes, 2 * pause_ms)
+        .withColumn("crowd", around)
+        .dropna(subset="rarity")
+        .withColumn("place", F.row_number().over(by_rarity))
+        .select(
+            "content",
+            F.struct("burst", "until").alias("stretch"),
+            F.min("crowd").over(stretch).alias("crowd"),
+            F.sum("rarity").over(so_far).alias("weight"),
+            F.when(fits, listed).alias("listed"),
+            F.lead("content").over(by_rarity).alias("next"),
+        )
+        .where(~F.col("content").eqNullSafe(F.col("next")) & (F.col("weight") >= least_weight))
+        .drop("next")
+    )
+
+
+def _most_evidence(listed: Column, crowd: Column, first_crowd: Column) -> Column:
+    """The most that a run of some of these writes, commonest first, earns amid such crowds or more.
+
+    The ways to choose matching rows cost least per row if all of them match. Each further content
+    also costs the log of the original's crowd, which holds at least the contents so far.
+    """
+
+    def cost(contents: Column) -> Column:
+        return (contents - 1) * F.log(F.greatest(first_crowd, contents))
+
+    def total(writes: Column) -> Column:
+        rows = F.aggregate(writes, F.lit(0.0), lambda rows, write: rows + write["rows"])
+        share = F.least(rows / crowd, F.lit(1.0))
+        return once(once(share, lambda it: _entropy(it) / it), lambda toll: gains(writes, toll))
+
+    def gains(writes: Column, toll: Column) -> Column:
+        def gain(write: Column, rarer: Column) -> Column:
+            further = F.greatest(write.rarity - toll - cost(rarer + 1) + cost(rarer), F.lit(0.0))
+            return F.when(rarer == 0, write.rarity - toll).otherwise(further)
+
+        return F.aggregate(F.transform(F.reverse(writes), gain), F.lit(0.0), lambda a, b: a + b)
+
+    return once(listed, total)
+
+
+def _entropy(share: Column) -> Column:
+    return -share * F.log(share) - F.coalesce((1 - share) * F.log1p(-share), F.lit(0))
+
+
+def _reach(spare: Column, rate: float, most_ms: float = 2.0**63) -> Column:
+    """The delay in which the rows in between use up some `spare` evidence; null without any."""
+    return F.when(spare >= 0, F.least(F.exp(spare) / rate + 1, F.lit(most_ms)))
+
+
+def _striking_bursts(
+    bursts: DataFrame, stretches: DataFrame, least_evidence: float, rate: float
+) -> DataFrame:
+    """In pairs of stretches, each `burst` with every `first_burst` that could share a striking run.
 
     A run has no more evidence than its rarest content and all commoner ones of the burst together,
     less the log of the rows written in between. That gives each content a `reach`, beyond which
     only a rarer one can make a run striking.
     """
-    up_to_here = Window.partitionBy("burst").orderBy("rarity", "content")
-    spare = F.col("weight") - least_evidence
+    paired = (
+        stretches.select(F.explode(F.array("stretch", "first_stretch")).alias("stretch"))
+        .distinct()
+        .withColumn("burst", F.explode(F.sequence("stretch.burst", "stretch.until")))
+    )
+    weight = F.sum("rarity").over(Window.partitionBy("burst").orderBy("rarity", "content"))
     reaching = materialize(
         bursts.dropna(subset="rarity")
-        .select("content", "burst", "until", F.sum("rarity").over(up_to_here).alias("weight"))
-        .where(spare >= 0)
+        .join(paired, "burst")
+        .withColumn("reach", _reach(weight - least_evidence, rate))
+        .dropna(subset="reach")
+        .select("stretch", "content", "burst", "until", "reach")
         .distinct()
-        .withColumn("reach", F.least(F.exp(spare) / rate + 1, F.lit(2.0**63)))
-        .withColumn("width", F.pow(16, F.ceil(F.log(16.0, "reach"))))
     )
-    # Time is cut into cells as wide as the reach, so a stock answer meets only its neighbours.
-    cell = F.floor(F.col("burst") / F.col("width"))
-    later = reaching.withColumn("cell", F.explode(F.array(cell - 1, cell)))
-    earlier = (
-        reaching.select("content", F.struct("burst", "until", "reach").alias("first"))
-        .join(reaching.select("content", "width").distinct(), "content")
-        .withColumn("cell", F.floor(F.col("first.until") / F.col("width")))
+    earlier = reaching.selectExpr(
+        "stretch AS first_stretch", "content", "struct(burst, until, reach) AS first"
     )
     return (
-        later.join(earlier, ["content", "width", "cell"])
+        reaching.join(stretches, "stretch")
+        .join(earlier, ["first_stretch", "content"])
         .where("burst - first.until BETWEEN 0 AND least(reach, first.reach)")
         .selectExpr("burst", "first.burst AS first_burst")
         .union(reaching.select("burst", "burst"))
@@ -243,15 +366,17 @@ def _equal_bursts(bursts: DataFrame, pause_ms: int) -> DataFrame:
     """
     offset = F.col("at") - F.col("burst")
     prints = materialize(
-        bursts.groupBy("burst", "until", "content")
+        bursts.repartition("burst")
+        .groupBy("burst", "until", "content", "rarity")
         .agg(F.sum("rows").alias("rows"), F.bit_xor(F.xxhash64(offset, "rows")).alias("timing"))
         .groupBy("burst", "until")
         .agg(
             F.sum("rows").alias("size"),
+            F.every(F.isnotnull("rarity")).alias("recurs"),
             F.bit_xor(F.xxhash64("content", "rows")).alias("fingerprint"),
             F.bit_xor(F.xxhash64("content", "timing")).alias("timing"),
         )
-        .where("size > 1")
+        .where("size > 1 AND recurs")
     )
     kind = ["fingerprint", "timing"]
     offers = prints.selectExpr(*kind, f"until + {2 * pause_ms + 1} AS at", "burst AS offered")

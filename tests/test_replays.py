@@ -119,3 +119,22 @@ def test_a_quiet_log_yields_all_repeated_bursts_and_those_with_a_damaged_row(spa
     sql = "WITH\n-- include: replays\nSELECT replayed_at, content FROM bursts"
     bursts = {at: Counter(map(str, rows)) for at, rows in rows_of(run_sql(sql, tables))}
     assert all((bursts[first] & bursts[again]).total() == size for first, again, size in found)
+
+
+def test_honest_batches_that_share_common_rows_are_not_all_paired(spark, tmp_path, monkeypatch):
+    rng, writes, paired = random.Random(2), [], []
+    for number in range(300):
+        texts = ["yes", "no", "thanks", *[f"phrase {it}" for it in rng.sample(range(100), 5)]]
+        texts += [f"comment {number}.{place}" for place in range(20)]
+        writes += batch(f"honest-{number}", 10_000 * number, texts)
+    writes += batch("again", 3_000_000, texts)
+    usual = replays._runs
+
+    def observed(recurrences, pause_ms):
+        paired.append(recurrences.count())
+        return usual(recurrences, pause_ms)
+
+    monkeypatch.setattr(replays, "_runs", observed)
+    found = replays.candidates(log_of(spark, tmp_path, writes).read())
+    assert_rows(found.select("grade", "min_delay", "matched"), [("certain", 10_000, 28)])
+    assert paired[0] < len(writes) / 10
