@@ -138,3 +138,12 @@ def test_honest_batches_that_share_common_rows_are_not_all_paired(spark, tmp_pat
     found = replays.candidates(log_of(spark, tmp_path, writes).read())
     assert_rows(found.select("grade", "min_delay", "matched"), [("certain", 10_000, 28)])
     assert paired[0] < len(writes) / 10
+
+
+def test_a_quick_replay_meets_an_original_that_was_written_row_by_row(spark, tmp_path):
+    writes = [(f"other-{at}", f"comment {at}", at * 60_000 + 7, None) for at in range(1, 200)]
+    for place in range(12):
+        writes += batch(f"first-{place}", 1000 + 3 * place, [f"rare {place}"])
+        writes += batch(f"again-{place}", 9000 + place, [f"rare {place}"])
+    found = replays.candidates(log_of(spark, tmp_path, writes).read())
+    assert_rows(found.select("grade", "max_delay", "matched"), [("certain", 8000, 12)])
