@@ -10,6 +10,7 @@ from talante.jobs import service
 from talante.operators.features import Featurizer
 from talante.plans import plain_sql
 from talante.plans.live import queries as live
+from talante.sources.folders import Folder
 from talante.sources.model_store import ModelStore
 from talante.sources.prediction_log import PredictionLog
 from talante.sources.tables import Tables
@@ -170,3 +171,16 @@ def test_a_second_start_neither_retrains_nor_adds_rows(spark, odd_dir, tmp_path)
     # A file that is moved in keeps its modification time, however old.
     os.utime(tmp_path / "input/new.csv", (1e9, 1e9))
     assert service.train_and_stream(spark, warm).records().count() == len(first) + 1
+
+
+def test_a_backlog_does_not_list_all_appends_for_each_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    for number in range(5):
+        (tmp_path / f"inbox/{number}.csv").write_text(f"h\n{number}")
+    listed, usual = [], Folder.children
+    monkeypatch.setattr(Folder, "children", lambda it: listed.append(it.path) or usual(it))
+    table, settings = landing.landing_table(spark, tmp_path / "landed"), spark.conf.getAll
+    landing.land(f"{tmp_path}/inbox", table).drain(tmp_path / "checkpoint")
+    assert listed.count(f"{tmp_path}/landed/_appends") == 1
+    assert not list(tmp_path.rglob("_SUCCESS")) and spark.conf.getAll == settings
+    assert_rows(table.read().select("text"), [(f"{number}",) for number in range(5)])
