@@ -57,14 +57,14 @@ def explain(model: Model, texts: DataFrame, key: str) -> DataFrame:
         .withColumn("others", others)
         .withColumn("second", scores.best_index(F.col("others")))
         .withColumn("margin", F.abs(F.get(log_scores, first) - F.get(log_scores, second)))
-        .select(key, "first", "second", "margin", text.tally(F.col("terms")).alias("terms"))
+        .select(key, "first", "second", "margin", "tf", text.tally(F.col("terms")).alias("terms"))
     )
     weights = (model.log_likelihoods * model.counts.idf).T
     may_fit = weights.size <= _MAX_CONSTANT_CELLS and not texts.isStreaming
     if may_fit and (bucket_of := featurizer.bucket_lookup(term_rows(split, F.col("terms")))):
         explained = _top_term_in_row(ranked, weights, bucket_of)
     else:
-        explained = _top_term_by_join(ranked, weights, featurizer)
+        explained = _top_term_by_join(ranked, key, weights, featurizer)
     return explained.select(
         key,
         scores.label_at(first, model.labels).alias("predicted_label"),
@@ -86,20 +86,48 @@ def _top_term_in_row(
     return ranked.withColumn("top_term", F.array_min(F.transform("terms", claim))["term"])
 
 
-def _top_term_by_join(ranked: DataFrame, weights: np.ndarray, featurizer: Featurizer) -> DataFrame:
+def _top_term_by_join(
+    ranked: DataFrame, key: str, weights: np.ndarray, featurizer: Featurizer
+) -> DataFrame:
+    """Only terms that may be the best are shuffled, and they are sorted only after the shuffle."""
     table = pa.table({"bucket": np.arange(len(weights), dtype=np.int32), "weights": list(weights)})
     per_bucket = broadcast_if_small(ranked.sparkSession.createDataFrame(table), weights.size)
-    entries = ranked.withColumn("terms", F.explode_outer("terms"))
+    verdict = [key, "first", "second", "margin"]
+    entries = ranked.withColumn("bar", _bar(weights)).select(
+        *verdict, "bar", F.explode_outer("terms").alias("entry")
+    )
     return (
-        featurizer.with_bucket(entries.withColumn("term", F.col("terms.term")))
+        featurizer.with_bucket(entries.withColumn("term", F.col("entry.term")))
         .join(per_bucket, "bucket", "left")
-        .groupBy(*ranked.drop("terms").columns)
-        .agg(F.min(_claim(F.col("terms"), F.col("weights")))["term"].alias("top_term"))
+        .withColumn("claim", _claim(F.col("entry"), F.col("weights")))
+        .where(F.coalesce(F.col("claim.weakness") <= F.col("bar"), F.lit(True)))
+        .select(*verdict, "claim")
+        .repartition(key)
+        .groupBy(*verdict)
+        .agg(F.min("claim")["term"].alias("top_term"))
     )
 
 
+def _bar(weights: np.ndarray) -> Column:
+    """The weakness of the top term, where the buckets of `tf` tell it: if no two terms share one."""
+    if weights.size > _MAX_CONSTANT_CELLS:
+        return F.lit(None).cast("double")
+    per_bucket, buckets = vectors.constant(weights), vectors.buckets(F.col("tf"))
+    each = F.zip_with(
+        buckets,
+        vectors.amounts(F.col("tf")),
+        lambda bucket, amount: _weakness(amount, per_bucket[bucket]),
+    )
+    return F.when(F.size(buckets) == F.size("terms"), F.array_min(each))
+
+
 def _claim(entry: Column, weights: Column) -> Column:
     """What sorts a tallied term by its lead for the winner, best first; null without a rival."""
-    lead = entry.occurrences * (F.get(weights, "first") - F.get(weights, "second"))
-    weakness = -F.rint(lead * 10**_DECIMALS)
-    return F.when(lead.isNotNull(), F.struct(weakness, entry.term.alias("term")))
+    weakness = _weakness(entry.occurrences, weights)
+    claim = F.struct(weakness.alias("weakness"), entry.term.alias("term"))
+    return F.when(weakness.isNotNull(), claim)
+
+
+def _weakness(occurrences: Column, weights: Column) -> Column:
+    lead = occurrences * (F.get(weights, "first") - F.get(weights, "second"))
+    return -F.rint(lead * 10**_DECIMALS)

@@ -115,6 +115,15 @@ def test_the_top_term_follows_the_hash_of_the_featurizer(spark, monkeypatch, in_
     assert ("Exchange" not in plan_of(explained)) == in_row
 
 
+def test_a_large_vocabulary_sorts_only_likely_terms_after_the_shuffle(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(features, "_MAX_CONSTANT_BYTES", 0)
+    tables = Tables(spark, data_dir)
+    explained = explanations.explain(tables.train(), tables.read("incoming_texts"), "message_id")
+    steps = re.findall(r"^\(\d+\) (Generate|Filter|Exchange|Sort)$", plan_of(explained), re.M)
+    assert steps == ["Generate", "Filter", "Exchange", "Sort", "Sort"]
+    assert_matches_sql(explained, plain_sql.for_query(QUERIES["explain_predictions"]), data_dir)
+
+
 def test_held_out_scoring_and_explaining_shuffle_no_texts(spark, odd_dir, monkeypatch):
     tables, plans = Tables(spark, odd_dir), []
     model, comments = tables.train(), tables.read("incoming_texts")
