@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from talante.cluster import cores
 from talante.jobs import scoring as batch_scoring
 from talante.jobs import service
 from talante.operators.features import Featurizer
@@ -184,3 +185,22 @@ def test_a_backlog_does_not_list_all_appends_for_each_file(spark, tmp_path, monk
     assert listed.count(f"{tmp_path}/landed/_appends") == 1
     assert not list(tmp_path.rglob("_SUCCESS")) and spark.conf.getAll == settings
     assert_rows(table.read().select("text"), [(f"{number}",) for number in range(5)])
+
+
+def test_many_small_files_are_listed_and_scored_in_few_tasks(spark, model, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    files = 100 * cores(spark)
+    for number in range(files):
+        (tmp_path / f"inbox/{number}.csv").write_text(f"h\n{number}")
+    log = PredictionLog(spark, tmp_path / "log")
+    job = scoring.score_csv_folder(f"{tmp_path}/inbox", model, log, files)
+    stream = job.start(tmp_path / "checkpoint")
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    tasks = [tracker.getStageInfo(stage).numTasks for it in jobs for stage in it.stageIds]
+    assert max(tasks) <= 2 * cores(spark)
+    assert_rows(log.read().select("text"), [(f"{number}",) for number in range(files)])
