@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talante.cluster import lookup, materialize
+from talante.cluster import lookup, materialize, spread
 from talante.llm.components import LINKS, components, stars, with_class
 from talante.llm.joins import join_evenly
 from talante.llm.tiles import links_in_buckets
@@ -91,7 +91,8 @@ def near_duplicates(
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
     short = signature(shingle_words=shingle_words, value_bytes=_SEARCH_BYTES)
-    rows = materialize(texts.select("doc_id", "node", short))
+    # Only this pass needs all texts. Later ones pick their few from the scan, before any shuffle.
+    rows = materialize(spread(texts, "doc_id").select("doc_id", "node", short))
     members = materialize(_shared_buckets(rows, band_rows))
     signed = materialize(_one_row_each(rows, members.select("node").distinct()))
     floor = threshold - _SCREEN_ERRORS * math.sqrt(threshold * (1 - threshold) / PERMUTATIONS)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from talante.cluster import small_table
-from talante.llm import minhash, simhash
+from talante.llm import minhash, queries, simhash
 from talante.llm.components import LINKS, components, stars
 from talante.llm.tiles import links_in_buckets
 from tests.comparing import assert_rows, plan_of
@@ -149,6 +149,15 @@ def test_a_crowd_just_below_the_threshold_hides_no_link(spark, monkeypatch):
     assert screened < one_link_per_band and verified_in_tiles > 0
 
 
+def test_a_narrow_table_is_dealt_out_only_once(spark, texts, tmp_path, monkeypatch):
+    docs = documents(spark, texts)
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    plans, usual = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda it: plans.append(plan_of(it)) or usual(it))
+    assert queries.minhash_classes(spark, str(tmp_path)).count() == len(texts)
+    assert "".join(plans).count("hashpartitioning(doc_id") == 1
+
+
 def test_classes_outlive_all_that_the_executors_held(spark):
     groups = simhash.near_duplicates(documents(spark, ["a", "b", "A"]))
     runtime = spark._jvm.org.apache.spark.SparkEnv.get()
