@@ -109,7 +109,7 @@ def _top_term_by_join(
 
 
 def _bar(weights: np.ndarray) -> Column:
-    """The weakness of the top term, where the buckets of `tf` tell it: if no two terms share one."""
+    """The weakness of the top term, from the buckets of `tf`; null if two terms share one."""
     if weights.size > _MAX_CONSTANT_CELLS:
         return F.lit(None).cast("double")
     per_bucket, buckets = vectors.constant(weights), vectors.buckets(F.col("tf"))
