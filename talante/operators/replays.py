@@ -14,6 +14,9 @@ Recurring rows that follow one another without a pause form a burst. Two bursts
 row if they are equal, or if what they share could earn a grade at their distance. So a row meets
 its original however often its content was written in between. Any two large batches share some
 stock answers, so what they share is weighed inside the join, before such a pair becomes a row.
+
+Most rows never recur, and matter only as the crowd around those that do, so they are counted and
+not kept. The few moments at which a candidate needs them are read from the log again.
 """
 
 import math
@@ -30,7 +33,9 @@ from talante.operators.statistics import SUBTOTALS, subtotals
 EXACTLY_ONCE = ("stream", "request", "backfill")
 
 _SECOND_MS = 1000
+_MINUTE_MS = 60_000
 _HOUR_MS = 3_600_000
+_DAY_MS = 86_400_000
 # How many certain replays chance may produce in a whole log.
 _FALSE_ALARMS = 0.01
 # Up to this many writes travel with a row to rule its partners out. With more, they are compared.
@@ -56,15 +61,15 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
     It was written from `started` to `ended`, between `min_delay` and `max_delay` after an original
     that lasted from `first_started` to `first_ended`. All of these are in milliseconds.
     """
-    writes = materialize(_examined(log).groupBy("content", "at").agg(F.count("*").alias("rows")))
-    total, duration = writes.agg(F.sum("rows"), F.max("at") - F.min("at")).first()
+    examined = _examined(log).drop("prediction_id")
+    total, duration = examined.agg(F.count("*"), F.max("at") - F.min("at")).first()
     total, pause = total or 1, settings.pause_ms
     rate, least_evidence = total / (duration or 1), math.log(total) - 1
-    writes = materialize(_with_rarity(writes, total))
-    bursts = materialize(_bursts(writes, pause))
-    stretches = _striking_stretches(writes, pause, least_evidence, rate, duration or 1)
+    rarities = lookup(_rarities(examined, total))
+    bursts = _bursts(_recurring_writes(examined, rarities, pause), pause)
+    stretches = _striking_stretches(bursts, pause, least_evidence, rate, duration or 1)
     striking = _striking_bursts(bursts, materialize(stretches), least_evidence, rate)
-    compared = striking.union(_equal_bursts(bursts, pause))
+    compared = materialize(striking.union(_equal_bursts(bursts, pause)).distinct())
     log_in_between = F.log(F.greatest(F.col("min_delay") * rate, F.lit(1)))
     runs = (
         _runs(_recurrences(bursts, compared, pause), pause)
@@ -72,7 +77,7 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
         .where((F.col("matched") > 1) | (F.col("rarity") - log_in_between >= math.log(total) / 2))
         .select("family", *_BOUNDS)
     )
-    crowded = _recounted(materialize(runs), writes, pause)
+    crowded = _recounted(materialize(runs), examined, rarities, pause)
     crowded = crowded.withColumn("evidence", F.col("rarity") - log_in_between)
 
     # The more rows were written at the two moments, the more ways there are for some to match.
@@ -80,7 +85,7 @@ def candidates(log: DataFrame, settings: ReplaySettings = ReplaySettings()) -> D
     choices = F.col("crowd") * _entropy(share)
     evidence = F.col("evidence") - (F.col("contents") - 1) * F.log("first_crowd") - choices
     is_whole = F.col("matched") >= F.greatest("crowd", "first_crowd", F.lit(2))
-    is_batch = F.col("varied") & (F.col("min_delay") <= settings.max_delay_minutes * 60_000)
+    is_batch = F.col("varied") & (F.col("min_delay") <= settings.max_delay_minutes * _MINUTE_MS)
     grade = (
         F.when(is_batch & (evidence >= math.log(total / _FALSE_ALARMS)), "certain")
         .when(is_batch & is_whole, "likely")
@@ -175,42 +180,81 @@ def _examined(log: DataFrame) -> DataFrame:
     )
 
 
-def _with_rarity(writes: DataFrame, total: int) -> DataFrame:
-    """Add the `rarity` of each write's content in nats; null if it came at no other time."""
-    recurring = (
-        writes.groupBy("content")
-        .agg(F.sum("rows").alias("ever"), F.count("*").alias("times"))
-        .where("times > 1")
+def _rarities(examined: DataFrame, total: int) -> DataFrame:
+    """The `rarity` in nats of each `content` that came at more than one time."""
+    return (
+        examined.groupBy("content")
+        .agg(F.count("*").alias("ever"), (F.min("at") < F.max("at")).alias("recurs"))
+        .where("recurs")
         .select("content", F.log(total / (F.col("ever") - 1)).alias("rarity"))
     )
-    return writes.join(recurring, "content", "left")
 
 
-def _bursts(writes: DataFrame, pause_ms: int) -> DataFrame:
-    """The writes within a pause of each burst, which lasts from millisecond `burst` to `until`."""
-    pieces = (
-        writes.dropna(subset="rarity")
-        .select("at", F.floor(F.col("at") / _HOUR_MS).alias("hour"))
-        .distinct()
-        .withColumn("piece", _numbered("at", "at", pause_ms, "hour"))
-        .groupBy("hour", "piece")
-        .agg(F.min("at").alias("burst"), F.max("at").alias("until"))
-    )
-    # Only the pieces that touch a full hour, at most two of each hour, have to meet.
-    before, after = F.col("burst") - pause_ms, F.col("until") + pause_ms
-    is_inside = F.floor(before / _HOUR_MS) == F.floor(after / _HOUR_MS)
+def _with_rarity(examined: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Add each row's `rarity`. That and its `content` are null if it came at no other time."""
+    content = F.when(F.isnotnull("rarity"), F.col("content"))
+    return examined.join(rarities, "content", "left").withColumn("content", content)
+
+
+def _among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is in the one column of `wanted`. For few keys, no row is moved."""
+    return rows.join(lookup(wanted.toDF(key).distinct()), key, "left_semi")
+
+
+def _recurring_writes(examined: DataFrame, rarities: DataFrame, pause_ms: int) -> DataFrame:
+    """How many `rows` of each recurring `content` came `at` a millisecond, dealt out by `minute`.
+
+    Its `crowd` is the number of all rows within a pause, and `recurs` says that all of them recur.
+    """
+    at = F.col("at")
+    minutes = F.sequence(*[F.floor(edge / _MINUTE_MS) for edge in (at - pause_ms, at + pause_ms)])
+    around = Window.partitionBy("minute").orderBy("at").rangeBetween(-pause_ms, pause_ms)
+    crowd, recurs = F.sum("rows").over(around), F.every(F.isnotnull("rarity")).over(around)
     return (
-        pieces.withColumn("alone", F.when(is_inside, F.col("burst")))
-        .withColumn("piece", _numbered("burst", "until", pause_ms, "alone"))
-        .groupBy("alone", "piece")
-        .agg(F.min("burst").alias("burst"), F.max("until").alias("until"))
-        .select("burst", "until", F.explode(F.sequence(before, after)).alias("at"))
-        .join(writes, "at")
+        _with_rarity(examined, rarities)
+        .withColumn("minute", F.explode(minutes))
+        .repartition("minute")
+        .groupBy("minute", "at", "content", "rarity")
+        .agg(F.count("*").alias("rows"))
+        .withColumns({"crowd": crowd, "recurs": recurs})
+        .where(F.isnotnull("rarity") & (F.col("minute") == F.floor(at / _MINUTE_MS)))
     )
 
 
+def _bursts(writes: DataFrame, pause_ms: int) -> DataFrame:
+    """Add to each write its burst, from millisecond `burst` to `until`, and its stretch of bursts.
+
+    Those are up to two pauses apart, and last from `stretch` to `stretch_until`.
+    """
+    spans = [("burst", "until", pause_ms), ("stretch", "stretch_until", 2 * pause_ms)]
+    for begin, end, gap in spans:
+        writes = _spanned(writes, "at", "at", gap, "minute", names=(begin, end))
+    pieces = writes = materialize(writes.drop("minute"))
+    for begin, end, gap in spans:
+        # Only the pieces that touch a full minute, at most two of each minute, have to meet.
+        before, after = F.col(begin) - gap, F.col(end) + gap
+        cut = pieces.where(F.floor(before / _MINUTE_MS) < F.floor(after / _MINUTE_MS))
+        whole = _spanned(cut.select(begin, end).distinct(), begin, end, gap, names=("from", "to"))
+        writes = (
+            writes.join(lookup(whole.drop(end)), begin, "left")
+            .withColumns({begin: F.coalesce("from", begin), end: F.coalesce("to", end)})
+            .drop("from", "to")
+        )
+    return writes
+
+
+def _spanned(
+    rows: DataFrame, begin: str, end: str, gap: int, *within: str, names: tuple[str, str]
+) -> DataFrame:
+    """Add as `names` the ends of each chain of intervals that follow one another within `gap`."""
+    chain = Window.partitionBy(*within, "chain")
+    ends = F.min(begin).over(chain), F.max(end).over(chain)
+    numbered = rows.withColumn("chain", _numbered(begin, end, gap, *within))
+    return numbered.withColumns(dict(zip(names, ends))).drop("chain")
+
+
 def _striking_stretches(
-    writes: DataFrame, pause_ms: int, least_evidence: float, rate: float, duration_ms: int
+    bursts: DataFrame, pause_ms: int, least_evidence: float, rate: float, duration_ms: int
 ) -> DataFrame:
     """Each `stretch` with every `first_stretch` with which it shares enough for `least_evidence`.
 
@@ -218,25 +262,40 @@ def _striking_stretches(
     up to two pauses apart. Two stretches meet on the rarest content of a run, and only within the
     `reach` that it and all commoner ones could give the one as a replay, the other as its original.
     """
-    contents = materialize(_ranked_contents(writes, pause_ms, least_evidence))
 
     def reach(listed: Column, weight: Column, crowd: Column, first_crowd: Column) -> Column:
         evidence = F.least(weight, _most_evidence(listed, crowd, first_crowd)) + _ROUNDING
         return _reach(evidence - least_evidence, rate, duration_ms)
 
-    def reaching(crowd: Column, first_crowd: Column) -> DataFrame:
-        own = reach(F.col("listed"), F.col("weight"), crowd, first_crowd)
-        return contents.withColumn("reach", F.explode(F.array(own))).dropna(subset="reach")
+    listed, weight, crowd = F.col("listed"), F.col("weight"), F.col("crowd")
+    reaches = F.struct(
+        reach(listed, weight, crowd, F.lit(1)).alias("reach"),
+        reach(listed, weight, F.lit(1), crowd).alias("first_reach"),
+    )
+    is_long = F.col("stretch_until") - F.col("stretch") > 2 * pause_ms
+    meets_earlier = F.col("since") <= F.col("reach")
+    meets_later = F.col("ahead") <= F.col("first_reach")
+    meets_itself = is_long & F.isnotnull("reach")
+    contents = materialize(
+        _ranked_contents(bursts, least_evidence)
+        .select("*", F.inline(F.array(reaches)))
+        .dropna("all", subset=["reach", "first_reach"])
+        .transform(_with_neighbours)
+        .where(meets_earlier | meets_later | meets_itself)
+    )
 
     # Time is cut into cells as wide as the reach, so a stock answer meets only its neighbours.
     width = F.pow(16, F.ceil(F.log(16.0, "reach")))
-    later = materialize(reaching(F.col("crowd"), F.lit(1)).withColumn("width", width))
-    cell = F.floor(F.col("stretch.burst") / F.col("width"))
+    later = contents.where(meets_earlier).withColumn("width", width)
+    ends = F.col("stretch") - F.floor("reach"), F.col("stretch")
+    cells = F.sequence(*[F.floor(end / F.col("width")) for end in ends])
+    first = "struct(stretch, stretch_until, first_reach AS reach, listed, weight, crowd) AS first"
     earlier = (
-        reaching(F.lit(1), F.col("crowd"))
-        .selectExpr("content", "struct(stretch, reach, listed, weight, crowd) AS first")
-        .join(later.select("content", "width").distinct(), "content")
-        .withColumn("cell", F.floor(F.col("first.stretch.until") / F.col("width")))
+        contents.where(meets_later)
+        .selectExpr("content", "ahead", first)
+        .join(lookup(later.select("content", "width").distinct()), "content")
+        .where("ahead <= width")
+        .withColumn("cell", F.floor(F.col("first.stretch_until") / F.col("width")))
     )
     shared = F.when(F.isnull("listed"), F.col("first.listed")).otherwise(
         F.filter(
@@ -245,40 +304,50 @@ def _striking_stretches(
             | F.exists("first.listed", lambda other: other.content == it.content),
         )
     )
-    weight = F.least("weight", "first.weight")
-    together = reach(shared, weight, F.col("crowd"), F.col("first.crowd"))
-    distance = F.col("stretch.burst") - F.col("first.stretch.until")
-    is_long = F.col("stretch.until") - F.col("stretch.burst") > 2 * pause_ms
+    together = reach(shared, F.least(weight, "first.weight"), crowd, F.col("first.crowd"))
+    distance = F.col("stretch") - F.col("first.stretch_until")
     return (
-        later.withColumn("cell", F.explode(F.array(cell - 1, cell)))
+        later.withColumn("cell", F.explode(cells))
         .join(earlier, ["content", "width", "cell"])
-        .where(F.when(distance.between(0, F.least("reach", "first.reach")), distance <= together))
+        .where(F.when(distance.between(1, F.least("reach", "first.reach")), distance <= together))
         .selectExpr("stretch", "first.stretch AS first_stretch")
-        .union(later.where(is_long).select("stretch", "stretch"))
+        .union(contents.where(meets_itself).select("stretch", "stretch"))
         .distinct()
     )
 
 
-def _ranked_contents(writes: DataFrame, pause_ms: int, least_weight: float) -> DataFrame:
+def _with_neighbours(contents: DataFrame) -> DataFrame:
+    """Add the least time `since` a content was in another stretch, and `ahead` until it is again.
+
+    A common content is followed day by day, so each is taken to occur at every midnight too. A
+    stretch that lasts over midnight has its rows on both days.
+    """
+    begin, end, midnight = F.col("stretch"), F.col("stretch_until"), F.col("day") * _DAY_MS
+    in_order = Window.partitionBy("content", "day").orderBy("stretch")
+    since = begin - F.coalesce(F.lag(end).over(in_order), midnight)
+    ahead = F.coalesce(F.lead(begin).over(in_order), midnight + _DAY_MS) - end
+    days = F.explode(F.sequence(F.floor(begin / _DAY_MS), F.floor(end / _DAY_MS)))
+    by_day = contents.withColumn("day", days)
+    return by_day.withColumns({"since": since, "ahead": ahead}).drop("day")
+
+
+def _ranked_contents(bursts: DataFrame, least_weight: float) -> DataFrame:
     """Each `content` of a `stretch`, with its own and all commoner writes there as `listed`.
 
     Their rarities add up to `weight`. If they are too many, the list is null. No run in the stretch
     has fewer rows around it than `crowd`.
     """
-    stretch = Window.partitionBy("burst")
-    around = F.sum("rows").over(stretch.orderBy("at").rangeBetween(-pause_ms, pause_ms))
+    stretch = Window.partitionBy("stretch")
     by_rarity = stretch.orderBy("rarity", "content", "at")
     so_far = by_rarity.rowsBetween(Window.unboundedPreceding, 0)
     fits = F.col("place") <= _LISTED_WRITES
     listed = F.collect_list(F.when(fits, F.struct("content", "rarity", "rows"))).over(so_far)
     return (
-        _bursts(writes, 2 * pause_ms)
-        .withColumn("crowd", around)
-        .dropna(subset="rarity")
-        .withColumn("place", F.row_number().over(by_rarity))
+        bursts.withColumn("place", F.row_number().over(by_rarity))
         .select(
             "content",
-            F.struct("burst", "until").alias("stretch"),
+            "stretch",
+            "stretch_until",
             F.min("crowd").over(stretch).alias("crowd"),
             F.sum("rarity").over(so_far).alias("weight"),
             F.when(fits, listed).alias("listed"),
@@ -332,15 +401,10 @@ def _striking_bursts(
     less the log of the rows written in between. That gives each content a `reach`, beyond which
     only a rarer one can make a run striking.
     """
-    paired = (
-        stretches.select(F.explode(F.array("stretch", "first_stretch")).alias("stretch"))
-        .distinct()
-        .withColumn("burst", F.explode(F.sequence("stretch.burst", "stretch.until")))
-    )
+    paired = stretches.select(F.explode(F.array("stretch", "first_stretch")))
     weight = F.sum("rarity").over(Window.partitionBy("burst").orderBy("rarity", "content"))
     reaching = materialize(
-        bursts.dropna(subset="rarity")
-        .join(paired, "burst")
+        _among(bursts, "stretch", paired)
         .withColumn("reach", _reach(weight - least_evidence, rate))
         .dropna(subset="reach")
         .select("stretch", "content", "burst", "until", "reach")
@@ -365,14 +429,20 @@ def _equal_bursts(bursts: DataFrame, pause_ms: int) -> DataFrame:
     common burst is followed hour by hour, and each hour is told the last one before it.
     """
     offset = F.col("at") - F.col("burst")
+    # In a burst of one millisecond, each write can tell by itself whether the burst qualifies.
     prints = materialize(
-        bursts.repartition("burst")
-        .groupBy("burst", "until", "content", "rarity")
-        .agg(F.sum("rows").alias("rows"), F.bit_xor(F.xxhash64(offset, "rows")).alias("timing"))
+        bursts.where("burst < until OR (crowd > 1 AND recurs)")
+        .repartition("burst")
+        .groupBy("burst", "until", "content")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.every("recurs").alias("recurs"),
+            F.bit_xor(F.xxhash64(offset, "rows")).alias("timing"),
+        )
         .groupBy("burst", "until")
         .agg(
             F.sum("rows").alias("size"),
-            F.every(F.isnotnull("rarity")).alias("recurs"),
+            F.every("recurs").alias("recurs"),
             F.bit_xor(F.xxhash64("content", "rows")).alias("fingerprint"),
             F.bit_xor(F.xxhash64("content", "timing")).alias("timing"),
         )
@@ -402,11 +472,11 @@ def _equal_bursts(bursts: DataFrame, pause_ms: int) -> DataFrame:
 
 def _recurrences(bursts: DataFrame, compared: DataFrame, pause_ms: int) -> DataFrame:
     """Each write paired with all of its content in the bursts it is compared to, as runs of one."""
-    writes = bursts.dropna(subset="rarity")
+    writes = _among(bursts, "burst", compared.select(F.explode(F.array("burst", "first_burst"))))
     originals = writes.selectExpr("burst AS first_burst", "content", "struct(at, rows) AS first")
     delay = F.col("at") - F.col("first.at")
     return (
-        writes.join(compared.distinct(), "burst")
+        writes.join(compared, "burst")
         .join(originals, ["first_burst", "content"])
         .where(delay > 2 * pause_ms)
         .withColumns(dict.fromkeys(("started", "ended"), F.col("at")))
@@ -473,23 +543,27 @@ def _moments(runs: DataFrame, pause_ms: int) -> DataFrame:
     )
 
 
-def _recounted(runs: DataFrame, writes: DataFrame, pause_ms: int) -> DataFrame:
+def _recounted(
+    runs: DataFrame, examined: DataFrame, rarities: DataFrame, pause_ms: int
+) -> DataFrame:
     """Add the rows around each run, its `crowd`, those around its original, and how they match."""
-    is_shared = F.least("again", "originals") > 0
+    moments = _moments(runs, pause_ms)
+    near = _with_rarity(_among(examined, "at", moments.select("at")), rarities)
+    matched = F.when(F.isnotnull("content"), F.least("again", "originals")).otherwise(0)
+    is_shared = matched > 0
     shared = F.when(is_shared, F.col("content"))
     return (
-        _moments(runs, pause_ms)
-        .join(writes, "at")
+        moments.join(near, "at")
         .groupBy(*runs.columns, "content", "rarity", "moment")
         .agg(
-            F.sum(F.when(F.col("is_replay"), F.col("rows")).otherwise(0)).alias("again"),
-            F.sum(F.when(~F.col("is_replay"), F.col("rows")).otherwise(0)).alias("originals"),
+            F.count_if("is_replay").alias("again"),
+            F.count_if(~F.col("is_replay")).alias("originals"),
         )
         .groupBy(*runs.columns)
         .agg(
             F.sum("again").alias("crowd"),
             F.sum("originals").alias("first_crowd"),
-            F.sum(F.least("again", "originals")).alias("matched"),
+            F.sum(matched).alias("matched"),
             F.count(shared).alias("contents"),
             F.sum(F.when(is_shared, F.col("rarity"))).alias("rarity"),
             (F.min(shared) < F.max(shared)).alias("varied"),

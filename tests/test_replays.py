@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from talante import cluster
 from talante.cluster import small_table
 from talante.jobs.purging import purge_replays
 from talante.operators import replays
@@ -147,3 +148,39 @@ def test_a_quick_replay_meets_an_original_that_was_written_row_by_row(spark, tmp
         writes += batch(f"again-{place}", 9000 + place, [f"rare {place}"])
     found = replays.candidates(log_of(spark, tmp_path, writes).read())
     assert_rows(found.select("grade", "max_delay", "matched"), [("certain", 8000, 12)])
+
+
+def test_rows_that_never_recur_are_not_set_down(spark, tmp_path, monkeypatch):
+    rare, stored = [f"rare {place}" for place in range(8)], []
+    writes = [(f"other-{at}", f"comment {at}", at, None) for at in range(5000)]
+    writes += batch("first", 1000, rare) + batch("again", 4000, rare)
+    usual = cluster.materialize
+
+    def observed(rows):
+        stored.append(usual(rows))
+        return stored[-1]
+
+    for module in (cluster, replays):
+        monkeypatch.setattr(module, "materialize", observed)
+    report = replays.audit(log_of(spark, tmp_path, writes).read()).dropna(subset="grade")
+    assert_rows(report.select("grade", "surplus"), [("certain", 8)])
+    assert sum(rows.count() for rows in stored) < len(writes) / 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", [cluster.MAX_BROADCAST_BYTES, -1])
+def test_midnight_parts_no_batch_from_its_crowd_or_its_replay(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    day = 86_400_000
+    writes = [(f"other-{at}", f"comment {at}", day + at, None) for at in range(-20, 20)]
+    for place in range(8):
+        writes += batch(f"across-{place}", day - 4 + place, [f"rare {place}"])
+        writes += batch(f"again-{place}", day + 9000 + place, [f"rare {place}"])
+    late = [f"late {place}" for place in range(4)]
+    writes += batch("before", 2 * day - 500, [*late, "one"])
+    writes += batch("after", 2 * day + 500, [*late, "another"])
+
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    found = replays.candidates(log_of(spark, tmp_path, writes).read())
+    expected = [("certain", 9004, 8, 8, 20), ("certain", 1000, 4, 5, 5)]
+    assert_rows(found.select("grade", "min_delay", "matched", "crowd", "first_crowd"), expected)
