@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from talante.llm.ngrams import blocks, model
+from talante.llm.ngrams import blocks, model, sorting, tables
 from tests.comparing import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 
@@ -79,6 +80,43 @@ def test_blocks_lose_no_count(rows):
     assert dict(zip(zip(*[key.tolist() for key in keys]), sums.tolist())) == dict(expected)
 
 
+@pytest.mark.parametrize(("held_rows", "packings"), [(10_000, 3), (450, 6)])
+def test_held_counts_are_packed_once_per_shard(monkeypatch, held_rows, packings):
+    usual, packed = blocks._pack, []
+
+    def observed(compressor, columns):
+        packed.append(usual(compressor, columns))
+        return packed[-1]
+
+    monkeypatch.setattr(blocks, "_pack", observed)
+    monkeypatch.setattr(blocks, "_COMBINED_ROWS", held_rows)
+    words = np.arange(200, 300, dtype=np.uint16)
+    sent = [row["block"] for row in blocks.combine([([words], [np.full(100, 255, "u1")])] * 10, 3)]
+    assert sent == packed and len(sent) == packings
+    (keys,), (sums,) = blocks.gather(sent, 1, 1)
+    assert dict(zip(keys.tolist(), sums.tolist())) == dict.fromkeys(range(200, 300), 2550)
+
+
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1)))
+def test_hashes_that_differ_only_in_low_bits_are_sorted_too(values):
+    order, ordered = sorting.in_order(np.array(values, np.uint64))
+    assert [values[at] for at in order] == ordered.tolist() == sorted(values)
+
+
+def test_repeated_ngrams_are_searched_once(spark, monkeypatch):
+    text = "the cat sat on the mat " * 500
+    fitted, usual, searched = model.fit(documents(spark, [text])), tables.Table._search, []
+
+    def observed(table, hashes):
+        searched.append(len(hashes))
+        return usual(table, hashes)
+
+    monkeypatch.setattr(tables.Table, "_search", observed)
+    found = np.concatenate(fitted._score(pa.array([text])))
+    np.testing.assert_allclose(found, PlainKneserNey([text], 3, 1).result(text), rtol=1e-9)
+    assert sum(searched) < 50
+
+
 @pytest.mark.parametrize(("order", "min_count"), [(1, 1), (3, 1), (4, 2)])
 def test_scores_match_the_formulas(spark, as_if_large, order, min_count):
     rng = random.Random(order)

@@ -8,12 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from talante.llm.mapped import ArrayFolder
-from talante.llm.words import ALPHANUMERIC, NON_SPACE, Words
+from talante.llm.words import ALPHANUMERIC, CACHED_ROWS, NON_SPACE, Words, hash_rows
 from talante.llm.workers import slices, with_results
 from tests.comparing import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes, words_of
 
 TEXTS = st.lists(st.none() | st.text("aB1 .\n\x00é世🙂", max_size=12), min_size=1, max_size=6)
+PIECES = st.sampled_from(["a", "A", "\x00", "é", "12345678", "abcdefgh", " "])
 
 
 @given(TEXTS)
@@ -29,6 +30,21 @@ def test_words_and_their_places_match_a_regular_expression(texts):
     assert list(spans) == [match.span() for match in matches]
 
 
+@given(st.lists(PIECES, max_size=60))
+@settings(deadline=None)
+def test_only_equal_words_have_equal_keys(pieces):
+    swapped = "12345678abcdefgh12345678 1234567812345678abcdefgh abcdefgh1234567812345678"
+    words = Words.of(pa.array(["".join(pieces), None, swapped, "".join(pieces)]), NON_SPACE)
+    strings, keys = words.strings().to_pylist(), words.keys().tolist()
+    assert len(set(strings)) == len(set(keys)) == len(set(zip(strings, keys, strict=True)))
+
+
+def test_a_row_has_the_same_hash_wherever_it_stands():
+    first = np.arange(2 * CACHED_ROWS + 5)
+    some = [0, CACHED_ROWS - 1, CACHED_ROWS, len(first) - 1]
+    assert (hash_rows(first, first % 7)[some] == hash_rows(first[some], first[some] % 7)).all()
+
+
 @given(TEXTS, st.integers(1, 20))
 @settings(deadline=None)
 def test_slices_hold_every_text_once(texts, max_bytes):
