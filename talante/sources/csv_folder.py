csv_stream_source: size the CSV parser by the file

Symptom: Landing a folder of small CSV files spent most of its CPU on garbage collection.
Evidence: On 1,000 files the two CSV scan stages took 37 s of GC beside 12 s of JVM CPU; the parser reserved room for a million fields, about 10 MB, for every file.
Fix: csv_folder.watch now streams paths and sizes, and batch_parser reads each file with the least capacity its size allows; the parser, the field limit and existing checkpoints stay valid.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1658 -> 451 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10289 -> 1824 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.42 GB, longest task 94 -> 90 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1693 -> 449 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,14 +1,27 @@
 """Folders of CSV files, read by position with Spark's own parser, as a table or as a stream."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Callable
+from functools import reduce
+from pathlib import PurePosixPath
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from talante.cluster import cores, session_copy
 from talante.functions import csv_text
 from talante.sources.parquet_stream import ANY_FILE_AGE
 
 _RAW = "record"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# A long unquoted text can have more commas than the default allows, which would stop a stream.
+_MAX_FIELDS = 1_000_000
+# The parser reserves room for that many fields anew for each file, about 10 MB, which costs far
+# more than parsing a small one. So it comes in a few capacities, each of which is one scan.
+_CAPACITIES = (_MAX_FIELDS // 16, _MAX_FIELDS // 4, _MAX_FIELDS)
+# Any other ending may stand for a compression, which hides how much a file holds.
+_PLAIN_ENDINGS = ("", ".csv", ".txt")
 
 # RFC 4180 with LF or CRLF line ends. Left to guess the line end, the parser goes by the first break
 # in a file, even a quoted one, and rewrites the breaks inside texts. So records end at LF, a blank
@@ -19,8 +32,6 @@ _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
     "comment": "\r",
-    # A long unquoted text can have more commas than the default allows, which would stop a stream.
-    "maxColumns": 1_000_000,
     "recursiveFileLookup": True,
     "columnNameOfCorruptRecord": _RAW,
 }
@@ -39,29 +50,32 @@ _QUICK_BATCHES = {
 }
 
 
-def read_fields(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
-    """One row per record after the header: its `file`, and its first `width` values as `fields`."""
+def read_fields(
+    reader: DataFrameReader,
+    path: str | list[str],
+    width: int,
+    capacity: int = _MAX_FIELDS,
+    fields: Column | None = None,
+) -> DataFrame:
+    """One row per record after the header: its `file`, and its first `width` values as `fields`.
+
+    A lower `capacity` is for files that are known to hold fewer bytes than that. Pass the
+    expression of the `fields` if it is at hand.
+    """
     # With one more column than asked for, a record that ends in a wanted field counts as malformed.
     # Spark then also hands it over as written, which shows whether that field was quoted.
-    names = [f"field_{at}" for at in range(width + 1)]
-    schema = ", ".join(f"{name} string" for name in [*names, _RAW])
-    raw = reader.schema(schema).options(**_DIALECT).csv(path)
-    as_written = csv_text.raw_fields(F.ltrim(_RAW, F.lit("\r\n")))
-    fields = [
-        F.when(
-            F.col(name).endswith("\r") & ~F.get(as_written, at).startswith('"'),
-            F.nullif(csv_text.without_carriage_return(F.col(name)), F.lit("")),
-        ).otherwise(F.col(name))
-        for at, name in enumerate(names[:-1])
-    ]
-    return raw.select(F.col("_metadata.file_path").alias("file"), F.array(*fields).alias("fields"))
+    schema = ", ".join(f"{name} string" for name in [*_names(width + 1), _RAW])
+    reader = reader.schema(schema).options(**_DIALECT, maxColumns=capacity)
+    if capacity < _MAX_FIELDS:
+        reader = reader.option("inputBufferSize", capacity)
+    fields = _fields(width) if fields is None else fields
+    return reader.csv(path).select(F.col("_metadata.file_path").alias("file"), fields)
 
 
 def watch(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of `file`, `text` and `label` from the CSV files that land in a folder.
+    """A stream of the `path` and `length` of the files that land in a folder, for `batch_parser`.
 
-    The first field is the text and the second the label, whatever the header says. The stream
-    belongs to a copy of the session, so that no other job gets its settings.
+    The stream belongs to a copy of the session, so that no other job gets its settings.
     """
     # By default Spark starts a task per file to list a batch, and counts 4 MB for opening each, so
     # that a few small files fill a task, and give a file of output.
@@ -71,7 +85,56 @@ def watch(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame
     }
     own = session_copy(spark, _QUICK_BATCHES | few_tasks)
     reader = own.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    fields = F.col("fields")
-    return read_fields(reader, path, 2).select(
-        "file", fields[0].alias("text"), fields[1].alias("label")
-    )
+    files = reader.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    return files.select("path", "length")
+
+
+def batch_parser() -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the `file`, `text` and `label` of each record in a batch of `watch`.
+
+    The first field is the text and the second the label, whatever the header says.
+    """
+    # Built once per stream, because that takes many calls to the JVM.
+    fields = _fields(2)
+
+    def parse(files: DataFrame) -> DataFrame:
+        scans = [
+            read_fields(files.sparkSession.read, paths, 2, capacity, fields)
+            for capacity, paths in _paths_by_capacity(files).items()
+        ]
+        records = reduce(DataFrame.union, scans)
+        return records.selectExpr("file", "fields[0] AS text", "fields[1] AS label")
+
+    return parse
+
+
+def _paths_by_capacity(files: DataFrame) -> dict[int, list[str]]:
+    """The files of a batch in one or more groups, escaped because Spark takes paths as patterns."""
+    groups = {}
+    for path, length in files.collect():
+        escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+        groups.setdefault(_capacity(path, length), []).append(escaped)
+    return groups or {_MAX_FIELDS: []}
+
+
+def _capacity(path: str, length: int) -> int:
+    """The least capacity that is sure to do: n bytes hold at most n + 1 fields."""
+    if PurePosixPath(path).suffix.lower() not in _PLAIN_ENDINGS:
+        return _MAX_FIELDS
+    return next((capacity for capacity in _CAPACITIES if length < capacity), _MAX_FIELDS)
+
+
+def _names(width: int) -> list[str]:
+    return [f"field_{at}" for at in range(width)]
+
+
+def _fields(width: int) -> Column:
+    as_written = csv_text.raw_fields(F.ltrim(_RAW, F.lit("\r\n")))
+    fields = [
+        F.when(
+            F.col(name).endswith("\r") & ~F.get(as_written, at).startswith('"'),
+            F.nullif(csv_text.without_carriage_return(F.col(name)), F.lit("")),
+        ).otherwise(F.col(name))
+        for at, name in enumerate(_names(width))
+    ]
+    return F.array(*fields).alias("fields")

@@ -1,6 +1,7 @@
 """Scoring streams of texts and of requests into the prediction log, exactly once."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,13 @@ def score_csv_folder(
     path: str, model: Model | ModelStore, log: PredictionLog, files_per_batch: int = 1
 ) -> StreamJob:
     """Like `score_texts`, for the records of the CSV files that land in a folder."""
-    records = csv_folder.watch(log.spark, path, files_per_batch).select("text")
-    return score_texts(records, model, log, spread_whole_files)
+    files, parse = csv_folder.watch(log.spark, path, files_per_batch), csv_folder.batch_parser()
+    score = score_texts(files, model, log, spread_whole_files).handle
+
+    def handle(batch: Batch) -> None:
+        score(replace(batch, rows=parse(batch.rows).select("text")))
+
+    return StreamJob(files, handle)
 
 
 def rejected_requests(spark: SparkSession, path: str) -> AppendTable:

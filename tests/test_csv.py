@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from talante.cluster import small_table
 from talante.jobs.training import fit_on_corpus
@@ -16,6 +17,7 @@ from talante.sources import corpus as corpus_module
 from talante.sources import csv_folder
 from talante.sources.corpus import ColumnNames, CsvCorpus, read_examples, select_columns
 from talante.streaming import landing
+from talante.streaming.runner import StreamJob
 from tests.comparing import assert_rows, plan_of, rows_of
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -85,6 +87,51 @@ def test_stream_records(spark, tmp_path):
     assert_rows(table.read().select("text", "label"), expected)
 
 
+def land_all(spark, tmp_path, files_per_batch=40):
+    table = landing.landing_table(spark, tmp_path / "landed")
+    landing.land(f"{tmp_path}/inbox", table, files_per_batch).drain(tmp_path / "checkpoint")
+    return table.read()
+
+
+def test_a_watched_file_gets_a_parser_of_its_own_size(spark, tmp_path, monkeypatch):
+    capacities, usual = [], DataFrameReader.options
+
+    def noting(reader, **options):
+        capacities.append(options.get("maxColumns"))
+        return usual(reader, **options)
+
+    monkeypatch.setattr(DataFrameReader, "options", noting)
+    # Made-up files with as many fields as their size allows, on both sides of each capacity.
+    sizes = (10, 62_499, 62_500, 249_999, 250_000)
+    files = [start.ljust(size, ",") for size in sizes for start in ("", "h\nx,y")]
+    write_files(tmp_path / "inbox", files)
+    (tmp_path / "inbox/small.csv.gz").write_bytes(gzip.compress(b"h\nx,y" + b"," * 300_000))
+    assert_rows(land_all(spark, tmp_path).select("text", "label"), [("x", "y")] * 6)
+    assert sorted(filter(None, capacities)) == [62_500, 250_000, 1_000_000]
+
+
+def test_odd_watched_files_give_what_a_read_of_their_folder_gives(spark, tmp_path):
+    # Made-up files with nulls, repeats, and deliberately broken quoting and encoding.
+    content = b'a,b\n,\nx,\nx,\n"",y\r\n"p"q,r\nu"v,\xff\n"open,w\nz'
+    names = ["a.csv", "[a].csv", "*.csv", "?.csv", "{a,b}.csv", "a\\b.csv", "ñ %20+#", "k=1/a.dat"]
+    (tmp_path / "inbox/k=1").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "inbox" / name).write_bytes(content)
+    whole = csv_folder.read_fields(spark.read, f"{tmp_path}/inbox", 2).collect()
+    assert len({row.file for row in whole}) == len(names)
+    landed = land_all(spark, tmp_path).drop("batch_id")
+    assert_rows(landed, [(row.file, *row.fields) for row in whole])
+
+
+def test_landing_goes_on_from_the_checkpoint_of_a_plain_csv_stream(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", ["h\nseen"])
+    plain = spark.readStream.schema("text string").csv(inbox)
+    StreamJob(plain, lambda batch: batch.rows.count()).drain(tmp_path / "checkpoint")
+    (tmp_path / "inbox/empty.csv").touch()
+    (tmp_path / "inbox/new.csv").write_text("h\nnew")
+    assert_rows(land_all(spark, tmp_path, files_per_batch=1).select("text"), [("new",)])
+
+
 def test_line_ends_are_told_from_quoted_returns_throughout_a_large_file(spark, tmp_path):
     dice = random.Random(4)
     endings = ["\r\n", ",b\r\n", ',"b\r"\r\n', ',"b\r"\n', ",\r\n\r\n", ',"\r",\n']
