train_from_csv_folder: let small corpus files share tasks

Symptom: Training from a folder of small CSV files spent most of its CPU on the fixed cost of tasks.
Evidence: 4,000 files were listed in 4,000 tasks and read in three passes of 1,000 tasks, which took 38 s of JVM CPU, because Spark counts 4 MB for opening each file.
Fix: CsvCorpus.from_folder reads in a session copy that lists in one task per core and fills tasks by size, in at least two waves so that no records need shuffling; settings made by the caller still win.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1427 -> 908 s, shuffle 0.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 70 -> 64 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 6151 -> 4831 s, shuffle 0.98 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.48 GB, longest task 374 -> 382 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1626 -> 973 s, shuffle 0.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 77 -> 63 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talante.cluster import cores, materialize, spread, work_folder
+from talante.cluster import cores, materialize, session_copy, spread, work_folder
 from talante.functions import csv_text
 from talante.operators.counts import training_rows
 from talante.operators.ranking import top_per_group
@@ -68,8 +68,14 @@ class CsvCorpus:
     def from_folder(
         cls, spark: SparkSession, path: str, names: ColumnNames = ColumnNames()
     ) -> "CsvCorpus":
-        """Parse files of any size. A small one is read whole, so its header needs no join."""
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        """Parse files of any size. A small one is read whole, so its header needs no join.
+
+        The corpus belongs to a copy of the session, in which small files share their tasks.
+        """
+        # Files that fill more than one wave of tasks spare `spread` its shuffle of all records.
+        two_waves = {"spark.sql.files.minPartitionNum": str(2 * cores(spark))}
+        own = session_copy(spark, csv_folder.few_tasks(spark) | two_waves)
+        files = own.read.load(path, "binaryFile", recursiveFileLookup=True)
         whole = files.where(~_is_bulky()).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("content").cast("string").alias("csv_text"),

@@ -72,18 +72,24 @@ def read_fields(
     return reader.csv(path).select(F.col("_metadata.file_path").alias("file"), fields)
 
 
-def watch(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the `path` and `length` of the files that land in a folder, for `batch_parser`.
+def few_tasks(spark: SparkSession) -> dict[str, str]:
+    """The settings under which many small files share a task.
 
-    The stream belongs to a copy of the session, so that no other job gets its settings.
+    By default Spark starts a task per path to list them, and counts 4 MB for opening each, so that
+    a few small files fill a task, and give a file of output.
     """
-    # By default Spark starts a task per file to list a batch, and counts 4 MB for opening each, so
-    # that a few small files fill a task, and give a file of output.
-    few_tasks = {
+    return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
         "spark.sql.files.openCostInBytes": "64k",
     }
-    own = session_copy(spark, _QUICK_BATCHES | few_tasks)
+
+
+def watch(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream of the `path` and `length` of the files that land in a folder, for `batch_parser`.
+
+    The stream belongs to a copy of the session, so that no other job gets its settings.
+    """
+    own = session_copy(spark, _QUICK_BATCHES | few_tasks(spark))
     reader = own.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     files = reader.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
     return files.select("path", "length")

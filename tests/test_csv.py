@@ -10,8 +10,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameReader
 
-from talante.cluster import small_table
-from talante.jobs.training import fit_on_corpus
+from talante.cluster import cores, small_table
+from talante.jobs.training import fit_on_corpus, train_and_review
 from talante.operators import counts
 from talante.sources import corpus as corpus_module
 from talante.sources import csv_folder
@@ -191,6 +191,30 @@ def test_a_bulky_file_is_shuffled_once_and_never_by_file_alone(spark, tmp_path):
     assert records.selectExpr("spark_partition_id()").distinct().count() > 10
 
 
+def test_training_on_many_small_files_takes_few_tasks_and_moves_no_text(spark, tmp_path, caplog):
+    # Made-up files: an empty one, an unusable one, and many with repeated and incomplete records.
+    usable = 100 * cores(spark)
+    texts = ["", "texto\nsolo", *['a,b\nrico,pos\nrico,pos\nmalo,neg\n,pos\n"",neg\nfeo,'] * usable]
+    (tmp_path / "corpus").mkdir()
+    for number, text in enumerate(texts):
+        write_files(tmp_path / f"corpus/{number}", [text])
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        review = train_and_review(spark, f"{tmp_path}/corpus", f"{tmp_path}/model")
+        found = rows_of(review.select("label", "examples", "agreed"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(found, [("pos", 2, 2), ("neg", 1, 1)] * usable)
+    assert "Skipped 1 files" in caplog.text
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = filter(None, [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds])
+    assert max(stage.numTasks for stage in stages) <= 3 * cores(spark)
+    assert "REPARTITION" not in plan_of(review)
+
+
 def test_compressed_and_plain_files_side_by_side(spark, tmp_path):
     folder = write_files(tmp_path / "corpus", ["a,b\nplain,1"])
     (tmp_path / "corpus/more.csv.gz").write_bytes(gzip.compress(b"sentimiento,texto\n2,packed"))
