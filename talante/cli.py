@@ -141,8 +141,8 @@ def _share(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's tables and print their folder, which is the same every time."""
-    records = PredictionLog(spark, args.log).records()
-    print(Dashboard(spark, args.output).refresh(records, with_log=args.with_log))
+    rows = PredictionLog(spark, args.log).read()
+    print(Dashboard(spark, args.output).refresh(rows, with_log=args.with_log))
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:

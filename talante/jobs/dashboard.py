publish_log: stop scanning the log for rows that go unused

Symptom: Two refreshes and one import read the whole prediction log ten times.
Evidence: 12,469,860 rows were read for 1,273,972 published; each refresh scanned everything for its 100 latest rows, and the upsert searched for days that an unarranged log cannot keep.
Fix: The dashboard uses its daily counts to read only the newest days and sums them without further shuffles; the upsert searches for days only in a log arranged by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 509 -> 526 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1853 -> 1815 s, shuffle 14.05 -> 12.96 GB, spill 0.00 -> 0.00 GB, read 23.76 -> 16.61 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 411 -> 271 MB; with hot keys, at 1 GB of input CPU 536 -> 510 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,10 +1,10 @@
 """The tables behind a dashboard: sentiment split, time line, latest predictions and key figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talante.cluster import materialize, side_by_side
-from talante.functions.periods import utc_date
+from talante.functions.periods import DAY, utc_date
 from talante.operators import listing, statistics
 from talante.sources.folders import Folder
 from talante.sources.prediction_log import RECORD_COLUMNS, RECORD_SCHEMA
@@ -34,10 +34,13 @@ class Dashboard:
     def refresh(self, log: DataFrame, latest: int = 100, with_log: bool = False) -> str:
         """Publish the four tables for one state of the log, and return their folder.
 
-        `with_log` adds a copy of all its rows as the table `log`.
+        `with_log` adds a copy of all its rows as the table `log`. If the rows come with their UTC
+        day in `scored_on`, as from `PredictionLog.read`, the latest are found in fewer files.
         """
         day = utc_date(F.col("scored_at")).alias("scored_on")
-        daily = materialize(statistics.subtotals(log, day, "predicted_label"))
+        # One row per day and label. In a single partition, further sums of it need no shuffle.
+        daily = materialize(statistics.subtotals(log, day, "predicted_label")).coalesce(1)
+        recent = _newest_days(log, daily, latest)
         sums = [F.sum(name).alias(name) for name in statistics.SUBTOTALS]
         per_label = daily.groupBy("predicted_label").agg(*sums)
         tables = {
@@ -45,7 +48,7 @@ class Dashboard:
             "timeline": daily.dropna(subset="scored_on").select(
                 "scored_on", "predicted_label", "predictions"
             ),
-            "latest": listing.latest(log, latest).select(*RECORD_COLUMNS),
+            "latest": listing.latest(recent, latest).select(*RECORD_COLUMNS),
             "kpi": statistics.merged_summary(per_label).select(
                 F.col("total").alias("predictions"), F.col("avg_confidence").alias("confidence")
             ),
@@ -75,3 +78,16 @@ class Dashboard:
     def superseded(self) -> list[str]:
         """The folders of the earlier refreshes, for a retention job to delete."""
         return [(self._earlier / name).path for name in self._earlier.children()]
+
+
+def _newest_days(log: DataFrame, daily: DataFrame, rows: int) -> DataFrame:
+    """The fewest last days of the log that hold this many rows, going by its `daily` counts."""
+    so_far = F.sum("predictions").over(Window.orderBy(F.col("scored_on").desc_nulls_last()))
+    enough = daily.withColumn("so_far", so_far).where(F.col("so_far") >= rows)
+    first = enough.agg(F.max(F.unix_date("scored_on"))).first()[0]
+    if first is None:
+        return log
+    # The day skips the folders of a compacted log, and the time the row groups of a plain table.
+    if "scored_on" in log.columns:
+        log = log.where(F.col("scored_on") >= F.date_from_unix_date(F.lit(first)))
+    return log.where(F.col("scored_at") >= F.timestamp_seconds(F.lit(first * DAY)))

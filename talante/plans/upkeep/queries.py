@@ -58,7 +58,7 @@ def publish_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log, dashboard = _working_copy(tables), Dashboard(spark, work_folder(spark, "published"))
     address = dashboard.refresh(log.records(), with_log=True)
     exchange.import_dump(tables.texts("store_dump"), log, work_folder(spark, "invalid-lines"))
-    dashboard.refresh(log.records(), with_log=True)
+    dashboard.refresh(log.read(), with_log=True)
     return spark.read.parquet(f"{address}/log")
 
 

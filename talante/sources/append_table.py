@@ -22,6 +22,7 @@ _MAX_LAYERS = 12
 _SERIES_MARK = "--"
 
 Change = Callable[[DataFrame], DataFrame]
+Days = Collection[str] | Callable[[], Collection[str]]
 
 
 def name_in_series(series: str, number: int) -> str:
@@ -225,18 +226,18 @@ class AppendTable:
             base.replaced[base.borrowed[-1][0]] = gone
         self._bases.succeed(None, lambda draft: None, asdict(base))
 
-    def rewrite(
-        self, change: Change, same_count: bool = False, days: Collection[str] | None = None
-    ) -> None:
+    def rewrite(self, change: Change, same_count: bool = False, days: Days | None = None) -> None:
         """Replace the rows by `change(rows)`, keeping whatever is appended in the meantime.
 
         With `same_count`, the new rows take over only if they are as many as the old ones. If the
         change touches no stored row outside some `days`, the files of the others stay as they are.
+        A function that finds those days is called only if the table is arranged by day.
         """
         state = self._state()
         if days is None or not self._is_arranged(state):
             rows, kept = self._read(state), state.base.only([])
         else:
+            days = days() if callable(days) else days
             stored = self._read(replace(state, pending=[])).where(self._day_name().isin(list(days)))
             rows = stored.unionByName(self._scan(*self._append_paths(state.pending)))
             kept = state.base.without(set(days))

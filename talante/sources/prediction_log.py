@@ -72,13 +72,13 @@ class PredictionLog(AppendTable):
         """Add `rows`, which have distinct ids, in place of the stored rows with those ids.
 
         Of a log that is arranged by day, only the ids are read, and only the days that lose a row
-        are written again. Any other log is arranged on this occasion.
+        are written again. Any other log is arranged on this occasion, from a single scan.
         """
         new = materialize(self._conform(rows)).withColumn("scored_on", utc_date(F.col("scored_at")))
         ids = broadcast_if_small(new.select("prediction_id"), new.count() * _CELLS_PER_ID)
         self.rewrite(
             lambda stored: stored.join(ids, "prediction_id", "left_anti").unionByName(new),
-            days=self._days_of(ids),
+            days=lambda: self._days_of(ids),
         )
 
     def remove(self, ids: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from talante import cluster
 from talante.cluster import small_table
 from talante.jobs.dashboard import Dashboard
+from talante.operators import listing
 from talante.operators.statistics import summary
 from talante.sources import append_table
 from talante.sources.folders import ConcurrentUpdateError, Folder
@@ -236,3 +237,55 @@ def test_a_refresh_replaces_all_dashboard_tables(spark, tmp_path):
     assert rows_of(tables["kpi"]) == [(1, 0.5)]
     assert rows_of(tables["distribution"]) == [("neutral", 1)]
     assert rows_of(tables["timeline"]) == [(date(2026, 1, 2), "neutral", 1)]
+
+
+def test_an_upsert_looks_for_days_only_if_it_can_keep_some(spark, log, monkeypatch):
+    searches, usual = [], log._days_of
+    monkeypatch.setattr(log, "_days_of", lambda ids: searches.append(ids) or usual(ids))
+    log.append(predictions(spark, "a", "a", "b", "b", None))
+    log.upsert(predictions(spark, "b", day=None))
+    assert not searches
+    log.upsert(predictions(spark, "b", day=2))
+    assert len(searches) == 1
+    days = log.read().select("prediction_id", F.day("scored_on"))
+    assert_rows(days, [("a", 1), ("a", 1), ("b", 2), (None, 1)])
+
+
+def test_the_latest_predictions_come_from_the_newest_days_alone(spark, log, tmp_path, monkeypatch):
+    log.append(predictions(spark, "a").union(predictions(spark, "b", "c", day=2)))
+    log.compact()
+    (older,) = tmp_path.glob("log/_bases/*/rows/scored_on=2026-01-01/*.parquet")
+    usual = listing.latest
+
+    def without_the_older_day(*arguments):
+        # Deliberately corrupted once the days are counted, so that reading it again would fail.
+        older.write_bytes(b"not Parquet")
+        return usual(*arguments)
+
+    monkeypatch.setattr(listing, "latest", without_the_older_day)
+    dashboard = Dashboard(spark, tmp_path / "dashboard")
+    dashboard.refresh(log.read(), latest=2)
+    assert ids_in(dashboard.read()["latest"]) == "bc"
+    assert rows_of(dashboard.read()["kpi"]) == [(3, 0.5)]
+
+
+@pytest.mark.parametrize(("size", "expected"), [(2, "bb"), (3, "bbd"), (5, "bbcdf")])
+def test_the_latest_predictions_reach_back_to_rows_without_a_time(spark, tmp_path, size, expected):
+    seconds = [("b", 86_400), ("b", 86_400), ("d", 86_399), ("c", -1), ("f", None), (None, None)]
+    rows = small_table(spark, seconds, "prediction_id string, second bigint").selectExpr(
+        "prediction_id",
+        "string(NULL) AS text",
+        "nullif(prediction_id, 'b') AS predicted_label",
+        "double(NULL) AS confidence",
+        "timestamp_seconds(second) AS scored_at",
+    )
+    dashboard = Dashboard(spark, tmp_path)
+    dashboard.refresh(rows, latest=size)
+    assert ids_in(dashboard.read()["latest"]) == expected
+
+
+def test_the_dashboard_of_an_empty_log(spark, log, tmp_path):
+    dashboard = Dashboard(spark, tmp_path / "dashboard")
+    dashboard.refresh(log.read(), with_log=True)
+    tables = {name: rows_of(table) for name, table in dashboard.read().items()}
+    assert tables == {"distribution": [], "timeline": [], "latest": [], "kpi": [(0, 0.0)]}
